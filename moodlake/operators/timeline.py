@@ -18,6 +18,11 @@ def _succeeded() -> Column:
     return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
 
 
+def _ids_on_page() -> Column:
+    """One struct of `id` per status and null per other element; null for a page that failed."""
+    return F.when(_succeeded(), parse_objects(F.col("body"), _ID_ONLY))
+
+
 def _elements(pages: DataFrame, parsed_body: Column) -> DataFrame:
     return pages.where(_succeeded()).select(
         "page_id", "instance", "fetched_at", F.posexplode(parsed_body).alias("position", "status")
@@ -34,18 +39,10 @@ def unnest_timeline_pages(pages: DataFrame) -> DataFrame:
 
 
 def status_ids(pages: DataFrame) -> DataFrame:
-    """The same rows as `unnest_timeline_pages`, more cheaply, with only each status's id.
-
-    `post_id` is the id as text; `id_is_text` tells whether the server sent it as a JSON string.
-    """
+    """The rows of `unnest_timeline_pages`, more cheaply, with just the id as text in `post_id`."""
     elements = _elements(pages, parse_objects(F.col("body"), _ID_ONLY))
-    status_id = F.col("status.id")
     return elements.where(F.col("status").isNotNull()).select(
-        "page_id",
-        "position",
-        "instance",
-        as_text(status_id).alias("post_id"),
-        F.schema_of_variant(status_id).eqNullSafe("STRING").alias("id_is_text"),
+        "page_id", "position", "instance", as_text(F.col("status.id")).alias("post_id")
     )
 
 
@@ -89,12 +86,16 @@ def since_cursor(statuses: DataFrame, cursors: DataFrame) -> DataFrame:
     return with_cursor.where(F.col("since_id").isNull() | is_newer).select(*statuses.columns)
 
 
-def next_cursor(statuses: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Each instance's old cursor and the highest id now known; a cursor never moves back.
+def next_cursor(pages: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The old cursor and the highest id now known, for every instance that has pages or a cursor.
 
-    Only ids sent as strings count, since only those can be handed back to the server.
+    A cursor never moves back. Only ids sent as strings count, as only those are ids to the server.
     """
-    seen = statuses.where("id_is_text").select("instance", F.col("post_id").alias("candidate"))
+    status_id = F.col("status.id")
+    is_text = F.schema_of_variant(status_id) == "STRING"
+    seen = pages.select("instance", F.explode_outer(_ids_on_page()).alias("status")).select(
+        "instance", F.when(is_text, as_text(status_id)).alias("candidate")
+    )
     saved = cursors.select(
         "instance", F.col("since_id").alias("candidate"), F.col("since_id").alias("old_since_id")
     )
@@ -114,8 +115,7 @@ def poll_health(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     A full page hints that more was posted between two polls than one page holds.
     """
-    body = F.when(_succeeded(), parse_objects(F.col("body"), _ID_ONLY))
-    statuses = F.filter(body, lambda element: element.isNotNull())
+    statuses = F.filter(_ids_on_page(), lambda element: element.isNotNull())
     polls = pages.select(
         "instance",
         utc_date(F.col("fetched_at")).alias("poll_date"),

@@ -39,7 +39,7 @@ def statuses_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that are newer than their instance's saved cursor."""
     statuses = timeline.status_ids(read_table(spark, data_dir, "timeline_pages"))
     cursors = read_table(spark, data_dir, "poll_cursors")
-    return timeline.since_cursor(statuses.drop("id_is_text"), cursors)
+    return timeline.since_cursor(statuses, cursors)
 
 
 def next_poll_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,16 @@ _MODIFIERS = {
     """,
 }
 
+# Everyday words of praise and complaint, by valence.
+_STARTER_WORDS = {
+    3.0: "adore amazing awesome best brilliant excellent fantastic great love perfect wonderful",
+    2.0: "beautiful enjoy friendly fun glad good happy helpful nice recommend thanks :) :-) :d",
+    1.0: "calm clean cool decent easy fair fine like reliable smooth solid useful ;)",
+    -1.0: "boring delay doubt dull late meh noisy odd slow tired :/",
+    -2.0: "angry annoying bad broken fail faulty poor problem rude sad ugly useless :( :-(",
+    -3.0: "awful disaster disgusting furious hate horrible nightmare scam terrible worst",
+}
+
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """Load a lexicon as unique rows of (token, kind, valence).
@@ -39,9 +49,22 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
         return layers.read_layer(spark, path, LEXICON)
     lines = spark.read.csv(path, schema="token string, valence double", sep="\t", quote="")
     rated = lines.dropna().groupBy(F.lower("token").alias("token"))
-    words = rated.agg(F.lit("word").alias("kind"), F.avg("valence").alias("valence"))
+    return _with_modifiers(rated.agg(F.avg("valence").alias("valence")))
+
+
+def starter_lexicon(spark: SparkSession) -> DataFrame:
+    """A small built-in lexicon for trying things out. Real use needs a full word list."""
+    entries = (
+        {"token": token, "valence": valence}
+        for valence, text in _STARTER_WORDS.items()
+        for token in text.split()
+    )
+    return _with_modifiers(literal_table(spark, entries, "token: string, valence: double"))
+
+
+def _with_modifiers(words: DataFrame) -> DataFrame:
     modifiers = {token: kind for kind, text in _MODIFIERS.items() for token in text.split()}
     entries = ({"token": token, "kind": kind, "valence": 0} for token, kind in modifiers.items())
-    return words.where(~F.col("token").isin(*modifiers)).unionByName(
-        literal_table(spark, entries, "token: string, kind: string, valence: double")
-    )
+    rated = words.where(~F.col("token").isin(*modifiers)).withColumn("kind", F.lit("word"))
+    fields = "token: string, kind: string, valence: double"
+    return literal_table(words.sparkSession, entries, fields).unionByName(rated)

@@ -41,6 +41,11 @@ class KafkaTopic:
             "kafka.linger.ms": "5",
         }
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records that the broker still holds."""
+        records = spark.read.format("kafka").options(**self.reader_options()).load()
+        return records.select(*RECORD.names)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records as a stream."""
         records = spark.readStream.format("kafka").options(**self.reader_options()).load()
@@ -87,3 +92,13 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def topic_at(address: str) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder."""
+    if address and not address.startswith("kafka://"):
+        return FolderTopic(address)
+    brokers, _, name = address.removeprefix("kafka://").partition("/")
+    if not brokers or not name:
+        raise ValueError(f"a topic needs brokers and a name, or a folder: {address!r}")
+    return KafkaTopic(brokers, name)
