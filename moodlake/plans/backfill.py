@@ -44,11 +44,13 @@ def backfill(bronze: DataFrame, lake: Lake, scorer: Scorer, dates: Collection[dt
     for path in (lake.silver, lake.enriched):
         layers.require_batch_table(spark, path)
     chosen = F.col("event_date").isin(list(dates))
-    refined = to_silver(bronze.where(chosen))
-    emptied = set(dates).difference(layers.partition_values(refined, "event_date"))
-    replace_dates = partial(layers.replace_partitions, emptied=emptied)
 
-    replace_dates(refined, lake.silver)
+    def replace_dates(rows: DataFrame, path: str, grouped: bool = False) -> None:
+        # Each table has its own empty dates: a date can keep its posts and lose all its tags.
+        emptied = set(dates).difference(layers.partition_values(rows, "event_date"))
+        layers.replace_partitions(rows, path, emptied=emptied, grouped=grouped)
+
+    replace_dates(to_silver(bronze.where(chosen)), lake.silver)
     silver = layers.read_layer_or_empty(spark, lake.silver, SILVER).where(chosen)
     replace_dates(enrich_posts(silver, scorer), lake.enriched, grouped=True)
 
