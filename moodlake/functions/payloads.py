@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodlake.functions.columns import bind
 from moodlake.schemas import ENVELOPE
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -16,6 +17,15 @@ _STATUS_FIELDS = """struct<
     tags: array<variant>
 >"""
 
+# Spark's names for the types of JSON values. All its other types stand for numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
+
 
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse one well-formed JSON document of the given type; anything else gives null.
@@ -26,9 +36,7 @@ def parse_document(text: Column, data_type: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"document {data_type}, complete boolean", _STANDARD_JSON_ONLY)
-    # Going through a one-element array lets both fields be read from a single parse.
-    checked = F.transform(F.array(parsed), lambda one: F.when(one["complete"], one["document"]))
-    return checked[0]
+    return bind(parsed, lambda once: F.when(once["complete"], once["document"]))
 
 
 def parse_objects(text: Column, struct_type: str) -> Column:
@@ -67,14 +75,6 @@ def tag_names(tags: Column) -> Column:
 
 def json_type(variant: Column) -> Column:
     """Which of JSON's six types a value has."""
-    first_characters = {
-        '"': "string",
-        "{": "object",
-        "[": "array",
-        "t": "boolean",
-        "f": "boolean",
-        "n": "null",
-    }
-    types = F.create_map(*(F.lit(item) for pair in first_characters.items() for item in pair))
-    spelling = F.coalesce(F.to_json(variant), F.lit("null"))
-    return F.coalesce(types[F.substring(spelling, 1, 1)], F.lit("number"))
+    types = F.create_map(*(F.lit(item) for pair in _JSON_TYPES.items() for item in pair))
+    spark_type = F.coalesce(F.schema_of_variant(variant), F.lit("VOID"))
+    return F.coalesce(types[F.substring_index(spark_type, "<", 1)], F.lit("number"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodlake.functions.columns import bind
 from moodlake.functions.text import NOT_SPACE, SPACE, count_mark
 
 
@@ -75,13 +76,14 @@ def lexicon_role(kind: Column, valence: Column, rules: Rules) -> Column:
     )
 
 
-def _in_capitals(token: Column) -> Column:
+def in_capitals(token: Column) -> Column:
+    """True if the token has capitals and no small letters."""
     return (token == F.upper(token)) & (token != F.lower(token))
 
 
-def is_shouted(text_tokens: Column, position: Column) -> Column:
-    """True if the token is in capitals and stands out, because some other token is not."""
-    return _in_capitals(text_tokens[position]) & ~F.forall(text_tokens, _in_capitals)
+def capitals_stress(text_tokens: Column, rules: Rules) -> Column:
+    """How much a token in capitals stands out in this text: not at all if every token is."""
+    return F.when(F.forall(text_tokens, in_capitals), 0.0).otherwise(rules.capitals_shift)
 
 
 def token_valences(text_tokens: Column, lowered: Column, roles: Column, rules: Rules) -> Column:
@@ -89,16 +91,16 @@ def token_valences(text_tokens: Column, lowered: Column, roles: Column, rules: R
     distances = F.lit(list(range(1, len(rules.shift_by_distance) + 1)))
     decay = F.lit(list(rules.shift_by_distance))
 
-    def in_context(own: Column, position: Column) -> Column:
+    def in_context(own: Column, position: Column, whole_text: Column) -> Column:
         def modify(valence: Column, distance: Column) -> Column:
             modifier = F.get(roles, position - distance)
             shift = F.signum(valence) * modifier["shift"] * F.element_at(decay, distance)
             modified = (valence + shift) * modifier["factor"]
             return F.when(distance <= modifier["reach"], modified).otherwise(valence)
 
-        stress = F.when(is_shouted(text_tokens, position), rules.capitals_shift).otherwise(0.0)
+        stress = F.when(in_capitals(text_tokens[position]), whole_text["stress"]).otherwise(0.0)
         stressed = own["valence"] + F.signum(own["valence"]) * stress
-        but = F.array_position(lowered, "but") - 1
+        but = whole_text["but"]
         contrast = (
             F.when(but < 0, 1.0)
             .when(position < but, rules.before_but)
@@ -109,7 +111,18 @@ def token_valences(text_tokens: Column, lowered: Column, roles: Column, rules: R
             own["valence"].isNotNull(), F.aggregate(distances, stressed, modify) * contrast
         )
 
-    return F.transform(roles, in_context)
+    text_facts = F.struct(
+        capitals_stress(text_tokens, rules).alias("stress"),
+        (F.array_position(lowered, "but") - 1).alias("but"),
+    )
+    return bind(
+        text_facts, lambda facts: F.transform(roles, lambda own, at: in_context(own, at, facts))
+    )
+
+
+def total(values: Column) -> Column:
+    """The sum of an array's non-null doubles, added from first to last."""
+    return F.aggregate(F.array_compact(values), F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def punctuation_emphasis(text: Column, rules: Rules) -> Column:
@@ -123,15 +136,8 @@ def punctuation_emphasis(text: Column, rules: Rules) -> Column:
     )
 
 
-def compound_score(text: Column, valences: Column, rules: Rules) -> Column:
-    """Sum the valences and squash the sum into [-1, 1]; 0 for null or feelingless text."""
-
-    def squash(total: Column) -> Column:
-        emphasised = total + F.signum(total) * punctuation_emphasis(text, rules)
-        score = emphasised / F.sqrt(F.pow(emphasised, 2) + rules.smoothing)
-        return F.when(F.abs(total) >= 1e-9, F.round(score, 4))
-
-    def add(total: Column, valence: Column) -> Column:
-        return total + F.coalesce(valence, F.lit(0.0))
-
-    return F.coalesce(F.aggregate(valences, F.lit(0.0), add, squash), F.lit(0.0))
+def compound_score(valence_sum: Column, emphasis: Column, rules: Rules) -> Column:
+    """Squash a text's summed valence into [-1, 1]; 0 for null or feelingless text."""
+    emphasised = valence_sum + F.signum(valence_sum) * emphasis
+    score = emphasised / F.sqrt(emphasised * emphasised + rules.smoothing)
+    return F.when(F.abs(valence_sum) >= 1e-9, F.round(score, 4)).otherwise(0.0)

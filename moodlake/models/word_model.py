@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlake.functions.sentiment import total
 from moodlake.functions.text import words
 from moodlake.operators.vocabulary import Vocabulary
 
@@ -22,10 +23,9 @@ class WordModel:
     def score(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         """Return all rows with the score of `text` in the column `output`."""
         known = F.col("_known")
-        total = F.aggregate(known, F.lit(0.0), lambda so_far, weight: so_far + weight)
         return (
             self._vocabulary.look_up(rows, words(text), "_weights")
             .withColumn("_known", F.array_compact("_weights"))
-            .withColumn(output, F.try_divide(total, F.array_size(known)))
+            .withColumn(output, F.try_divide(total(known), F.array_size(known)))
             .drop("_weights", "_known")
         )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions import sentiment
+from moodlake.functions.columns import bind
 from moodlake.functions.sentiment import Rules
 from moodlake.functions.text import collapse_spaces
 from moodlake.operators.grouping import union_all
@@ -92,13 +93,23 @@ class FullRuleScorer:
         )
         roles = _roles_in_context(tokens, lowered, F.col("_listed"), self._rules)
         valences = sentiment.token_valences(tokens, lowered, F.col("_roles"), self._rules)
-        return (
+        felt, emphasis = F.col("_felt"), F.col("_emphasis")
+        measured = (
             self._vocabulary.look_up(tokenised, lowered, "_listed")
             .withColumn("_roles", roles)
-            .withColumn("_valences", valences)
-            .withColumn(output, sentiment.compound_score(spaced, F.col("_valences"), self._rules))
-            .select("*", F.inline(F.array(_shares(spaced, F.col("_valences"), self._rules))))
-            .drop("_text", "_tokens", "_lowered", "_listed", "_roles", "_valences")
+            .withColumn("_felt", F.filter(valences, lambda valence: valence != 0))
+            .withColumns(
+                {
+                    "_sum": sentiment.total(felt),
+                    "_emphasis": sentiment.punctuation_emphasis(spaced, self._rules),
+                    "_weights": _side_weights(felt, F.array_size(tokens)),
+                }
+            )
+        )
+        return measured.select(
+            *(name for name in rows.columns if name != output),
+            sentiment.compound_score(F.col("_sum"), emphasis, self._rules).alias(output),
+            *_shares(F.col("_weights"), emphasis),
         )
 
 
@@ -153,7 +164,7 @@ def _roles_in_context(tokens: Column, lowered: Column, listed: Column, rules: Ru
     """Adjust the few roles that depend on a token's spelling or neighbours."""
     reach = len(rules.shift_by_distance)
 
-    def adjust(own: Column, position: Column) -> Column:
+    def adjust(own: Column, position: Column, stress: Column) -> Column:
         # "no" gives up its own valence to the word it negates, and carries over "or" and "nor".
         no = sentiment.role(
             valence=F.when(F.get(listed, position + 1)["valence"].isNull(), own["valence"]),
@@ -161,7 +172,7 @@ def _roles_in_context(tokens: Column, lowered: Column, listed: Column, rules: Ru
             factor=rules.negation_factor,
             reach=F.when(F.get(lowered, position + 2).isin("or", "nor"), 3).otherwise(2),
         )
-        louder = own["shift"] + F.signum(own["shift"]) * rules.capitals_shift
+        louder = own["shift"] + F.signum(own["shift"]) * stress
         return (
             F.when(lowered[position] == "no", no)
             .when(
@@ -169,31 +180,34 @@ def _roles_in_context(tokens: Column, lowered: Column, listed: Column, rules: Ru
                 sentiment.role(None, 0.0, rules.negation_factor, reach),
             )
             .when(own.isNull() | (own["shift"] == 0), own)
-            .when(sentiment.is_shouted(tokens, position), own.withField("shift", louder))
+            .when(sentiment.in_capitals(tokens[position]), own.withField("shift", louder))
             .otherwise(own)
         )
 
-    return F.transform(listed, adjust)
+    return bind(
+        sentiment.capitals_stress(tokens, rules),
+        lambda stress: F.transform(listed, lambda own, at: adjust(own, at, stress)),
+    )
 
 
-def _shares(text: Column, valences: Column, rules: Rules) -> Column:
-    """Each token weighs 1 plus its strength; punctuation adds to the heavier side."""
-    sides = ("positive", "neutral", "negative")
+def _side_weights(felt: Column, token_count: Column) -> Column:
+    """How much of a text is on each side, a token weighing 1 plus the strength of its valence."""
 
-    def weigh(weights: Column, valence: Column) -> Column:
-        side = F.when(valence > 0, "positive").when(valence < 0, "negative").otherwise("neutral")
-        weight = 1 + F.coalesce(F.abs(valence), F.lit(0.0))
-        return F.struct(
-            *((weights[s] + F.when(side == s, weight).otherwise(0.0)).alias(s) for s in sides)
-        )
+    def weight(sign: int) -> Column:
+        own = F.filter(felt, lambda valence: valence * sign > 0)
+        return F.zeroifnull(sentiment.total(F.transform(own, lambda valence: 1 + F.abs(valence))))
+
+    neutral = F.zeroifnull(token_count - F.array_size(felt))
+    return F.array(weight(1), neutral, weight(-1))
 
-    def divide(weights: Column) -> Column:
-        lead = weights["positive"] - weights["negative"]
-        leader = F.when(lead > 0, "positive").when(lead < 0, "negative")
-        emphasis = F.when(lead != 0, sentiment.punctuation_emphasis(text, rules)).otherwise(0.0)
-        total = F.greatest(sum((weights[s] for s in sides), emphasis), F.lit(1.0))
-        stressed = {s: weights[s] + F.when(leader == s, emphasis).otherwise(0.0) for s in sides}
-        return F.struct(*(F.round(stressed[s] / total, 3).alias(f"{s}_share") for s in sides))
 
-    nothing = F.struct(*(F.lit(0.0).alias(side) for side in sides))
-    return F.aggregate(F.coalesce(valences, F.array()), nothing, weigh, divide)
+def _shares(weights: Column, emphasis: Column) -> list[Column]:
+    """The three sides' shares of the weight; punctuation adds to the heavier side."""
+    positive, neutral, negative = (weights[index] for index in range(3))
+    stressed = {
+        "positive_share": positive + F.when(positive > negative, emphasis).otherwise(0.0),
+        "neutral_share": neutral,
+        "negative_share": negative + F.when(negative > positive, emphasis).otherwise(0.0),
+    }
+    whole = F.greatest(sum(stressed.values()), F.lit(1.0))
+    return [F.round(weight / whole, 3).alias(name) for name, weight in stressed.items()]

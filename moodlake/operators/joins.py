@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodlake.sources.scratch import materialize
 
@@ -16,16 +17,23 @@ HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns and tell whether every executor can hold a copy."""
-    row_bytes = F.lit(16 * len(table.columns)).cast("long")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind.startswith(("array", "map", "struct", "variant")):
-            raise ValueError(f"cannot measure the nested column {name}")
+    """Measure a table and tell whether every executor can hold a copy."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """An upper bound on the room that a value takes in one of Spark's rows."""
+    slot = F.lit(16).cast("long")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType | T.MapType | T.VariantType):
+        raise ValueError(f"cannot measure a nested column of type {kind.simpleString()}")
+    return slot
+
+
 def choose_join(lookup: DataFrame) -> Join:
     """The join to use for this lookup table, or for any table that is no larger."""
     return _broadcast_join if fits_broadcast(lookup) else _split_join

@@ -5,7 +5,7 @@ post once per group, with the greatest score it has there. That first step group
 which also spreads a dominant day, tag or author over the whole cluster.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodlake.functions.posts import engagement, is_negative, is_positive, sentiment_label
@@ -97,19 +97,22 @@ def post_volume(posts: DataFrame) -> DataFrame:
     active = (
         members.where(F.col("id").isNotNull())
         .groupBy("kind", "id")
-        .agg(F.collect_set("event_date").alias("days"))
+        .agg(F.sort_array(F.collect_set("event_date")).alias("days"))
+        .select("kind", "days", F.posexplode("days").alias("index", "date"))
     )
-    no_date = F.lit(None).cast("date")
-    period_starts = {
-        "day": F.col("days"),
-        "month": F.array_distinct(F.transform("days", lambda day: F.trunc(day, "month"))),
-        "year": F.array_distinct(F.transform("days", lambda day: F.trunc(day, "year"))),
-        "all": F.array(no_date),
-    }
-    by_grain = F.map_from_arrays(F.lit(list(period_starts)), F.array(*period_starts.values()))
-    periods = active.select("kind", F.explode(by_grain).alias("grain", "starts")).select(
-        "kind", "grain", F.explode("starts").alias("start")
+    date, earlier = F.col("date"), F.get("days", F.col("index") - 1)
+
+    def period(grain: str, start: Column, is_first: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), start.alias("start"), is_first.alias("first"))
+
+    month, year = F.trunc(date, "month"), F.trunc(date, "year")
+    grains = F.array(
+        period("day", date, F.lit(True)),
+        period("month", month, earlier.isNull() | (earlier < month)),
+        period("year", year, earlier.isNull() | (earlier < year)),
+        period("all", F.lit(None).cast("date"), earlier.isNull()),
     )
+    periods = active.select("kind", F.inline(grains)).where("first")
     # This row counts as neither kind; it keeps the overall total in the result of an empty table.
     overall = posts.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     counts = (
@@ -120,12 +123,11 @@ def post_volume(posts: DataFrame) -> DataFrame:
             F.count_if(F.col("kind") == "author_id").alias("authors"),
         )
     )
-    year, month, day = date_parts(F.col("start"))
-    return counts.select(
+    return counts.select("grain", *date_parts(F.col("start")), "posts", "authors").select(
         "grain",
-        year,
-        F.when(F.col("grain").isin("month", "day"), month).alias("month"),
-        F.when(F.col("grain") == "day", day).alias("day"),
+        "year",
+        F.when(F.col("grain").isin("month", "day"), F.col("month")).alias("month"),
+        F.when(F.col("grain") == "day", F.col("day")).alias("day"),
         "posts",
         "authors",
     )

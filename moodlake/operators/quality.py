@@ -190,21 +190,25 @@ def column_profile(rows: DataFrame, by: str = "event_date") -> DataFrame:
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that raw statuses carry, how often, and since when."""
     status = parse_document(F.col("value.raw"), "map<string, variant>")
-    typed = F.array_distinct(
-        F.transform(
-            F.map_entries(status),
-            lambda entry: F.struct(
-                entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")
-            ),
-        )
+    shape = F.transform(
+        F.map_entries(status),
+        lambda entry: F.struct(
+            entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")
+        ),
     )
-    # One extra null entry per readable status counts the statuses in the same pass.
-    fields = bronze.select("timestamp", F.inline(F.array_append(typed, F.lit(None))))
-    seen = fields.groupBy("field", "json_type").agg(
+    # Statuses come in few shapes, so they are counted by shape before they fan out to fields.
+    shapes = bronze.groupBy(shape.alias("shape")).agg(
         F.count("*").alias("records"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+    # One extra null entry per readable shape counts the statuses in the same pass.
+    fields = shapes.select("*", F.inline(F.array_append(F.array_distinct("shape"), F.lit(None))))
+    seen = fields.groupBy("field", "json_type").agg(
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     seen = materialize(seen, "status-fields")
     statuses = seen.where(F.isnull("field")).select("records").scalar()
     return seen.where(F.isnotnull("field")).select(

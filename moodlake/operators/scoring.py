@@ -41,8 +41,13 @@ class RuleScorer:
         valences = sentiment.token_valences(
             F.col("_tokens"), F.col("_lowered"), F.col("_roles"), self._rules
         )
-        score = sentiment.compound_score(F.col("_text"), valences, self._rules)
-        return known.withColumn(output, score).drop("_text", "_tokens", "_lowered", "_roles")
+        emphasis = sentiment.punctuation_emphasis(F.col("_text"), self._rules)
+        score = sentiment.compound_score(F.col("_sum"), F.col("_emphasis"), self._rules)
+        return (
+            known.withColumns({"_sum": sentiment.total(valences), "_emphasis": emphasis})
+            .withColumn(output, score)
+            .drop("_text", "_tokens", "_lowered", "_roles", "_sum", "_emphasis")
+        )
 
 
 def enrich_posts(posts: DataFrame, scorer: Scorer) -> DataFrame:

@@ -13,6 +13,13 @@ PAGE_SIZE = 40
 
 _ID_ONLY = "struct<id: variant>"
 
+# The fields that an envelope repeats from its status. As variants they keep their JSON type.
+_COPIED_FIELDS = """struct<
+    id: variant, created_at: variant, content: variant, account: variant, visibility: variant,
+    language: variant
+>"""
+_COPIED_ACCOUNT_FIELDS = ("id", "acct", "display_name")
+
 
 def _succeeded() -> Column:
     return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
@@ -48,22 +55,20 @@ def status_ids(pages: DataFrame) -> DataFrame:
 
 def build_envelope(statuses: DataFrame) -> DataFrame:
     """Replace `status` by a text `key`, its id, and an `envelope` of its main fields and itself."""
-
-    def copied(path: str) -> Column:
-        return F.try_variant_get("status", f"$.{path}", "variant").alias(path.split(".")[-1])
-
-    account = F.struct(copied("account.id"), copied("account.acct"), copied("account.display_name"))
-    envelope = F.struct(
-        copied("id"),
-        copied("created_at"),
-        copied("content"),
-        account.alias("account"),
-        copied("visibility"),
-        copied("language"),
-        F.col("status").alias("raw"),
+    copied = F.col("envelope")
+    account = F.struct(
+        *(
+            F.try_variant_get(copied["account"], f"$.{name}", "variant").alias(name)
+            for name in _COPIED_ACCOUNT_FIELDS
+        )
+    )
+    envelope = copied.withField("account", account).withField("raw", F.col("status"))
+    key = F.coalesce(as_text(copied["id"]), F.lit(""))
+    return (
+        statuses.withColumn("envelope", F.try_variant_get("status", "$", _COPIED_FIELDS))
+        .withColumns({"key": key, "envelope": envelope})
+        .drop("status")
     )
-    key = F.coalesce(as_text(F.col("status"), "$.id"), F.lit(""))
-    return statuses.withColumns({"key": key, "envelope": envelope}).drop("status")
 
 
 def encode_envelope(envelopes: DataFrame) -> DataFrame:

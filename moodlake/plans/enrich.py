@@ -24,9 +24,8 @@ def enrich_layer(spark: SparkSession, silver_path: str, enriched_path: str, scor
     if silver.isEmpty():
         log.info("%s is empty, so there is nothing to score", silver_path)
         return 0
-    if not layers.is_partitioned(spark, silver_path):
-        silver = layers.group_for_writing(silver)
-    layers.write_layer(enrich_posts(silver, scorer), enriched_path, grouped=True)
+    by_date = layers.is_partitioned(spark, silver_path)
+    layers.write_layer(enrich_posts(silver, scorer), enriched_path, grouped=by_date)
     written = layers.read_layer(spark, enriched_path, ENRICHED).count()
     log.info("scored %d posts into %s", written, enriched_path)
     return written
@@ -48,5 +47,4 @@ def enrich_new_posts(
         identified = silver.where(F.col("post_id").isNotNull())
         known_ids = materialize(known.distinct(), "known-posts")
         new = join_lookup(identified, known_ids, "post_id", "left_anti")
-        scored = enrich_posts(layers.group_for_writing(new), scorer)
-        layers.append_to_layer(scored, enriched_path, grouped=True)
+        layers.append_to_layer(enrich_posts(new, scorer), enriched_path)

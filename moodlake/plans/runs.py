@@ -98,8 +98,7 @@ def checked_run(
 def _write_deduplicated(spark: SparkSession, lake: Lake, scorer: Scorer) -> None:
     layers.require_apart(spark, lake.bronze, lake.enriched)
     silver = to_deduplicated_silver(layers.read_layer(spark, lake.bronze, schemas.BRONZE))
-    scored = enrich_posts(layers.group_for_writing(silver), scorer)
-    layers.write_layer(scored, lake.enriched, grouped=True)
+    layers.write_layer(enrich_posts(silver, scorer), lake.enriched)
 
 
 def _test_unique_posts(facts: DataFrame) -> Outcome:

@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A status that repeats a field name is still valid JSON: the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Noting the Python call site of every column expression more than doubles planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -68,7 +68,8 @@ def is_partitioned(spark: SparkSession, path: str, partition_by: str = DATE_COLU
 def group_for_writing(rows: DataFrame, partition_by: str = DATE_COLUMN) -> DataFrame:
     """Bring each partition's rows together so that a write makes few, well-sized files.
 
-    Adaptive execution splits a busy partition over many tasks and merges quiet ones.
+    Adaptive execution splits a busy partition over many tasks and merges quiet ones. It goes by
+    bytes, so costly per-row work, such as scoring, belongs before this step.
     """
     return rows.hint("rebalance", partition_by)
 

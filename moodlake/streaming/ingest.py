@@ -67,8 +67,8 @@ def stream_enriched(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score unread silver files into the enriched layer, exactly once."""
-    posts = _grouped_by_date(layers.stream_layer(spark, silver_path, schemas.SILVER), silver_path)
-    return append_by_date(enrich_posts(posts, scorer), enriched_path, checkpoint, interval)
+    posts = enrich_posts(layers.stream_layer(spark, silver_path, schemas.SILVER), scorer)
+    return append_by_date(_grouped_by_date(posts, silver_path), enriched_path, checkpoint, interval)
 
 
 def _grouped_by_date(rows: DataFrame, source_path: str) -> DataFrame:
