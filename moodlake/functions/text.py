@@ -9,7 +9,7 @@ LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 # Any HTML tag, and the tags that separate lines of a post.
 _TAG = r"<[^>]+>"
-_LINE_BREAK = r"(?i)</p>|<br>|<br/>|<br />"
+_LINE_BREAK = r"<(?i:/p|br|br/|br /)>"
 
 # The basic HTML entities. The ampersand comes last so that nothing is decoded twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&amp;": "&"}
@@ -22,7 +22,8 @@ def strip_html(content: Column) -> Column:
 
 def collapse_spaces(text: Column) -> Column:
     """Turn each run of Unicode white space into one space and drop the outer ones."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
+    # Leaving single plain spaces unmatched spares nearly all of the replacements.
+    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
 
 
 def normalize_text(content: Column) -> Column:

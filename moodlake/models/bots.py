@@ -83,7 +83,7 @@ def bot_probabilities(posts: DataFrame) -> DataFrame:
 
 def roc_area(authors: DataFrame) -> float | None:
     """The area under the ROC curve of `bot_probability`; None unless both kinds are present."""
-    labelled = authors.select("bot_probability", F.col("declared_bot").cast("double").alias("label"))
+    labelled = authors.withColumn("label", F.col("declared_bot").cast("double"))
     if not 0 < (labelled.agg(F.avg("label")).first()[0] or 0) < 1:
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="bot_probability").evaluate(labelled)

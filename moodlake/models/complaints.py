@@ -2,10 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.functions.text import normalize_text, words
+from moodlake.functions.text import words
 from moodlake.operators.brands import negative_mentions
 from moodlake.operators.grouping import top_per_group
 from moodlake.operators.joins import join_lookup
@@ -13,7 +13,7 @@ from moodlake.sources.scratch import materialize
 
 NO_TOPIC = -1
 
-_LINK_HANDLE_OR_ENTITY = r"https?://\S+|@\w+|&\w+;"
+_LINK_HANDLE_OR_ENTITY = r"(?U)https?://\S+|@\w+|&\w+;"
 
 
 def complaint_topics(
@@ -30,30 +30,34 @@ def complaint_topics(
         .groupBy("brand", "post_id")
         .agg(F.min(F.struct("sentiment_score", "clean_content")).alias("worst"))
         .select("brand", "post_id", "worst.*")
+        .withColumn("words", _content_words(F.col("clean_content")))
     )
     complaints = materialize(complaints, "complaints")
-    uses = _telling_words(complaints, terms)
-    bags = uses.groupBy("brand", "post_id").agg(F.collect_list(F.struct("word", "rarity")).alias("bag"))
+    by_complaint = _telling_words(complaints, terms).groupBy("brand", "post_id")
+    bags = by_complaint.agg(F.collect_list(F.struct("word", "rarity")).alias("bag"))
     assigned = _cluster(materialize(bags, "complaint-words"), topics, seed)
-    themed = complaints.join(assigned, ["brand", "post_id"], "left").fillna({"topic": NO_TOPIC})
-    return _describe(materialize(themed, "complaint-topics"), keywords)
+    themed = complaints.drop("words").join(assigned, ["brand", "post_id"], "left")
+    return _describe(materialize(themed.fillna({"topic": NO_TOPIC}), "complaint-topics"), keywords)
+
+
+def _content_words(text: Column) -> Column:
+    """A text's distinct words of three or more letters, outside links, handles and entities."""
+    prose = F.regexp_replace(F.lower(text), _LINK_HANDLE_OR_ENTITY, " ")
+    return F.array_distinct(F.regexp_extract_all(prose, F.lit(r"\p{L}{3,}"), 0))
 
 
 def _telling_words(
     complaints: DataFrame, terms: DataFrame, min_posts: int = 3, max_share: float = 0.1
 ) -> DataFrame:
     """Each complaint's words with their `rarity`, less stop words, brand names and boilerplate."""
-    text = F.regexp_replace(normalize_text(F.col("clean_content")), _LINK_HANDLE_OR_ENTITY, " ")
-    uses = complaints.select(
-        "brand", "post_id", F.explode(F.array_distinct(words(text))).alias("word")
-    )
-    word, share = F.col("word"), F.col("count") / complaints.count()
+    uses = complaints.select("brand", "post_id", F.explode("words").alias("word"))
+    share = F.col("count") / complaints.count()
     names = terms.select(F.explode(words(F.col("term"))).alias("word"))
     telling = (
-        uses.groupBy("word")
+        uses.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy("word")
         .count()
         .where((F.col("count") >= min_posts) & (share <= max_share))
-        .where(word.rlike(r"^\p{L}{3,}$") & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
         .join(names, "word", "left_anti")
         .select("word", (-F.log(share)).alias("rarity"))
     )

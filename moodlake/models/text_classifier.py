@@ -68,15 +68,16 @@ def train_classifier(examples: DataFrame, models_path: str, version: str) -> Non
         ({"clean_content": "", "truth": label} for label in LABELS),
         "clean_content: string, truth: string",
     )
-    labelled = examples.select(*blanks.columns).union(blanks)
     label = F.array_position(F.lit(list(LABELS)), F.col("truth")) - 1
+    texts = _with_terms(examples.select(*blanks.columns).union(blanks))
+    labelled = materialize(texts.select("terms", label.alias("label")), "training-terms")
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True),
         LogisticRegression(
             family="multinomial", regParam=1 / labelled.count(), standardization=False, maxIter=30
         ),
     ]
-    model = Pipeline(stages=stages).fit(_with_terms(labelled).withColumn("label", label))
+    model = Pipeline(stages=stages).fit(labelled)
     model.save(f"{models_path}/{version}")
 
 
@@ -96,7 +97,7 @@ def accuracy(labelled: DataFrame) -> float | None:
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
-    """Add `terms`: the text's tokens, those soon after a negation in their clause marked as such."""
+    """Add `terms`: the text's tokens, marked if they closely follow a negation in their clause."""
     text = F.regexp_replace(F.lower(normalize_text(F.col("clean_content"))), _LINK_OR_HANDLE, " ")
     tokens = F.regexp_extract_all(F.replace(text, F.lit("’"), F.lit("'")), F.lit(_TOKEN), 0)
 
@@ -108,8 +109,9 @@ def _with_terms(posts: DataFrame) -> DataFrame:
         before = [F.get("scopes", position - back) for back in range(1, _NEGATION_REACH + 1)]
         return F.when(F.coalesce(*before), F.concat(F.lit("not "), token)).otherwise(token)
 
+    terms = F.when(F.array_contains("scopes", True), F.transform("tokens", term))
     return (
         posts.withColumn("tokens", tokens)
         .withColumn("scopes", F.transform("tokens", scope_change))
-        .withColumn("terms", F.transform("tokens", term))
+        .withColumn("terms", F.coalesce(terms, "tokens"))
     )

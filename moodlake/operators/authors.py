@@ -63,10 +63,10 @@ def dim_authors_history(posts: DataFrame) -> DataFrame:
 def _runs_within_hours(posts: DataFrame) -> DataFrame:
     """The first row of each run of equal states, numbered within its author and hour."""
     states = (
-        posts.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("author_id", "created_at")
+        posts.withColumn("hour", time_slice(F.col("created_at"), HOUR))
+        .where(F.col("author_id").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("author_id", "hour", "created_at")
         .agg(F.max(F.struct(*_VERSIONED_COLUMNS)).alias("state"))
-        .withColumn("hour", time_slice(F.col("created_at"), HOUR))
     )
     in_hour = Window.partitionBy("author_id", "hour").orderBy("created_at")
     return (

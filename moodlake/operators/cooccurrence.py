@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.operators.graphs import connected_components
-from moodlake.operators.joins import join_lookup
+from moodlake.operators.joins import choose_join, join_lookup
 from moodlake.operators.marts import tag_uses
 from moodlake.sources.scratch import materialize
 
@@ -70,17 +70,17 @@ def _repeated_pairs(memberships: DataFrame, tags: DataFrame) -> DataFrame:
     common post a pair can have sat out is the narrower of its tags' two widest, and one lookup
     settles that.
     """
-    flat_tags = tags.select(
+    repeated_tags = tags.where(F.col("posts") > 1).select(
         "tag_name",
         "posts",
         F.col("widest.blocks").alias("widest_blocks"),
         F.col("widest.post_id").alias("widest_post"),
     )
-    taking_part = join_lookup(memberships, flat_tags.where(F.col("posts") > 1), "tag_name").where(
-        F.col("post_id") != F.col("widest_post")
-    )
-    candidates = _count_meetings(taking_part)
-    sat_out = memberships.select(
+    join = choose_join(repeated_tags)
+    described = join(memberships, repeated_tags, "tag_name", "inner")
+    candidates = _count_meetings(described.where(F.col("post_id") != F.col("widest_post")))
+    widest_posts = repeated_tags.select(F.col("widest_post").alias("post_id")).distinct()
+    sat_out = join(memberships, widest_posts, "post_id", "left_semi").select(
         F.col("post_id").alias("widest_post"),
         F.col("tag_name").alias("second_tag"),
         F.lit(1).alias("sat_out"),

@@ -7,7 +7,7 @@ costs one pass at most. Only single numbers, such as how much is left to do, lea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.operators.joins import choose_join, join_lookup
+from moodlake.operators.joins import Join, choose_join, join_lookup
 from moodlake.sources.scratch import materialize
 
 # A node with more outgoing links than this has them cut into shards that are joined separately.
@@ -52,8 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = ends.withColumn("component", F.col("node"))
     while not remaining.isEmpty():
         merged = find_roots(remaining.groupBy("high").agg(F.min("low"))).select("node", "root")
-        labels = materialize(_rename(labels, merged, "component"), "components")
-        remaining = _ordered_edges(_rename(remaining, merged, "low", "high"))
+        join = choose_join(merged)
+        labels = materialize(_rename(labels, merged, join, "component"), "components")
+        remaining = _ordered_edges(_rename(remaining, merged, join, "low", "high"))
     return labels
 
 
@@ -63,9 +64,8 @@ def _ordered_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("low") != F.col("high")).distinct(), "edges")
 
 
-def _rename(rows: DataFrame, new_names: DataFrame, *columns: str) -> DataFrame:
+def _rename(rows: DataFrame, new_names: DataFrame, join: Join, *columns: str) -> DataFrame:
     """Replace the nodes in the given columns by their new names, where they have one."""
-    join = choose_join(new_names)
     renamed = rows
     for column in columns:
         matched = join(renamed, new_names.toDF(column, "new_name"), column, "left")

@@ -42,7 +42,7 @@ def tag_bursts(posts: DataFrame, days: int = 7, factor: int = 3, min_posts: int
 
 
 def windowed_tag_posts(posts: DataFrame, length: str, step: str) -> DataFrame:
-    """Each dated post once per hashtag and sliding window of creation time that holds it."""
+    """Each dated delivery once per hashtag and sliding window of creation time that holds it."""
     dated = posts.where(F.col("post_id").isNotNull() & F.col("created_at").isNotNull())
     uses = tag_uses(dated).select(F.window("created_at", length, step), "tag_name", "post_id")
     return uses.select(
@@ -50,4 +50,4 @@ def windowed_tag_posts(posts: DataFrame, length: str, step: str) -> DataFrame:
         F.col("window.end").alias("window_end"),
         "tag_name",
         "post_id",
-    ).distinct()
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodlake import schemas
-from moodlake.operators.marts import mean_sentiment, post_scores, tag_uses
+from moodlake.operators.marts import mean_sentiment, tag_uses
 from moodlake.session import run_together
 from moodlake.sources import layers
 from moodlake.sources.scratch import materialize, scratch_scope
@@ -63,4 +63,4 @@ def tag_days_table(root: str) -> IncrementalAggregate:
 
 def load_tag_days(posts: DataFrame, root: str) -> None:
     """Absorb scored posts, late and repeated ones too, into the daily hashtag table."""
-    tag_days_table(root).load(post_scores(tag_uses(posts), "event_date", "tag_name"))
+    tag_days_table(root).load(tag_uses(posts.where(F.col("post_id").isNotNull())))

@@ -12,7 +12,7 @@ from moodlake import schemas
 from moodlake.functions.posts import is_negative, is_positive
 from moodlake.functions.times import utc_date, utc_hour
 from moodlake.operators.brands import brand_mentions
-from moodlake.operators.marts import post_scores, sentiment_totals
+from moodlake.operators.marts import sentiment_totals
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.operators.silver import texts_from_records
 from moodlake.operators.trends import top_tags, windowed_tag_posts
@@ -73,7 +73,7 @@ def stream_brand_sentiment(
         timed = mentions.withColumns(
             {"hour_start": utc_hour(happened_at), "event_date": utc_date(happened_at)}
         )
-        _brand_table(path).load(post_scores(timed, "event_date", "brand", "hour_start"))
+        _brand_table(path).load(timed)
 
     return for_each_batch(records, absorb, checkpoint, interval)
 

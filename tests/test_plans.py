@@ -95,6 +95,12 @@ def test_an_aggregate_reads_only_its_columns(spark, small):
     assert read[1] == "struct<post_id:string,tags:array<string>,sentiment_score:double>"
 
 
+def test_author_history_scans_the_posts_once(spark, small):
+    history = warehouse.dim_authors_history(spark, small)
+    history.collect()
+    assert plan_of(history).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_date_filters_prune_partitions(spark, tmp_path):
     layers.write_layer(enriched(spark, [post("1")]), str(tmp_path))
     posts = layers.read_layer(spark, str(tmp_path), schemas.ENRICHED)

@@ -37,7 +37,9 @@ def test_author_history_equals_a_sequential_scan(spark):
         ends = [*(time for time, _ in starts[1:]), None]
         for version, ((start, name), end) in enumerate(zip(starts, ends), 1):
             expected.append((author, version, None, name, False, start, end, end is None))
-    posts = [post(None, author_id=who, created_at=time, author_name=name) for who, time, name in rows]
+    posts = [
+        post(None, author_id=who, created_at=time, author_name=name) for who, time, name in rows
+    ]
     ignored = [post("1", author_id=None), post("2", created_at=None)]
     assert_rows(authors.dim_authors_history(enriched(spark, posts + ignored)), expected)
 
@@ -116,7 +118,9 @@ def test_the_median_is_exact(spark, values, median):
 
 def test_trends_look_back_by_calendar_day_even_to_unranked_tags(spark):
     uses = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (4, "b")]
-    posts = [post(str(n), created_at=at(date), tags=[tag, tag]) for n, (date, tag) in enumerate(uses)]
+    posts = [
+        post(str(n), created_at=at(date), tags=[tag, tag]) for n, (date, tag) in enumerate(uses)
+    ]
     assert_rows(
         trends.trending_tags(enriched(spark, posts), k=1),
         [(day(1), "a", 1, 2, 0, 2), (day(2), "b", 1, 1, 1, 0), (day(4), "b", 1, 1, 0, 1)],
@@ -143,6 +147,18 @@ def test_brand_terms_match_literally_and_only_at_word_boundaries(spark):
     assert_rows(found.select("clean_content", "brand"), expected)
 
 
+@pytest.mark.parametrize(
+    "terms, mentioned",
+    [(["Überall", "acmeware"], [0, 1, 1]), (["東京電鉄"], [2]), (["☕"], [3]), ([], [])],
+)
+def test_skipping_unlikely_words_misses_no_mention(spark, terms, mentioned):
+    texts = ["…ÜBERALL…", "a—acmeware überall", "(東京電鉄)", "☕", "überalles xacmeware"]
+    posts = enriched(spark, [post(str(n), clean_content=text) for n, text in enumerate(texts)])
+    watched = table(spark, schemas.BRAND_TERM, [("A", term) for term in terms])
+    found = rows_of(brands.brand_mentions(posts, watched), "post_id")
+    assert found == [(str(n),) for n in mentioned]
+
+
 def test_an_alert_needs_a_fall_and_enough_posts(spark):
     days = [(1, 5, 0.35), (2, 5, 0.1), (3, 4, -1.0), (11, 5, -1.0)]
     posts = [
@@ -159,7 +175,11 @@ def test_an_alert_needs_a_fall_and_enough_posts(spark):
 
 
 def test_a_tie_or_only_skipped_votes_give_no_verdict(spark):
-    cast = {"won": ["neutral", "neutral", "negative"], "tied": ["neutral", "positive"], "no": [None]}
+    cast = {
+        "won": ["neutral", "neutral", "negative"],
+        "tied": ["neutral", "positive"],
+        "skipped": [None],
+    }
     votes = [{"post_id": key, "verdict": vote} for key, its in cast.items() for vote in its]
     assert_rows(ratings.majority_verdicts(table(spark, schemas.VOTE, votes)), [("won", "neutral")])
 
