@@ -24,8 +24,8 @@ def enrich_layer(spark: SparkSession, silver_path: str, enriched_path: str, scor
     if silver.isEmpty():
         log.info("%s is empty, so there is nothing to score", silver_path)
         return 0
-    by_date = layers.is_partitioned(spark, silver_path)
-    layers.write_layer(enrich_posts(silver, scorer), enriched_path, grouped=by_date)
+    scored = enrich_posts(layers.spread(silver, silver_path), scorer)
+    layers.write_layer(scored, enriched_path, grouped=layers.is_partitioned(spark, silver_path))
     written = layers.read_layer(spark, enriched_path, ENRICHED).count()
     log.info("scored %d posts into %s", written, enriched_path)
     return written

@@ -97,8 +97,8 @@ def checked_run(
 
 def _write_deduplicated(spark: SparkSession, lake: Lake, scorer: Scorer) -> None:
     layers.require_apart(spark, lake.bronze, lake.enriched)
-    silver = to_deduplicated_silver(layers.read_layer(spark, lake.bronze, schemas.BRONZE))
-    layers.write_layer(enrich_posts(silver, scorer), lake.enriched)
+    bronze = layers.spread(layers.read_layer(spark, lake.bronze, schemas.BRONZE), lake.bronze)
+    layers.write_layer(enrich_posts(to_deduplicated_silver(bronze), scorer), lake.enriched)
 
 
 def _test_unique_posts(facts: DataFrame) -> Outcome:

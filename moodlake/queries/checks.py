@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodlake.operators import quality
 from moodlake.operators.grouping import union_all
 from moodlake.operators.star import star_tables
-from moodlake.sources.tables import read_table
+from moodlake.sources.tables import read_spread, read_table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def check_offset_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each date's broker records on their way to silver."""
-    return quality.reconcile_records(read_table(spark, data_dir, "topic_records"))
+    return quality.reconcile_records(read_spread(spark, data_dir, "topic_records"))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that raw statuses really carry, and when each appeared."""
-    return quality.schema_drift(read_table(spark, data_dir, "bronze_posts"))
+    return quality.schema_drift(read_spread(spark, data_dir, "bronze_posts"))
 
 
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.operators import network
 from moodlake.queries.scores import rule_scorer
-from moodlake.sources.tables import read_table
+from moodlake.sources.tables import read_spread
 
 
 def reply_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, depth, authors and mood of every conversation."""
-    bronze = read_table(spark, data_dir, "bronze_posts")
+    bronze = read_spread(spark, data_dir, "bronze_posts")
     return network.reply_threads(bronze, rule_scorer(spark, data_dir))
 
 
 def mention_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's influence in the network of who mentions whom."""
-    return network.mention_influence(read_table(spark, data_dir, "bronze_posts"))
+    return network.mention_influence(read_spread(spark, data_dir, "bronze_posts"))

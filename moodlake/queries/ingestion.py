@@ -13,7 +13,7 @@ from moodlake.plans import maintenance, publish, quarantine
 from moodlake.queries.checks import AS_OF
 from moodlake.sources.layers import read_layer_or_empty, write_layer
 from moodlake.sources.scratch import discard, materialize, scratch_folder
-from moodlake.sources.tables import read_table, table_path
+from moodlake.sources.tables import read_spread, read_table, table_path
 from moodlake.sources.topics import FolderTopic
 from moodlake.streaming import ingest
 
@@ -24,7 +24,7 @@ def publish_timeline_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every status of the timeline pages, and list the messages as the topic holds them."""
     root = scratch_folder(spark, "publish")
     topic = FolderTopic(f"{root}/topic")
-    publish.publish_pages(read_table(spark, data_dir, "timeline_pages"), topic, f"{root}/cursors")
+    publish.publish_pages(read_spread(spark, data_dir, "timeline_pages"), topic, f"{root}/cursors")
     messages = topic.read(spark).withColumn("envelope", parse_envelope(F.col("value")))
     return messages.select(
         F.col("offset").alias("page_id"),
@@ -37,21 +37,21 @@ def publish_timeline_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statuses_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses that are newer than their instance's saved cursor."""
-    statuses = timeline.status_ids(read_table(spark, data_dir, "timeline_pages"))
+    statuses = timeline.status_ids(read_spread(spark, data_dir, "timeline_pages"))
     cursors = read_table(spark, data_dir, "poll_cursors")
     return timeline.since_cursor(statuses, cursors)
 
 
 def next_poll_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance and save each instance's cursor, showing the old and the new one."""
-    pages = read_table(spark, data_dir, "timeline_pages")
+    pages = read_spread(spark, data_dir, "timeline_pages")
     cursors = read_table(spark, data_dir, "poll_cursors")
     return publish.advance_cursors(pages, cursors, scratch_folder(spark, "cursors"))
 
 
 def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, malformed, empty and full polls per instance and day."""
-    return timeline.poll_health(read_table(spark, data_dir, "timeline_pages"))
+    return timeline.poll_health(read_spread(spark, data_dir, "timeline_pages"))
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def bronze_retention(
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the faulty broker records aside, and list them with reason and size."""
     path = scratch_folder(spark, "quarantine")
-    quarantine.sort_records(read_table(spark, data_dir, "topic_records"), path)
+    quarantine.sort_records(read_spread(spark, data_dir, "topic_records"), path)
     size = F.octet_length("value").cast("long").alias("value_bytes")
     faulty = quarantine.read_quarantined(spark, path)
     return faulty.select(*bronze.POSITION, "timestamp", "reason", size)
@@ -116,12 +116,12 @@ def dedupe_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts delivered more than once, with their edits and the favourites gained meanwhile."""
-    return bronze.redelivery_changes(read_table(spark, data_dir, "bronze_posts"))
+    return bronze.redelivery_changes(read_spread(spark, data_dir, "bronze_posts"))
 
 
 def normalize_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row's HTML as readable plain text."""
-    return read_table(spark, data_dir, "bronze_posts").select(
+    return read_spread(spark, data_dir, "bronze_posts").select(
         *bronze.POSITION,
         F.col("value.id").alias("post_id"),
         normalize_text(F.col("value.content")).alias("plain_text"),

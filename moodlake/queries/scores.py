@@ -12,7 +12,7 @@ from moodlake.plans import enrich
 from moodlake.schemas import ENRICHED
 from moodlake.sources.layers import read_layer_or_empty
 from moodlake.sources.scratch import scratch_folder
-from moodlake.sources.tables import read_table, table_path
+from moodlake.sources.tables import read_spread, read_table, table_path
 
 CURRENT_MODEL = "m1"
 NEXT_MODEL = "m2"
@@ -29,7 +29,7 @@ def _word_model(spark: SparkSession, data_dir: str, version: str) -> WordModel:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "silver_posts")
+    return read_spread(spark, data_dir, "silver_posts")
 
 
 def enrich_sentiment_batch(spark: SparkSession, data_dir: str) -> DataFrame:

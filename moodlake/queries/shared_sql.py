@@ -137,7 +137,8 @@ def refined(source: str) -> str:
                {counter("status", "account.following_count")} AS author_following_count,
                {counter("status", "account.statuses_count")} AS author_statuses_count,
                coalesce((status -> '$.account.bot')::VARCHAR = 'true', false) AS is_bot,
-               coalesce([tag ->> '$.name' FOR tag IN json_extract(status, '$.tags[*]')], []) AS tags,
+               coalesce([tag ->> '$.name' FOR tag IN json_extract(status, '$.tags[*]')], [])
+                   AS tags,
                event_date
         FROM (SELECT *, {json_of_type("raw", "OBJECT")} AS status FROM {source})
         WHERE language = 'en')"""

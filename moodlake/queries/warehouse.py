@@ -13,7 +13,7 @@ from moodlake.plans.lake import Lake
 from moodlake.queries.checks import AS_OF, MAX_AGE
 from moodlake.queries.scores import rule_scorer
 from moodlake.sources.scratch import materialize, scratch_folder
-from moodlake.sources.tables import read_table, table_path
+from moodlake.sources.tables import read_spread, read_table, table_path
 from moodlake.sources.topics import FolderTopic
 
 SAVED_SLICES = {
@@ -135,7 +135,7 @@ def fact_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's facts, merge newly scored silver into them, and show each outcome."""
     path = scratch_folder(spark, "post-facts")
     upserts.upsert_post_facts(_posts(spark, data_dir), path)
-    batch = enrich_posts(read_table(spark, data_dir, "silver_posts"), rule_scorer(spark, data_dir))
+    batch = enrich_posts(read_spread(spark, data_dir, "silver_posts"), rule_scorer(spark, data_dir))
     changes = upserts.upsert_post_facts(batch, path)
     return upserts.post_facts_table(path).with_outcomes(changes)
 

@@ -1,7 +1,9 @@
 """Spark session set-up, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,14 +11,21 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What reading and writing layers calls for. A session made elsewhere gets these job by job.
+JOB_SETTINGS = {
     # Unlike the INT96 default, this type gets min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A status that repeats a field name is still valid JSON: the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Listing a few months of date folders directly is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+}
+
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Noting the Python call site of every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,12 +44,29 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Inside the block, apply those of `JOB_SETTINGS` and `extra` that the user hasn't set.
+
+    A stream that is started inside the block keeps them for as long as it runs.
+    """
+    wanted = {**JOB_SETTINGS, **(extra or {})}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so one job's tail doesn't idle the cluster.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
+    with job_settings(spark), ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """Folder metadata through the file system Spark itself uses, so any URI scheme works."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,14 @@ def count_in(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def row_group_bytes(spark: SparkSession, path: str) -> list[int]:
+    """The stored size of each row group of a Parquet file, read from its footer."""
+    parquet, (_, location) = spark._jvm.org.apache.parquet.hadoop, hadoop_path(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return [group.getCompressedSize() for group in reader.getRowGroups()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is already there."""
     file_system, location = hadoop_path(spark, path)

@@ -3,10 +3,11 @@
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodlake.session import job_settings
 from moodlake.sources import files
 
 DATE_COLUMN = "event_date"
@@ -14,13 +15,20 @@ DATE_COLUMN = "event_date"
 # A backlog is worked off in micro-batches of this many files, each committed on its own.
 FILES_PER_BATCH = 10_000
 
+# Creating a file is slow on any storage, so even a small load shares its dates among all cores.
+PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+# About a thousand compressed posts: less is not worth a task of its own.
+MIN_TASK_BYTES = 128 * 1024
+
 _EXPIRY_MARKER = "_expired_before_"
 _STREAM_LOG = "_spark_metadata"
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a layer with its declared schema; declared columns that it lacks come back null."""
-    return _unexpired(spark.read.schema(schema).parquet(path), path).select(*schema.names)
+    with job_settings(spark):
+        return _unexpired(spark.read.schema(schema).parquet(path), path).select(*schema.names)
 
 
 def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,6 +62,18 @@ def stream_layer(
     return _unexpired(reader.parquet(source), path).select(*schema.names)
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Ahead of costly work on each row, deal out rows read from `path` if it is one lone file.
+
+    A row group is read by one task, so an export with a single one would be parsed or scored on a
+    single core. Folders, and files with enough row groups, stay as they are and are not shuffled.
+    """
+    spark = rows.sparkSession
+    row_groups = files.row_group_bytes(spark, path) if files.is_file(spark, path) else []
+    tasks = min(spark.sparkContext.defaultParallelism, sum(row_groups) // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * len(row_groups) else rows
+
+
 def stored_partitions(spark: SparkSession, path: str, partition_by: str = DATE_COLUMN) -> list[str]:
     """The values, as text, that have a partition folder; none for a flat or missing table."""
     prefix = f"{partition_by}="
@@ -82,8 +102,7 @@ def write_layer(
     Pass `grouped` if each task's rows already fall into few partitions, to save the shuffle.
     """
     require_batch_table(rows.sparkSession, path)
-    writer = _writer(rows, partition_by, grouped)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    _save(rows, path, "overwrite", partition_by, grouped=grouped)
 
 
 def append_to_layer(
@@ -91,14 +110,18 @@ def append_to_layer(
 ) -> None:
     """Add rows to a table without touching its existing files."""
     require_batch_table(rows.sparkSession, path)
-    _writer(rows, partition_by, grouped).mode("append").parquet(path)
+    _save(rows, path, "append", partition_by, grouped=grouped)
 
 
 def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a numbered batch to a layer. It has a folder in each date, which a replay replaces."""
-    numbered = group_for_writing(rows).withColumn("batch_id", F.lit(batch_id))
-    writer = numbered.write.partitionBy(DATE_COLUMN, "batch_id")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    spark = rows.sparkSession
+    require_batch_table(spark, path)
+    for date in stored_partitions(spark, path)[:1]:
+        if files.count_in(spark, f"{path}/{DATE_COLUMN}={date}", "part-*"):
+            raise ValueError(f"{path} was written by a batch job; a stream needs its own folder")
+    numbered = rows.withColumn("batch_id", F.lit(batch_id))
+    _save(numbered, path, "overwrite", DATE_COLUMN, "batch_id", overwrite="dynamic")
 
 
 def replace_partitions(
@@ -115,8 +138,7 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     require_batch_table(spark, path)
-    writer = _writer(rows, partition_by, grouped)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _save(rows, path, "overwrite", partition_by, grouped=grouped, overwrite="dynamic")
     for value in emptied:
         folder = f"{path}/{partition_by}={value}"
         if files.exists(spark, folder):
@@ -153,11 +175,23 @@ def require_batch_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is not a table folder")
 
 
-def _writer(rows: DataFrame, partition_by: str | None, grouped: bool) -> DataFrameWriter:
+def _save(
+    rows: DataFrame,
+    path: str,
+    mode: str,
+    partition_by: str | None,
+    *then_by: str,
+    grouped: bool = False,
+    overwrite: str = "static",
+) -> None:
     if partition_by is None:
-        return rows.write
+        with job_settings(rows.sparkSession):
+            rows.write.parquet(path, mode)
+        return
     arranged = rows if grouped else group_for_writing(rows, partition_by)
-    return arranged.write.partitionBy(partition_by)
+    writer = arranged.write.partitionBy(partition_by, *then_by)
+    with job_settings(rows.sparkSession, PARTITIONED_WRITE):
+        writer.option("partitionOverwriteMode", overwrite).parquet(path, mode)
 
 
 def _unexpired(rows: DataFrame, path: str) -> DataFrame:

@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return layers.read_layer(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for parsing or scoring every row: a lone file is shared among cores."""
+    return layers.spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

@@ -67,11 +67,12 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far."""
-        return layers.read_layer(spark, self.path, RECORD)
+        return layers.spread(layers.read_layer(spark, self.path, RECORD), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The folder's records as a stream, from the oldest file."""
-        return layers.stream_layer(spark, self.path, RECORD, self.files_per_batch)
+        records = layers.stream_layer(spark, self.path, RECORD, self.files_per_batch)
+        return layers.spread(records, self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages as records.

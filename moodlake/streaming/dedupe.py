@@ -1,13 +1,11 @@
 """Dropping redelivered posts from a stream, so that each post's first arrival wins."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.operators.bronze import DELIVERY_ORDER
+from moodlake.session import job_settings
 from moodlake.sources import layers
 from moodlake.sources.scratch import materialize
 from moodlake.streaming.sinks import for_each_batch
@@ -42,7 +40,7 @@ def stream_dedupe(
         layers.append_once(kept, path, batch_id)
 
     rows_and_counters = bronze.unionByName(counters, allowMissingColumns=True)
-    with _defaults(bronze.sparkSession, _STATE_ON_DISK):
+    with job_settings(bronze.sparkSession, _STATE_ON_DISK):
         return for_each_batch(rows_and_counters, append, checkpoint, interval, "update")
 
 
@@ -61,16 +59,3 @@ def _first_arrivals(batch: DataFrame, columns: list[str]) -> DataFrame:
     )
     without_id = batch.where(post_id.isNull()).select(*columns)
     return without_id.unionByName(posts.where("is_new").select("first.*"))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't made, for a query started inside the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from moodlake import schemas
 from moodlake.operators.bronze import to_bronze
@@ -27,7 +28,7 @@ def stream_pages(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish timeline pages as they land, moving the poll cursors after each batch."""
-    pages = layers.stream_layer(spark, pages_path, schemas.TIMELINE_PAGE)
+    pages = _source(spark, pages_path, schemas.TIMELINE_PAGE)
     return for_each_batch(
         pages, lambda batch, _: publish_pages(batch, topic, cursors_path), checkpoint, interval
     )
@@ -54,7 +55,7 @@ def stream_silver(
     languages: Sequence[str] = ENGLISH,
 ) -> StreamingQuery:
     """Refine unread bronze files into silver, exactly once."""
-    posts = to_silver(layers.stream_layer(spark, bronze_path, schemas.BRONZE), languages)
+    posts = to_silver(_source(spark, bronze_path, schemas.BRONZE), languages)
     return append_by_date(_grouped_by_date(posts, bronze_path), silver_path, checkpoint, interval)
 
 
@@ -67,10 +68,14 @@ def stream_enriched(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score unread silver files into the enriched layer, exactly once."""
-    posts = enrich_posts(layers.stream_layer(spark, silver_path, schemas.SILVER), scorer)
+    posts = enrich_posts(_source(spark, silver_path, schemas.SILVER), scorer)
     return append_by_date(_grouped_by_date(posts, silver_path), enriched_path, checkpoint, interval)
 
 
+def _source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return layers.spread(layers.stream_layer(spark, path, schema), path)
+
+
 def _grouped_by_date(rows: DataFrame, source_path: str) -> DataFrame:
     """Rows read from a layer stored by date are grouped already; only flat input is shuffled."""
     if layers.is_partitioned(rows.sparkSession, source_path):

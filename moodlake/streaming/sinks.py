@@ -9,16 +9,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodlake.session import job_settings
 from moodlake.sources import layers
 from moodlake.sources.scratch import scratch_scope
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def append_by_date(
     rows: DataFrame, path: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Append to a Parquet layer exactly once. Readers see a batch only when it is complete."""
     writer = rows.writeStream.format("parquet").partitionBy(layers.DATE_COLUMN)
-    return _scheduled(writer, checkpoint, interval).start(path)
+    with job_settings(rows.sparkSession, layers.PARTITIONED_WRITE):
+        return _scheduled(writer, checkpoint, interval).start(path)
 
 
 def for_each_batch(
@@ -32,14 +36,23 @@ def for_each_batch(
 
     Scratch tables are discarded after every batch, so an endless stream doesn't pile them up.
     """
+    adaptive_in_batches = rows.sparkSession.conf.get(_ADAPTIVE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream turns adaptive execution off for itself. The ordinary jobs that store
+        # its output need it back, or they could neither split busy dates nor merge quiet ones.
         spark = batch.sparkSession
-        with scratch_scope(spark):
-            absorb(batch, batch_id)
+        adaptive_in_stream = spark.conf.get(_ADAPTIVE)
+        spark.conf.set(_ADAPTIVE, adaptive_in_batches)
+        try:
+            with scratch_scope(spark):
+                absorb(batch, batch_id)
+        finally:
+            spark.conf.set(_ADAPTIVE, adaptive_in_stream)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run)
-    return _scheduled(writer, checkpoint, interval).start()
+    with job_settings(rows.sparkSession):
+        return _scheduled(writer, checkpoint, interval).start()
 
 
 def _scheduled(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:

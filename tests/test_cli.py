@@ -67,7 +67,11 @@ def test_a_failed_data_test_shows_in_the_exit_code(lake):
     "line, output, rows",
     [
         ("enrich-new --silver @silver --enriched OUT --lexicon starter --rules full", "", 1),
-        ("enrich-stream --silver @silver --enriched OUT --checkpoint OUTc --lexicon starter", "", 1),
+        (
+            "enrich-stream --silver @silver --enriched OUT --checkpoint OUTc --lexicon starter",
+            "",
+            1,
+        ),
         ("marts --enriched @enriched --gold OUT", "/post_volume_rollup", 4),
         (
             "backfill --bronze @bronze --lake OUT --first 2025-01-01 --last 2025-01-02"

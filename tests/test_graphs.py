@@ -26,8 +26,9 @@ def assert_is_pagerank(result, links: list[tuple]) -> None:
 
     rows, incoming = rows_of(result), Counter(target for _, target in links)
     assert sorted(row[:2] for row in rows) == [(node, incoming[node]) for node in nodes]
-    assert {node: rank for node, _, rank in rows} == pytest.approx(dict(zip(nodes, exact)), rel=1e-3)
-    assert sum(rank for _, _, rank in rows) == pytest.approx(1)
+    ranks = {node: rank for node, _, rank in rows}
+    assert ranks == pytest.approx(dict(zip(nodes, exact)), rel=1e-3)
+    assert sum(ranks.values()) == pytest.approx(1)
 
 
 def test_roots_are_found_at_any_depth_and_cycles_are_left_out(spark):

@@ -6,7 +6,16 @@ import pytest
 
 from moodlake import schemas
 from moodlake.operators import marts, star
-from moodlake.plans import backfill, enrich, gold, incremental, maintenance, quarantine, runs, upserts
+from moodlake.plans import (
+    backfill,
+    enrich,
+    gold,
+    incremental,
+    maintenance,
+    quarantine,
+    runs,
+    upserts,
+)
 from moodlake.plans.lake import Lake
 from moodlake.sources import layers
 from moodlake.sources.topics import FolderTopic
@@ -73,7 +82,8 @@ def test_every_record_is_either_accepted_or_quarantined_with_its_bytes(spark, tm
     sound, faulty = record(0, status("1")), record(1, b"\xff{")
     quarantine.sort_records(make.records(spark, [sound, faulty]), str(tmp_path))
     assert_rows(quarantine.read_accepted(spark, str(tmp_path)), [sound.values()])
-    assert_rows(quarantine.read_quarantined(spark, str(tmp_path)), [(*faulty.values(), "malformed")])
+    quarantined = quarantine.read_quarantined(spark, str(tmp_path))
+    assert_rows(quarantined, [(*faulty.values(), "malformed")])
 
 
 def test_a_run_that_was_stopped_finishes_without_lost_or_doubled_rows(spark, scorer, tmp_path):
@@ -119,7 +129,8 @@ def test_a_backfill_replaces_its_dates_and_touches_no_others(spark, scorer, tmp_
     untouched = {name: time for name, time in data_files(tmp_path).items() if str(day(1)) in name}
     assert len(untouched) == 4
 
-    later = [kept, dated_status("late", 1), dated_status("untagged later", 3), dated_status("new", 4)]
+    arrivals = {"late": 1, "untagged later": 3, "new": 4}
+    later = [kept, *(dated_status(key, date) for key, date in arrivals.items())]
     for _ in range(2):
         dates = backfill.dates_between(day(2), day(5))
         backfill.backfill(make.bronze(spark, [record(0, s) for s in later]), lake, scorer, dates)
@@ -149,7 +160,7 @@ def test_an_upsert_moves_posts_between_dates_and_survives_a_crash(
         upserts.upsert_post_facts(batch, path)
         assert_rows(
             table.read(spark).select("post_id", "event_date", "favourites_count"),
-            [("moves", day(2), 0), ("neighbour", day(2), 0), ("new", day(2), 0), ("far", day(9), 0)],
+            [*((key, day(2), 0) for key in ("moves", "neighbour", "new")), ("far", day(9), 0)],
         )
     assert data_files(tmp_path / f"event_date={day(9)}") == far_files
 

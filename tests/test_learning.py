@@ -82,7 +82,8 @@ def test_bots_are_told_from_people_among_held_out_authors(spark, data_root, size
     folder = str(data_root / size)
     result = learning.bot_account_classifier(spark, folder)
     declared = """
-        SELECT author_id, bool_or(is_bot), CASE WHEN md5(author_id) < '4' THEN 'test' ELSE 'train' END
+        SELECT author_id, bool_or(is_bot),
+               CASE WHEN md5(author_id) < '4' THEN 'test' ELSE 'train' END
         FROM enriched_posts WHERE author_id IS NOT NULL GROUP BY author_id"""
     assert_rows(result.drop("bot_probability"), sql_rows(folder, declared))
     test = result.where("split = 'test'").toPandas()
@@ -136,7 +137,8 @@ def test_complaint_topics_recover_planted_themes(spark):
     vague = [post(str(n), clean_content="Acme, again", sentiment_score=-0.1) for n in range(42)]
     praise = post("praise", clean_content="Acme battery", sentiment_score=0.9)
     terms = table(spark, schemas.BRAND_TERM, [("A", "acme")])
-    found = complaints.complaint_topics(enriched(spark, [*planted, *vague, praise]), terms, topics=2)
+    posts = enriched(spark, [*planted, *vague, praise])
+    found = complaints.complaint_topics(posts, terms, topics=2)
     assert_rows(
         found.select("keywords", "posts", "share"),
         [*((", ".join(sorted(theme)), 4, 0.08) for theme in themes), ("", 42, 0.84)],

@@ -30,7 +30,11 @@ def test_a_word_model_falls_back_where_it_knows_no_word(spark, weights, scorer):
     posts = texts(spark, "UP up, down!", "good", " ")
     assert_rows(
         serving.score_with_model(posts, WordModel(weights, "new"), scorer),
-        [("UP up, down!", 0.5, "new", False), ("good", 0.4588, "rules", True), (" ", 0.0, "rules", True)],
+        [
+            ("UP up, down!", 0.5, "new", False),
+            ("good", 0.4588, "rules", True),
+            (" ", 0.0, "rules", True),
+        ],
     )
 
 
@@ -76,7 +80,8 @@ def test_the_arm_follows_from_the_post_id_alone(spark, weights):
 
     posts = silver(spark, [post(key, clean_content="up") for key in ids])
     split = serving.score_ab(posts, WordModel(weights, "old"), WordModel(weights, "new"), 30)
-    assert_rows(split.select("post_id", "arm", "model_version", "sentiment_score"), map(expected, ids))
+    scores = split.select("post_id", "arm", "model_version", "sentiment_score")
+    assert_rows(scores, map(expected, ids))
 
 
 def test_an_unknown_version_knows_no_words(spark, weights):

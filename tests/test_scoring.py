@@ -44,7 +44,11 @@ def by_hand(text: str) -> float:
             valence += math.copysign(0.733, valence)
         for before, weight in zip(reversed(lowered[:at]), (1, 0.95, 0.9)):
             step = math.copysign(0.293, valence) * weight
-            changes = {"booster": valence + step, "dampener": valence - step, "negator": valence * -0.74}
+            changes = {
+                "booster": valence + step,
+                "dampener": valence - step,
+                "negator": valence * -0.74,
+            }
             valence = changes.get(entries.get(before, (None,))[0], valence)
         if "but" in lowered:
             valence *= 0.5 if at < lowered.index("but") else 1.5
@@ -128,7 +132,8 @@ def test_an_empty_lexicon_scores_zero(spark, lexicon):
 
 
 def test_full_rules_give_the_hand_computed_scores(spark):
-    extra = [("no", "word", -1.2), ("kind", "word", 2.4), ("fire", "word", -1.4), ("👎", "word", -3.0)]
+    more_words = {"no": -1.2, "kind": 2.4, "fire": -1.4, "👎": -3.0}
+    extra = [(token, "word", valence) for token, valence in more_words.items()]
     sums = {
         None: 0,
         "this cake is (To Die For)!": 3.292,

@@ -4,9 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodlake import schemas
+from moodlake.session import job_settings, run_together
 from moodlake.sources import layers, rewrites, scratch
 from tests.builders import at, day, post, silver
 from tests.compare import rows_of
@@ -20,6 +22,34 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not file.parent.exists() and kept.count() == 2
 
 
+def test_scratch_tables_of_jobs_that_run_side_by_side_end_with_the_scope_too(spark):
+    with scratch.scratch_scope(spark):
+        [rows] = run_together(spark, [lambda: scratch.materialize(spark.range(3), "scoped")])
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
+def test_job_settings_yield_to_the_users_and_leave_no_trace(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with job_settings(spark, {chosen: "99", unset: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "7")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_only_a_large_file_with_too_few_row_groups_is_spread(spark, data_root, tmp_path):
+    def is_spread(path) -> bool:
+        rows = layers.read_layer(spark, str(path), schemas.SILVER)
+        return layers.spread(rows, str(path)) is not rows
+
+    posts = pq.read_table(data_root / "sf0.1" / "silver_posts.parquet")
+    pq.write_table(posts, tmp_path / "whole.parquet")
+    pq.write_table(posts, tmp_path / "grouped.parquet", row_group_size=500)
+    pq.write_table(posts.slice(0, 10), tmp_path / "small.parquet")
+    assert is_spread(tmp_path / "whole.parquet") == (spark.sparkContext.defaultParallelism > 2)
+    assert not any(is_spread(tmp_path / name) for name in ("grouped.parquet", "small.parquet", ""))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

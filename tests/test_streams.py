@@ -78,7 +78,11 @@ def test_bronze_lands_each_record_once_and_late_ones_under_their_own_date(spark,
     assert first_files.items() <= data_files(bench.table).items()
     assert_rows(
         arrival_delays(layer()),
-        [(day(1), day(2), 1, 50_400.0), (day(2), day(2), 1, 0.0), (day(1), day(31), 1, 2_592_000.0)],
+        [
+            (day(1), day(2), 1, 50_400.0),
+            (day(2), day(2), 1, 0.0),
+            (day(1), day(31), 1, 2_592_000.0),
+        ],
     )
     assert_rows(
         audit.growth_by_run([first_run, layer(), layer()]),
@@ -158,7 +162,8 @@ def test_brand_hours_do_not_depend_on_batches(spark, bench, sample):
         ),
         *shuffled_waves(read_table(spark, sample, "topic_records"), 2),
     )
-    assert_matches_sql(live.read_brand_sentiment(spark, bench.table), sample, streams_sql.BRAND_HOURS)
+    hours = live.read_brand_sentiment(spark, bench.table)
+    assert_matches_sql(hours, sample, streams_sql.BRAND_HOURS)
 
 
 def test_trending_tags_do_not_depend_on_batches(spark, bench, sample):

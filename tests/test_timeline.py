@@ -27,10 +27,11 @@ def envelope_of(item: dict) -> dict:
 
 @pytest.fixture(scope="module")
 def mixed_pages(spark):
+    no_objects = [None, 5, '{"id": "text"}', [status("nested")]]
     return pages(
         spark,
         [
-            page(1, [status("99"), None, 5, '{"id": "text"}', [status("nested")], status(1000), {}]),
+            page(1, [status("99"), *no_objects, status(1000), {}]),
             page(2, [status("100"), status("99")]),
             page(3, []),
             page(4, [None]),
@@ -52,7 +53,8 @@ def test_only_objects_on_sound_pages_are_statuses(mixed_pages):
 
 def test_messages_copy_values_unchanged_and_spell_out_nulls(spark):
     items = [status(12, account=None, extra={"a": [1, None]}), {}, status("é", content='"😀"\n')]
-    messages = rows_of(timeline.to_messages(pages(spark, [page(1, items)])), "position", "key", "value")
+    landed = pages(spark, [page(1, items)])
+    messages = rows_of(timeline.to_messages(landed), "position", "key", "value")
     assert [key for _, key, _ in messages] == [b"12", b"", "é".encode()]
     assert [json.loads(value) for _, _, value in messages] == [envelope_of(item) for item in items]
 
@@ -97,7 +99,10 @@ def test_cursors_move_only_forward_and_only_by_text_ids(spark, mixed_pages):
 def test_poll_health_puts_each_poll_in_one_class(mixed_pages):
     assert_rows(
         timeline.poll_health(mixed_pages, page_size=3),
-        [("one.example", day(2), 8, 1, 3, 2, 1, 5, 3), ("down.example", day(2), 1, 1, 0, 0, 0, 0, 0)],
+        [
+            ("one.example", day(2), 8, 1, 3, 2, 1, 5, 3),
+            ("down.example", day(2), 1, 1, 0, 0, 0, 0, 0),
+        ],
     )
 
 
@@ -122,7 +127,8 @@ def test_kafka_topics_read_from_the_start_and_write_with_full_acknowledgement():
     assert topic == KafkaTopic("a.example:9092,b.example:9092", "posts")
     reading, writing = topic.reader_options(), topic.writer_options()
     assert (reading["subscribe"], reading["startingOffsets"]) == ("posts", "earliest")
-    assert (writing["topic"], writing["kafka.acks"], writing["kafka.retries"]) == ("posts", "all", "5")
+    assert writing["topic"] == "posts"
+    assert (writing["kafka.acks"], writing["kafka.retries"]) == ("all", "5")
 
 
 @pytest.mark.parametrize("address", ["", "kafka://a.example:9092", "kafka:///posts"])
