@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from moodlake.functions.columns import bind
 from moodlake.schemas import ENVELOPE
 
-_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful",
+}
 
 # The fields of a raw status that silver keeps. Tags stay variants so that one element of the
 # wrong type doesn't void the whole list.
@@ -30,13 +34,20 @@ _JSON_TYPES = {
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse one well-formed JSON document of the given type; anything else gives null.
 
-    On its own `from_json` ignores trailing text and can return the readable part of a broken
-    document. So the text is wrapped in an object whose last field is only reached if everything
-    before it was sound. A field of the wrong type becomes null without affecting its siblings.
+    A field of the wrong type becomes null without affecting its siblings. But `from_json` also
+    ignores trailing text, and reads on after some syntax errors. So the text is wrapped in an
+    object whose last field must be reached, and the few documents that raise any error are parsed
+    again, strictly, to tell a wrong type from broken syntax.
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean", _STANDARD_JSON_ONLY)
-    return bind(parsed, lambda once: F.when(once["complete"], once["document"]))
+    fields = f"document {data_type}, complete boolean, doubtful string"
+
+    def if_well_formed(parsed: Column) -> Column:
+        doubtful = parsed["doubtful"]
+        sound = doubtful.isNull() | F.try_parse_json(doubtful).isNotNull()
+        return F.when(parsed["complete"] & sound, parsed["document"])
+
+    return bind(F.from_json(wrapped, fields, _JSON_OPTIONS), if_well_formed)
 
 
 def parse_objects(text: Column, struct_type: str) -> Column:

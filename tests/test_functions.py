@@ -1,12 +1,13 @@
 """Column expressions on awkward input. The broken texts are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodlake.functions import payloads, posts, text, times
-from tests.builders import at, day, table
+from tests.builders import at, day, status, table
 from tests.compare import rows_of
 
 
@@ -114,6 +115,7 @@ def test_only_well_formed_json_objects_are_parsed(spark):
     [
         ('{"id": "1", "a": {"b": [1, "x\\"y"], "c": null}, "z": true}', "struct<id: string>"),
         ('{"id": "1", "a": {"b": 12, "c": {}}}', "struct<id: string, a: struct<b: int>>"),
+        ('{"id": "1", "raw": {"a": {"b": null}, "c": [true]}}', "struct<id: string, raw: string>"),
         ('[{"id": "1"}, null, {"id": [2]}]', "array<variant>"),
         ('{"a": 1, "b": {"c": "d"}}', "map<string, variant>"),
     ],
@@ -123,6 +125,39 @@ def test_no_cut_off_document_is_accepted(spark, document, kind):
     check(spark, lambda value: payloads.parse_document(value, kind).isNotNull(), cuts)
 
 
+def is_json(candidate: str) -> bool:
+    try:
+        json.loads(candidate)
+    except ValueError:
+        return False
+    return True
+
+
+@pytest.mark.parametrize(
+    "parse, frame",
+    [
+        (payloads.parse_envelope, '{{"id": 1, "raw": {}}}'),
+        (payloads.parse_status, "{}"),
+        (lambda value: payloads.parse_objects(value, "struct<id: variant>"), "[{}, 5]"),
+        (lambda value: payloads.parse_document(value, "map<string, variant>"), "{}"),
+    ],
+    ids=["envelope", "status", "page", "fields"],
+)
+def test_damaged_documents_are_judged_as_a_strict_parser_would(spark, parse, frame):
+    item = status(
+        "1",
+        replies_count="2",
+        application={"name": "é", "website": None},
+        account={"bot": False, "followers_count": -1.5e3},
+        tags=[{"name": "x", "history": [True]}, None],
+    )
+    whole = frame.format(json.dumps(item))
+    places = range(1, len(whole))
+    patched = [whole[:n] + patch + whole[n + 1 :] for n in places for patch in ("", *'x,}]"')]
+    cases = {damaged: is_json(damaged) for damaged in [*patched, *(whole[:n] for n in places)]}
+    check(spark, lambda value: parse(value).isNotNull(), cases)
+
+
 def test_json_types(spark):
     cases = {
         '"5"': "string",
