@@ -7,16 +7,18 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles, cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.sources import files
-
 Predict = Callable[[Sequence[str]], Sequence[float]]
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_MODEL_BYTES = 1_000_000_000
+
+_ONNX_FILES = ("model.onnx", "tokenizer.json")
+
 
 class PythonModel:
     """Any function from texts to scores, such as a neural network or a service's client.
@@ -71,24 +73,28 @@ def onnx_model(
     returns either one score per text, or logits for classes from most negative to most positive,
     which are turned into their expected position between -1 and 1.
 
-    Spark copies the folder to each executor once. The executors need the `onnxruntime` and
-    `tokenizers` packages. A text longer than `max_tokens` is scored in full, window by window.
+    Both files are broadcast, so each executor fetches them once. The executors need the
+    `onnxruntime` and `tokenizers` packages. A text longer than `max_tokens` is scored in full,
+    window by window.
     """
-    location = files.qualified(spark, folder)
-    spark.sparkContext.addFile(location, recursive=True)
-    return PythonModel(partial(_load_onnx, location.rpartition("/")[2], max_tokens), version)
+    parts = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in _ONNX_FILES])
+    if parts.agg(F.sum("length")).first()[0] > MAX_BROADCAST_MODEL_BYTES:
+        raise ValueError(f"{folder} is too large to broadcast; let a PythonModel load it instead")
+    contents = dict(parts.select("_metadata.file_name", "content").collect())
+    shipped = spark.sparkContext.broadcast([bytes(contents[name]) for name in _ONNX_FILES])
+    return PythonModel(partial(_load_onnx, shipped, max_tokens), version)
 
 
-def _load_onnx(folder_name: str, max_tokens: int) -> Predict:
+def _load_onnx(shipped: Broadcast, max_tokens: int) -> Predict:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    folder = SparkFiles.get(folder_name)
-    tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+    network_file, tokenizer_file = shipped.value
+    tokenizer = Tokenizer.from_buffer(tokenizer_file)
     # Spark already runs one task per core.
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    network = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+    network = onnxruntime.InferenceSession(network_file, options)
     return WindowedClassifier(tokenizer, network, max_tokens)
 
 

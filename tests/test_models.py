@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from moodlake import schemas
-from moodlake.models import serving
+from moodlake.models import pretrained, serving
 from moodlake.models.pretrained import PythonModel, WindowedClassifier
 from moodlake.models.word_model import WordModel
 from tests.builders import post, silver, table
@@ -71,6 +71,14 @@ def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
         serving.score_with_model(texts(spark, "a"), PythonModel(load, "v1")).collect()
 
 
+def test_a_network_is_measured_before_it_is_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pretrained, "MAX_BROADCAST_MODEL_BYTES", 15)
+    for name in ("model.onnx", "tokenizer.json"):
+        (tmp_path / name).write_bytes(bytes(10))
+    with pytest.raises(ValueError, match="too large"):
+        pretrained.onnx_model(spark, str(tmp_path), "v1")
+
+
 def test_the_arm_follows_from_the_post_id_alone(spark, weights):
     ids = [None, "é", *map(str, range(60))]
 
