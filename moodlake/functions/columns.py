@@ -13,3 +13,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     to `transform` or `aggregate` for every element.
     """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def settled(value: Column) -> Column:
+    """The value as a column of its own, which later filters read instead of working it out anew.
+
+    Spark moves a filter below a projection by copying the column's whole derivation into it, once
+    for every mention along the way. It cannot do that to what a generator yields.
+    """
+    return F.explode(F.array(value))

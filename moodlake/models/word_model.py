@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlake.functions.columns import settled
 from moodlake.functions.sentiment import total
 from moodlake.functions.text import words
 from moodlake.operators.vocabulary import Vocabulary
@@ -26,6 +27,6 @@ class WordModel:
         return (
             self._vocabulary.look_up(rows, words(text), "_weights")
             .withColumn("_known", F.array_compact("_weights"))
-            .withColumn(output, F.try_divide(total(known), F.array_size(known)))
+            .withColumn(output, settled(F.try_divide(total(known), F.array_size(known))))
             .drop("_weights", "_known")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions import sentiment
-from moodlake.functions.columns import bind
+from moodlake.functions.columns import bind, settled
 from moodlake.functions.sentiment import Rules
 from moodlake.functions.text import collapse_spaces
 from moodlake.operators.grouping import union_all
@@ -97,11 +97,11 @@ class FullRuleScorer:
         measured = (
             self._vocabulary.look_up(tokenised, lowered, "_listed")
             .withColumn("_roles", roles)
-            .withColumn("_felt", F.filter(valences, lambda valence: valence != 0))
+            .withColumn("_felt", settled(F.filter(valences, lambda valence: valence != 0)))
             .withColumns(
                 {
                     "_sum": sentiment.total(felt),
-                    "_emphasis": sentiment.punctuation_emphasis(spaced, self._rules),
+                    "_emphasis": sentiment.punctuation_emphasis(text, self._rules),
                     "_weights": _side_weights(felt, F.array_size(tokens)),
                 }
             )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.functions import sentiment
+from moodlake.functions.columns import settled
 from moodlake.functions.sentiment import Rules
 from moodlake.functions.text import words
 from moodlake.operators.vocabulary import Vocabulary
@@ -45,7 +46,7 @@ class RuleScorer:
         score = sentiment.compound_score(F.col("_sum"), F.col("_emphasis"), self._rules)
         return (
             known.withColumns({"_sum": sentiment.total(valences), "_emphasis": emphasis})
-            .withColumn(output, score)
+            .withColumn(output, settled(score))
             .drop("_text", "_tokens", "_lowered", "_roles", "_sum", "_emphasis")
         )
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlake import schemas
+from moodlake.models.word_model import WordModel
 from moodlake.operators import star, timeline
 from moodlake.operators.bronze import to_bronze
+from moodlake.operators.full_rules import FullRuleScorer
 from moodlake.operators.scoring import enrich_posts
 from moodlake.operators.silver import texts_from_records, to_silver
 from moodlake.queries import brand_watch, dashboards, hashtags, scores, warehouse
@@ -44,6 +46,17 @@ def test_refining_and_scoring_need_no_shuffle_and_no_python(spark, small, scorer
     assert plan.count("regexp_extract_all(") == 1
 
 
+def test_a_filter_on_the_score_does_not_repeat_the_scoring(spark, small, lexicon, scorer):
+    model = WordModel(read_table(spark, small, "model_weights"), "m1")
+    posts = read_table(spark, small, "silver_posts")
+    plans = [
+        plan_of(enrich_posts(posts, each).where("sentiment_score < 0 AND language = 'en'"))
+        for each in (scorer, FullRuleScorer(lexicon), model)
+    ]
+    assert [plan.count("regexp_extract_all(") for plan in plans] == [1, 1, 1]
+    assert all("EqualTo(language,en)" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     "operator, source",
     [
