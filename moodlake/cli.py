@@ -49,6 +49,7 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "silver": (_text, "folder of the silver layer"),
     "enriched": (_text, "folder of the enriched layer"),
     "gold": (_text, "folder of the gold tables"),
+    "gold_mode": (_one_of(["rebuild", "extend"]), "rebuild gold, or extend it by the new posts"),
     "lake": (_text, "folder for checkpoints, test outcomes and any layer not given separately"),
     "posts": (_text, "folder of silver or enriched posts to read"),
     "table": (_text, "folder of the table to write or keep current"),
@@ -76,7 +77,8 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "days": (int, "number of days to keep"),
     "rows": (int, "number of rows to print"),
     "name": (_one_of(sorted(commands.named_queries())), "name of a function in moodlake.queries"),
-    "data": (_text, "folder that holds the input tables as <name>.parquet"),
+    "data": (_text, "folder that holds the input tables as <name>.parquet, or a lake"),
+    "statement": (_text, "a Spark SQL query"),
 }
 
 

@@ -9,13 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake import queries, schemas
-from moodlake.models import pretrained, serving, text_classifier
+from moodlake.models import pretrained, serving, text_classifier, valences
 from moodlake.operators import quality, star
 from moodlake.operators.full_rules import FullRuleScorer
 from moodlake.operators.scoring import RuleScorer, Scorer
 from moodlake.operators.silver import ENGLISH
 from moodlake.plans import backfill, enrich, incremental, maintenance, quarantine, runs, upserts
-from moodlake.plans.gold import DataTestError, build_gold, read_gold, refresh_marts
+from moodlake.plans.gold import (
+    DataTestError,
+    build_gold,
+    posts_view,
+    read_gold,
+    refresh_marts,
+    register_gold,
+)
 from moodlake.plans.lake import Lake
 from moodlake.sources.layers import read_layer, require_apart, stream_layer, write_layer
 from moodlake.sources.lexicons import read_lexicon, starter_lexicon
@@ -32,9 +39,20 @@ def _job(name: str) -> Callable:
     return lambda function: JOBS.setdefault(name, function)
 
 
+def _lexicon(spark: SparkSession, lexicon: str) -> DataFrame:
+    return starter_lexicon(spark) if lexicon == "starter" else read_lexicon(spark, lexicon)
+
+
 def _scorer(spark: SparkSession, lexicon: str, rules: str) -> Scorer:
-    words = starter_lexicon(spark) if lexicon == "starter" else read_lexicon(spark, lexicon)
-    return SCORERS[rules](words)
+    return SCORERS[rules](_lexicon(spark, lexicon))
+
+
+def _deliver(result: DataFrame, table: str | None, rows: int) -> None:
+    """Write all of a result to a new table, or else print its first rows."""
+    if table:
+        result.write.parquet(table)
+    else:
+        result.show(rows, truncate=False)
 
 
 def _lake(root: str, **layers: str | None) -> Lake:
@@ -155,6 +173,31 @@ def build_star(spark: SparkSession, *, posts: str, gold: str) -> None:
     star.gold_summary(read_gold(spark, gold)).show()
 
 
+@_job("gold-stream")
+def grow_star(
+    spark: SparkSession, *, posts: str, gold: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Add the unread files of an append-only enriched layer to the star schema."""
+    ingest.stream_gold(spark, posts, gold, checkpoint, interval).awaitTermination()
+
+
+@_job("sql")
+def run_sql(
+    spark: SparkSession,
+    *,
+    statement: str,
+    gold: str,
+    posts: str | None = None,
+    table: str | None = None,
+    rows: int = 20,
+) -> None:
+    """Run SQL over the gold tables and, if posts are given, the view v_silver_posts."""
+    register_gold(spark, gold)
+    if posts:
+        posts_view(spark, posts)
+    _deliver(spark.sql(statement), table, rows)
+
+
 @_job("marts")
 def build_marts(spark: SparkSession, *, enriched: str, gold: str) -> None:
     """Rebuild and test the dashboard tables by hour, day, hashtag, account and volume."""
@@ -174,14 +217,15 @@ def run_all_stages(
     silver: str | None = None,
     enriched: str | None = None,
     gold: str | None = None,
+    gold_mode: str = "rebuild",
 ) -> None:
     """Carry unread records from the topic to gold, first publishing the pages if given."""
     layers = _lake(lake, bronze=bronze, silver=silver, enriched=enriched, gold=gold)
-    scorer = _scorer(spark, lexicon, rules)
+    scorer, rebuild = _scorer(spark, lexicon, rules), gold_mode == "rebuild"
     if pages:
-        runs.run_from_timeline(spark, pages, topic, layers, scorer)
+        runs.run_from_timeline(spark, pages, topic, layers, scorer, rebuild_gold=rebuild)
     else:
-        runs.run_from_topic(spark, topic, layers, scorer)
+        runs.run_from_topic(spark, topic, layers, scorer, rebuild_gold=rebuild)
     star.gold_summary(read_gold(spark, layers.gold)).show()
 
 
@@ -321,8 +365,8 @@ def expire(
     spark: SparkSession, *, path: str, days: int = 30, as_of: dt.datetime | None = None
 ) -> None:
     """Take old dates out of a layer, and print the folders that can now be purged."""
-    today = (as_of or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).date()
-    for folder in maintenance.expire_dates(spark, path, today - dt.timedelta(days)):
+    first_kept = maintenance.first_kept_date(as_of or dt.datetime.now(dt.UTC), days)
+    for folder in maintenance.expire_dates(spark, path, first_kept):
         print(f"{path}/{folder}")
 
 
@@ -359,13 +403,30 @@ def train(
     labelled.write.parquet(table)
 
 
+@_job("learn-lexicon")
+def learn_lexicon(
+    spark: SparkSession, *, silver: str, votes: str, lexicon: str, table: str
+) -> None:
+    """Write a new lexicon: the given one plus the sentiment words that human ratings reveal."""
+    posts = read_layer(spark, silver, schemas.SILVER)
+    ratings = read_layer(spark, votes, schemas.VOTE)
+    valences.learn_slang(posts, ratings, _lexicon(spark, lexicon)).write.parquet(table)
+
+
 @_job("query")
 def run_query(
-    spark: SparkSession, *, name: str, data: str, table: str | None = None, rows: int = 20
+    spark: SparkSession,
+    *,
+    name: str,
+    data: str,
+    as_of: dt.datetime | None = None,
+    test_from: dt.date | None = None,
+    table: str | None = None,
+    rows: int = 20,
 ) -> None:
-    """Run a ready-made report over a folder of tables, and print it or write it to a new table."""
-    result = named_queries()[name](spark, data)
-    if table:
-        result.write.parquet(table)
-    else:
-        result.show(rows, truncate=False)
+    """Run a ready-made report over a folder of tables or a lake."""
+    query = named_queries()[name]
+    offered = {"as_of": as_of or dt.datetime.now(dt.UTC), "test_from": test_from}
+    taken = inspect.signature(query).parameters
+    settings = {key: value for key, value in offered.items() if value and key in taken}
+    _deliver(query(spark, data, **settings), table, rows)

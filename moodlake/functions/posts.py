@@ -24,11 +24,11 @@ def is_negative(score: Column) -> Column:
     return score <= -POLARITY_THRESHOLD
 
 
-def sentiment_label(score: Column) -> Column:
-    """`positive`, `neutral` or `negative`; null for a null score."""
+def sentiment_label(score: Column, threshold: Column | float = POLARITY_THRESHOLD) -> Column:
+    """`neutral` closer to zero than the threshold, else `positive` or `negative`; null for null."""
     return (
-        F.when(is_positive(score), "positive")
-        .when(is_negative(score), "negative")
+        F.when(score >= threshold, "positive")
+        .when(score <= -threshold, "negative")
         .when(score.isNotNull(), "neutral")
     )
 

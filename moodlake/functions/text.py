@@ -48,6 +48,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"{LETTER_OR_DIGIT}+"), 0)
 
 
+def sentences(text: Column) -> Column:
+    """The text cut after `.`, `!`, `?` or `…`, where white space or a capital follows.
+
+    The capital counts because deleting markup joins paragraphs without a space between them.
+    """
+    return F.split(text, rf"(?<=[.!?…])(?={SPACE}|\p{{Lu}})")
+
+
 def count_mark(text: Column, mark: str) -> Column:
     """How often an ASCII character occurs in the text."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from moodlake.functions.posts import engagement
 from moodlake.functions.times import DAY, HOUR
 from moodlake.models.features import log_count, post_features
+from moodlake.operators.joins import join_lookup
+from moodlake.operators.marts import mean_sentiment
 from moodlake.sources.scratch import materialize
 
 _CLIENT_BUCKETS = 32
@@ -81,6 +83,23 @@ def bot_probabilities(posts: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_by_account_kind(
+    posts: DataFrame, authors: DataFrame, min_probability: float = 0.5
+) -> DataFrame:
+    """Each day's posts and mean score by `account_kind`, to see the mood without the bots.
+
+    `authors` comes from `bot_probabilities`. An account is a `declared_bot`, a `suspected_bot` or a
+    `person`; posts without an author are `unknown`.
+    """
+    suspected = F.col("bot_probability") >= min_probability
+    kind = F.when(F.col("declared_bot"), "declared_bot").when(suspected, "suspected_bot")
+    bots = materialize(authors.select("author_id", kind.alias("account_kind")).dropna(), "bots")
+    otherwise = F.when(F.isnull("author_id"), "unknown").otherwise("person")
+    matched = join_lookup(posts, bots, "author_id", "left")
+    by_kind = matched.withColumn("account_kind", F.coalesce("account_kind", otherwise))
+    return mean_sentiment(by_kind, "event_date", "account_kind")
+
+
 def roc_area(authors: DataFrame) -> float | None:
     """The area under the ROC curve of `bot_probability`; None unless both kinds are present."""
     labelled = authors.withColumn("label", F.col("declared_bot").cast("double"))

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from moodlake.functions.text import words
 from moodlake.operators.joins import choose_join
 from moodlake.operators.ratings import LABELS, rated_posts
+from moodlake.operators.scoring import RuleScorer, enrich_posts
 from moodlake.sources.scratch import materialize
 from moodlake.sources.tables import literal_table
 
 # MLlib keeps the weights as one vector that every task gets. Beyond this they stay in a table.
 MAX_VECTOR_WORDS = 2**18
 
+MAX_VALENCE = 4.0
+
 # The solver over tables stops when the loss is provably this close to the least possible.
 _LOSS_TOLERANCE = 0.005
 
@@ -25,7 +28,7 @@ def learn_valences(
 
     The weights of a post's distinct words should add up to 1, 0 or -1 for a positive, neutral or
     negative verdict. The loss is the squared error plus `penalty` times the squared weights.
-    Heavy words that are not `in_lexicon` are the ones worth adding.
+    `standard_error` is about the weight that chance alone would give a word that frequent.
     """
     target = F.array_position(F.lit(list(LABELS)), F.col("truth")) - 2
     texts = rated_posts(posts, votes).groupBy("post_id", target.cast("double").alias("target"))
@@ -44,11 +47,42 @@ def learn_valences(
     else:
         weights = _solve_with_tables(examples, listed, penalty)
     known = lexicon.select(F.col("token").alias("word"), F.lit(True).alias("known"))
-    return (
-        listed.join(weights, "word")
-        .join(known, "word", "left")
-        .select("word", "posts", F.isnotnull("known").alias("in_lexicon"), "weight")
+    spread = examples.agg(F.sqrt(F.avg(F.pow("target", 2)))).scalar()
+    described = listed.join(weights, "word").join(known, "word", "left")
+    return described.select(
+        "word",
+        "posts",
+        F.isnotnull("known").alias("in_lexicon"),
+        "weight",
+        (spread * F.sqrt("posts") / (F.col("posts") + penalty)).alias("standard_error"),
+    )
+
+
+def learn_slang(posts: DataFrame, votes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The lexicon, extended by the words that explain verdicts on posts which it scores 0.
+
+    In all other posts the known words drown out the unknown ones.
+    """
+    unexplained = enrich_posts(posts, RuleScorer(lexicon)).where(F.col("sentiment_score") == 0)
+    return extend_lexicon(lexicon, learn_valences(unexplained, votes, lexicon))
+
+
+def extend_lexicon(lexicon: DataFrame, weights: DataFrame, min_valence: float = 1.0) -> DataFrame:
+    """The lexicon plus the heavy words of `learn_valences` that it lacks, marked as `learnt`.
+
+    A weight of 1, which decides a verdict on its own, becomes the strongest valence. A word needs
+    `min_valence`, and a weight three standard errors from zero; weaker ones are mostly noise.
+    """
+    weight = F.col("weight")
+    strength = F.round(F.least(F.abs(weight), F.lit(1.0)) * MAX_VALENCE, 1)
+    is_telling = (strength >= min_valence) & (F.abs(weight) >= 3 * F.col("standard_error"))
+    additions = weights.where(~F.col("in_lexicon") & is_telling).select(
+        F.col("word").alias("token"),
+        F.lit("word").alias("kind"),
+        (F.signum(weight) * strength).alias("valence"),
+        F.lit(True).alias("learnt"),
     )
+    return lexicon.withColumn("learnt", F.lit(False)).unionByName(additions)
 
 
 def _solve_with_vector(examples: DataFrame, min_posts: int, penalty: float) -> DataFrame:

@@ -1,6 +1,8 @@
 """Human ratings as ground truth, and how well a scorer agrees with them."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.functions.posts import sentiment_label
@@ -11,6 +13,8 @@ from moodlake.sources.scratch import materialize
 
 LABELS = ("negative", "neutral", "positive")
 
+THRESHOLDS = tuple(step / 20 for step in range(1, 20))
+
 
 def majority_verdicts(votes: DataFrame) -> DataFrame:
     """Each post's most frequent verdict as `truth`; ties and skipped-only posts get no row."""
@@ -43,3 +47,27 @@ def label_agreement(posts: DataFrame, votes: DataFrame, scorer: Scorer) -> DataF
             for side in ("truth", "predicted")
         }
     )
+
+
+def threshold_sweep(
+    posts: DataFrame, votes: DataFrame, scorer: Scorer, thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """How well a scorer's labels would match the raters' if the neutral band had each width.
+
+    A wider band raises fewer `false_complaints` and leaves more `missed_complaints`. Posts count as
+    in `label_agreement`, and are tallied by score before they fan out to the thresholds.
+    """
+    scores = post_scores(enrich_posts(rated_posts(posts, votes), scorer), "truth")
+    tallies = scores.groupBy("truth", "sentiment_score").count()
+    trials = tallies.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    truth, predicted = F.col("truth"), sentiment_label(F.col("sentiment_score"), F.col("threshold"))
+
+    def posts_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return trials.groupBy("threshold").agg(
+        F.sum("count").alias("posts"),
+        (posts_where(predicted == truth) / F.sum("count")).alias("accuracy"),
+        posts_where((predicted == "negative") & (truth != "negative")).alias("false_complaints"),
+        posts_where((predicted != "negative") & (truth == "negative")).alias("missed_complaints"),
+    )

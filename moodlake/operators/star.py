@@ -62,6 +62,18 @@ def star_tables(posts: DataFrame) -> Star:
     }
 
 
+def new_members(members: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The rows that a stored dimension lacks, nulls being equal.
+
+    A dimension is far larger than a batch, so it is only scanned: just those of its rows that
+    share a hash with one of the batch are shuffled and compared.
+    """
+    digest = F.xxhash64(*members.columns).alias("digest")
+    stored, wanted = dimension.select("*", digest), members.select(digest)
+    alike = join_lookup(stored, wanted, "digest", "left_semi")
+    return members.subtract(alike.select(*members.columns))
+
+
 def table_sizes(star: Star) -> DataFrame:
     """Each table's `row_count`, and for the facts how many rows lack a score."""
 

@@ -11,7 +11,7 @@ from moodlake import schemas
 from moodlake.operators import marts, star
 from moodlake.operators.grouping import union_all
 from moodlake.session import run_together
-from moodlake.sources import layers
+from moodlake.sources import files, layers
 from moodlake.sources.scratch import materialize
 
 POSTS_VIEW = "v_silver_posts"
@@ -65,6 +65,27 @@ def build_gold(spark: SparkSession, posts_path: str, gold_path: str) -> None:
     run_together(spark, [partial(write, name) for name in tables])
 
 
+def extend_gold(gold_path: str, posts: DataFrame, batch_id: int) -> None:
+    """Add a numbered batch of posts to the star tables, which then equal a build from all batches.
+
+    The same batch can be added again after a stop: its facts replace themselves, and dimensions
+    only gain the rows they lack. Dimensions go first, so readers never see a fact without them.
+    """
+    spark = posts.sparkSession
+    tables = star.star_tables(materialize(layers.group_for_writing(posts), "new-posts"))
+
+    def extend_dimension(name: str) -> None:
+        path = f"{gold_path}/{name}"
+        stored = layers.read_layer_or_empty(spark, path, schemas.STAR[name])
+        layers.append_to_layer(star.new_members(tables[name], stored), path, partition_by=None)
+
+    def extend_fact(name: str) -> None:
+        layers.append_once(tables[name], f"{gold_path}/{name}", batch_id, grouped=True)
+
+    run_together(spark, [partial(extend_dimension, name) for name in star.DIMENSIONS])
+    run_together(spark, [partial(extend_fact, name) for name in star.FACTS])
+
+
 def read_gold(spark: SparkSession, gold_path: str) -> star.Star:
     """The five stored star tables by name."""
     reads = [
@@ -74,6 +95,16 @@ def read_gold(spark: SparkSession, gold_path: str) -> star.Star:
     return dict(zip(schemas.STAR, run_together(spark, reads), strict=True))
 
 
+def register_gold(spark: SparkSession, gold_path: str) -> None:
+    """Offer the star tables, and the dashboard tables that exist, to SQL under their own names."""
+    for name, table in read_gold(spark, gold_path).items():
+        table.createOrReplaceTempView(name)
+    no_posts = layers.empty_table(spark, schemas.ENRICHED)
+    for name in MARTS.keys() & set(files.names_in(spark, gold_path)):
+        schema = MARTS[name].build(no_posts).schema
+        layers.read_layer(spark, f"{gold_path}/{name}", schema).createOrReplaceTempView(name)
+
+
 def refresh_marts(posts: DataFrame, gold_path: str) -> DataFrame:
     """Replace the five dashboard tables; returns each one's `row_count` and `posts_sum`.
 

@@ -16,6 +16,11 @@ from moodlake.sources.scratch import materialize
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+def first_kept_date(as_of: dt.datetime, days: int) -> dt.date:
+    """The oldest date within a retention period of `days` days."""
+    return as_of.astimezone(dt.UTC).date() - dt.timedelta(days)
+
+
 def expire_dates(spark: SparkSession, path: str, before: dt.date) -> list[str]:
     """Take the dates before `before` out of a layer; returns the names of their folders.
 

@@ -17,16 +17,25 @@ from moodlake.plans.lake import Lake
 from moodlake.sources import layers
 from moodlake.sources.tables import literal_table
 from moodlake.sources.topics import Topic
-from moodlake.streaming.ingest import stream_bronze, stream_enriched, stream_pages, stream_silver
+from moodlake.streaming.ingest import (
+    stream_bronze,
+    stream_enriched,
+    stream_gold,
+    stream_pages,
+    stream_silver,
+)
 
 log = logging.getLogger(__name__)
 
 
-def run_from_topic(spark: SparkSession, topic: Topic, lake: Lake, scorer: Scorer) -> None:
-    """Carry all unread records through bronze, silver and scoring, then rebuild gold.
+def run_from_topic(
+    spark: SparkSession, topic: Topic, lake: Lake, scorer: Scorer, *, rebuild_gold: bool = True
+) -> None:
+    """Carry all unread records through bronze, silver and scoring to gold.
 
-    Each stage reads what the one before wrote. The first three keep checkpoints, so a run that is
-    started again, after a stop or on a schedule, handles each record exactly once.
+    Each stage reads what the one before wrote and keeps a checkpoint, so a run that is started
+    again, after a stop or on a schedule, handles each record exactly once. Without `rebuild_gold`,
+    gold too gains only the new posts, which is the choice for a long history.
     """
     checkpoints = lake.checkpoints
     stream_bronze(topic.stream(spark), lake.bronze, f"{checkpoints}/bronze").awaitTermination()
@@ -34,16 +43,25 @@ def run_from_topic(spark: SparkSession, topic: Topic, lake: Lake, scorer: Scorer
     stream_enriched(
         spark, lake.silver, lake.enriched, f"{checkpoints}/enriched", scorer
     ).awaitTermination()
-    build_gold(spark, lake.enriched, lake.gold)
+    if rebuild_gold:
+        build_gold(spark, lake.enriched, lake.gold)
+    else:
+        stream_gold(spark, lake.enriched, lake.gold, f"{checkpoints}/gold").awaitTermination()
 
 
 def run_from_timeline(
-    spark: SparkSession, pages_path: str, topic: Topic, lake: Lake, scorer: Scorer
+    spark: SparkSession,
+    pages_path: str,
+    topic: Topic,
+    lake: Lake,
+    scorer: Scorer,
+    *,
+    rebuild_gold: bool = True,
 ) -> None:
     """Publish the unread timeline pages to the topic, then run the other four stages."""
     cursors, checkpoint = f"{lake.checkpoints}/cursors", f"{lake.checkpoints}/publish"
     stream_pages(spark, pages_path, topic, cursors, checkpoint).awaitTermination()
-    run_from_topic(spark, topic, lake, scorer)
+    run_from_topic(spark, topic, lake, scorer, rebuild_gold=rebuild_gold)
 
 
 @dataclass(frozen=True)

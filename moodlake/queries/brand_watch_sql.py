@@ -20,6 +20,22 @@ SELECT brand, event_date, count(*) AS posts, avg(score) AS avg_sentiment,
 FROM {_BRAND_DAYS} GROUP BY ALL
 """
 
+_SENTENCES = rf"""(
+    SELECT post_id, event_date, unnest(string_split(regexp_replace(
+        clean_content, '([.!?…])([{shared.SPACES}\p{{Lu}}])', '\1' || chr(3) || '\2', 'g'), chr(3)))
+        AS clean_content
+    FROM enriched_posts WHERE post_id IS NOT NULL)"""
+
+SENTENCE_SENTIMENT = f"""
+SELECT brand, event_date, count(*) AS posts, avg(score) AS avg_sentiment,
+       count(*) FILTER (score >= 0.05) AS positive_posts,
+       count(*) FILTER (score <= -0.05) AS negative_posts
+FROM (SELECT brand, event_date, post_id,
+             first(sentiment_score ORDER BY abs(sentiment_score) DESC, sentiment_score) AS score
+      FROM {shared.scored(shared.mentions(_SENTENCES))} GROUP BY ALL)
+GROUP BY ALL
+"""
+
 SHARE_OF_VOICE = f"""
 WITH scores AS {_BRAND_WEEKS},
 grid AS (SELECT DISTINCT brand, unnest((SELECT list(DISTINCT week_start) FROM scores)) AS week_start

@@ -13,7 +13,7 @@ from moodlake.plans import maintenance, publish, quarantine
 from moodlake.queries.checks import AS_OF
 from moodlake.sources.layers import read_layer_or_empty, write_layer
 from moodlake.sources.scratch import discard, materialize, scratch_folder
-from moodlake.sources.tables import read_spread, read_table, table_path
+from moodlake.sources.tables import find_table, read_spread, read_table
 from moodlake.sources.topics import FolderTopic
 from moodlake.streaming import ingest
 
@@ -57,7 +57,7 @@ def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all broker records into a bronze layer, and show it with the envelope flattened."""
     root = scratch_folder(spark, "bronze")
-    records = FolderTopic(table_path(data_dir, "topic_records")).stream(spark)
+    records = FolderTopic(find_table(spark, data_dir, "topic_records")).stream(spark)
     ingest.stream_bronze(records, f"{root}/layer", f"{root}/checkpoint").awaitTermination()
     return read_layer_or_empty(spark, f"{root}/layer", schemas.BRONZE).select(
         *bronze.POSITION,
@@ -71,10 +71,10 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_retention(
-    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.date(), days: int = RETENTION_DAYS
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Write a bronze layer, expire its old dates, and count each date's rows before and after."""
-    path, first_kept = scratch_folder(spark, "bronze"), as_of - dt.timedelta(days)
+    path, first_kept = scratch_folder(spark, "bronze"), maintenance.first_kept_date(as_of, days)
     write_layer(read_table(spark, data_dir, "bronze_posts"), path)
 
     def count_rows(name: str) -> DataFrame:
@@ -136,6 +136,6 @@ def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_refine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all of bronze into a silver layer, and return that layer."""
     root = scratch_folder(spark, "silver")
-    source = table_path(data_dir, "bronze_posts")
+    source = find_table(spark, data_dir, "bronze_posts")
     ingest.stream_silver(spark, source, f"{root}/layer", f"{root}/checkpoint").awaitTermination()
     return read_layer_or_empty(spark, f"{root}/layer", schemas.SILVER)

@@ -1,4 +1,4 @@
-"""Models learnt from the posts and ratings. Each logs its quality on held-out data."""
+"""Models learnt from the posts and ratings, and their uses. Held-out quality is logged."""
 
 import datetime as dt
 import logging
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodlake.models import bots, engagement, text_classifier, valences
 from moodlake.sources.scratch import scratch_folder
-from moodlake.sources.tables import read_table
+from moodlake.sources.tables import read_spread, read_table
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +19,11 @@ def _held_out(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
+def _posts_votes_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    others = (read_table(spark, data_dir, name) for name in ("sentiment_labels", "valence_lexicon"))
+    return read_spread(spark, data_dir, "silver_posts"), *others
+
+
 def train_sentiment_classifier(
     spark: SparkSession, data_dir: str, test_from: dt.date = TEST_FROM
 ) -> DataFrame:
@@ -31,8 +36,13 @@ def train_sentiment_classifier(
 
 def learn_word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights learnt from the human ratings, marked by whether the lexicon has the word."""
-    tables = ("silver_posts", "sentiment_labels", "valence_lexicon")
-    return valences.learn_valences(*(read_table(spark, data_dir, name) for name in tables))
+    weights = valences.learn_valences(*_posts_votes_and_lexicon(spark, data_dir))
+    return weights.drop("standard_error")
+
+
+def lexicon_with_slang(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon, extended by the sentiment words that the human ratings reveal."""
+    return valences.learn_slang(*_posts_votes_and_lexicon(spark, data_dir))
 
 
 def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +52,12 @@ def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors
 
 
+def sentiment_by_account_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's posts and mean score for people, declared bots and suspected bots apart."""
+    posts = read_table(spark, data_dir, "enriched_posts")
+    return bots.sentiment_by_account_kind(posts, bots.bot_probabilities(posts))
+
+
 def engagement_forecast(
     spark: SparkSession, data_dir: str, test_from: dt.date = TEST_FROM
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from moodlake.plans import enrich
 from moodlake.schemas import ENRICHED
 from moodlake.sources.layers import read_layer_or_empty
 from moodlake.sources.scratch import scratch_folder
-from moodlake.sources.tables import read_spread, read_table, table_path
+from moodlake.sources.tables import find_table, read_spread, read_table
 
 CURRENT_MODEL = "m1"
 NEXT_MODEL = "m2"
@@ -35,7 +35,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_sentiment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all of silver into an enriched layer, and return that layer."""
     path = scratch_folder(spark, "enriched")
-    source = table_path(data_dir, "silver_posts")
+    source = find_table(spark, data_dir, "silver_posts")
     enrich.enrich_layer(spark, source, path, rule_scorer(spark, data_dir))
     return read_layer_or_empty(spark, path, ENRICHED)
 
@@ -89,6 +89,12 @@ def scorer_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.label_agreement(_silver(spark, data_dir), votes, rule_scorer(spark, data_dir))
 
 
+def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule-based scorer's accuracy and errors on rated posts, for each label threshold."""
+    votes = read_table(spark, data_dir, "sentiment_labels")
+    return ratings.threshold_sweep(_silver(spark, data_dir), votes, rule_scorer(spark, data_dir))
+
+
 def lexicon_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 commonest words of posts in which the lexicon recognises nothing."""
     lexicon = read_table(spark, data_dir, "valence_lexicon")

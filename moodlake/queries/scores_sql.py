@@ -66,6 +66,19 @@ JOIN ({MAJORITY_VERDICTS}) USING (post_id)
 GROUP BY truth, predicted
 """
 
+THRESHOLD_SWEEP = f"""
+SELECT threshold, count(*) AS posts,
+       avg(CASE truth WHEN 'positive' THEN score >= threshold
+                      WHEN 'negative' THEN score <= -threshold
+                      ELSE abs(score) < threshold END::INTEGER) AS accuracy,
+       count(*) FILTER (score <= -threshold AND truth <> 'negative') AS false_complaints,
+       count(*) FILTER (score > -threshold AND truth = 'negative') AS missed_complaints
+FROM (SELECT post_id, max(sentiment_score) AS score, unnest(range(1, 20)) / 20 AS threshold
+      FROM {shared.scored("silver_posts")} GROUP BY post_id)
+JOIN ({MAJORITY_VERDICTS}) USING (post_id)
+GROUP BY threshold
+"""
+
 LEXICON_GAPS = f"""
 WITH texts AS (
     SELECT list_distinct({shared.WORDS}) AS words,

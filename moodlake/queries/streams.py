@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from moodlake import schemas
 from moodlake.operators.bronze import POSITION
+from moodlake.operators.star import gold_summary
+from moodlake.plans.gold import read_gold
 from moodlake.queries.scores import rule_scorer
 from moodlake.sources.layers import read_layer_or_empty
 from moodlake.sources.scratch import scratch_folder
-from moodlake.sources.tables import read_table, stream_table, table_path
+from moodlake.sources.tables import find_table, read_table, stream_table
 from moodlake.sources.topics import FolderTopic
 from moodlake.streaming import dedupe, ingest, live, sessions
 
@@ -32,13 +34,21 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of silver posts, scored as they arrive."""
     path, checkpoint = _table_and_checkpoint(spark, "enriched")
-    source, scorer = table_path(data_dir, "silver_posts"), rule_scorer(spark, data_dir)
+    source, scorer = find_table(spark, data_dir, "silver_posts"), rule_scorer(spark, data_dir)
     ingest.stream_enriched(spark, source, path, checkpoint, scorer).awaitTermination()
     return read_layer_or_empty(spark, path, schemas.ENRICHED).select(
         "post_id", "author_id", "event_date", "clean_content", "sentiment_score"
     )
 
 
+def stream_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the five star tables, once the stream of scored posts has grown them."""
+    path, checkpoint = _table_and_checkpoint(spark, "gold")
+    source = find_table(spark, data_dir, "enriched_posts")
+    ingest.stream_gold(spark, source, path, checkpoint).awaitTermination()
+    return gold_summary(read_gold(spark, path))
+
+
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sentiment figures over the stream of scored posts."""
     path, checkpoint = _table_and_checkpoint(spark, "sentiment-windows")
@@ -50,7 +60,7 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_brand_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand sentiment hour by hour, straight from the stream of broker records."""
     path, checkpoint = _table_and_checkpoint(spark, "brand-hours")
-    records = FolderTopic(table_path(data_dir, "topic_records")).stream(spark)
+    records = FolderTopic(find_table(spark, data_dir, "topic_records")).stream(spark)
     terms, scorer = read_table(spark, data_dir, "brand_terms"), rule_scorer(spark, data_dir)
     live.stream_brand_sentiment(records, terms, scorer, path, checkpoint).awaitTermination()
     return live.read_brand_sentiment(spark, path)

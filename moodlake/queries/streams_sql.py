@@ -1,6 +1,7 @@
 """What the queries in `streams` return once their input is drained, in DuckDB SQL."""
 
 from moodlake.queries import shared_sql as shared
+from moodlake.queries.warehouse_sql import STAR_SUMMARY
 
 FIRST_ARRIVALS = f"""
 SELECT post_id, topic, "partition", "offset", "timestamp", event_date, content FROM {shared.BRONZE}
@@ -59,3 +60,6 @@ FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY author_id ORDER
                     AS pauses FROM paused)
 GROUP BY author_id, pauses
 """
+
+# Grown batch by batch, the star equals one that is built at once.
+GROWN_STAR_SUMMARY = STAR_SUMMARY

@@ -13,7 +13,7 @@ from moodlake.plans.lake import Lake
 from moodlake.queries.checks import AS_OF, MAX_AGE
 from moodlake.queries.scores import rule_scorer
 from moodlake.sources.scratch import materialize, scratch_folder
-from moodlake.sources.tables import read_spread, read_table, table_path
+from moodlake.sources.tables import find_table, read_spread, read_table
 from moodlake.sources.topics import FolderTopic
 
 SAVED_SLICES = {
@@ -89,7 +89,7 @@ def slice_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built_star(spark: SparkSession, data_dir: str, source: str) -> star.Star:
     path = scratch_folder(spark, "gold")
-    gold.build_gold(spark, table_path(data_dir, source), path)
+    gold.build_gold(spark, find_table(spark, data_dir, source), path)
     return gold.read_gold(spark, path)
 
 
@@ -106,7 +106,7 @@ def gold_build_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the broker records through all layers, and total the resulting facts by date."""
     lake = Lake.under(scratch_folder(spark, "lake"))
-    topic = FolderTopic(table_path(data_dir, "topic_records"))
+    topic = FolderTopic(find_table(spark, data_dir, "topic_records"))
     runs.run_from_topic(spark, topic, lake, rule_scorer(spark, data_dir))
     return star.daily_totals(gold.read_gold(spark, lake.gold))
 
@@ -115,14 +115,15 @@ def timeline_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the timeline pages through all five stages, and total the resulting facts by date."""
     root = scratch_folder(spark, "lake")
     lake, topic = Lake.under(root), FolderTopic(f"{root}/topic")
-    pages = table_path(data_dir, "timeline_pages")
+    pages = find_table(spark, data_dir, "timeline_pages")
     runs.run_from_timeline(spark, pages, topic, lake, rule_scorer(spark, data_dir))
     return star.daily_totals(gold.read_gold(spark, lake.gold))
 
 
 def checked_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test a deduplicated gold layer from bronze, and list its posts."""
-    lake = Lake.under(scratch_folder(spark, "lake"), bronze=table_path(data_dir, "bronze_posts"))
+    bronze = find_table(spark, data_dir, "bronze_posts")
+    lake = Lake.under(scratch_folder(spark, "lake"), bronze=bronze)
     runs.checked_run(spark, lake, rule_scorer(spark, data_dir), AS_OF, MAX_AGE)
     tables = gold.read_gold(spark, lake.gold)
     posts = tables["fact_posts"].select(

@@ -113,7 +113,7 @@ def append_to_layer(
     _save(rows, path, "append", partition_by, grouped=grouped)
 
 
-def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_once(rows: DataFrame, path: str, batch_id: int, *, grouped: bool = False) -> None:
     """Add a numbered batch to a layer. It has a folder in each date, which a replay replaces."""
     spark = rows.sparkSession
     require_batch_table(spark, path)
@@ -121,7 +121,7 @@ def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
         if files.count_in(spark, f"{path}/{DATE_COLUMN}={date}", "part-*"):
             raise ValueError(f"{path} was written by a batch job; a stream needs its own folder")
     numbered = rows.withColumn("batch_id", F.lit(batch_id))
-    _save(numbered, path, "overwrite", DATE_COLUMN, "batch_id", overwrite="dynamic")
+    _save(numbered, path, "overwrite", DATE_COLUMN, "batch_id", grouped=grouped, overwrite="dynamic")
 
 
 def replace_partitions(

@@ -1,4 +1,7 @@
-"""Input tables by name, from a folder that holds one `<name>.parquet` file or folder for each."""
+"""Input tables by name, from a folder that holds a `<name>.parquet` file or folder for each.
+
+The root of a lake is such a folder too: its layers stand for the tables of posts.
+"""
 
 import json
 from collections.abc import Iterable, Mapping
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake import schemas
-from moodlake.sources import layers
+from moodlake.sources import files, layers
 
 TABLE_SCHEMAS = {
     "timeline_pages": schemas.TIMELINE_PAGE,
@@ -22,20 +25,35 @@ TABLE_SCHEMAS = {
     "brand_terms": schemas.BRAND_TERM,
 }
 
+_LAKE_FOLDERS = {
+    "timeline_pages": "pages",
+    "poll_cursors": "checkpoints/cursors",
+    "topic_records": "topic",
+    "bronze_posts": "bronze",
+    "silver_posts": "silver",
+    "enriched_posts": "enriched",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the named table lies."""
+    """Where a folder of tables keeps the named one."""
     return f"{data_dir}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The named table's own location or, failing that, the layer of a lake that stands for it."""
+    own, layer = table_path(data_dir, name), f"{data_dir}/{_LAKE_FOLDERS.get(name, name)}"
+    return layer if not files.exists(spark, own) and files.exists(spark, layer) else own
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table with its declared schema."""
-    return layers.read_layer(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    return layers.read_layer(spark, find_table(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for parsing or scoring every row: a lone file is shared among cores."""
-    return layers.spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return layers.spread(read_table(spark, data_dir, name), find_table(spark, data_dir, name))
 
 
 def stream_table(
@@ -45,7 +63,7 @@ def stream_table(
     files_per_batch: int | None = layers.FILES_PER_BATCH,
 ) -> DataFrame:
     """Read the named table's files as a stream, without copying them."""
-    path = table_path(data_dir, name)
+    path = find_table(spark, data_dir, name)
     return layers.stream_layer(spark, path, TABLE_SCHEMAS[name], files_per_batch)
 
 

@@ -1,9 +1,10 @@
-"""The streams that fill the layers: pages to topic, topic to bronze, silver and enriched.
+"""The streams that fill the layers: pages to topic, topic to bronze, silver, enriched and gold.
 
 None of them keeps state or a watermark, so a post lands under its own date however late it is.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from moodlake import schemas
 from moodlake.operators.bronze import to_bronze
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.operators.silver import ENGLISH, to_silver
+from moodlake.plans.gold import extend_gold
 from moodlake.plans.publish import publish_pages
 from moodlake.sources import layers
 from moodlake.sources.topics import Topic
@@ -72,6 +74,18 @@ def stream_enriched(
     return append_by_date(_grouped_by_date(posts, silver_path), enriched_path, checkpoint, interval)
 
 
+def stream_gold(
+    spark: SparkSession,
+    posts_path: str,
+    gold_path: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Add unread enriched files to the star tables exactly once, instead of rebuilding them."""
+    posts = layers.stream_layer(spark, posts_path, schemas.ENRICHED).drop("clean_content")
+    return for_each_batch(posts, partial(extend_gold, gold_path), checkpoint, interval)
+
+
 def _source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return layers.spread(layers.stream_layer(spark, path, schema), path)
 

@@ -72,6 +72,8 @@ def test_a_failed_data_test_shows_in_the_exit_code(lake):
             "",
             1,
         ),
+        ("gold-stream --posts @enriched --gold OUT --checkpoint OUTc", "/fact_post_tags", 1),
+        ("run --topic @topic --lake OUT --lexicon starter --gold-mode extend", "/gold/dim_tags", 1),
         ("marts --enriched @enriched --gold OUT", "/post_volume_rollup", 4),
         (
             "backfill --bronze @bronze --lake OUT --first 2025-01-01 --last 2025-01-02"
@@ -114,3 +116,29 @@ def test_preview_and_expire_print_their_findings(lake, capsys):
 def test_a_ready_made_query_runs_by_name(spark, data_root, tmp_path):
     assert run(f"query --name dim_date --data {data_root}/sf0.001 --table @dates", tmp_path) == 0
     assert spark.read.parquet(f"{tmp_path}/dates").columns == ["event_date", "year", "month", "day"]
+
+
+def test_reports_run_on_a_lake_and_take_their_settings(spark, lake, tmp_path):
+    line = f"query --name check_layer_freshness --data {lake} --as-of 2025-01-02 --table @fresh"
+    assert run(line, tmp_path) == 0
+    fresh = spark.read.parquet(f"{tmp_path}/fresh").where("is_fresh")
+    assert rows_of(fresh, "layer") == [("topic_records",)]
+
+
+def test_sql_reaches_the_star_the_marts_and_the_posts(lake, capsys):
+    statement = """
+        SELECT concat_ws('/', clean_content, author_acct, tag_name, posts)
+        FROM v_silver_posts JOIN fact_post_tags USING (post_id)
+        JOIN sentiment_by_tag USING (tag_name)"""
+    assert run("marts --enriched @enriched --gold @gold", lake) == 0
+    folders = ["--gold", f"{lake}/gold", "--posts", f"{lake}/enriched"]
+    assert cli.main(["sql", *folders, "--statement", statement]) == 0
+    assert "Acme is good/ann@example.org/a/1" in capsys.readouterr().out
+
+
+def test_a_learnt_lexicon_can_be_scored_with(spark, data_root, tmp_path):
+    silver = f"--silver {data_root}/sf0.001/silver_posts.parquet"
+    votes = f"--votes {data_root}/sf0.001/sentiment_labels.parquet"
+    assert run(f"learn-lexicon {silver} {votes} --lexicon starter --table @words", tmp_path) == 0
+    assert run(f"enrich {silver} --enriched @enriched --lexicon @words", tmp_path) == 0
+    assert not spark.read.parquet(f"{tmp_path}/enriched").where("sentiment_score > 0").isEmpty()

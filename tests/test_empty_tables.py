@@ -14,6 +14,7 @@ FIXED_ROWS = {
     "gold_marts_refresh": 5,
     "gold_star_build": 1,
     "post_volume_rollup": 1,
+    "stream_gold_star": 1,
 }
 
 

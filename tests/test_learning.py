@@ -9,8 +9,12 @@ import regex
 
 from moodlake import schemas
 from moodlake.models import bots, complaints, engagement, text_classifier, valences
+from moodlake.operators import ratings
+from moodlake.operators.scoring import RuleScorer
 from moodlake.queries import brand_watch, brand_watch_sql, learning, scores_sql
-from tests.builders import at, day, enriched, post, silver, table
+from moodlake.sources.scratch import materialize
+from moodlake.sources.tables import read_table, table_path
+from tests.builders import LEXICON, at, day, enriched, post, silver, table
 from tests.compare import assert_rows, rows_of, sql_rows
 
 RATED_TEXTS = f"""
@@ -77,6 +81,29 @@ def test_both_solvers_handle_a_word_in_every_post_and_unanimous_raters(
     assert rows_of(learnt.where("NOT in_lexicon"), "word") == [("blorky",), ("zesty",)]
 
 
+def test_new_words_get_valences_on_the_scale_of_the_lexicon(spark, lexicon):
+    known = [("good", True, 0.5, 0.1), ("very", True, 0.9, 0.1)]
+    slang = [("zesty", False, 0.4, 0.1), ("blorky", False, -3.0, 0.3)]
+    noise = [("table", False, 0.1, 0.01), ("seldom", False, 0.6, 0.3)]
+    columns = "word string, in_lexicon boolean, weight double, standard_error double"
+    weights = table(spark, columns, known + slang + noise)
+    added = [("zesty", "word", 1.6, True), ("blorky", "word", -4.0, True)]
+    unchanged = [(*entry, False) for entry in LEXICON]
+    assert_rows(valences.extend_lexicon(lexicon, weights), unchanged + added)
+
+
+def test_learnt_slang_makes_the_rules_more_accurate_on_other_posts(spark, data_root):
+    extended = materialize(learning.lexicon_with_slang(spark, str(data_root / "sf0.1")), "lexicon")
+    assert extended.count() == extended.select("token").distinct().count()
+    other = str(data_root / "sf0.01")
+    posts, votes = (read_table(spark, other, name) for name in ("silver_posts", "sentiment_labels"))
+
+    def accuracy(lexicon) -> float:
+        return ratings.threshold_sweep(posts, votes, RuleScorer(lexicon), [0.05]).first().accuracy
+
+    assert accuracy(extended) > accuracy(extended.where("NOT learnt")) + 0.02
+
+
 @pytest.mark.parametrize("size, least_area", [("sf0.01", 0.65), ("sf0.1", 0.8)])
 def test_bots_are_told_from_people_among_held_out_authors(spark, data_root, size, least_area):
     folder = str(data_root / size)
@@ -98,6 +125,34 @@ def test_without_declared_bots_nobody_is_suspected(spark):
     assert rows_of(result, "bot_probability") == [(0.0,)] and bots.roc_area(result) is None
 
 
+def test_a_declaration_outranks_a_suspicion(spark):
+    judged = [("open", True, 0.1), ("hidden", False, 0.5), ("ann", False, 0.49)]
+    authors = table(spark, "author_id string, declared_bot boolean, bot_probability double", judged)
+    scores = {"open": 0.1, "hidden": 0.2, "ann": 0.3, "unjudged": 0.5, None: 0.6}
+    posts = [post(str(key), author_id=key, sentiment_score=score) for key, score in scores.items()]
+    assert_rows(
+        bots.sentiment_by_account_kind(enriched(spark, posts * 2), authors).drop("event_date"),
+        [
+            ("declared_bot", 1, 0.1),
+            ("suspected_bot", 1, 0.2),
+            ("person", 2, 0.4),
+            ("unknown", 1, 0.6),
+        ],
+    )
+
+
+def test_account_kinds_equal_a_plain_grouping_by_the_classifiers_verdicts(spark, data_dir):
+    authors = learning.bot_account_classifier(spark, data_dir).toPandas().set_index("author_id")
+    tests = [authors.declared_bot, authors.bot_probability >= 0.5]
+    authors["kind"] = np.select(tests, ["declared_bot", "suspected_bot"], "person")
+    posts = pd.read_parquet(table_path(data_dir, "enriched_posts"))
+    posts["kind"] = posts.author_id.map(authors.kind).fillna("unknown")
+    peaks = posts.groupby(["event_date", "kind", "post_id"]).sentiment_score.max()
+    expected = peaks.groupby(["event_date", "kind"]).agg(["size", "mean"]).reset_index()
+    result = learning.sentiment_by_account_kind(spark, data_dir)
+    assert_rows(result, expected.itertuples(index=False))
+
+
 def test_the_forecast_beats_the_training_mean_on_later_posts(spark, data_dir):
     result = learning.engagement_forecast(spark, data_dir)
     actual = """

@@ -44,6 +44,7 @@ STATED_RESULTS = {
     scores.sentiment_ab_split: scores_sql.AB_SPLIT_SCORES,
     scores.model_version_shift: scores_sql.MODEL_VERSION_SHIFT,
     scores.scorer_label_agreement: scores_sql.LABEL_AGREEMENT,
+    scores.label_threshold_sweep: scores_sql.THRESHOLD_SWEEP,
     scores.lexicon_coverage_gaps: scores_sql.LEXICON_GAPS,
     warehouse.dim_authors: warehouse_sql.DIM_AUTHORS,
     warehouse.dim_date: warehouse_sql.DIM_DATE,
@@ -77,6 +78,7 @@ STATED_RESULTS = {
     hashtags.tag_cooccurrence: hashtags_sql.TAG_COOCCURRENCE,
     hashtags.tag_topic_clusters: hashtags_sql.TAG_CLUSTERS,
     brand_watch.brand_sentiment_daily: brand_watch_sql.BRAND_SENTIMENT_DAILY,
+    brand_watch.brand_sentence_sentiment: brand_watch_sql.SENTENCE_SENTIMENT,
     brand_watch.brand_share_of_voice: brand_watch_sql.SHARE_OF_VOICE,
     brand_watch.brand_sentiment_alerts: brand_watch_sql.SENTIMENT_ALERTS,
     brand_watch.brand_top_negative_posts: brand_watch_sql.TOP_NEGATIVE_POSTS,
@@ -92,6 +94,7 @@ STATED_RESULTS = {
     checks.layer_preview: checks_sql.NEWEST_POST,
     streams.stream_dedupe_posts: streams_sql.FIRST_ARRIVALS,
     streams.stream_enrich_sentiment: streams_sql.POST_SCORES,
+    streams.stream_gold_star: streams_sql.GROWN_STAR_SUMMARY,
     streams.stream_sentiment_windows: streams_sql.SENTIMENT_WINDOWS,
     streams.stream_brand_sentiment: streams_sql.BRAND_HOURS,
     streams.stream_trending_tags: streams_sql.WINDOW_LEADERS,

@@ -24,6 +24,12 @@ def test_star_tables_keep_repeats_and_nulls_and_have_their_declared_schemas(spar
     assert_rows(star.gold_summary(tables), [(3, 2, 4, 1, 3)])
 
 
+def test_a_new_member_is_told_from_a_stored_one_with_the_same_hash(spark):
+    stored = table(spark, "a string, b string", [("x", None), (None, None), ("other", "row")])
+    members = table(spark, "a string, b string", [("x", None), (None, None), (None, "x")])
+    assert_rows(star.new_members(members, stored), [(None, "x")])
+
+
 def test_author_history_equals_a_sequential_scan(spark):
     chance = random.Random(3)
     rows = [
@@ -159,6 +165,16 @@ def test_skipping_unlikely_words_misses_no_mention(spark, terms, mentioned):
     assert found == [(str(n),) for n in mentioned]
 
 
+def test_each_brand_is_judged_by_its_own_strongest_sentence(spark, scorer):
+    texts = ["Acme is good.Bolt.io is bad! A bad day.", "Acme is good. Acme is bad", "Acme? good"]
+    posts = enriched(spark, [post(str(n), clean_content=text) for n, text in enumerate(texts)] * 2)
+    terms = table(spark, schemas.BRAND_TERM, [("A", "acme"), ("B", "bolt.io")])
+    assert_rows(
+        brands.sentence_sentiment(posts, terms, scorer),
+        [("A", day(1), 3, 0.0, 1, 1), ("B", day(1), 1, -0.5093, 0, 1)],
+    )
+
+
 def test_an_alert_needs_a_fall_and_enough_posts(spark):
     days = [(1, 5, 0.35), (2, 5, 0.1), (3, 4, -1.0), (11, 5, -1.0)]
     posts = [

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from moodlake import schemas
 from moodlake.operators.bronze import DELIVERY_ORDER, arrival_delays
+from moodlake.operators.star import star_tables
+from moodlake.plans import gold
 from moodlake.queries import streams_sql
 from moodlake.queries.scores import rule_scorer
 from moodlake.sources import layers
@@ -123,6 +125,25 @@ def test_a_later_batch_adds_to_the_enriched_rows_of_the_same_date(spark, bench,
     assert_rows(scores, [("1", 0.4588), ("1", 0.4588), (None, -0.4588)])
 
 
+def test_a_star_grown_batch_by_batch_equals_a_full_build(spark, bench, sample):
+    posts = read_table(spark, sample, "enriched_posts")
+    bench.feed(
+        lambda: ingest.stream_gold(spark, bench.source, bench.table, bench.checkpoint),
+        *shuffled_waves(posts, 2),
+    )
+    grown = gold.read_gold(spark, bench.table)
+    for name, built in star_tables(posts).items():
+        assert rows_of(grown[name]) == rows_of(built)
+
+
+def test_a_stream_refuses_to_extend_a_star_that_a_batch_job_built(spark, bench):
+    make.land(make.enriched(spark, [post("1", tags=["a"])]), bench.source)
+    gold.build_gold(spark, bench.source, bench.table)
+    with pytest.raises(Exception, match="needs its own folder"):
+        ingest.stream_gold(spark, bench.source, bench.table, bench.checkpoint).awaitTermination()
+    assert all(table.count() == 1 for table in gold.read_gold(spark, bench.table).values())
+
+
 def test_the_first_arrival_wins_across_batches_and_restarts(spark, bench):
     first = record(1, status("a"), at(1))
     waves = [
