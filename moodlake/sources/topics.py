@@ -3,7 +3,9 @@
 Both deliver at least once, and both stream the columns of `schemas.RECORD`.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +16,21 @@ from moodlake.sources import layers
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs the `spark-sql-kafka-0-10` package on the class path."""
+    """A topic on a broker. Needs the `spark-sql-kafka-0-10` package on the class path.
+
+    `client` holds further settings of the Kafka client, such as `security.protocol`.
+    """
 
     brokers: str
     name: str
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
     records_per_batch: int = 100_000_000
     records_per_task: int = 200_000
 
     def reader_options(self) -> dict[str, str]:
         """Start at the earliest offset, and split a busy partition's backlog over many tasks."""
         return {
-            "kafka.bootstrap.servers": self.brokers,
+            **self._connection(),
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(self.records_per_batch),
@@ -34,7 +40,7 @@ class KafkaTopic:
     def writer_options(self) -> dict[str, str]:
         """Wait for all replicas, retry five times, and batch sends for 5 ms."""
         return {
-            "kafka.bootstrap.servers": self.brokers,
+            **self._connection(),
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.retries": "5",
@@ -56,6 +62,10 @@ class KafkaTopic:
         writer = messages.select("key", "value").write.format("kafka")
         writer.options(**self.writer_options()).save()
 
+    def _connection(self) -> dict[str, str]:
+        settings = {**self.client, "bootstrap.servers": self.brokers}
+        return {f"kafka.{key}": value for key, value in settings.items()}
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -96,10 +106,11 @@ Topic = KafkaTopic | FolderTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder."""
+    """The topic at `kafka://host:port[,host:port]/name[?setting=value&...]`, or else a folder."""
     if address and not address.startswith("kafka://"):
         return FolderTopic(address)
-    brokers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, client = address.removeprefix("kafka://").partition("?")
+    brokers, _, name = location.partition("/")
     if not brokers or not name:
-        raise ValueError(f"a topic needs brokers and a name, or a folder: {address!r}")
-    return KafkaTopic(brokers, name)
+        raise ValueError(f"a topic needs brokers and a name, or a folder: {location!r}")
+    return KafkaTopic(brokers, name, dict(parse_qsl(client)))

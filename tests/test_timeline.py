@@ -131,6 +131,14 @@ def test_kafka_topics_read_from_the_start_and_write_with_full_acknowledgement():
     assert (writing["kafka.acks"], writing["kafka.retries"]) == ("all", "5")
 
 
+def test_client_settings_in_the_address_reach_reader_and_writer():
+    topic = topic_at("kafka://a.example:9093/posts?security.protocol=SSL&client.id=moodlake")
+    for options in (topic.reader_options(), topic.writer_options()):
+        assert options["kafka.bootstrap.servers"] == "a.example:9093"
+        assert options["kafka.security.protocol"] == "SSL"
+        assert options["kafka.client.id"] == "moodlake"
+
+
 @pytest.mark.parametrize("address", ["", "kafka://a.example:9092", "kafka:///posts"])
 def test_an_incomplete_topic_address_is_refused(address):
     with pytest.raises(ValueError):
