@@ -72,7 +72,7 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "first": (dt.date.fromisoformat, "first date to rebuild"),
     "last": (dt.date.fromisoformat, "last date to rebuild"),
     "test_from": (dt.date.fromisoformat, "first date of the held-out posts"),
-    "as_of": (_instant, "the moment to judge ages from; now if not given"),
+    "as_of": (_instant, "the moment to measure ages from; now if not given"),
     "max_age_seconds": (float, "greatest allowed age of the newest post"),
     "days": (int, "number of days to keep"),
     "rows": (int, "number of rows to print"),

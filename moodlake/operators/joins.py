@@ -34,6 +34,11 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
     return slot
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is measured to fit. For joins on evenly spread keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def choose_join(lookup: DataFrame) -> Join:
     """The join to use for this lookup table, or for any table that is no larger."""
     return _broadcast_join if fits_broadcast(lookup) else _split_join
@@ -63,8 +68,6 @@ def _split_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
 
     hot_lookup = materialize(lookup.join(hot_keys, is_hot, "left_semi"), "hot-lookup")
-    if fits_broadcast(hot_lookup):
-        hot_lookup = F.broadcast(hot_lookup)
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, key, how)
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(broadcast_if_small(hot_lookup), key, how)
     rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup, key, how)
     return hot.unionByName(rest)

@@ -20,23 +20,26 @@ def reply_threads(bronze: DataFrame, scorer: Scorer) -> DataFrame:
     A post is taken from its latest delivery. One whose parent was never collected starts a thread
     of its own. Posts in all languages belong to a thread, but only English ones are scored.
     """
-    posts = materialize(_latest_replies(bronze, scorer), "thread-posts")
+    posts = materialize(_latest_posts(bronze), "thread-posts")
     collected = posts.select(F.col("post_id").alias("parent_id"))
     replies = posts.where(F.col("parent_id").isNotNull()).select("post_id", "parent_id")
     links = join_lookup(replies, collected, "parent_id", "left_semi").select("post_id", "parent_id")
-    placed = posts.join(find_roots(links).withColumnRenamed("node", "post_id"), "post_id", "left")
-    # Roots, lone posts and posts in reply cycles all count as their own root here.
-    threads = placed.groupBy(F.coalesce("root", "post_id").alias("root_id")).agg(
+    descendants = find_roots(links).toDF("post_id", "root_id", "depth")
+    roots = descendants.select(F.col("root_id").alias("post_id"), "root_id").distinct()
+    members = posts.join(descendants.unionByName(roots, allowMissingColumns=True), "post_id")
+    # Most posts stand alone, so scoring waits until it is known which ones don't.
+    text = F.col("text")
+    threads = scorer.score(members, text, "score").groupBy("root_id")
+    return threads.agg(
         F.count("*").alias("posts"),
         F.max("depth").cast("int").alias("depth"),
         F.count_distinct("author_id").alias("authors"),
-        F.avg("score").alias("avg_sentiment"),
+        F.avg(F.when(text.isNotNull(), F.col("score"))).alias("avg_sentiment"),
     )
-    return threads.where(F.col("posts") > 1)
 
 
-def _latest_replies(bronze: DataFrame, scorer: Scorer) -> DataFrame:
-    """Each post's parent, author and score. Scoring comes first, so no text is shuffled."""
+def _latest_posts(bronze: DataFrame) -> DataFrame:
+    """Each post's parent and author, and its `text` if that is English."""
     is_english = F.col("value.language").isin(*ENGLISH)
     status = parse_document(F.col("value.raw"), "struct<in_reply_to_id: string>")
     deliveries = bronze.where(F.col("value.id").isNotNull()).select(
@@ -46,12 +49,7 @@ def _latest_replies(bronze: DataFrame, scorer: Scorer) -> DataFrame:
         status["in_reply_to_id"].alias("parent_id"),
         F.when(is_english, strip_html(F.col("value.content"))).alias("text"),
     )
-    scored = (
-        scorer.score(deliveries, F.col("text"), "score")
-        .withColumn("score", F.when(F.col("text").isNotNull(), F.col("score")))
-        .drop("text")
-    )
-    return greatest_row(scored, "post_id", DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    return greatest_row(deliveries, "post_id", DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
 def mention_links(bronze: DataFrame) -> DataFrame:

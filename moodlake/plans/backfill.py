@@ -45,22 +45,26 @@ def backfill(bronze: DataFrame, lake: Lake, scorer: Scorer, dates: Collection[dt
         layers.require_batch_table(spark, path)
     chosen = F.col("event_date").isin(list(dates))
 
-    def replace_dates(rows: DataFrame, path: str, grouped: bool = False) -> None:
-        # Each table has its own empty dates: a date can keep its posts and lose all its tags.
-        emptied = set(dates).difference(layers.partition_values(rows, "event_date"))
-        layers.replace_partitions(rows, path, emptied=emptied, grouped=grouped)
+    def dates_missing_from(rows: DataFrame) -> set[dt.date]:
+        return set(dates).difference(layers.partition_values(rows, "event_date"))
 
-    replace_dates(to_silver(bronze.where(chosen)), lake.silver)
+    refined = to_silver(bronze.where(chosen))
+    without_posts = dates_missing_from(refined)
+    layers.replace_partitions(refined, lake.silver, emptied=without_posts)
     silver = layers.read_layer_or_empty(spark, lake.silver, SILVER).where(chosen)
-    replace_dates(enrich_posts(silver, scorer), lake.enriched, grouped=True)
+    scored = enrich_posts(silver, scorer)
+    layers.replace_partitions(scored, lake.enriched, emptied=without_posts, grouped=True)
 
     enriched = layers.read_layer_or_empty(spark, lake.enriched, ENRICHED)
     facts, dimensions = star.star_tables(enriched.where(chosen)), star.star_tables(enriched)
 
     def refresh(name: str) -> None:
+        path = f"{lake.gold}/{name}"
         if name in star.FACTS:
-            replace_dates(facts[name], f"{lake.gold}/{name}", grouped=True)
+            # Each fact has its own empty dates: a date can keep its posts and lose all its tags.
+            emptied = dates_missing_from(facts[name])
+            layers.replace_partitions(facts[name], path, emptied=emptied, grouped=True)
         else:
-            layers.write_layer(dimensions[name], f"{lake.gold}/{name}", partition_by=None)
+            layers.write_layer(dimensions[name], path, partition_by=None)
 
     run_together(spark, [partial(refresh, name) for name in (*star.FACTS, *star.DIMENSIONS)])

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.operators.grouping import union_all
 from moodlake.operators.joins import join_lookup
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.schemas import ENRICHED, SILVER
@@ -37,14 +38,25 @@ def enrich_new_posts(
     """Score and append the deliveries of posts that the enriched layer doesn't have yet.
 
     `history` holds further scored posts that are kept elsewhere, such as an archive. Rows without
-    an id cannot be recognised later and are skipped. Only ids are read from what is stored.
+    an id cannot be recognised later and are skipped. The layers are compared by their ids alone;
+    the new ones, usually few, then pick out their rows.
     """
     spark = silver.sparkSession
-    known = layers.read_layer_or_empty(spark, enriched_path, ENRICHED).select("post_id")
+    scored = [layers.read_layer_or_empty(spark, enriched_path, ENRICHED)]
     if history is not None:
-        known = known.union(history.select("post_id"))
+        scored.append(history)
     with scratch_scope(spark):
-        identified = silver.where(F.col("post_id").isNotNull())
-        known_ids = materialize(known.distinct(), "known-posts")
-        new = join_lookup(identified, known_ids, "post_id", "left_anti")
+        new_ids = materialize(_unscored_ids(silver, scored), "new-posts")
+        new = join_lookup(silver, new_ids, "post_id", "left_semi")
         layers.append_to_layer(enrich_posts(new, scorer), enriched_path)
+
+
+def _unscored_ids(silver: DataFrame, scored: list[DataFrame]) -> DataFrame:
+    """An aggregate instead of an anti-join, so that copies of an id merge before the shuffle."""
+
+    def ids(posts: DataFrame, is_scored: bool) -> DataFrame:
+        return posts.select("post_id", F.lit(is_scored).alias("is_scored")).dropna()
+
+    sightings = union_all([ids(silver, False), *(ids(posts, True) for posts in scored)])
+    posts = sightings.groupBy("post_id").agg(F.bool_or("is_scored").alias("is_scored"))
+    return posts.where(~F.col("is_scored")).select("post_id")

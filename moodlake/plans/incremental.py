@@ -1,6 +1,6 @@
 """Aggregates over distinct posts that are kept current load by load."""
 
-from collections.abc import Callable
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,59 +8,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodlake import schemas
-from moodlake.operators.marts import mean_sentiment, tag_uses
-from moodlake.session import run_together
+from moodlake.functions.posts import is_negative
+from moodlake.operators.joins import broadcast_if_small
+from moodlake.operators.marts import post_scores, tag_uses
 from moodlake.sources import layers
 from moodlake.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class IncrementalAggregate:
-    """A summary table under `root`, with the ledger of per-post entries it is computed from.
+    """A summary table under `root` in which each post counts once per group, at its best score.
 
-    Counts of distinct posts cannot be added up across loads, because any post may come again,
-    however late. So each load appends its narrow entries to the ledger and recomputes the summary
-    of just the dates it touches. The ledger is Parquet, not executor state, and can grow freely.
+    Any post may come again, however late, so a ledger beside the summary notes each post's arrival
+    in a group and every rise of its score. The ledger is Parquet, not executor state, and can grow
+    freely. Its entries simply add up, so a load scans the dates it touches without regrouping
+    their posts. Loading a batch again, as after a stop, enters only what is still missing.
 
-    `summarise` must keep `event_date` and be indifferent to repeated entries. Loading a batch
-    again, as after a stop, then leaves the summary as it should be.
+    `group` must include `event_date`. `measures` are any of `posts`, `avg_sentiment` and
+    `negative_posts`.
     """
 
     root: str
-    entry_schema: StructType
-    summarise: Callable[[DataFrame], DataFrame]
+    group: StructType
+    measures: tuple[str, ...]
 
-    def load(self, entries: DataFrame) -> None:
-        """Absorb a batch of entries."""
-        spark = entries.sparkSession
-        ledger_path, summary_path = f"{self.root}/ledger", f"{self.root}/summary"
+    def load(self, rows: DataFrame) -> None:
+        """Absorb rows that have the group's columns, a `post_id` and a `sentiment_score`."""
+        spark = rows.sparkSession
         with scratch_scope(spark):
-            grouped = layers.group_for_writing(entries.select(*self.entry_schema.names))
-            new = materialize(grouped, "entries")
-            dates = layers.partition_values(new, "event_date")
-            if not dates:
-                return
-            ledger = layers.read_layer_or_empty(spark, ledger_path, self.entry_schema)
-            summary = self.summarise(ledger.where(F.col("event_date").isin(dates)).union(new))
-            writes = [
-                lambda: layers.append_to_layer(new, ledger_path, grouped=True),
-                lambda: layers.replace_partitions(summary, summary_path),
-            ]
-            run_together(spark, writes)
+            batch = materialize(post_scores(rows, *self.group.names), "batch")
+            dates = layers.partition_values(batch, "event_date")
+            if dates:
+                entries = self._news(batch, self._ledger(spark, dates))
+                layers.append_to_layer(entries, f"{self.root}/ledger")
+                summary = self._add_up(self._ledger(spark, dates))
+                layers.replace_partitions(summary, f"{self.root}/summary")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored summary."""
-        schema = self.summarise(layers.empty_table(spark, self.entry_schema)).schema
+        schema = self._add_up(layers.empty_table(spark, self._ledger_schema)).schema
         return layers.read_layer_or_empty(spark, f"{self.root}/summary", schema)
 
+    @property
+    def _ledger_schema(self) -> StructType:
+        return StructType([*self.group, *schemas.LEDGER_ENTRY])
+
+    def _ledger(self, spark: SparkSession, dates: list[dt.date]) -> DataFrame:
+        entries = layers.read_layer_or_empty(spark, f"{self.root}/ledger", self._ledger_schema)
+        return entries.where(F.col("event_date").isin(dates))
+
+    def _news(self, batch: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Ledger entries for the posts that are new to their group or now score higher there."""
+        key = [*self.group.names, "post_id"]
+        earlier = ledger.join(broadcast_if_small(batch.select("post_id")), "post_id", "left_semi")
+        known = earlier.groupBy(key).agg(
+            F.lit(False).alias("is_new"), F.max("sentiment_score").alias("old_score")
+        )
+        entries = batch.join(known, key, "left").fillna({"is_new": True})
+        has_risen = ~F.greatest("sentiment_score", "old_score").eqNullSafe(F.col("old_score"))
+        return entries.where(F.col("is_new") | has_risen)
+
+    def _add_up(self, ledger: DataFrame) -> DataFrame:
+        """Each entry adds its own score and takes back the one it replaces."""
+        new, old = F.col("sentiment_score"), F.col("old_score")
+        score_sum, scored_posts = F.sum(new - F.zeroifnull(old)), F.count(new) - F.count(old)
+        measures = {
+            "posts": F.count_if("is_new"),
+            "avg_sentiment": F.try_divide(score_sum, scored_posts),
+            "negative_posts": F.count_if(is_negative(new)) - F.count_if(is_negative(old)),
+        }
+        groups = ledger.groupBy(*self.group.names)
+        return groups.agg(*(measures[name].alias(name) for name in self.measures))
+
 
 def tag_days_table(root: str) -> IncrementalAggregate:
     """Distinct posts and mean score per date and hashtag."""
-    return IncrementalAggregate(
-        root, schemas.TAG_DAY_POST, lambda posts: mean_sentiment(posts, "event_date", "tag_name")
-    )
+    return IncrementalAggregate(root, schemas.TAG_DAY, ("posts", "avg_sentiment"))
 
 
 def load_tag_days(posts: DataFrame, root: str) -> None:
     """Absorb scored posts, late and repeated ones too, into the daily hashtag table."""
-    tag_days_table(root).load(tag_uses(posts.where(F.col("post_id").isNotNull())))
+    tag_days_table(root).load(tag_uses(posts))

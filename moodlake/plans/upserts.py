@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from moodlake import schemas
 from moodlake.operators.authors import SNAPSHOT_ORDER, latest_snapshots
 from moodlake.operators.grouping import greatest_row
+from moodlake.operators.joins import broadcast_if_small
 from moodlake.sources import layers
 from moodlake.sources.rewrites import finish_rewrites, rewrite_partitions
 from moodlake.sources.scratch import materialize
@@ -48,8 +49,9 @@ class KeyedTable:
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge a batch of unique keys; return the changed keys as `inserted` or `updated`.
 
-        Only partitions that gain or lose a row are rewritten. An upsert that was interrupted at
-        any point can simply be run again.
+        Only partitions that gain or lose a row are rewritten, and for a batch of modest size the
+        stored keys are scanned but not shuffled. An upsert that was interrupted at any point can
+        simply be run again.
         """
         spark = batch.sparkSession
         batch = batch.select(*self.schema.names)
@@ -59,11 +61,12 @@ class KeyedTable:
             return self.read(spark).select(self.key, F.lit("inserted").alias("outcome"))
 
         stored = self.read(spark)
-        changes = materialize(self._changes(stored, batch), "changes")
+        changes = materialize(self._changes(stored, materialize(batch, "batch")), "changes")
         touched = layers.partition_values(changes, self.partition_by, "old_partition")
         if touched:
             in_touched = stored.where(F.col(self.partition_by).isin(touched))
-            kept = in_touched.join(changes.select(self.key), self.key, "left_anti")
+            replaced = broadcast_if_small(changes.select(self.key))
+            kept = in_touched.join(replaced, self.key, "left_anti")
             content = kept.unionByName(changes.drop("old_partition"))
             rewrite_partitions(content, self.path, self.partition_by, touched)
         outcome = F.when(F.isnull("old_partition"), "inserted").otherwise("updated")
@@ -76,11 +79,12 @@ class KeyedTable:
 
     def _changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The batch rows that win, each with the partition its key is stored in now, if any."""
+        known = stored.join(broadcast_if_small(batch.select(self.key)), self.key, "left_semi")
         old = [self.key, F.col(self.partition_by).alias("old_partition")]
         if not self.newer_by:
-            return batch.join(stored.select(*old), self.key, "left")
+            return batch.join(known.select(*old), self.key, "left")
         rank = F.struct(*self.newer_by)
-        matched = batch.join(stored.select(*old, rank.alias("old_rank")), self.key, "left")
+        matched = batch.join(known.select(*old, rank.alias("old_rank")), self.key, "left")
         return matched.where(F.isnull("old_rank") | (rank > F.col("old_rank"))).drop("old_rank")
 
 

@@ -148,15 +148,14 @@ SESSION = _record(
     event_date=_DATE,
 )
 
-TAG_DAY_POST = _record(event_date=_DATE, tag_name=_TEXT, post_id=_TEXT, sentiment_score=_DOUBLE)
+TAG_DAY = _record(event_date=_DATE, tag_name=_TEXT)
 
-BRAND_HOUR_POST = _record(
-    event_date=_DATE, brand=_TEXT, hour_start=_INSTANT, post_id=_TEXT, sentiment_score=_DOUBLE
-)
+BRAND_HOUR = _record(event_date=_DATE, brand=_TEXT, hour_start=_INSTANT)
 
-TAG_WINDOW_POST = _record(
-    event_date=_DATE, window_start=_INSTANT, window_end=_INSTANT, tag_name=_TEXT, post_id=_TEXT
-)
+TAG_WINDOW = _record(event_date=_DATE, window_start=_INSTANT, window_end=_INSTANT, tag_name=_TEXT)
+
+# A ledger row is one of the three groups above, followed by these columns.
+LEDGER_ENTRY = _record(post_id=_TEXT, sentiment_score=_DOUBLE, is_new=_FLAG, old_score=_DOUBLE)
 
 # Tables that people keep: ratings, word lists and the watch list.
 

@@ -121,7 +121,8 @@ def append_once(rows: DataFrame, path: str, batch_id: int, *, grouped: bool = Fa
         if files.count_in(spark, f"{path}/{DATE_COLUMN}={date}", "part-*"):
             raise ValueError(f"{path} was written by a batch job; a stream needs its own folder")
     numbered = rows.withColumn("batch_id", F.lit(batch_id))
-    _save(numbered, path, "overwrite", DATE_COLUMN, "batch_id", grouped=grouped, overwrite="dynamic")
+    folders = (DATE_COLUMN, "batch_id")
+    _save(numbered, path, "overwrite", *folders, grouped=grouped, overwrite="dynamic")
 
 
 def replace_partitions(

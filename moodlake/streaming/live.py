@@ -12,7 +12,6 @@ from moodlake import schemas
 from moodlake.functions.posts import is_negative, is_positive
 from moodlake.functions.times import utc_date, utc_hour
 from moodlake.operators.brands import brand_mentions
-from moodlake.operators.marts import sentiment_totals
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.operators.silver import texts_from_records
 from moodlake.operators.trends import top_tags, windowed_tag_posts
@@ -84,11 +83,8 @@ def read_brand_sentiment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _brand_table(path: str) -> IncrementalAggregate:
-    def summarise(entries: DataFrame) -> DataFrame:
-        totals = sentiment_totals(entries, "event_date", "brand", "hour_start")
-        return totals.drop("positive_posts", "neutral_posts", "score_sum")
-
-    return IncrementalAggregate(path, schemas.BRAND_HOUR_POST, summarise)
+    measures = ("posts", "avg_sentiment", "negative_posts")
+    return IncrementalAggregate(path, schemas.BRAND_HOUR, measures)
 
 
 def stream_tag_windows(
@@ -102,8 +98,13 @@ def stream_tag_windows(
     """Keep every hashtag's number of distinct posts per sliding window of creation time."""
 
     def absorb(batch: DataFrame, _: int) -> None:
-        entries = windowed_tag_posts(batch, length, step)
-        _tag_table(path).load(entries.withColumn("event_date", utc_date(F.col("window_start"))))
+        uses = windowed_tag_posts(batch, length, step).withColumns(
+            {
+                "event_date": utc_date(F.col("window_start")),
+                "sentiment_score": F.lit(None).cast("double"),
+            }
+        )
+        _tag_table(path).load(uses)
 
     needed = posts.select("post_id", "created_at", "tags")
     return for_each_batch(needed, absorb, checkpoint, interval)
@@ -116,8 +117,4 @@ def read_trending_tags(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
 
 
 def _tag_table(path: str) -> IncrementalAggregate:
-    def summarise(entries: DataFrame) -> DataFrame:
-        tags = entries.groupBy("event_date", "window_start", "window_end", "tag_name")
-        return tags.agg(F.count_distinct("post_id").alias("posts"))
-
-    return IncrementalAggregate(path, schemas.TAG_WINDOW_POST, summarise)
+    return IncrementalAggregate(path, schemas.TAG_WINDOW, ("posts",))

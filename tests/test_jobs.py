@@ -200,6 +200,17 @@ def test_tag_days_absorb_late_and_repeated_posts(spark, tmp_path, crash_in_next_
         summary = incremental.tag_days_table(root).read(spark)
         assert_rows(summary, [(day(1), "a", 2, 0.3), (day(2), "a", 1, 0.0)])
     assert data_files(tmp_path / "summary" / f"event_date={day(2)}") == other_date
+    assert spark.read.parquet(f"{root}/ledger").count() == 4
+
+
+def test_a_rising_score_takes_back_what_the_old_one_counted_for(spark, tmp_path):
+    measures = ("posts", "avg_sentiment", "negative_posts")
+    table = incremental.IncrementalAggregate(str(tmp_path), schemas.TAG_DAY, measures)
+    loads = [(None, None, 0), (-0.5, -0.5, 1), (-0.9, -0.5, 1), (0.25, 0.25, 0), (None, 0.25, 0)]
+    for score, mean, negative_posts in loads:
+        delivery = make.enriched(spark, [post("1", tags=["a"], sentiment_score=score)])
+        table.load(marts.tag_uses(delivery))
+        assert_rows(table.read(spark), [(day(1), "a", 1, mean, negative_posts)])
 
 
 def test_expiry_hides_old_dates_of_a_streamed_layer_and_destroys_nothing(spark, tmp_path):

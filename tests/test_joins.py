@@ -3,7 +3,7 @@
 import pytest
 
 from moodlake.operators import joins
-from moodlake.queries import brand_watch, conversations, hashtags, scores, warehouse
+from moodlake.queries import brand_watch, conversations, hashtags, scores, streams, warehouse
 from tests.builders import table
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_queries_match_sql import STATED_RESULTS
@@ -38,6 +38,8 @@ def test_size_is_measured_in_bytes_not_rows(spark, large_lookups):
     "query",
     [
         warehouse.star_join_posts,
+        warehouse.fact_posts_upsert,
+        streams.stream_gold_star,
         scores.enrich_new_posts_only,
         brand_watch.brand_sentiment_daily,
         hashtags.tag_cooccurrence,
