@@ -41,7 +41,7 @@ def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of the given schema that the optimiser knows to have no rows."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def stream_layer(
@@ -115,11 +115,6 @@ def append_to_layer(
 
 def append_once(rows: DataFrame, path: str, batch_id: int, *, grouped: bool = False) -> None:
     """Add a numbered batch to a layer. It has a folder in each date, which a replay replaces."""
-    spark = rows.sparkSession
-    require_batch_table(spark, path)
-    for date in stored_partitions(spark, path)[:1]:
-        if files.count_in(spark, f"{path}/{DATE_COLUMN}={date}", "part-*"):
-            raise ValueError(f"{path} was written by a batch job; a stream needs its own folder")
     numbered = rows.withColumn("batch_id", F.lit(batch_id))
     folders = (DATE_COLUMN, "batch_id")
     _save(numbered, path, "overwrite", *folders, grouped=grouped, overwrite="dynamic")
@@ -176,6 +171,13 @@ def require_batch_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is not a table folder")
 
 
+def require_numbered_batches(spark: SparkSession, path: str) -> None:
+    """Refuse `append_once` a layer that was written another way; the two layouts don't mix."""
+    dates = stored_partitions(spark, path)
+    if dates and files.count_in(spark, f"{path}/{DATE_COLUMN}={dates[0]}", "part-*"):
+        raise ValueError(f"{path} was written by another job; this stream needs its own folder")
+
+
 def _save(
     rows: DataFrame,
     path: str,

@@ -14,6 +14,7 @@ from moodlake import schemas
 from moodlake.operators.bronze import to_bronze
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.operators.silver import ENGLISH, to_silver
+from moodlake.operators.star import FACTS
 from moodlake.plans.gold import extend_gold
 from moodlake.plans.publish import publish_pages
 from moodlake.sources import layers
@@ -82,6 +83,8 @@ def stream_gold(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Add unread enriched files to the star tables exactly once, instead of rebuilding them."""
+    for fact in FACTS:
+        layers.require_numbered_batches(spark, f"{gold_path}/{fact}")
     posts = layers.stream_layer(spark, posts_path, schemas.ENRICHED).drop("clean_content")
     return for_each_batch(posts, partial(extend_gold, gold_path), checkpoint, interval)
 

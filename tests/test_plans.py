@@ -114,6 +114,11 @@ def test_author_history_scans_the_posts_once(spark, small):
     assert plan_of(history).partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_comparing_with_a_table_that_is_not_yet_written_needs_no_join(spark, small):
+    tags = star.dim_tags(read_table(spark, small, "enriched_posts"))
+    assert "Join" not in plan_of(star.new_members(tags, layers.empty_table(spark, tags.schema)))
+
+
 def test_date_filters_prune_partitions(spark, tmp_path):
     layers.write_layer(enriched(spark, [post("1")]), str(tmp_path))
     posts = layers.read_layer(spark, str(tmp_path), schemas.ENRICHED)

@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodlake import schemas
+from moodlake.operators.bronze import to_bronze
 from moodlake.session import job_settings, run_together
 from moodlake.sources import layers, rewrites, scratch
-from tests.builders import at, day, post, silver
-from tests.compare import rows_of
+from moodlake.sources.topics import FolderTopic
+from moodlake.streaming.ingest import stream_bronze
+from tests.builders import at, day, post, record, records, silver
+from tests.compare import data_files, rows_of
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
@@ -50,6 +53,25 @@ def test_only_a_large_file_with_too_few_row_groups_is_spread(spark, data_root, t
     assert not any(is_spread(tmp_path / name) for name in ("grouped.parquet", "small.parquet", ""))
 
 
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_a_busy_date_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, tmp_path, as_stream):
+    topic, layer = FolderTopic(f"{tmp_path}/topic"), tmp_path / "bronze"
+    arrivals = [record(n, None, at(2 if n % 100 == 0 else 1)) for n in range(8_000)]
+    records(spark, arrivals).repartition(8).write.parquet(topic.path)
+    small_tasks = {
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with job_settings(spark, small_tasks):
+        if as_stream:
+            stream_bronze(topic.stream(spark), str(layer), f"{tmp_path}/state").awaitTermination()
+        else:
+            layers.write_layer(to_bronze(topic.read(spark)), str(layer))
+    busy, quiet = (len(data_files(layer / f"event_date={day(n)}")) for n in (1, 2))
+    assert busy > 1 and quiet == 1
+    assert layers.read_layer(spark, str(layer), schemas.BRONZE).count() == len(arrivals)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
