@@ -18,6 +18,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Each query runs on several sets of tables, and need not be compiled for each.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # An odd zone, so that any result that depends on the session's zone fails a test.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
