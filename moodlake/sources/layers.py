@@ -23,6 +23,7 @@ MIN_TASK_BYTES = 128 * 1024
 
 _EXPIRY_MARKER = "_expired_before_"
 _STREAM_LOG = "_spark_metadata"
+_NUMBERED_MARKER = "_numbered_batches"
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -113,6 +114,14 @@ def append_to_layer(
     _save(rows, path, "append", partition_by, grouped=grouped)
 
 
+def reserve_for_numbered_batches(spark: SparkSession, path: str) -> None:
+    """Claim a layer for a stream that uses `append_once`, unless another job has written it."""
+    marker = f"{path}/{_NUMBERED_MARKER}"
+    if not files.exists(spark, marker) and files.count_in(spark, path, "[^._]*"):
+        raise ValueError(f"{path} was written by another job; this stream needs its own folder")
+    files.touch(spark, marker)
+
+
 def append_once(rows: DataFrame, path: str, batch_id: int, *, grouped: bool = False) -> None:
     """Add a numbered batch to a layer. It has a folder in each date, which a replay replaces."""
     numbered = rows.withColumn("batch_id", F.lit(batch_id))
@@ -162,22 +171,16 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 def require_batch_table(spark: SparkSession, path: str) -> None:
     """Refuse a batch write to a location that a stream owns or that holds something else.
 
-    Readers of a streaming sink see only the files in its log, so a batch write would be lost.
+    Readers of a streaming sink see only the files in its log, so a batch write would be lost, and
+    they cannot read a layer in which only some dates have folders of numbered batches.
     """
-    if files.exists(spark, f"{path}/{_STREAM_LOG}"):
+    if any(files.exists(spark, f"{path}/{mark}") for mark in (_STREAM_LOG, _NUMBERED_MARKER)):
         raise ValueError(f"{path} is written by a stream; batch jobs need a folder of their own")
     visible = files.count_in(spark, path, "[^._]*")
     if files.is_file(spark, path) or visible > files.count_in(spark, path, "{*=*,part-*}"):
         raise ValueError(f"{path} is not a table folder")
 
 
-def require_numbered_batches(spark: SparkSession, path: str) -> None:
-    """Refuse `append_once` a layer that was written another way; the two layouts don't mix."""
-    dates = stored_partitions(spark, path)
-    if dates and files.count_in(spark, f"{path}/{DATE_COLUMN}={dates[0]}", "part-*"):
-        raise ValueError(f"{path} was written by another job; this stream needs its own folder")
-
-
 def _save(
     rows: DataFrame,
     path: str,

@@ -28,7 +28,7 @@ def stream_dedupe(
     `dropDuplicates` would not do: it keeps an arbitrary one of a batch's deliveries, and sends
     all of them to one task.
     """
-    layers.require_numbered_batches(bronze.sparkSession, path)
+    layers.reserve_for_numbered_batches(bronze.sparkSession, path)
     post_id = F.col("value.id")
     counters = (
         bronze.where(post_id.isNotNull())

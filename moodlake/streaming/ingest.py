@@ -84,7 +84,7 @@ def stream_gold(
 ) -> StreamingQuery:
     """Add unread enriched files to the star tables exactly once, instead of rebuilding them."""
     for fact in FACTS:
-        layers.require_numbered_batches(spark, f"{gold_path}/{fact}")
+        layers.reserve_for_numbered_batches(spark, f"{gold_path}/{fact}")
     posts = layers.stream_layer(spark, posts_path, schemas.ENRICHED).drop("clean_content")
     return for_each_batch(posts, partial(extend_gold, gold_path), checkpoint, interval)
 

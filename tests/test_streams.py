@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodlake import schemas
 from moodlake.operators.bronze import DELIVERY_ORDER, arrival_delays
 from moodlake.operators.star import star_tables
-from moodlake.plans import gold
+from moodlake.plans import gold, maintenance
 from moodlake.queries import streams_sql
 from moodlake.queries.scores import rule_scorer
 from moodlake.sources import layers
@@ -162,6 +162,21 @@ def test_the_first_arrival_wins_across_batches_and_restarts(spark, bench):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_deduplicated_output_is_compacted_only_into_a_copy(spark, bench):
+    bench.feed(
+        lambda: dedupe.stream_dedupe(
+            bench.stream(spark, schemas.BRONZE), bench.table, bench.checkpoint
+        ),
+        *(make.bronze(spark, [record(n, status(str(n)))]) for n in range(2)),
+    )
+    with pytest.raises(ValueError, match="written by a stream"):
+        maintenance.compact_layer(spark, bench.table, schemas.BRONZE)
+    copy = f"{bench.root}/copy"
+    report = maintenance.compact_layer(spark, bench.table, schemas.BRONZE, into=copy)
+    assert_rows(report, [(day(1), 2, 1)])
+    assert rows_of(spark.read.parquet(copy), "offset") == [(0,), (1,)]
+
+
 def test_hourly_windows_do_not_depend_on_batches(spark, bench, sample):
     bench.feed(
         lambda: live.stream_sentiment_windows(
