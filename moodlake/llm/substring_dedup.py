@@ -12,7 +12,8 @@ round again under a longer anchor, and at last under the window's own hash, unti
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby, repeat
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from moodlake.llm.frames import DOCUMENT_KEY, Steps, document_key, text_bytes, w
 from moodlake.llm.postings import Postings, shared_postings
 from moodlake.llm.suffix_array import permuted_lcp, suffix_array
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 
 # Texts travel in stretches that hold this many window starts, so a long text is no large row.
 STRETCH_WINDOWS = 1 << 13
@@ -35,6 +36,12 @@ _ANCHOR_SHARES = (1 / 3, 5 / 6)
 _HASHED_BYTES = 1 << 16
 
 _STRETCH = "doc_id long, text_hash long, start long, bytes binary"
+_FOUND = pa.schema(
+    {"doc_id": "int64", "text_hash": "int64", "start": "int64", "bytes": "binary", "end": "int64"}
+)
+
+# The place of a window that would run past the end of its region: later than any other.
+_NOWHERE = np.iinfo(np.int64).max
 
 
 def remove_repeated_substrings(
@@ -168,7 +175,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _regions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Cut out the wanted windows of each stretch, joining neighbours that take the same route."""
-    for batch in arrays.slices(batches, "bytes", SHARD_BYTES):
+    for batch in arrays.slices(batches, "bytes", 8 * SHARD_BYTES):
         rows = arrays.owners(batch["orders"].value_lengths().to_numpy())
         payloads, routes, crowded = (
             field.to_numpy(zero_copy_only=False) for field in batch["orders"].flatten().flatten()
@@ -193,62 +200,76 @@ def _regions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         )
 
 
+class _Region(NamedTuple):
+    """Part of a document. Regions sort in corpus order."""
+
+    unnumbered: bool
+    doc_id: int | None
+    text_hash: int
+    start: int
+    bytes: bytes
+    route: int
+    crowded: bool
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Fill shards with whole routes and search each. Regions of repeated rows count once."""
-    parts = arrays.slices(batches, "bytes", SHARD_BYTES)
-    shard, size = {}, 0
-    for _, regions in groupby(chain.from_iterable(p.to_pylist() for p in parts), itemgetter("route")):
-        for region in regions:
-            shard[tuple(region.values())] = region
-            size += len(region["bytes"])
+
+    def regions() -> Iterator[_Region]:
+        for batch in arrays.slices(batches, "bytes", SHARD_BYTES):
+            ids = batch["doc_id"].to_pylist()
+            rest = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[1:])
+            yield from map(_Region, (each is None for each in ids), ids, *rest)
+
+    shard, size = set(), 0
+    for _, route in groupby(regions(), attrgetter("route")):
+        for region in route:
+            shard.add(region)
+            size += len(region.bytes)
         if size >= SHARD_BYTES:
-            yield from _search_shard(list(shard.values()), window)
-            shard, size = {}, 0
+            yield _search_shard(sorted(shard), window)
+            shard, size = set(), 0
     if shard:
-        yield from _search_shard(list(shard.values()), window)
+        yield _search_shard(sorted(shard), window)
 
 
-def _search_shard(regions: list[dict], window: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(regions: list[_Region], window: int) -> pa.RecordBatch:
     """The runs of windows that start earlier in this shard, and the crowded runs that don't."""
-    documents = [(r["doc_id"] is None, r["doc_id"] or 0, r["text_hash"]) for r in regions]
-    rank_of = {document: rank for rank, document in enumerate(sorted(set(documents)))}
-    starts = np.array([region["start"] for region in regions])
-    lengths = np.array([len(region["bytes"]) for region in regions])
-    offsets, region_at = arrays.offsets_of(lengths), arrays.owners(lengths)
-    data = np.frombuffer(b"".join(region["bytes"] for region in regions), np.uint8)
-    places = arrays.ranges(np.array([rank_of[each] << 32 for each in documents]) + starts, lengths)
-    whole = np.arange(len(data)) + window <= offsets[1:][region_at]
-
-    repeated = _later_copies(data, places, whole, window)
-    undecided = whole & ~repeated & np.repeat([region["crowded"] for region in regions], lengths)
+    found, originals = [], {}
+    for region in regions:
+        # Equal regions share their bytes in the suffix array, and all but the first go whole.
+        if originals.setdefault(region.bytes, region)[:4] != region[:4]:
+            found.append((*region[1:4], None, region.start + len(region.bytes)))
+    regions, rank_of = list(originals.values()), {}
+    places = [(rank_of.setdefault(each[:3], len(rank_of)) << 32) + each.start for each in regions]
+    lengths = np.array(list(map(len, originals)))
+    offsets = arrays.offsets_of(lengths)
+    places = arrays.ranges(np.array(places), lengths)
+    places[(offsets[1:, None] - np.arange(1, window)).ravel()] = _NOWHERE
+    whole = places != _NOWHERE
+
+    repeated = whole & _later_copies(np.frombuffer(b"".join(originals), np.uint8), places, window)
+    undecided = whole & ~repeated & np.repeat([region.crowded for region in regions], lengths)
     for marks in (repeated, undecided):
         bounds = arrays.run_bounds(marks)
         marked = marks[bounds[:-1]]
         firsts, sizes = bounds[:-1][marked], np.diff(bounds)[marked] + window - 1
-        rows = region_at[firsts]
-        begins = starts[rows] + firsts - offsets[rows]
-        texts = pa.nulls(len(rows), pa.binary())
-        if marks is undecided:
-            texts = arrays.binary_column(data[arrays.ranges(firsts, sizes)], arrays.offsets_of(sizes))
-        keys = {
-            name: pa.array([regions[row][name] for row in rows.tolist()], pa.int64())
-            for name in DOCUMENT_KEY
-        }
-        yield pa.record_batch({**keys, "start": begins, "bytes": texts, "end": begins + sizes})
+        rows = np.searchsorted(offsets, firsts, "right") - 1
+        for row, at, size in np.column_stack([rows, firsts - offsets[rows], sizes]).tolist():
+            _, doc_id, text_hash, start, data, *_ = regions[row]
+            text = data[at : at + size] if marks is undecided else None
+            found.append((doc_id, text_hash, start + at, text, start + at + size))
+    return pa.record_batch(list(zip(*found, strict=True)) or [[]] * len(_FOUND), _FOUND)
 
 
-def _later_copies(
-    data: np.ndarray, places: np.ndarray, whole: np.ndarray, window: int
-) -> np.ndarray:
-    """Mark the whole windows that equal another at an earlier place in the corpus."""
+def _later_copies(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """Mark the windows that equal another at an earlier place in the corpus."""
     order = suffix_array(data)
-    classes = np.cumsum((permuted_lcp(data, order) < window)[order], dtype=np.int32)
-    counted = whole[order]
-    order, bounds = order[counted], arrays.run_bounds(classes[counted])
-    places = places[order]
-    earliest = np.repeat(np.minimum.reduceat(places, bounds[:-1]), np.diff(bounds))
-    repeated = np.zeros(len(data), bool)
-    repeated[order[places > earliest]] = True
+    firsts = np.flatnonzero((permuted_lcp(data, order) < window).take(order))
+    places = places.take(order)
+    earliest = np.minimum.reduceat(places, firsts).repeat(np.diff(firsts, append=len(data)))
+    repeated = np.empty(len(data), bool)
+    repeated[order] = places > earliest
     return repeated
 
 

@@ -25,18 +25,13 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of symbols that end in their only 0."""
     if len(symbols) == 1:
-        return np.zeros(1, np.int32)
+        return np.zeros(1, np.intp)
     smaller = _classify(symbols)
-    is_leftmost = np.concatenate([[False], smaller[1:] & ~smaller[:-1]])
-    leftmost = np.flatnonzero(is_leftmost)
-
-    by_symbol = leftmost[np.argsort(symbols[leftmost], kind="stable")]
-    rough = _induce(symbols, smaller, by_symbol)
-    seeds = rough[is_leftmost[rough]]
-    names = _name_substrings(symbols, leftmost, np.cumsum(is_leftmost, dtype=np.int32)[seeds] - 1)
-    if int(names.max()) + 1 < len(names):
-        seeds = leftmost[_sort_suffixes(names)]
-    return _induce(symbols, smaller, seeds)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    names = _name_substrings(symbols, leftmost)
+    all_distinct = int(names.max()) + 1 == len(names)
+    order = np.argsort(names) if all_distinct else _sort_suffixes(names)
+    return _induce(symbols, smaller, leftmost.take(order))
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -46,41 +41,58 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(heads[:-1] < heads[1:], True), np.diff(bounds))
 
 
-def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Each leftmost-smaller substring's rank among the distinct ones, given their sorted order."""
-    starts, lengths = leftmost[order], np.append(np.diff(leftmost) + 1, 1)[order]
-    differs = lengths[1:] != lengths[:-1]
-    if len(alike := np.flatnonzero(~differs)):
-        places = ranges(starts[alike], lengths[alike])
-        shifts = np.repeat(starts[alike + 1] - starts[alike], lengths[alike])
-        unequal = symbols[places] != symbols[places + shifts]
-        differs[alike] = np.logical_or.reduceat(unequal, offsets_of(lengths[alike])[:-1])
-    ranks = offsets_of(differs)
-    names = np.empty(len(order), np.min_scalar_type(ranks[-1]))
-    names[order] = ranks
-    return names
+def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """Each leftmost-smaller substring's rank among the distinct ones.
+
+    They are a few symbols long, so they are sorted as numbers, a word of symbols at a time. One
+    that another starts with sorts after it, for it ends on a smaller suffix and the other doesn't.
+    """
+    padding = int(symbols.max()) + 1
+    bits, ranks = padding.bit_length(), np.zeros(len(leftmost), np.int64)
+    tied, starts, left = np.arange(len(leftmost)), leftmost, np.append(np.diff(leftmost) + 1, 1)
+    width = 63 // bits
+    while len(tied):
+        keys = ranks.take(tied)
+        for at in range(width):
+            keys <<= bits
+            keys |= symbols[min(at, len(symbols) - 1) :].take(starts, mode="clip")
+        keys |= (1 << bits * np.maximum(width - left, 0)) - 1
+        order = keys.argsort()
+        keys, tied, starts, left = (each.take(order) for each in (keys, tied, starts, left))
+
+        old_ranks = keys >> bits * width
+        old, new = run_bounds(old_ranks), run_bounds(keys)
+        sizes = np.diff(new)
+        ranks[tied] = old_ranks + new[:-1].repeat(sizes) - old[:-1].repeat(np.diff(old))
+        going_on = np.flatnonzero((sizes > 1).repeat(sizes) & (left >= width))
+        tied, starts, left = tied[going_on], starts[going_on] + width, left[going_on] - width
+        width = (63 - len(ranks).bit_length()) // bits
+
+    used = np.zeros(len(ranks), bool)
+    used[ranks] = True
+    names = np.cumsum(used) - 1
+    return names.astype(np.min_scalar_type(names[-1])).take(ranks)
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """From ordered leftmost-smaller suffixes, place the larger suffixes, then the smaller ones."""
     size = len(symbols)
-    counts = np.bincount(symbols)
+    halves = np.bincount(2 * symbols.astype(np.intp) + smaller, minlength=2 * int(symbols.max()) + 2)
+    counts = halves[::2] + halves[1::2]
     ends = np.cumsum(counts)
-    smaller_counts = np.bincount(symbols[smaller], minlength=len(counts))
-    halves = np.column_stack([counts - smaller_counts, smaller_counts]).ravel()
     smaller_slots = np.repeat(np.tile([False, True], len(counts)), halves)
     before, before_is_smaller = np.roll(symbols, 1), np.roll(smaller, 1)
 
     # Suffix 0 induces nothing, so it stands in for the slots that the first sweep passes over.
-    order = np.where(smaller_slots, np.int32(0), np.int32(_UNFILLED))
+    order = np.where(smaller_slots, 0, _UNFILLED)
     seed_counts = np.bincount(symbols[seeds], minlength=len(counts))
     order[ranges(ends - seed_counts, seed_counts)] = seeds
     _sweep(order, ends - counts, before * ~before_is_smaller)
 
     smaller_slots[0] = False
-    mirrored = np.where(smaller_slots, np.int32(_UNFILLED), order)[::-1].copy()
+    mirrored = np.where(smaller_slots[::-1], _UNFILLED, order[::-1])
     _sweep(mirrored, size - ends, before * before_is_smaller)
-    return mirrored[::-1]
+    return mirrored[::-1].copy()
 
 
 def _sweep(order: np.ndarray, heads: np.ndarray, inducing: np.ndarray) -> None:
@@ -97,7 +109,7 @@ def _sweep(order: np.ndarray, heads: np.ndarray, inducing: np.ndarray) -> None:
         reach = max(_LEAST_REACH, 4 * len(block))
 
         buckets = inducing.take(block)
-        picked = buckets.nonzero()[0]
+        picked = (buckets > 0).nonzero()[0]
         if not len(picked):
             continue
         picked = picked.take(buckets.take(picked).argsort(kind="stable"))
@@ -121,13 +133,12 @@ def permuted_lcp(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     size = len(data)
     if not size:
         return np.zeros(0, np.int64)
-    neighbour = np.empty(size, np.int32)
-    neighbour[order] = np.append(size, order[:-1])
-    irreducible = (np.roll(data, 1) != data[neighbour - 1]) | (neighbour == 0) | (neighbour == size)
-    irreducible[0] = True
-    starts = np.flatnonzero(irreducible)
+    preceding = np.append(np.int16(-1), data[:-1]).take(order)
+    irreducible = run_bounds(preceding)[:-1]
+    starts, neighbours = order.take(irreducible), order.take(irreducible - 1)
+    neighbours[0] = size
     match_ends = np.zeros(size, np.int64)
-    match_ends[starts] = starts + _common_lengths(data, starts, neighbour[starts])
+    match_ends[starts] = starts + _common_lengths(data, starts, neighbours)
     return np.maximum.accumulate(match_ends) - np.arange(size)
 
 
@@ -135,8 +146,8 @@ def _common_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
     """Compare pairs of suffixes by 8-byte words, in longer strides as fewer pairs still match."""
     size, words = len(data), eight_bytes_at(data).copy()
     limits = size - np.maximum(left, right)
-    lengths = np.zeros(len(left), np.int64)
-    matching, done = np.arange(len(left)), 0
+    lengths = _equal_bytes(words.take(left) ^ words.take(right)).astype(np.int64)
+    matching, done = np.flatnonzero(lengths == 8), 8
     while len(matching):
         steps = done + 8 * np.arange(max(1, _WORDS_PER_COMPARISON // len(matching)))
         ours, theirs = (words.take(at[matching, None] + steps, mode="clip") for at in (left, right))
@@ -144,7 +155,11 @@ def _common_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
         first = (unequal != 0).argmax(axis=1)
         bits = unequal[np.arange(len(matching)), first]
         done = steps[-1] + 8
-        equal_bytes = np.bitwise_count(~bits & (bits - 1)) >> 3
-        lengths[matching] = np.where(bits, steps[first] + equal_bytes, done)
+        lengths[matching] = np.where(bits, steps[first] + _equal_bytes(bits), done)
         matching = matching[(bits == 0) & (done < limits[matching])]
     return np.minimum(lengths, limits)
+
+
+def _equal_bytes(differences: np.ndarray) -> np.ndarray:
+    """How many bytes, from the lowest on, are zero in each word."""
+    return np.bitwise_count(~differences & (differences - 1)) >> 3
