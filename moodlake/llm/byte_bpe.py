@@ -21,16 +21,12 @@ from pyspark.sql import functions as F
 from moodlake.functions.columns import bind, settled
 from moodlake.llm import arrays
 from moodlake.llm.frames import Steps, extended, literal
-from moodlake.llm.tokens import CHUNKS_PER_OUTPUT, distinct_chunks
-
-# How byte-level BPE vocabularies of the GPT-2 family split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from moodlake.llm.tokens import BATCH_BYTES, CHUNKS_PER_OUTPUT, SPLIT_PATTERN, distinct_chunks
 
 LONGEST_COMMON_WORD = 32
 
 # Spark searches a map entry by entry, so the ranks are dealt over a prime number of small maps.
 _RANK_BUCKETS = 16_381
-_BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -79,7 +75,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000)
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text", _BATCH_BYTES):
+        for batch in arrays.slices(batches, "text", BATCH_BYTES):
             yield from _known_and_rare(batch, *shared.value)
 
     schema = extended(texts.select("doc_id"), "known array<array<int>>, rare array<binary>")
@@ -175,7 +171,7 @@ def _split_words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, "text", _BATCH_BYTES):
+    for batch in arrays.slices(batches, "text", BATCH_BYTES):
         chunks, numbers, _ = distinct_chunks(batch["text"])
         words, offsets = _split_words(chunks)
         uses = np.repeat(np.bincount(numbers, minlength=len(chunks)), np.diff(offsets))

@@ -7,18 +7,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from moodlake.llm import arrays
 from moodlake.llm.frames import extended
 
+# How byte-level BPE vocabularies of the GPT-2 family split a text into words.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Chunks repeat more in larger batches, so fewer have to be encoded.
-BATCH_BYTES = 32 << 20
-CHUNKS_PER_OUTPUT = 1 << 18
+BATCH_BYTES = 16 << 20
+CHUNKS_PER_OUTPUT = 1 << 15
+
+_SCANNED_BYTES = 1 << 17
 
-_CHUNKS_PER_CALL = 256
-_SCANNED_BYTES = 1 << 20
+# No chunk contains this, so it can stand between chunks that are encoded in one call.
+_SEPARATOR = "a."
+
+# Merging by ranks is quadratic in a word's length, unlike in the `tokenizers` library.
+_LONGEST_RANKED_CHUNK = 50_000
 
 _OTHER, _LETTER, _STOP, _VISIBLE, _SPACE, _NEWLINE = range(6)
 
@@ -56,7 +65,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     kinds[0x21:0x7F] = _VISIBLE
     kinds[ord("A") : ord("Z") + 1] = kinds[ord("a") : ord("z") + 1] = _LETTER
     kinds[list(b".,!?;:")], kinds[ord(" ")], kinds[ord("\n")] = _STOP, _SPACE, _NEWLINE
-    kind = np.append(kinds[data], np.uint8(_OTHER))
+    kind = np.append(kinds.take(data), np.uint8(_OTHER))
     visible = (kind != _OTHER) & (kind <= _VISIBLE)
     before, own = kind[1:-2], kind[2:-1]
     return (
@@ -73,21 +82,20 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     The file is one of the `tokenizers` library, and is read on the driver. No special tokens are
     added, and their spellings in a text are ordinary text. A null text is empty. Ids are stored
     little-endian in the fewest bytes that the vocabulary allows.
+
+    A plain byte-level BPE gets the same ids several times faster: each distinct chunk of a batch is
+    encoded once, by its ranks.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_chunk = _is_plain_byte_level(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    largest_id = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id)
+    kind = np.min_scalar_type(largest_id).newbyteorder("<")
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((definition, _byte_ranks(json.loads(definition))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for batch in arrays.slices(batches, "text", BATCH_BYTES if by_chunk else _SCANNED_BYTES):
-            tokenizer = Tokenizer.from_str(shared.value)
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            kind = np.min_scalar_type(max(tokenizer.get_vocab_size(), end_id)).newbyteorder("<")
+        for batch in arrays.slices(batches, "text", BATCH_BYTES):
             rest = batch.drop_columns("text")
-            for ids, offsets in (_by_chunk if by_chunk else _by_text)(tokenizer, batch["text"]):
+            for ids, offsets in _encode(batch["text"], *shared.value):
                 ids = np.insert(ids.astype(kind), offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
                 rows, rest = rest.slice(0, len(offsets) - 1), rest.slice(len(offsets) - 1)
@@ -97,41 +105,61 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     return docs.mapInArrow(encode, extended(docs.drop("text"), "doc_tokens long, ids binary"))
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    """True if the tokenizer splits as `distinct_chunks` assumes, and its tokens spell the text."""
+def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The tokens' bytes and ids, if this is a plain byte-level BPE whose ids follow its merges."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    return (
+    extras = ("continuing_subword_prefix", "end_of_word_suffix", "dropout", "ignore_merges")
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not model.get("continuing_subword_prefix")
-        and not model.get("end_of_word_suffix")
         and "merges" in model
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not any(map(model.get, extras))
         and all(token["special"] for token in definition.get("added_tokens", ()))
     )
-
-
-def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    encoded = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-    yield arrays.lists_of(pa.array([each.ids for each in encoded], pa.list_(pa.uint32())))
-
-
-def _by_chunk(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Encode each distinct chunk once. A token has a character per byte, which tells whose it is."""
-    chunks, numbers, offsets = distinct_chunks(texts)
-    parts = [np.zeros(0, np.uint32)]
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        words = chunks.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        (found,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        parts.append(np.array(found.ids, np.uint32))
-    ids = np.concatenate(parts)
-
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    bounds = np.searchsorted(arrays.offsets_of(token_bytes[ids]), arrays.bytes_of(chunks)[1])
-    for start, stop in arrays.portions(offsets, CHUNKS_PER_OUTPUT):
-        picked, ends = arrays.gather(ids, bounds, numbers[offsets[start] : offsets[stop]])
-        yield picked, ends[offsets[start : stop + 1] - offsets[start]]
+    if not is_plain:
+        return None
+    # Visible bytes are spelled as in Latin-1, and the others by the characters that follow it.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    hidden = sorted(set(range(256)).difference(visible))
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():
+        return None
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in (*byte_of, *merged)}
+
+
+def _encode(
+    texts: pa.Array, definition: str, ranks: dict[bytes, int] | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of some texts at a time, end to end, and each text's offset."""
+    if ranks:
+        chunks, numbers, offsets = distinct_chunks(texts)
+        if np.diff(arrays.bytes_of(chunks)[1]).max(initial=0) <= _LONGEST_RANKED_CHUNK:
+            ids, bounds = _encode_chunks(chunks, ranks)
+            for start, stop in arrays.portions(offsets, CHUNKS_PER_OUTPUT):
+                picked, ends = arrays.gather(ids, bounds, numbers[offsets[start] : offsets[stop]])
+                yield picked, ends[offsets[start : stop + 1] - offsets[start]]
+            return
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for start, stop in arrays.portions(arrays.bytes_of(texts)[1], _SCANNED_BYTES):
+        some = texts[start:stop].fill_null("").to_pylist()
+        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        yield arrays.lists_of(pa.array(ids, pa.list_(pa.uint32())))
+
+
+def _encode_chunks(chunks: pa.Array, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    mark = max(ranks.values()) + 1
+    encoding = tiktoken.Encoding(
+        "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: mark}
+    )
+    text = _SEPARATOR.join(["", *chunks.to_numpy(zero_copy_only=False), ""])
+    ids = encoding.encode_to_numpy(text, allowed_special="all")
+    marks = np.flatnonzero(ids == mark)
+    return ids[ids != mark], marks - np.arange(len(marks))

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import tiktoken
 
-from moodlake.llm.byte_bpe import SPLIT_PATTERN
+from moodlake.llm.tokens import SPLIT_PATTERN
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
