@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 30
+_MOST_ITERATIONS = 2000
 _SMOOTHING = 1.0
 
 
@@ -54,8 +54,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         model = _estimate(votes[known], weights[known], beliefs[known])
     else:
         model = _estimate(votes, weights, beliefs)
-    for _ in range(_ITERATIONS):
-        model = _estimate(votes, weights, np.where(known, labels, model.posterior(votes)))
+    for _ in range(_MOST_ITERATIONS):
+        beliefs, before = np.where(known, labels, model.posterior(votes)), beliefs
+        if np.allclose(beliefs, before, rtol=0, atol=1e-5):
+            break
+        model = _estimate(votes, weights, beliefs)
     return model
 
 

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
 
 _HASHES = 3
-_BATCH_BYTES = 1 << 18
+_BATCH_BYTES = 1 << 17
 _COUNTED_BYTES = 1 << 21
 
 
@@ -126,7 +126,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     folded = np.bincount(points).astype(np.uint32)
     present = np.flatnonzero(folded)
     folded[present] = [ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, present.tolist())]
-    points = folded[points]
+    points = folded.take(points)
 
     starts = arrays.offsets_of(list(map(len, padded)))
     kept = points != 0
