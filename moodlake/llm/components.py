@@ -7,7 +7,7 @@ never pass through the driver, and a hub's links are pre-aggregated and joined,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.llm.frames import Steps
+from moodlake.llm.frames import Steps, join_on_hot_keys
 
 
 def component_roots(links: DataFrame, steps: Steps) -> DataFrame:
@@ -38,12 +38,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the least node around it."""
-    onward = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
+    of_roots = _least_neighbours(edges).toDF("root", "least")
+    onward = join_on_hot_keys(edges, of_roots, "root", how="left")
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    around = edges.join(_least_neighbours(edges), "node")
+    around = join_on_hot_keys(edges, _least_neighbours(edges), "node")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from moodlake.llm import arrays
 from moodlake.llm.components import component_roots
-from moodlake.llm.frames import Steps
+from moodlake.llm.frames import Steps, join_on_hot_keys
 from moodlake.llm.product_codes import ProductCode
 
 # The code grows with the table, so that a filter holds about this many vectors by chance.
@@ -73,7 +73,7 @@ def embedding_duplicate_groups(
         passed = distinct.select("item", "vector").mapInArrow(
             partial(_decode, design=design, seed=seed), schema
         )
-        members = _plausible_members(steps.table(passed, "filters"), threshold, tile_size)
+        members = _plausible_members(steps.table(passed, "filters"), threshold, tile_size, steps)
         tiles = _tiles(members, distinct).repartition("tile").sortWithinPartitions("tile")
         found = tiles.mapInArrow(
             partial(_verify_tiles, threshold=threshold), "item long, root long, links long"
@@ -108,7 +108,7 @@ def _decode(batches: Iterator[pa.RecordBatch], design: partial, seed: int) -> It
                 yield pa.record_batch(columns, names=["filter", "item", *_SKETCH])
 
 
-def _plausible_members(passed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _plausible_members(passed: DataFrame, threshold: float, tile_size: int, steps: Steps) -> DataFrame:
     """(filter, item, parts) for the vectors that may have a partner in the filter.
 
     Signs differ in proportion to the angle, and five standard deviations are allowed for. A filter
@@ -118,9 +118,10 @@ def _plausible_members(passed: DataFrame, threshold: float, tile_size: int) -> D
     most_bits = math.ceil(bits * differing + 5 * math.sqrt(bits * differing * (1 - differing))) + 1
     sizes = passed.groupBy("filter").count().where(F.col("count") > 1)
     parts = F.ceil(F.col("count") / tile_size).alias("parts")
-    sized = passed.join(sizes.select("filter", parts), "filter")
+    sized = join_on_hot_keys(passed, sizes.select("filter", parts), "filter")
+    sized = steps.table(sized, "shared-filters")
 
-    one, other = sized.where(F.col("parts") == 1).alias("one"), passed.alias("other")
+    one, other = (sized.where(F.col("parts") == 1).alias(name) for name in ("one", "other"))
     distance = sum(
         F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}"))) for name in _SKETCH
     )
@@ -191,7 +192,8 @@ def _verify_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
 def _label_rows(rows: DataFrame, distinct: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
     grouped = distinct.join(roots.toDF("item", "root"), "item", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "item"))
-    labels = grouped.join(grouped.groupBy("root").agg(F.min("least_id").alias("leader")), "root")
+    leaders = grouped.groupBy("root").agg(F.min("least_id").alias("leader"))
+    labels = join_on_hot_keys(grouped, leaders, "root")
     labels = labels.join(found.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
     component = F.coalesce("leader", "vec_id")
     return rows.join(labels, "vector", "left").select(

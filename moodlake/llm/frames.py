@@ -6,8 +6,8 @@ order is by `doc_id` with null last, then by that hash.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 _STEP_SETTINGS = {
     # Once a step's table is written, its shuffle files only take up the executors' disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -41,9 +42,9 @@ def with_findings(
     """Add or replace columns of the documents, whatever other columns they have.
 
     `findings` has at most one row per `DOCUMENT_KEY`. `columns` is given that row as a struct,
-    which is null for a document without one.
+    which is null for a document without one. It may add a column under `unused_name(docs)`.
     """
-    name = unused_name()
+    name = unused_name(docs.withColumn(unused_name(docs), F.lit(None)))
     found, (doc_id, text_hash) = F.col(name), document_key()
     same = found.doc_id.eqNullSafe(doc_id) & (found.text_hash == text_hash)
     joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
@@ -58,9 +59,22 @@ def rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -
     return rewritten.select(*(name if name == "text" else own[name].alias(name) for name in docs.columns))
 
 
-def unused_name() -> str:
-    """A name for a working column that cannot clash with any column of the user's."""
-    return f"working_{uuid.uuid4().hex}"
+def unused_name(docs: DataFrame) -> str:
+    """A name for a working column that clashes with none of the user's."""
+    taken = {name.lower() for name in docs.columns}
+    return next(name for n in count() if (name := f"working_{n}") not in taken)
+
+
+def join_on_hot_keys(
+    rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, where one key may hold a large share of them.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from a
+    shuffle. Joining on the keys' hash as well has the aggregate shuffled anew.
+    """
+    hashed = [side.withColumn("key_hash", F.hash(*keys)) for side in (rows, per_key)]
+    return hashed[0].join(hashed[1], [*keys, "key_hash"], how).drop("key_hash")
 
 
 def literal(value: object, data_type: str) -> Column:

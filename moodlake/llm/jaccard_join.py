@@ -29,6 +29,7 @@ from moodlake.llm.frames import (
     Steps,
     corpus_place,
     document_key,
+    join_on_hot_keys,
     unused_name,
     with_findings,
 )
@@ -41,7 +42,10 @@ VERIFY_COST = 0.1
 # The sets that have one shingle in their prefix are joined in parts of about this many.
 ENTRIES_PER_PART = 1000
 
-_SHINGLED_BYTES = 1 << 20
+# Further pivots are tried while each prefix entry would otherwise meet more than this many others.
+PAIRS_PER_ENTRY = 100
+
+_SHINGLED_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -106,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     """
     groups = near_duplicate_groups(docs, threshold, width).where(F.col("n_shingles") > 0)
     verdicts = groups.groupBy(*DOCUMENT_KEY, "kept").agg(F.count("*").alias("rows"))
-    name = unused_name()
+    name = unused_name(docs)
     verdict = F.col(name)
     marked = with_findings(docs, verdicts, lambda found: {name: found})
     single = marked.where(verdict.isNull() | verdict.kept & (verdict.rows == 1))
@@ -175,23 +179,28 @@ def _link(prefixes: DataFrame, texts: DataFrame, rule: _Rule, steps: Steps) -> D
     entries = prefixes.select("*", F.posexplode("keys").alias("index", "key")).select(
         "key", "item", "size", "matches", "unshared", (F.col("unshared") + F.col("index")).alias("at")
     )
-    roots = prefixes.select(F.col("item").alias("node"), F.col("item").alias("root")).limit(0)
+
+    def similar(met: DataFrame) -> DataFrame:
+        return _verify(_candidates(met, rule), texts, rule)
+
     # The text that others were copied from has the fewest shingles of its own.
-    priority, pairs_before = F.col("unshared") / F.col("size"), float("inf")
-    undecided = entries.withColumn("group", F.col("item"))
+    apart, originality = entries.withColumn("group", F.col("item")), F.col("unshared") / F.col("size")
+    found = steps.table(similar(_meet_pivots(apart, originality)), "pivot-links")
+    # Sets linked to one pivot are in one group, and a part of the truth is enough to skip pairs.
+    links, roots = found.drop("count"), found.groupBy("item").agg(F.max(F.struct("count", "other_item")).other_item)
+    pairs_before = float("inf")
     for attempt in count():
-        links = _verify(_candidates(_meet_pivots(undecided, priority), rule), texts, rule)
-        roots = component_roots(roots.union(links), steps)
         undecided = steps.table(_mixed_lists(entries, roots), "prefix-lists")
         work = F.sum(F.when(~F.col("in_majority"), F.col("listed")).cast("double"))
         listed, pairs = undecided.agg(F.count("*"), work).first()
         if not listed:
-            return roots
-        if pairs <= 10 * listed or pairs > 0.75 * pairs_before:
-            break
-        priority, pairs_before = F.xxhash64("item", F.lit(attempt)), pairs
-    links = _verify(_candidates(_meet_other_groups(undecided), rule), texts, rule)
-    return component_roots(roots.union(links), steps)
+            return component_roots(links, steps)
+        if pairs <= PAIRS_PER_ENTRY * listed or pairs > 0.75 * pairs_before:
+            rest = similar(_meet_other_groups(undecided))
+            return component_roots(links.union(rest.drop("count")), steps)
+        more = similar(_meet_pivots(undecided, F.xxhash64("item", F.lit(attempt))))
+        links = roots = component_roots(links.union(more.drop("count")), steps)
+        pairs_before = pairs
 
 
 def _entry(*more: str) -> Column:
@@ -202,7 +211,7 @@ def _meet_pivots(entries: DataFrame, priority: Column) -> DataFrame:
     """Pair each entry, as `one`, with the pivot of its shingle, as `other`."""
     ranked = F.struct(priority.alias("priority"), -F.col("size"), _entry().alias("entry"))
     pivots = entries.groupBy("key").agg(F.min(ranked).entry.alias("other"))
-    return entries.select("key", _entry().alias("one")).join(pivots, "key")
+    return join_on_hot_keys(entries.select("key", _entry().alias("one")), pivots, "key")
 
 
 def _mixed_lists(entries: DataFrame, roots: DataFrame) -> DataFrame:
@@ -213,7 +222,8 @@ def _mixed_lists(entries: DataFrame, roots: DataFrame) -> DataFrame:
     lists = members.groupBy("key").agg(
         F.sum("members").alias("listed"), F.max(F.struct("members", "group")).alias("majority")
     )
-    mixed = grouped.join(lists.where(F.col("majority.members") < F.col("listed")), "key")
+    several_groups = F.col("majority.members") < F.col("listed")
+    mixed = join_on_hot_keys(grouped, lists.where(several_groups), "key")
     in_majority = F.col("group") == F.col("majority.group")
     return mixed.withColumn("in_majority", in_majority).drop("majority")
 
@@ -230,7 +240,7 @@ def _meet_other_groups(entries: DataFrame) -> DataFrame:
 
 
 def _candidates(met: DataFrame, rule: _Rule) -> DataFrame:
-    """The pairs from different groups that share enough shingles early enough in both sets."""
+    """The pairs from different groups that share enough shingles early, and their `count`."""
     one, other = F.col("one"), F.col("other")
     overlap = rule.overlap(one["size"], other["size"])
     needed = F.least(one.matches, other.matches, overlap)
@@ -241,7 +251,7 @@ def _candidates(met: DataFrame, rule: _Rule) -> DataFrame:
     matches = met.where((one.group != other.group) & in_reach[0] & in_reach[1]).groupBy(
         one.item.alias("item"), other.item.alias("other_item"), needed.alias("needed")
     )
-    return matches.count().where(F.col("count") >= F.col("needed")).select("item", "other_item")
+    return matches.count().where(F.col("count") >= F.col("needed")).drop("needed")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
@@ -256,10 +266,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
             for one, other in both.indices.to_numpy().reshape(2, -1).T:
                 common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 linked.append(common >= threshold * (len(sets[one]) + len(sets[other]) - common))
-            yield batch.select(["item", "other_item"]).filter(pa.array(linked))
+            yield batch.select(["item", "other_item", "count"]).filter(pa.array(linked))
 
     with_texts = pairs.join(texts, "item").join(texts.toDF("other_item", "other_text"), "other_item")
-    return with_texts.mapInArrow(similar, "item long, other_item long")
+    return with_texts.mapInArrow(similar, "item long, other_item long, count long")
 
 
 def _label_documents(profiles: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -267,7 +277,7 @@ def _label_documents(profiles: DataFrame, sets: DataFrame, roots: DataFrame) ->
         "digest", "place", F.coalesce("root", "item").alias("root")
     )
     leaders = grouped.groupBy("root").agg(F.min("place").alias("leader"))
-    led = grouped.join(leaders, "root").select("digest", "leader")
+    led = join_on_hot_keys(grouped, leaders, "root").select("digest", "leader")
     leader = F.coalesce("leader", corpus_place())
     return profiles.join(led, "digest", "left").select(
         *DOCUMENT_KEY,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.llm.arrays import binary_column, bytes_of, run_bounds
-from moodlake.llm.frames import Steps
+from moodlake.llm.frames import Steps, join_on_hot_keys
 
 POSTINGS_PER_BUCKET = 500_000
 
@@ -62,7 +62,8 @@ def shared_postings(
 
     hot = table.where(F.col("copies") == 0).drop("copies", "first_item")
     totals = hot.groupBy("key").agg(F.count("*").alias("copies"), F.min("item").alias("first_item"))
-    return table.where(F.col("copies") > 0).unionByName(hot.join(totals, "key")), table
+    counted = join_on_hot_keys(hot, totals, "key")
+    return table.where(F.col("copies") > 0).unionByName(counted), table
 
 
 def _gathered(parts: Iterable[Postings], size: int) -> Iterator[Postings]:

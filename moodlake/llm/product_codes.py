@@ -13,10 +13,7 @@ import numpy as np
 
 from moodlake.llm.arrays import owners, ranges
 
-MOST_WORDS_PER_BLOCK = 2048
-
-# Directions that share a block are passed or missed together, so more are needed than of random ones.
-_DEPENDENCE = 2.0
+MOST_WORDS_PER_BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -42,11 +39,13 @@ class ProductCode:
         height = math.sqrt(1 - math.exp(-(depth**2) / max(dimensions - 1.5, 0.5)))
         drift = math.sqrt((1 - threshold) / (1 + threshold) * dimensions / (1 - height**2 + 1e-9))
         both_pass = min(max(2 * normal.cdf(-height * drift), 0.02), 0.5)
-        filters = math.ceil(_DEPENDENCE * math.log(miss_rate) / math.log(1 - both_pass))
+        filters = math.ceil(2 * math.log(miss_rate) / math.log(1 - both_pass))
 
-        directions = filters / cap_share
-        count = min(max(2, math.ceil(math.log(directions, MOST_WORDS_PER_BLOCK))), dimensions)
-        words = min(math.ceil(directions ** (1 / count)), MOST_WORDS_PER_BLOCK)
+        # Directions that share a word are passed or missed together, so each block calls for more.
+        count = min(2, dimensions)
+        while filters / cap_share > MOST_WORDS_PER_BLOCK**count and count < dimensions:
+            count, filters = count + 1, 3 * filters
+        words = min(math.ceil((filters / cap_share) ** (1 / count)), MOST_WORDS_PER_BLOCK)
         random = np.random.RandomState([seed, dimensions])
         rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
         blocks = []

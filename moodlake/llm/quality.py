@@ -91,7 +91,7 @@ def assess_quality(
 def filter_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows that `assess_quality` keeps under these settings, with all their columns."""
     rejected = assess_quality(docs, **settings).where(~F.col("kept")).select(*DOCUMENT_KEY)
-    name = unused_name()
+    name = unused_name(docs)
     marked = with_findings(docs, rejected.distinct(), lambda found: {name: found.isNull()})
     return marked.where(F.col(name)).drop(name)
 

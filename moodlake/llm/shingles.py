@@ -3,9 +3,8 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from moodlake.llm.arrays import mix, offsets_of, ranges
+from moodlake.llm.arrays import bytes_of, eight_bytes_at, mix, offsets_of, ranges
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,16 +32,29 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(hashes), bool)
     new[1:] = hashes[1:] != hashes[:-1]
     new[offsets[:-1][sizes > 0]] = True
-    return hashes[new], offsets_of(new)[offsets]
+    return hashes[new], offsets - np.searchsorted(np.flatnonzero(~new), offsets)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and the number of words in each text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    coded = split.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    codes = coded.indices.to_numpy()
-    is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
-    bounds = offsets_of(is_word)[offsets_of(split.value_lengths().to_numpy())]
-    return hashes[codes[is_word]], np.diff(bounds)
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    in_word = (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[:-1] & in_word[1:]
+    joined[offsets] = False
+    starts = np.flatnonzero(in_word & ~joined[:-1])
+    lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+    following = eight_bytes_at(data)
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Up to 8 bytes of words that have so many left, which also tells their place."""
+        beyond = (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return mix(mix(following[at] << beyond) + left.view(np.uint64))
+
+    hashes = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    parts = (lengths[long] - 1) >> 3
+    steps = 8 * ranges(np.ones_like(parts), parts)
+    rest = hashed(starts[long].repeat(parts) + steps, lengths[long].repeat(parts) - steps)
+    hashes[long] += np.add.reduceat(rest, offsets_of(parts)[:-1])
+    return hashes, np.diff(np.searchsorted(starts, offsets))
