@@ -59,10 +59,15 @@ def _slide_band(rows: Column, columns: Column, max_edits: int) -> Column:
             )
 
         free_moves = carried.bitwiseOR(equal).bitwiseOR(falls).bitwiseAND(band)
-        return F.when(before.edits > max_edits, before).otherwise(bind(free_moves, advance))
+        return bind(free_moves, advance)
+
+    def step_unless_too_far(before: Column, at: Column) -> Column:
+        after = bind(equal_bits(F.get(columns, at), at), lambda equal: step(before, equal))
+        return F.when(before.edits > max_edits, before).otherwise(after)
 
     start = state(F.lit(band ^ above), F.lit(above), F.abs(surplus))
-    return F.aggregate(F.transform(columns, equal_bits), start, step, lambda last: last.edits)
+    places = F.transform(columns, lambda _, at: at)
+    return F.aggregate(places, start, step_unless_too_far, lambda last: last.edits)
 
 
 def character_parity(text: Column) -> Column:

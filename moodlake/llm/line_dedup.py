@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.columns import bind
 from moodlake.llm.edit_distance import MOST_EDITS, banded_edit_distance, character_parity
-from moodlake.llm.frames import DOCUMENT_KEY, Steps, corpus_place, document_key, with_findings
+from moodlake.llm.frames import (
+    DOCUMENT_KEY,
+    Steps,
+    corpus_place,
+    document_key,
+    join_on_hot_keys,
+    with_findings,
+)
 from moodlake.operators.joins import broadcast_if_small
 
 # The lines that share a segment are joined in parts of about this many.
@@ -83,7 +90,7 @@ def _without(numbers: Column) -> Column:
 def _exact_copies(places: DataFrame) -> DataFrame:
     """The places of all but the first copy of each line."""
     firsts = places.groupBy(*_LINE_KEY).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copies = places.join(firsts.where(F.col("n") > 1), _LINE_KEY)
+    copies = join_on_hot_keys(places, firsts.where(F.col("n") > 1), *_LINE_KEY)
     return copies.where(F.col("place") > F.col("first")).select("place")
 
 
