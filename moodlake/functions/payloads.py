@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.columns import bind
 from moodlake.schemas import ENVELOPE
+from moodlake.session import allow_repeated_json_fields
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -12,6 +13,9 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# Spark's skim lets single quotes and raw control characters in strings pass; JSON does not.
+_ONLY_STANDARD_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\.)*+")*+\z"""
+
 # The fields of a raw status that silver keeps. Tags stay variants so that one element of the
 # wrong type doesn't void the whole list.
 _STATUS_FIELDS = """struct<
@@ -34,18 +38,22 @@ _JSON_TYPES = {
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse one well-formed JSON document of the given type; anything else gives null.
 
-    A field of the wrong type becomes null without affecting its siblings. But `from_json` also
-    ignores trailing text, and reads on after some syntax errors. So the text is wrapped in an
-    object whose last field must be reached, and the few documents that raise any error are parsed
-    again, strictly, to tell a wrong type from broken syntax.
+    A field of the wrong type becomes null without affecting its siblings, and of a repeated field
+    the last value wins. But `from_json` also ignores trailing text, and reads on after some syntax
+    errors. So the text is wrapped in an object whose last field must be reached, and must also be
+    the only element of an array, which a strict skim tells. No text can carry on both wrappers.
     """
+    if "variant" in data_type:
+        allow_repeated_json_fields()
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     fields = f"document {data_type}, complete boolean, doubtful string"
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_one_field = F.json_array_length(F.concat(F.lit('[{"":'), text, F.lit("}]"))) == 1
 
     def if_well_formed(parsed: Column) -> Column:
-        doubtful = parsed["doubtful"]
-        sound = doubtful.isNull() | F.try_parse_json(doubtful).isNotNull()
-        return F.when(parsed["complete"] & sound, parsed["document"])
+        # After an error, `from_json` vouches for nothing, so such a document is checked in full.
+        sound = parsed["doubtful"].isNull() | is_one_field & text.rlike(_ONLY_STANDARD_STRINGS)
+        return F.when(parsed["complete"] & is_one_value & sound, parsed["document"])
 
     return bind(F.from_json(wrapped, fields, _JSON_OPTIONS), if_well_formed)
 

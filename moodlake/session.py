@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# A status that repeats a field name is still valid JSON: the last value wins.
+_REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
+
 # What reading and writing layers calls for. A session made elsewhere gets these job by job.
 JOB_SETTINGS = {
     # Unlike the INT96 default, this type gets min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A status that repeats a field name is still valid JSON: the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    _REPEATED_FIELDS: "true",
     # Listing a few months of date folders directly is quicker than starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
@@ -44,6 +46,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def allow_repeated_json_fields() -> None:
+    """Let the session read variants that repeat a field, unless its user has decided that.
+
+    A plan runs after the function that built it has returned, so this setting has to stay.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_REPEATED_FIELDS, None) is None:
+        settings.set(_REPEATED_FIELDS, "true")
+
+
 @contextmanager
 def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
     """Inside the block, apply those of `JOB_SETTINGS` and `extra` that the user hasn't set.

@@ -97,11 +97,18 @@ def test_only_well_formed_json_objects_are_parsed(spark):
         '{"id": "1"}}',
         "{'id': '1'}",
         '{"id": NaN}',
+        '{"id":"1"},"x":1',
+        '{"id":"1"},"complete":true} junk',
+        '{"id":"1"},"document":{"id":"2"}',
+        '{"id":"1"}] junk',
+        """{"a": {"b": 'x'}, "id": "1"}""",
+        '{"a": {"b": "raw\ttab"}, "id": "1"}',
     ]
     sound = {
         ' {"id": 7} ': {"id": "7", "a": None},
         '{"a": "wrong type", "id": "1"}': {"id": "1", "a": None},
         "{}": {"id": None, "a": None},
+        """{"id": "0", "a": "it's \\"x\\"", "id": "1"}""": {"id": "1", "a": None},
     }
     check(
         spark,
@@ -158,6 +165,22 @@ def test_damaged_documents_are_judged_as_a_strict_parser_would(spark, parse, fra
     check(spark, lambda value: parse(value).isNotNull(), cases)
 
 
+def test_a_page_cannot_carry_on_behind_its_array(spark):
+    cases = {'[{"id":"9"}],"next":null': False, '[{"id":"9"}],[]': False, '[{"id":"9"}]': True}
+    check(spark, lambda body: payloads.parse_objects(body, "struct<id: string>").isNotNull(), cases)
+
+
+def test_a_session_made_elsewhere_reads_repeated_fields_alike(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    raw = '{"x":1,"x":2,"replies_count":"3","favourites_count":7,"tags":[{"name":"a","name":"b"}]}'
+
+    def kept(value):
+        parsed = payloads.parse_status(value)
+        return F.concat_ws(" ", parsed["favourites_count"], payloads.tag_names(parsed["tags"]))
+
+    check(spark, kept, {raw: "7 b"})
+
+
 def test_json_types(spark):
     cases = {
         '"5"': "string",
