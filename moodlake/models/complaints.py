@@ -1,11 +1,11 @@
 """Discovering what the negative posts about each brand are about, without labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.functions.text import words
+from moodlake.functions.text import LETTER_OR_DIGIT, words
 from moodlake.operators.brands import negative_mentions
 from moodlake.operators.grouping import top_per_group
 from moodlake.operators.joins import join_lookup
@@ -15,6 +15,9 @@ NO_TOPIC = -1
 
 _LINK_HANDLE_OR_ENTITY = r"(?U)https?://\S+|@\w+|&\w+;"
 
+# An apostrophe stays inside its word, so that "don't" is known as a stop word.
+_WORD = rf"{LETTER_OR_DIGIT}+(?:'\p{{L}}+)?"
+
 
 def complaint_topics(
     posts: DataFrame, terms: DataFrame, topics: int = 12, keywords: int = 6, seed: int = 1
@@ -41,15 +44,16 @@ def complaint_topics(
 
 
 def _content_words(text: Column) -> Column:
-    """A text's distinct words of three or more letters, outside links, handles and entities."""
+    """A text's distinct words, outside links, handles and entities."""
     prose = F.regexp_replace(F.lower(text), _LINK_HANDLE_OR_ENTITY, " ")
-    return F.array_distinct(F.regexp_extract_all(prose, F.lit(r"\p{L}{3,}"), 0))
+    return F.array_distinct(F.regexp_extract_all(prose, F.lit(_WORD), 0))
 
 
-def _telling_words(
-    complaints: DataFrame, terms: DataFrame, min_posts: int = 3, max_share: float = 0.1
-) -> DataFrame:
-    """Each complaint's words with their `rarity`, less stop words, brand names and boilerplate."""
+def _telling_words(complaints: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each complaint's words with their `rarity`, less stop words and brand names.
+
+    A common word weighs less but is never dropped, for it may well name the largest theme.
+    """
     uses = complaints.select("brand", "post_id", F.explode("words").alias("word"))
     share = F.col("count") / complaints.count()
     names = terms.select(F.explode(words(F.col("term"))).alias("word"))
@@ -57,9 +61,8 @@ def _telling_words(
         uses.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .groupBy("word")
         .count()
-        .where((F.col("count") >= min_posts) & (share <= max_share))
         .join(names, "word", "left_anti")
-        .select("word", (-F.log(share)).alias("rarity"))
+        .select("word", (1 - F.log(share)).alias("rarity"))
     )
     return join_lookup(uses, materialize(telling, "telling-words"), "word")
 
@@ -70,7 +73,10 @@ def _cluster(bags: DataFrame, topics: int, seed: int) -> DataFrame:
     hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=2**14).transform(
         bags.withColumn("words", F.col("bag.word"))
     )
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
+    rarities = 1 + IDF(inputCol="counts").fit(hashed).idf.toArray()
+    weighted = ElementwiseProduct(scalingVec=rarities, inputCol="counts", outputCol="weights")
+    unit_length = Normalizer(inputCol="weights", outputCol="features")
+    vectors = unit_length.transform(weighted.transform(hashed))
     model = KMeans(k=topics, seed=seed, maxIter=15, distanceMeasure="cosine", predictionCol="topic")
     return model.fit(vectors).transform(vectors).select(*bags.columns, "topic")
 

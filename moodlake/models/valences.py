@@ -1,7 +1,5 @@
 """Learning word weights from human ratings, to extend the lexicon with a network's own slang."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +7,11 @@ from moodlake.functions.text import words
 from moodlake.operators.joins import choose_join
 from moodlake.operators.ratings import LABELS, rated_posts
 from moodlake.operators.scoring import RuleScorer, enrich_posts
-from moodlake.sources.scratch import materialize
-from moodlake.sources.tables import literal_table
-
-# MLlib keeps the weights as one vector that every task gets. Beyond this they stay in a table.
-MAX_VECTOR_WORDS = 2**18
+from moodlake.sources.scratch import materialize, supersede
 
 MAX_VALENCE = 4.0
 
-# The solver over tables stops when the loss is provably this close to the least possible.
+# The solver stops when the loss is provably this close to the least possible.
 _LOSS_TOLERANCE = 0.005
 
 
@@ -42,10 +36,7 @@ def learn_valences(
     )
     listed = materialize(counts.where(F.col("posts") >= min_posts), "listed-words")
 
-    if 0 < listed.count() <= MAX_VECTOR_WORDS:
-        weights = _solve_with_vector(examples, min_posts, penalty)
-    else:
-        weights = _solve_with_tables(examples, listed, penalty)
+    weights = _solve(examples, listed, penalty)
     known = lexicon.select(F.col("token").alias("word"), F.lit(True).alias("known"))
     spread = examples.agg(F.sqrt(F.avg(F.pow("target", 2)))).scalar()
     described = listed.join(weights, "word").join(known, "word", "left")
@@ -85,43 +76,15 @@ def extend_lexicon(lexicon: DataFrame, weights: DataFrame, min_valence: float =
     return lexicon.withColumn("learnt", F.lit(False)).unionByName(additions)
 
 
-def _solve_with_vector(examples: DataFrame, min_posts: int, penalty: float) -> DataFrame:
-    spark = examples.sparkSession
-    # MLlib ignores a word that is in every row and rejects a constant target. Two wordless rows
-    # rule out both, and add only a constant to the loss.
-    anchors = [{"words": [], "target": target} for target in (-1, 1)]
-    rows = examples.select("words", "target").union(
-        literal_table(spark, anchors, "words: array<string>, target: double")
-    )
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        minDF=min_posts,
-        vocabSize=MAX_VECTOR_WORDS,
-    ).fit(rows)
-    # MLlib averages the squared error and measures it in standard deviations of the target.
-    scale = rows.agg(F.stddev("target") / F.count("*")).first()[0]
-    model = LinearRegression(
-        labelCol="target",
-        regParam=penalty * scale,
-        fitIntercept=False,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=500,
-        tol=1e-4,
-    ).fit(vectorizer.transform(rows))
-    pairs = zip(vectorizer.vocabulary, model.coefficients.toArray().tolist(), strict=True)
-    weights = ({"word": word, "weight": weight} for word, weight in pairs)
-    return literal_table(spark, weights, "word: string, weight: double")
-
-
-def _solve_with_tables(examples: DataFrame, listed: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients on the normal equations, with one row per word."""
+def _solve(examples: DataFrame, listed: DataFrame, penalty: float) -> DataFrame:
+    """Preconditioned conjugate gradients on the normal equations, with one row per word.
+
+    The weights stay in a table at any size of vocabulary; only sums over it reach the driver.
+    """
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     scaled_residual = residual / (F.col("posts") + penalty)
     loss_at_zero = examples.agg(F.zeroifnull(F.sum(F.pow("target", 2)))).first()[0]
-    state = listed.withColumns(
+    state = probed = listed.withColumns(
         {"weight": F.lit(0.0), "residual": F.col("target_sum"), "direction": F.lit(0.0)}
     )
     join = choose_join(state)
@@ -137,15 +100,15 @@ def _solve_with_tables(examples: DataFrame, listed: DataFrame, penalty: float) -
             return state.select("word", "weight")
 
         state = state.withColumn("direction", scaled_residual + direction * (norm / last_norm))
-        along = join(uses, state.select("word", "direction"), "word", "inner")
-        by_post = along.groupBy("post_id").agg(F.sum(direction).alias("change"))
         by_word = (
-            examples.join(by_post, "post_id")
+            join(uses, state.select("word", "direction"), "word", "inner")
+            .groupBy("post_id")
+            .agg(F.sum(direction).alias("change"), F.collect_list("word").alias("words"))
             .select(F.explode("words").alias("word"), "change")
             .groupBy("word")
             .agg(F.sum("change").alias("change"))
         )
-        probed = materialize(state.join(by_word, "word"), "word-weights")
+        probed = supersede(probed, state.join(by_word, "word"), "word-weights")
         curvature = F.col("change") + penalty * direction
         step = norm / probed.agg(F.sum(direction * curvature)).first()[0]
         state = probed.withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.operators.joins import Join, choose_join, join_lookup
-from moodlake.sources.scratch import materialize
+from moodlake.sources.scratch import materialize, release, supersede
 
 # A node with more outgoing links than this has them cut into shards that are joined separately.
 LINKS_PER_SHARD = 10_000
@@ -22,6 +22,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     Returns `node`, `root` and `depth` for each linked node that reaches a root; nodes on or below
     a cycle don't. Each pass doubles the distance covered, so depth d takes about log2(d) passes.
     """
+    return _follow_links(links).where("done").drop("done")
+
+
+def _follow_links(links: DataFrame) -> DataFrame:
     start = links.toDF("node", "root").select("*", F.lit(1).cast("long").alias("depth"))
     paths = materialize(start.withColumn("done", F.lit(False)), "paths")
     join = choose_join(paths)
@@ -34,11 +38,11 @@ def find_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
-        paths = materialize(paths.where("done").unionByName(extended), "paths")
+        paths = supersede(paths, paths.where("done").unionByName(extended), "paths")
         before, pending = pending, paths.where(~F.col("done")).count()
         # Depths have no gaps, so a pass that finishes no node leaves only cycles.
         if pending in (0, before):
-            return paths.where("done").drop("done")
+            return paths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,10 +55,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = remaining.select(F.explode(F.array("low", "high")).alias("node")).distinct()
     labels = ends.withColumn("component", F.col("node"))
     while not remaining.isEmpty():
-        merged = find_roots(remaining.groupBy("high").agg(F.min("low"))).select("node", "root")
+        paths = _follow_links(remaining.groupBy("high").agg(F.min("low")))
+        merged = paths.select("node", "root")
         join = choose_join(merged)
-        labels = materialize(_rename(labels, merged, join, "component"), "components")
-        remaining = _ordered_edges(_rename(remaining, merged, join, "low", "high"))
+        labels = supersede(labels, _rename(labels, merged, join, "component"), "components")
+        contracted = _ordered_edges(_rename(remaining, merged, join, "low", "high"))
+        release(remaining, paths)
+        remaining = contracted
     return labels
 
 
@@ -102,7 +109,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         ).first()
         if state.error is None or state.error <= tolerance:
             return weights.select("node", "in_links", (weight / (state.total or 1.0)).alias("rank"))
-        weights = materialize(_spread(weights, nodes, outgoing, state.base, damping), "ranks")
+        passed_on = _spread(weights, nodes, outgoing, state.base, damping)
+        weights = supersede(weights, passed_on, "ranks")
 
 
 def _shard_count() -> Column:

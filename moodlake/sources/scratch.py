@@ -9,12 +9,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.sources import files
 
 _own_folders: set[str] = set()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,7 +53,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard tables that `materialize` returned and nothing reads any more; ignore all others."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            discard(table.sparkSession, folder)
+
+
+def supersede(old: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the next pass of an iteration, then release the table of the pass before."""
+    table = materialize(rows, purpose)
+    release(old)
+    return table
 
 
 def discard(spark: SparkSession, folder: str, child: str | None = None) -> None:

@@ -67,12 +67,8 @@ def test_word_weights_reach_the_least_loss(spark, data_dir):
     assert_near_least_loss(learnt, sql_rows(data_dir, RATED_TEXTS))
 
 
-@pytest.mark.parametrize("max_words", [valences.MAX_VECTOR_WORDS, 0])
 @pytest.mark.parametrize("other_verdict", ["negative", "positive"])
-def test_both_solvers_handle_a_word_in_every_post_and_unanimous_raters(
-    spark, lexicon, monkeypatch, max_words, other_verdict
-):
-    monkeypatch.setattr(valences, "MAX_VECTOR_WORDS", max_words)
+def test_a_word_in_every_post_and_unanimous_raters(spark, lexicon, other_verdict):
     rated = [("so zesty, good", "positive")] * 9 + [("so blorky", other_verdict)] * 6
     posts = silver(spark, [post(str(n), clean_content=text) for n, (text, _) in enumerate(rated)])
     votes = [{"post_id": str(n), "verdict": verdict} for n, (_, verdict) in enumerate(rated)]
@@ -200,6 +196,14 @@ def test_complaint_topics_recover_planted_themes(spark):
     )
 
 
+def test_the_largest_theme_and_short_words_are_kept(spark):
+    texts = ["Acme 5G outage"] * 60 + ["Acme billing, don't"] * 40
+    posts = [post(str(n), clean_content=text, sentiment_score=-0.5) for n, text in enumerate(texts)]
+    terms = table(spark, schemas.BRAND_TERM, [("A", "acme")])
+    found = complaints.complaint_topics(enriched(spark, posts), terms)
+    assert_rows(found.select("keywords", "posts"), [("5g, outage", 60), ("billing", 40)])
+
+
 def test_complaint_topics_account_for_every_negative_brand_post(spark, data_dir):
     topics = brand_watch.brand_complaint_topics(spark, data_dir)
     negative_posts = f"""
