@@ -17,7 +17,7 @@ def tag_cooccurrence(posts: DataFrame) -> DataFrame:
 
     A post has the tags of all its deliveries, however many those are.
     """
-    memberships = _memberships(posts)
+    memberships = _with_blocks(_distinct_uses(posts))
     tagged_posts = memberships.agg(F.count_distinct("post_id")).scalar()
     expected = F.col("posts_a").cast("double") * F.col("posts_b")
     pairs = _repeated_pairs(memberships, _tag_totals(memberships))
@@ -29,12 +29,18 @@ def tag_clusters(posts: DataFrame, min_overlap: float = 0.1) -> DataFrame:
 
     Two tags are linked if they share two or more posts, and these are at least `min_overlap` of
     the posts having either. A topic is everything connected by links; a lone tag is its own topic.
+
+    Tags that have exactly the same two or more posts are linked and share all their other links.
+    So only the least of such twins is paired, and a copied wall of tags costs no quadratic work.
     """
-    memberships = _memberships(posts)
-    tags = _tag_totals(memberships)
+    uses = _distinct_uses(posts)
+    tags = _with_least_twins(uses)
+    twins = tags.where(F.col("twin") != F.col("tag_name")).select("tag_name", "twin")
+    memberships = _with_blocks(join_lookup(uses, twins, "tag_name", "left_anti"))
     either = F.col("posts_a") + F.col("posts_b") - F.col("posts")
-    links = _repeated_pairs(memberships, tags).where(F.col("posts") / either >= min_overlap)
-    linked = connected_components(links.select("tag_a", "tag_b")).toDF("tag_name", "cluster_name")
+    pairs = _repeated_pairs(memberships, _tag_totals(memberships))
+    links = pairs.where(F.col("posts") / either >= min_overlap).select("tag_a", "tag_b")
+    linked = connected_components(links.union(twins)).toDF("tag_name", "cluster_name")
     sizes = linked.groupBy("cluster_name").agg(F.count("*").alias("cluster_tags"))
     return tags.join(join_lookup(linked, sizes, "cluster_name"), "tag_name", "left").select(
         "tag_name",
@@ -44,10 +50,25 @@ def tag_clusters(posts: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     )
 
 
-def _memberships(posts: DataFrame) -> DataFrame:
-    """Distinct (post_id, tag_name), with the number of `blocks` that the post's tags need."""
+def _distinct_uses(posts: DataFrame) -> DataFrame:
     uses = tag_uses(posts.where(F.col("post_id").isNotNull()))
-    distinct = materialize(uses.select("post_id", "tag_name").distinct(), "post-tags")
+    return materialize(uses.select("post_id", "tag_name").distinct(), "post-tags")
+
+
+def _with_least_twins(uses: DataFrame) -> DataFrame:
+    """Each tag's number of `posts` and, if those are two or more, the least tag with just these.
+
+    Sets of posts are compared by their size and two sums of 64-bit hashes.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "post_id").cast("decimal(28)")) for seed in range(2)]
+    tags = uses.groupBy("tag_name").agg(F.count("*").alias("posts"), F.array(*sums).alias("digest"))
+    repeated = tags.where(F.col("posts") > 1).groupBy("posts", "digest")
+    least = repeated.agg(F.min("tag_name").alias("twin"))
+    return materialize(tags.join(least, ["posts", "digest"], "left").drop("digest"), "tag-twins")
+
+
+def _with_blocks(distinct: DataFrame) -> DataFrame:
+    """Distinct (post_id, tag_name), with the number of `blocks` that the post's tags need."""
     blocks = distinct.groupBy("post_id").agg(F.ceil(F.count("*") / TAGS_PER_BLOCK).alias("blocks"))
     wide_posts = materialize(blocks.where(F.col("blocks") > 1), "wide-posts")
     return join_lookup(distinct, wide_posts, "post_id", "left").fillna({"blocks": 1})

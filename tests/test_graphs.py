@@ -101,3 +101,24 @@ def test_a_post_with_a_huge_number_of_tags_costs_no_quadratic_work(spark):
     posts = enriched(spark, [post("flood", tags=tags), post("pair", tags=tags[:2]), *singles])
     pairs = cooccurrence.tag_cooccurrence(posts).drop("lift")
     assert_rows(pairs, [("t0", "t1", 2, 3, 3)])
+
+
+def test_two_posts_that_share_a_wall_of_tags_make_one_cluster_without_pairing_them(spark):
+    tags = [f"t{n}" for n in range(40_000)]
+    clusters = cooccurrence.tag_clusters(enriched(spark, [post(key, tags=tags) for key in "ab"]))
+    assert_rows(clusters.groupBy("cluster_name", "cluster_tags").count(), [("t0", 40_000, 40_000)])
+
+
+def test_tag_clusters_equal_a_union_of_all_linked_pairs(spark):
+    chance = random.Random(11)
+    posts_of = {f"t{n}": set(chance.sample(range(40), chance.randint(1, 5))) for n in range(30)}
+    posts_of |= {f"{side}{tag}": posts_of[tag] for tag in list(posts_of)[:12] for side in "az"}
+    cluster_of = {tag: {tag} for tag in posts_of}
+    for (a, of_a), (b, of_b) in combinations(posts_of.items(), 2):
+        if len(of_a & of_b) >= max(2, 0.3 * len(of_a | of_b)):
+            cluster_of |= dict.fromkeys(joined := cluster_of[a] | cluster_of[b], joined)
+    posts = [post(str(n), tags=[tag, None]) for tag, ids in posts_of.items() for n in ids] * 2
+    assert_rows(
+        cooccurrence.tag_clusters(enriched(spark, [*posts, post(None, tags=["x"])]), 0.3),
+        [(tag, len(posts_of[tag]), min(tags), len(tags)) for tag, tags in cluster_of.items()],
+    )
