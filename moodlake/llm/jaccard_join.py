@@ -135,9 +135,13 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Posting
 
 
 def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text for each set: (item, text)."""
-    placed = texts.select(corpus_place().alias("place"), "text").dropDuplicates(["place"])
-    return placed.join(sets.select("place", "item"), "place").select("item", "text")
+    """One text for each set: (item, text). Dropping repeated rows shares the join's shuffle."""
+
+    def keyed(rows: DataFrame, place: Column, value: str) -> DataFrame:
+        return rows.select(F.to_json(place).alias("document"), value)
+
+    distinct = keyed(texts, corpus_place(), "text").dropDuplicates(["document"])
+    return distinct.join(keyed(sets, F.col("place"), "item"), "document").select("item", "text")
 
 
 def _prefixes(shared: DataFrame, rule: _Rule) -> DataFrame:
