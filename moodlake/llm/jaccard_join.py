@@ -36,11 +36,13 @@ from moodlake.llm.frames import (
 from moodlake.llm.postings import Postings, shared_postings
 from moodlake.llm.shingles import shingle_sets
 
-# What verifying one shingle of a pair costs, where joining one prefix entry costs 1.
-VERIFY_COST = 0.1
+# What verifying one shingle of a pair costs, where comparing one shingle of its prefixes costs 1.
+VERIFY_COST = 5
 
-# The sets that have one shingle in their prefix are joined in parts of about this many.
+# The sets that have one shingle in their prefix are joined in parts of about this many. If there
+# are several parts, they are also kept apart by size, in bands that each span this factor.
 ENTRIES_PER_PART = 1000
+_BAND_FACTOR = 1.02
 
 # Further pivots are tried while each prefix entry would otherwise meet more than this many others.
 PAIRS_PER_ENTRY = 100
@@ -66,6 +68,11 @@ class _Rule:
         over, under = self.threshold.as_integer_ratio()
         return F.ceil((size.cast("long") + other_size) * over / (over + under))
 
+    def largest_partner(self, size: Column, at: Column) -> Column:
+        """The largest similar set with which the first common shingle can be the one at `at`."""
+        over, under = self.threshold.as_integer_ratio()
+        return F.floor((size - at).cast("long") * (over + under) / over) - size
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, most_matches: int = 8
@@ -159,10 +166,14 @@ def _prefixes(shared: DataFrame, rule: _Rule) -> DataFrame:
     )
     base = rule.slack(size) - F.col("unshared")
 
+    def met(copies: Column, matches: Column) -> Column:
+        return F.aggregate(F.slice(copies, 1, base + matches), F.lit(0.0), lambda n, c: n + c - 1)
+
     def cost(copies: Column, matches: Column) -> Column:
-        # A candidate takes `matches` of the entries met, so few can be left to verify.
-        met = F.aggregate(F.slice(copies, 1, base + matches), F.lit(0.0), lambda n, c: n + c - 1)
-        return met + met / matches * size * VERIFY_COST
+        # To be verified, a candidate takes `matches` of the other sets' shingles that are met.
+        candidates = met(copies, F.lit(1))
+        verified = F.least(candidates, met(copies, matches) / matches)
+        return candidates * (base + matches) + verified * size * VERIFY_COST
 
     def cheapest(rarest_first: Column) -> Column:
         options = F.sequence(F.lit(1), F.lit(rule.most_matches))
@@ -180,27 +191,29 @@ def _prefixes(shared: DataFrame, rule: _Rule) -> DataFrame:
 
 def _link(prefixes: DataFrame, texts: DataFrame, rule: _Rule, steps: Steps) -> DataFrame:
     """The groups of similar sets, as (node, root)."""
-    entries = prefixes.select("*", F.posexplode("keys").alias("index", "key")).select(
-        "key", "item", "size", "matches", "unshared", (F.col("unshared") + F.col("index")).alias("at")
-    )
+    shortest = F.slice("keys", 1, rule.slack(F.col("size")) - F.col("unshared") + 1)
+    entries = prefixes.select("item", "size", "unshared", F.posexplode(shortest).alias("at", "key"))
+    entries = entries.withColumn("at", F.col("unshared") + F.col("at"))
 
     def similar(met: DataFrame) -> DataFrame:
-        return _verify(_candidates(met, rule), texts, rule)
+        return _verify(_candidates(met, prefixes, rule), texts, rule)
 
     # The text that others were copied from has the fewest shingles of its own.
-    apart, originality = entries.withColumn("group", F.col("item")), F.col("unshared") / F.col("size")
-    found = steps.table(similar(_meet_pivots(apart, originality)), "pivot-links")
+    own_share = F.col("unshared") / F.col("size")
+    found = similar(_meet_pivots(entries.withColumn("group", F.col("item")), own_share))
+    found = steps.table(found, "pivot-links")
     # Sets linked to one pivot are in one group, and a part of the truth is enough to skip pairs.
-    links, roots = found.drop("count"), found.groupBy("item").agg(F.max(F.struct("count", "other_item")).other_item)
+    roots = found.groupBy("item").agg(F.max(F.struct("count", "other_item")).other_item)
+    links = found.drop("count")
     pairs_before = float("inf")
     for attempt in count():
-        undecided = steps.table(_mixed_lists(entries, roots), "prefix-lists")
+        undecided = steps.table(_mixed_lists(entries, roots, rule), "prefix-lists")
         work = F.sum(F.when(~F.col("in_majority"), F.col("listed")).cast("double"))
         listed, pairs = undecided.agg(F.count("*"), work).first()
         if not listed:
             return component_roots(links, steps)
         if pairs <= PAIRS_PER_ENTRY * listed or pairs > 0.75 * pairs_before:
-            rest = similar(_meet_other_groups(undecided))
+            rest = similar(_meet_other_groups(undecided, rule))
             return component_roots(links.union(rest.drop("count")), steps)
         more = similar(_meet_pivots(undecided, F.xxhash64("item", F.lit(attempt))))
         links = roots = component_roots(links.union(more.drop("count")), steps)
@@ -208,7 +221,7 @@ def _link(prefixes: DataFrame, texts: DataFrame, rule: _Rule, steps: Steps) -> D
 
 
 def _entry(*more: str) -> Column:
-    return F.struct("item", "size", "matches", "at", "group", *more)
+    return F.struct("item", "size", "at", "group", *more)
 
 
 def _meet_pivots(entries: DataFrame, priority: Column) -> DataFrame:
@@ -218,44 +231,65 @@ def _meet_pivots(entries: DataFrame, priority: Column) -> DataFrame:
     return join_on_hot_keys(entries.select("key", _entry().alias("one")), pivots, "key")
 
 
-def _mixed_lists(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of the shingles that several groups have in their prefixes."""
+def _mixed_lists(entries: DataFrame, roots: DataFrame, rule: _Rule) -> DataFrame:
+    """The entries of shingles that several groups have, if early enough for some set that has it."""
     grouped = entries.join(roots.toDF("item", "root"), "item", "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "item")).drop("root")
-    members = grouped.groupBy("key", "group").agg(F.count("*").alias("members"))
+    members = grouped.groupBy("key", "group").agg(
+        F.count("*").alias("members"), F.min("size").alias("smallest")
+    )
     lists = members.groupBy("key").agg(
-        F.sum("members").alias("listed"), F.max(F.struct("members", "group")).alias("majority")
+        F.sum("members").alias("listed"),
+        F.min("smallest").alias("smallest"),
+        F.max(F.struct("members", "group")).alias("majority"),
     )
     several_groups = F.col("majority.members") < F.col("listed")
     mixed = join_on_hot_keys(grouped, lists.where(several_groups), "key")
+    useful = mixed.where(rule.largest_partner(F.col("size"), F.col("at")) >= F.col("smallest"))
     in_majority = F.col("group") == F.col("majority.group")
-    return mixed.withColumn("in_majority", in_majority).drop("majority")
+    return useful.withColumn("in_majority", in_majority).drop("majority")
 
 
-def _meet_other_groups(entries: DataFrame) -> DataFrame:
-    """Pair the entries outside a shingle's largest group with all its entries, each pair once."""
-    parts, entry = F.ceil(F.col("listed") / ENTRIES_PER_PART), _entry("in_majority")
+def _meet_other_groups(entries: DataFrame, rule: _Rule) -> DataFrame:
+    """Pair the entries outside a shingle's largest group with its entries of a fitting size."""
+    parts, size = F.ceil(F.col("listed") / ENTRIES_PER_PART), F.col("size")
+    entry = _entry("in_majority")
+
+    def first_cell(of_size: Column) -> Column:
+        return F.when(parts > 1, F.floor(F.log(_BAND_FACTOR, of_size)) * parts).otherwise(0)
+
+    least = F.greatest(size - rule.slack(size), "smallest")
+    last_cell = first_cell(rule.largest_partner(size, F.col("at"))) + parts - 1
     probes = entries.where(~F.col("in_majority")).select(
-        "key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), entry.alias("one")
+        "key", F.explode(F.sequence(first_cell(least), last_cell)).alias("cell"), entry.alias("one")
     )
-    part = F.pmod(F.xxhash64("item"), parts)
-    met = probes.join(entries.select("key", part.alias("part"), entry.alias("other")), ["key", "part"])
-    return met.where(F.col("other.in_majority") | (F.col("one.item") < F.col("other.item")))
+    cell = first_cell(size) + F.pmod(F.xxhash64("item"), parts)
+    others = entries.select("key", cell.alias("cell"), entry.alias("other"))
+    once = F.col("other.in_majority") | (F.col("one.item") < F.col("other.item"))
+    return probes.join(others, ["key", "cell"]).where(once)
+
 
+def _candidates(met: DataFrame, prefixes: DataFrame, rule: _Rule) -> DataFrame:
+    """The pairs from different groups whose prefixes match often enough, and how often they met.
 
-def _candidates(met: DataFrame, rule: _Rule) -> DataFrame:
-    """The pairs from different groups that share enough shingles early, and their `count`."""
+    Only a pair whose first match comes early enough in both sets has its longer prefixes compared.
+    """
     one, other = F.col("one"), F.col("other")
     overlap = rule.overlap(one["size"], other["size"])
+    early = (one.at <= one["size"] - overlap) & (other.at <= other["size"] - overlap)
+    pairs = met.where((one.group != other.group) & early)
+    pairs = pairs.groupBy(one.item.alias("item"), other.item.alias("other_item")).count()
+    for item, side in (("item", "one"), ("other_item", "other")):
+        pairs = pairs.join(prefixes.select(F.col("item").alias(item), F.struct("*").alias(side)), item)
+
     needed = F.least(one.matches, other.matches, overlap)
-    in_reach = [
-        (overlap <= side["size"]) & (side.at < side["size"] - overlap + needed)
+    ours, theirs = (
+        F.slice(side["keys"], 1, (side["size"] - overlap + needed - side.unshared).cast("int"))
         for side in (one, other)
-    ]
-    matches = met.where((one.group != other.group) & in_reach[0] & in_reach[1]).groupBy(
-        one.item.alias("item"), other.item.alias("other_item"), needed.alias("needed")
     )
-    return matches.count().where(F.col("count") >= F.col("needed")).drop("needed")
+    # Two shingles of one set can share a key by chance, and then both may be matches.
+    matches = F.size(ours) - F.size(F.array_except(ours, theirs))
+    return pairs.where(matches >= needed).select("item", "other_item", "count")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
