@@ -12,7 +12,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     Spark would otherwise repeat the computation at every mention, and inside the function given
     to `transform` or `aggregate` for every element.
     """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    # A fold over nothing hands its start value to the last function, and allocates no array.
+    nothing = F.array().cast("array<int>")
+    return F.aggregate(nothing, value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def settled(value: Column) -> Column:
