@@ -64,7 +64,7 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     return ranks[parts[0]], ranks[parts[1]]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 1_000_000) -> DataFrame:
     """`doc_id` and the token `ids` of every row's whole text. Null and empty texts have no ids.
 
     There are no special tokens. At most `common_words` words of up to 32 bytes are encoded ahead
