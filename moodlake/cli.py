@@ -26,6 +26,10 @@ def _text(value: str) -> str:
     return value
 
 
+def _list(value: str) -> list[str]:
+    return _text(value).split(",")
+
+
 def _instant(value: str) -> dt.datetime:
     parsed = dt.datetime.fromisoformat(value)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.UTC)
@@ -50,18 +54,20 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "enriched": (_text, "folder of the enriched layer"),
     "gold": (_text, "folder of the gold tables"),
     "gold_mode": (_one_of(["rebuild", "extend"]), "rebuild gold, or extend it by the new posts"),
+    "keep": (_one_of(["all", "latest"]), "all deliveries of a post, or only its latest"),
     "lake": (_text, "folder for checkpoints, test outcomes and any layer not given separately"),
     "posts": (_text, "folder of silver or enriched posts to read"),
     "table": (_text, "folder of the table to write or keep current"),
     "layer": (_one_of(list(commands.LAYER_SCHEMAS)), "bronze, silver or enriched"),
+    "kind": (_one_of(list(commands.FOLDS)), f"one of {', '.join(commands.FOLDS)}"),
     "path": (_text, "folder of that layer"),
-    "into": (_text, "folder for a compacted copy; needed if a stream writes the layer"),
+    "into": (_text, "folder for a compacted copy; needed for the output of the bronze job"),
     "checkpoint": (_text, "checkpoint folder of this stream"),
     "interval": (
         lambda value: None if value == "once" else _text(value),
         "time between batches, such as '30 seconds', or 'once' to stop when all is read",
     ),
-    "languages": (lambda value: value.split(","), "comma-separated language codes to keep"),
+    "languages": (_list, "comma-separated language codes to keep"),
     "lexicon": (_text, "Parquet lexicon, tab-separated .txt word list, or 'starter'"),
     "rules": (_one_of(list(commands.SCORERS)), "core, or full for idioms and emoji too"),
     "brands": (_text, "Parquet table of brand terms"),
@@ -69,6 +75,13 @@ SETTINGS: dict[str, tuple[Callable[[str], object], str]] = {
     "model": (_text, "folder with model.onnx and tokenizer.json"),
     "models": (_text, "folder of saved classifiers"),
     "version": (_text, "name of the model version"),
+    "weights": (_text, "Parquet table of word weights by model version"),
+    "next_version": (_text, "name of the version that is being tried"),
+    "percent": (int, "share of the posts that the next version scores"),
+    "start": (dt.date.fromisoformat, "first date to show"),
+    "end": (dt.date.fromisoformat, "first date not to show any more"),
+    "hashtags": (_list, "comma-separated hashtags, of which a post needs one"),
+    "accounts": (_list, "comma-separated account handles"),
     "first": (dt.date.fromisoformat, "first date to rebuild"),
     "last": (dt.date.fromisoformat, "last date to rebuild"),
     "test_from": (dt.date.fromisoformat, "first date of the held-out posts"),

@@ -1,6 +1,7 @@
 """The jobs that the command line offers, each a thin call into `plans` or `streaming`."""
 
 import datetime as dt
+import hashlib
 import importlib
 import inspect
 import pkgutil
@@ -9,12 +10,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake import queries, schemas
-from moodlake.models import pretrained, serving, text_classifier, valences
-from moodlake.operators import quality, star
+from moodlake.models import pretrained, text_classifier, valences
+from moodlake.models.word_model import WordModel
+from moodlake.operators import panels, quality, star
 from moodlake.operators.full_rules import FullRuleScorer
 from moodlake.operators.scoring import RuleScorer, Scorer
 from moodlake.operators.silver import ENGLISH
-from moodlake.plans import backfill, enrich, incremental, maintenance, quarantine, runs, upserts
+from moodlake.plans import (
+    backfill,
+    current_posts,
+    enrich,
+    erasure,
+    incremental,
+    live_marts,
+    maintenance,
+    quarantine,
+    rollout,
+    runs,
+    upserts,
+)
 from moodlake.plans.gold import (
     DataTestError,
     build_gold,
@@ -24,7 +38,8 @@ from moodlake.plans.gold import (
     register_gold,
 )
 from moodlake.plans.lake import Lake
-from moodlake.sources.layers import read_layer, require_apart, stream_layer, write_layer
+from moodlake.sources import files
+from moodlake.sources.layers import read_layer, stream_layer
 from moodlake.sources.lexicons import read_lexicon, starter_lexicon
 from moodlake.sources.topics import Topic
 from moodlake.streaming import dedupe, ingest, live, sessions
@@ -32,6 +47,18 @@ from moodlake.streaming import dedupe, ingest, live, sessions
 LAYER_SCHEMAS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "enriched": schemas.ENRICHED}
 SCORERS = {"core": RuleScorer, "full": FullRuleScorer}
 
+# How each kind of table that loads only append to is compacted, given its folder.
+FOLDS: dict[str, Callable[[SparkSession, str], None]] = {
+    "facts": lambda spark, path: upserts.post_facts_table(path).compact(spark),
+    "authors": lambda spark, path: upserts.authors_table(path).compact(spark),
+    "deliveries": lambda spark, path: current_posts.deliveries_table(Lake.under(path)).compact(spark),
+    "tag-days": lambda spark, path: incremental.tag_days_table(path).compact(spark),
+    "brands": lambda spark, path: live.brand_hours_table(path).compact(spark),
+    "tags": lambda spark, path: live.tag_windows_table(path).compact(spark),
+    "sessions": sessions.compact_sessions,
+    "marts": live_marts.compact_marts,
+}
+
 JOBS: dict[str, Callable[..., None]] = {}
 
 
@@ -159,11 +186,37 @@ def score_with_network(
     rules: str = "core",
 ) -> None:
     """Score all of silver with a pretrained network; with a lexicon, failures fall back to it."""
-    require_apart(spark, silver, enriched)
     network = pretrained.onnx_model(spark, model, version)
     fallback = _scorer(spark, lexicon, rules) if lexicon else None
-    posts = read_layer(spark, silver, schemas.SILVER)
-    write_layer(serving.score_with_model(posts, network, fallback), enriched)
+    enrich.enrich_with_model(spark, silver, enriched, network, fallback)
+
+
+@_job("rollout")
+def roll_out_versions(
+    spark: SparkSession,
+    *,
+    silver: str,
+    enriched: str,
+    gold: str,
+    weights: str,
+    version: str,
+    next_version: str,
+    percent: int = 20,
+    lexicon: str | None = None,
+    rules: str = "core",
+) -> None:
+    """Append a folder of silver posts once, split between two word models, and rebuild gold."""
+    table = read_layer(spark, weights, schemas.MODEL_WEIGHT)
+    rollout.roll_out(
+        read_layer(spark, silver, schemas.SILVER),
+        enriched,
+        gold,
+        hashlib.sha256(files.qualified(spark, silver).encode()).hexdigest(),
+        a=WordModel(table, version),
+        b=WordModel(table, next_version),
+        percent_b=percent,
+        fallback=_scorer(spark, lexicon, rules) if lexicon else None,
+    )
 
 
 @_job("gold")
@@ -193,6 +246,7 @@ def run_sql(
 ) -> None:
     """Run SQL over the gold tables and, if posts are given, the view v_silver_posts."""
     register_gold(spark, gold)
+    live_marts.register_marts(spark, gold)
     if posts:
         posts_view(spark, posts)
     _deliver(spark.sql(statement), table, rows)
@@ -204,6 +258,30 @@ def build_marts(spark: SparkSession, *, enriched: str, gold: str) -> None:
     refresh_marts(read_layer(spark, enriched, schemas.ENRICHED), gold).show()
 
 
+@_job("load-marts")
+def load_marts(spark: SparkSession, *, posts: str, gold: str) -> None:
+    """Absorb a batch of scored posts into the five dashboard tables, and test their keys."""
+    live_marts.load_marts(read_layer(spark, posts, schemas.ENRICHED), gold)
+    live_marts.tested_marts(spark, gold).groupBy("table_name").count().show()
+
+
+@_job("dashboard")
+def serve_dashboard(
+    spark: SparkSession,
+    *,
+    gold: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    hashtags: Sequence[str] | None = None,
+    accounts: Sequence[str] | None = None,
+    table: str | None = None,
+    rows: int = 20,
+) -> None:
+    """Give sentiment overall and by day, hashtag and account, under any of the filters."""
+    request = star.PostFilter(start, end, hashtags, accounts)
+    _deliver(panels.dashboard_panels(read_gold(spark, gold), request), table, rows)
+
+
 @_job("run")
 def run_all_stages(
     spark: SparkSession,
@@ -218,14 +296,16 @@ def run_all_stages(
     enriched: str | None = None,
     gold: str | None = None,
     gold_mode: str = "rebuild",
+    keep: str = "all",
 ) -> None:
     """Carry unread records from the topic to gold, first publishing the pages if given."""
     layers = _lake(lake, bronze=bronze, silver=silver, enriched=enriched, gold=gold)
-    scorer, rebuild = _scorer(spark, lexicon, rules), gold_mode == "rebuild"
+    scorer = _scorer(spark, lexicon, rules)
+    modes = {"rebuild_gold": gold_mode == "rebuild", "deduplicate": keep == "latest"}
     if pages:
-        runs.run_from_timeline(spark, pages, topic, layers, scorer, rebuild_gold=rebuild)
+        runs.run_from_timeline(spark, pages, topic, layers, scorer, **modes)
     else:
-        runs.run_from_topic(spark, topic, layers, scorer, rebuild_gold=rebuild)
+        runs.run_from_topic(spark, topic, layers, scorer, **modes)
     star.gold_summary(read_gold(spark, layers.gold)).show()
 
 
@@ -303,7 +383,7 @@ def drop_redeliveries(
     spark: SparkSession, *, bronze: str, table: str, checkpoint: str, interval: str | None = None
 ) -> None:
     """Stream bronze into a copy that holds only the first arrival of each post."""
-    deliveries = stream_layer(spark, bronze, schemas.BRONZE, files_per_batch=None)
+    deliveries = stream_layer(spark, bronze, schemas.BRONZE, None, checkpoint=checkpoint)
     dedupe.stream_dedupe(deliveries, table, checkpoint, interval).awaitTermination()
 
 
@@ -312,7 +392,7 @@ def live_sentiment(
     spark: SparkSession, *, enriched: str, table: str, checkpoint: str, interval: str | None = None
 ) -> None:
     """Keep hourly sentiment figures current."""
-    posts = stream_layer(spark, enriched, schemas.ENRICHED)
+    posts = stream_layer(spark, enriched, schemas.ENRICHED, checkpoint=checkpoint)
     live.stream_sentiment_windows(posts, table, checkpoint, interval).awaitTermination()
 
 
@@ -340,7 +420,7 @@ def live_tags(
     spark: SparkSession, *, silver: str, table: str, checkpoint: str, interval: str | None = None
 ) -> None:
     """Keep hashtag counts of sliding 24-hour windows current."""
-    posts = stream_layer(spark, silver, schemas.SILVER)
+    posts = stream_layer(spark, silver, schemas.SILVER, checkpoint=checkpoint)
     live.stream_tag_windows(posts, table, checkpoint, interval).awaitTermination()
 
 
@@ -349,7 +429,7 @@ def live_sessions(
     spark: SparkSession, *, enriched: str, table: str, checkpoint: str, interval: str | None = None
 ) -> None:
     """Keep every account's posting sessions current."""
-    posts = stream_layer(spark, enriched, schemas.ENRICHED)
+    posts = stream_layer(spark, enriched, schemas.ENRICHED, checkpoint=checkpoint)
     sessions.stream_sessions(posts, table, checkpoint, interval).awaitTermination()
 
 
@@ -376,6 +456,28 @@ def compact(spark: SparkSession, *, layer: str, path: str, into: str | None = No
     maintenance.compact_layer(spark, path, LAYER_SCHEMAS[layer], into).groupBy().sum().show()
 
 
+@_job("fold")
+def fold_changes(spark: SparkSession, *, kind: str, table: str) -> None:
+    """Merge the changes that loads have appended to a table, so that reading it stays cheap."""
+    FOLDS[kind](spark, table)
+
+
+@_job("erase")
+def erase(
+    spark: SparkSession,
+    *,
+    lake: str,
+    accounts: Sequence[str],
+    bronze: str | None = None,
+    silver: str | None = None,
+    enriched: str | None = None,
+    gold: str | None = None,
+) -> None:
+    """Remove the accounts' posts and profiles from every layer, and print each table's rows."""
+    layers = _lake(lake, bronze=bronze, silver=silver, enriched=enriched, gold=gold)
+    erasure.erase_accounts(spark, layers, accounts).groupBy("table_name").sum().show()
+
+
 @_job("preview")
 def preview(spark: SparkSession, *, layer: str, path: str, rows: int = 1) -> None:
     """Print a layer's columns and its newest rows in full."""
@@ -421,12 +523,18 @@ def run_query(
     data: str,
     as_of: dt.datetime | None = None,
     test_from: dt.date | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    hashtags: Sequence[str] | None = None,
+    accounts: Sequence[str] | None = None,
     table: str | None = None,
     rows: int = 20,
 ) -> None:
     """Run a ready-made report over a folder of tables or a lake."""
     query = named_queries()[name]
     offered = {"as_of": as_of or dt.datetime.now(dt.UTC), "test_from": test_from}
+    if (chosen := star.PostFilter(start, end, hashtags, accounts)) != star.PostFilter():
+        offered["filters"] = {"chosen": chosen}
     taken = inspect.signature(query).parameters
     settings = {key: value for key, value in offered.items() if value and key in taken}
     _deliver(query(spark, data, **settings), table, rows)

@@ -8,6 +8,7 @@ words that follow it. Within `reach` tokens it moves their valence `shift` away
 then multiplies it by `factor`.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -39,11 +40,11 @@ def tokens(text: Column, phrases: Iterable[str] = ()) -> Column:
     """Split at white space and strip each token's outer ASCII punctuation.
 
     Punctuation stays where fewer than three characters would remain, which protects emoticons.
-    Each of `phrases` (plain words with single spaces) is kept together as one token.
+    Each of `phrases` (words with single spaces) is kept together as one token.
     """
     edge = rf"[^\p{{Punct}}{SPACE}]"
     core = f"{edge}{NOT_SPACE}+{edge}"
-    longest_first = "|".join(sorted(phrases, key=len, reverse=True))
+    longest_first = "|".join(map(re.escape, sorted(filter(None, phrases), key=len, reverse=True)))
     if longest_first:
         core = rf"(?i:{longest_first})(?=\p{{Punct}}*+(?!{NOT_SPACE}))|{core}"
     pattern = rf"(?:\p{{Punct}}++(?={core}))?({core}|{NOT_SPACE}+){NOT_SPACE}*"

@@ -4,18 +4,23 @@ import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.sources import files
+
 Predict = Callable[[Sequence[str]], Sequence[float]]
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_MODEL_BYTES = 1_000_000_000
+# A text that any working model can score.
+_PROBE = "This is a test."
 
 _ONNX_FILES = ("model.onnx", "tokenizer.json")
 
@@ -26,7 +31,7 @@ class PythonModel:
     `load` runs once per task and returns that function, which then gets texts in batches through
     Arrow. If it raises on a batch, the batch is halved until the offending texts are alone; only
     they, and texts with a score that is not finite, come out null. A model that cannot be loaded
-    at all fails the job.
+    fails the job, and so does one that fails on a whole batch and then on a harmless text too.
     """
 
     def __init__(self, load: Callable[[], Predict], version: str, batch_size: int = 256) -> None:
@@ -46,12 +51,19 @@ class PythonModel:
                 distinct = sorted(set(texts.dropna()), key=lambda one: (len(one), one))
                 scores = []
                 for start in range(0, len(distinct), batch_size):
-                    scores += _predict_what_works(predict, distinct[start : start + batch_size])
+                    scores += _predict_if_alive(predict, distinct[start : start + batch_size])
                 yield texts.map(dict(zip(distinct, scores, strict=True))).astype("float64")
 
         return rows.withColumn(output, score_texts(F.make_valid_utf8(text)))
 
 
+def _predict_if_alive(predict: Predict, texts: Sequence[str]) -> list[float]:
+    scores = _predict_what_works(predict, texts)
+    if np.isnan(scores).all() and not np.isfinite(predict([_PROBE])).all():
+        raise RuntimeError("the model gives no score for any text")
+    return scores
+
+
 def _predict_what_works(predict: Predict, texts: Sequence[str]) -> list[float]:
     try:
         scores = np.asarray(predict(texts), dtype="float64").reshape(len(texts))
@@ -73,23 +85,27 @@ def onnx_model(
     returns either one score per text, or logits for classes from most negative to most positive,
     which are turned into their expected position between -1 and 1.
 
-    Both files are broadcast, so each executor fetches them once. The executors need the
-    `onnxruntime` and `tokenizers` packages. A text longer than `max_tokens` is scored in full,
-    window by window.
+    Each task reads both files from the folder, whatever their size; nothing passes through the
+    driver. The executors need the `onnxruntime` and `tokenizers` packages, and a folder that Arrow
+    can open. A text longer than `max_tokens` is scored in full, window by window.
     """
-    parts = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in _ONNX_FILES])
-    if parts.agg(F.sum("length")).first()[0] > MAX_BROADCAST_MODEL_BYTES:
-        raise ValueError(f"{folder} is too large to broadcast; let a PythonModel load it instead")
-    contents = dict(parts.select("_metadata.file_name", "content").collect())
-    shipped = spark.sparkContext.broadcast([bytes(contents[name]) for name in _ONNX_FILES])
-    return PythonModel(partial(_load_onnx, shipped, max_tokens), version)
+    locations = [files.qualified(spark, f"{folder}/{name}") for name in _ONNX_FILES]
+    if missing := [location for location in locations if not files.exists(spark, location)]:
+        raise FileNotFoundError(", ".join(missing))
+    return PythonModel(partial(_load_onnx, locations, max_tokens), version)
+
+
+def _read(location: str) -> bytes:
+    file_system, path = fs.FileSystem.from_uri(quote(location, safe=":/@"))
+    with file_system.open_input_stream(path) as stream:
+        return stream.read()
 
 
-def _load_onnx(shipped: Broadcast, max_tokens: int) -> Predict:
+def _load_onnx(locations: Sequence[str], max_tokens: int) -> Predict:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    network_file, tokenizer_file = shipped.value
+    network_file, tokenizer_file = map(_read, locations)
     tokenizer = Tokenizer.from_buffer(tokenizer_file)
     # Spark already runs one task per core.
     options = onnxruntime.SessionOptions()

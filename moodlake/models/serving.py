@@ -24,23 +24,28 @@ def score_with_model(
 ) -> DataFrame:
     """Add `sentiment_score`, `model_version` and `used_fallback` to every post.
 
-    Rows on which the model fails go to the fallback scorer. Without one they score 0, and their
-    `model_version` is null.
+    Rows on which the model fails go to the fallback scorer. Without one, their score and their
+    `model_version` are null, so that a failure never passes for a neutral post.
     """
-    text, failed = F.col("clean_content"), F.isnull("_model")
-    tried = model.score(posts, text, "_model")
+    tried = model.score(posts, F.col("clean_content"), "_model")
+    scored = _with_fallback(tried, F.lit(model.version), fallback, fallback_name)
+    return scored.withColumn("used_fallback", F.isnull("_model")).drop("_model")
+
+
+def _with_fallback(
+    tried: DataFrame, version: Column, fallback: Scorer | None, fallback_name: str
+) -> DataFrame:
+    failed = F.isnull("_model")
     if fallback is None:
-        rescued = tried.withColumn("_fallback", F.lit(0.0))
+        rescued = tried.withColumn("_fallback", F.col("_model"))
     else:
-        rescued = fallback.score(tried, F.when(failed, text), "_fallback")
-    version = F.when(~failed, model.version).otherwise(fallback_name if fallback else None)
+        rescued = fallback.score(tried, F.when(failed, F.col("clean_content")), "_fallback")
     return rescued.withColumns(
         {
             "sentiment_score": F.coalesce("_model", "_fallback"),
-            "model_version": version,
-            "used_fallback": failed,
+            "model_version": F.when(~failed, version).otherwise(fallback_name if fallback else None),
         }
-    ).drop("_model", "_fallback")
+    ).drop("_fallback")
 
 
 def traffic_bucket(post_id: Column) -> Column:
@@ -48,21 +53,27 @@ def traffic_bucket(post_id: Column) -> Column:
     return F.conv(F.substring(F.md5(post_id), 1, 8), 16, 10).cast("long") % 100
 
 
-def score_ab(posts: DataFrame, a: Model, b: Model, percent_b: int) -> DataFrame:
+def score_ab(
+    posts: DataFrame,
+    a: Model,
+    b: Model,
+    percent_b: int,
+    fallback: Scorer | None = None,
+    fallback_name: str = "rules",
+) -> DataFrame:
     """Score a stable `percent_b` of the posts with model b and the rest with model a.
 
-    All deliveries of a post share an `arm`; rows without an id stay with a. A failure scores 0.
+    All deliveries of a post share an `arm`; rows without an id stay with a. A row on which its
+    model fails keeps its arm and goes to the fallback scorer; without one it scores 0.
     """
     text, in_b = F.col("clean_content"), F.col("arm") == "b"
     arm = F.when(traffic_bucket(F.col("post_id")) < percent_b, "b").otherwise("a")
     by_a = a.score(posts.withColumn("arm", arm), F.when(~in_b, text), "_a")
     by_both = b.score(by_a, F.when(in_b, text), "_b")
-    return by_both.withColumns(
-        {
-            "model_version": F.when(in_b, b.version).otherwise(a.version),
-            "sentiment_score": F.coalesce("_a", "_b", F.lit(0.0)),
-        }
-    ).drop("_a", "_b")
+    score = F.coalesce("_a", "_b", F.lit(None if fallback else 0.0))
+    version = F.when(in_b, b.version).otherwise(a.version)
+    scored = _with_fallback(by_both.withColumn("_model", score), version, fallback, fallback_name)
+    return scored.drop("_a", "_b", "_model")
 
 
 def version_shift(posts: DataFrame, old: Scorer, new: Scorer) -> DataFrame:

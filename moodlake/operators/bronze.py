@@ -17,6 +17,8 @@ from moodlake.operators.grouping import greatest_row
 POSITION = ("topic", "partition", "offset")
 DELIVERY_ORDER = ("timestamp", "partition", "offset", "topic")
 
+_OFFSET_BLOCK = 100_000
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode each record's key as text and its value as an envelope, null if it is unreadable."""
@@ -83,8 +85,9 @@ def arrival_delays(bronze: DataFrame) -> DataFrame:
 def redelivery_changes(bronze: DataFrame) -> DataFrame:
     """For each post delivered more than once: how often its text changed, and favourites gained.
 
-    Deliveries are compared within each minute of arrival first and across minutes afterwards, so
-    a post that is resent endlessly is never sorted by one task. Texts travel as SHA-256 digests.
+    Deliveries are compared within a block of offsets of one instant, then within each minute, and
+    across minutes last. So a post that is resent endlessly, even in one burst, is never sorted by
+    one task. Texts travel as SHA-256 digests.
     """
     status = parse_document(F.col("value.raw"), "struct<favourites_count: int>")
     deliveries = bronze.where(F.col("value.id").isNotNull()).select(
@@ -97,12 +100,14 @@ def redelivery_changes(bronze: DataFrame) -> DataFrame:
     stretches = deliveries.distinct().select(
         "post_id",
         time_slice(F.col("timestamp"), MINUTE).alias("minute"),
+        F.struct("timestamp", "partition", F.floor(F.col("offset") / _OFFSET_BLOCK)).alias("block"),
         delivery.alias("first"),
         delivery.alias("last"),
         F.lit(1).alias("deliveries"),
         F.lit(0).alias("edits"),
     )
-    posts = _chain_stretches(_chain_stretches(stretches, "post_id", "minute"), "post_id")
+    blocks = _chain_stretches(stretches, "post_id", "minute", "block")
+    posts = _chain_stretches(_chain_stretches(blocks, "post_id", "minute"), "post_id")
     return posts.where(F.col("deliveries") > 1).select(
         "post_id",
         "deliveries",

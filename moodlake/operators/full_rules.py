@@ -17,28 +17,17 @@ from moodlake.operators.grouping import union_all
 from moodlake.operators.vocabulary import Vocabulary
 from moodlake.sources.tables import literal_table
 
-# Idioms whose feeling is not that of their words, with the valences that VADER gives them.
+# Idioms whose feeling is not that of their words, with the valences that VADER gives them. Phrases
+# that are as often meant literally, such as "in the red", are left for a user's own table.
 IDIOMS = {
-    "back handed": -2.0,
     "bad ass": 1.5,
     "beating heart": 3.1,
-    "blow smoke": -2.0,
-    "blowing smoke": -2.0,
-    "break a leg": 2.0,
     "broken heart": -2.9,
     "bus stop": 0.0,
-    "cooking with gas": 2.0,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "in the black": 2.0,
-    "in the red": -2.0,
     "kiss of death": -1.5,
-    "on the ball": 2.0,
     "the bomb": 3.0,
     "the shit": 3.0,
     "to die for": 3.0,
-    "under the weather": -2.0,
-    "upper hand": 1.0,
     "yeah right": -2.0,
 }
 
@@ -71,10 +60,26 @@ class FullRuleScorer:
     - idioms ("to die for"), hedges ("kind of") and emoji;
     - "no", "least" and any "n't" as negations, but not "at least" or "without doubt";
     - "never so" and "never this" as stress, and boosters in capitals as stronger.
+
+    Tables of `idioms` (phrase, valence) and `emoji` (emoji, valence) add to the built-in ones and
+    overrule them. Of overlapping phrases the first wins, and of those the longest.
     """
 
-    def __init__(self, lexicon: DataFrame, rules: Rules = Rules()) -> None:
+    def __init__(
+        self,
+        lexicon: DataFrame,
+        rules: Rules = Rules(),
+        idioms: DataFrame | None = None,
+        emoji: DataFrame | None = None,
+    ) -> None:
         self._rules = rules
+        own_phrases = [] if idioms is None else [row.phrase for row in idioms.collect()]
+        self._phrases = [*own_phrases, *IDIOMS, *HEDGES, *INTENSIFIERS, *FALSE_NEGATIONS]
+        lexicon = lexicon.select("token", "kind", "valence")
+        for table, token in ((idioms, "phrase"), (emoji, "emoji")):
+            if table is not None:
+                entries = table.select(F.col(token).alias("token"), F.lit("word"), "valence")
+                lexicon = lexicon.join(entries, "token", "left_anti").union(entries)
         self._vocabulary = Vocabulary(_all_roles(lexicon, rules), F.col("token"), F.col("role"))
 
     def score(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
@@ -84,11 +89,10 @@ class FullRuleScorer:
 
     def polarity(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         """Add the score, and the shares of the text that are positive, neutral and negative."""
-        phrases = [*IDIOMS, *HEDGES, *INTENSIFIERS, *FALSE_NEGATIONS]
         spaced, tokens, lowered = F.col("_text"), F.col("_tokens"), F.col("_lowered")
         tokenised = (
             rows.withColumn("_text", _set_emoji_apart(text))
-            .withColumn("_tokens", sentiment.tokens(spaced, phrases))
+            .withColumn("_tokens", sentiment.tokens(spaced, self._phrases))
             .withColumn("_lowered", F.transform(tokens, lambda token: F.lower(token)))
         )
         roles = _roles_in_context(tokens, lowered, F.col("_listed"), self._rules)

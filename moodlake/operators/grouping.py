@@ -29,6 +29,6 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name and, if asked, missing ones null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)

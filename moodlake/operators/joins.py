@@ -15,6 +15,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # A key outside the 10,000 commonest holds less than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
+# Up to this many keys are handed to the Parquet reader, which skips the pages that lack them.
+PUSHED_KEYS = 1000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether every executor can hold a copy."""
@@ -39,6 +42,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` occurs in a batch, which is read more than once."""
+    keys = wanted.select(key).dropna()
+    if isinstance(keys.schema[key].dataType, T.StringType):
+        few = [row[0] for row in keys.take(PUSHED_KEYS + 1)]
+        if len(few) <= PUSHED_KEYS:
+            return table.where(F.col(key).isin(sorted(set(few))))
+    return table.join(broadcast_if_small(keys), key, "left_semi")
+
+
 def choose_join(lookup: DataFrame) -> Join:
     """The join to use for this lookup table, or for any table that is no larger."""
     return _broadcast_join if fits_broadcast(lookup) else _split_join

@@ -91,37 +91,47 @@ def post_volume(posts: DataFrame) -> DataFrame:
     A rollup of two distinct counts would shuffle each row eight times. Here each post and each
     author gathers its own dates, a set no larger than the calendar, and counts once per period.
     """
-    members = posts.where(F.col("post_id").isNotNull()).unpivot(
-        "event_date", ["post_id", "author_id"], "kind", "id"
-    )
     active = (
-        members.where(F.col("id").isNotNull())
+        volume_members(posts)
         .groupBy("kind", "id")
         .agg(F.sort_array(F.collect_set("event_date")).alias("days"))
         .select("kind", "days", F.posexplode("days").alias("index", "date"))
     )
-    date, earlier = F.col("date"), F.get("days", F.col("index") - 1)
+    earlier = F.get("days", F.col("index") - 1)
 
-    def period(grain: str, start: Column, is_first: Column) -> Column:
+    def period(grain: str, start: Column) -> Column:
+        is_first = earlier.isNull() | (earlier < start)
         return F.struct(F.lit(grain).alias("grain"), start.alias("start"), is_first.alias("first"))
 
+    grains = F.array(*(period(*item) for item in period_starts(F.col("date")).items()))
+    return volume_by_period(active.select("kind", F.inline(grains)).where("first"), F.lit(1))
+
+
+def volume_members(posts: DataFrame) -> DataFrame:
+    """What the volume table counts: (`event_date`, `kind`, `id`) for each row's post and author."""
+    identified = posts.where(F.col("post_id").isNotNull())
+    members = identified.unpivot("event_date", ["post_id", "author_id"], "kind", "id")
+    return members.where(F.col("id").isNotNull())
+
+
+def period_starts(date: Column) -> dict[str, Column]:
+    """For each grain of the volume table, the first day of the period that holds the date."""
     month, year = F.trunc(date, "month"), F.trunc(date, "year")
-    grains = F.array(
-        period("day", date, F.lit(True)),
-        period("month", month, earlier.isNull() | (earlier < month)),
-        period("year", year, earlier.isNull() | (earlier < year)),
-        period("all", F.lit(None).cast("date"), earlier.isNull()),
-    )
-    periods = active.select("kind", F.inline(grains)).where("first")
+    return {"day": date, "month": month, "year": year, "all": F.lit(None).cast("date")}
+
+
+def volume_by_period(periods: DataFrame, members: Column) -> DataFrame:
+    """The volume table from rows of `grain`, `start` and `kind` that stand for so many members."""
+
+    def count(kind: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, members)))
+
     # This row counts as neither kind; it keeps the overall total in the result of an empty table.
-    overall = posts.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
+    overall = periods.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     counts = (
         periods.unionByName(overall, allowMissingColumns=True)
         .groupBy("grain", "start")
-        .agg(
-            F.count_if(F.col("kind") == "post_id").alias("posts"),
-            F.count_if(F.col("kind") == "author_id").alias("authors"),
-        )
+        .agg(count("post_id").alias("posts"), count("author_id").alias("authors"))
     )
     return counts.select("grain", *date_parts(F.col("start")), "posts", "authors").select(
         "grain",

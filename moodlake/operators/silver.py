@@ -46,10 +46,15 @@ def to_silver(bronze: DataFrame, languages: Sequence[str] = ENGLISH) -> DataFram
 
 
 def to_deduplicated_silver(bronze: DataFrame, languages: Sequence[str] = ENGLISH) -> DataFrame:
-    """One silver row per identified post, from its latest delivery.
+    """One silver row per identified post, from its latest delivery, which decides the language."""
+    return filter_language(latest_deliveries(bronze, languages), languages).select(*SILVER.names)
 
-    The latest delivery decides the language, too. Rows are refined before they are compared, so
-    the bulky raw status never enters the shuffle, and nor does any text in another language.
+
+def latest_deliveries(bronze: DataFrame, languages: Sequence[str] = ENGLISH) -> DataFrame:
+    """The position and the silver columns of each identified post's latest delivery.
+
+    Rows are refined before they are compared, so the bulky raw status never enters the shuffle.
+    Deliveries in other languages come without their text and counters.
     """
     wanted = F.col("language").isin(*languages)
     deliveries = (
@@ -58,8 +63,7 @@ def to_deduplicated_silver(bronze: DataFrame, languages: Sequence[str] = ENGLISH
         .withColumns({name: F.when(wanted, F.col(name)) for name in ("raw", "content")})
     )
     refined = _refine(deliveries).select(*DELIVERY_ORDER, *SILVER.names)
-    latest = greatest_row(refined, "post_id", DELIVERY_ORDER)
-    return filter_language(latest, languages).select(*SILVER.names)
+    return greatest_row(refined, "post_id", DELIVERY_ORDER)
 
 
 def texts_from_records(records: DataFrame, languages: Sequence[str] = ENGLISH) -> DataFrame:

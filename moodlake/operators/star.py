@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from moodlake.functions.posts import engagement
 from moodlake.functions.times import date_parts
 from moodlake.operators.grouping import greatest_row, union_all
-from moodlake.operators.joins import join_lookup
-from moodlake.schemas import DIM_AUTHORS, FACT_POSTS
+from moodlake.operators.joins import join_lookup, rows_with_keys
+from moodlake.schemas import DIM_AUTHORS, FACT_POSTS, PROVENANCE
 
 Star = Mapping[str, DataFrame]
 
@@ -38,8 +38,9 @@ def dim_tags(posts: DataFrame) -> DataFrame:
 
 
 def fact_posts(posts: DataFrame) -> DataFrame:
-    """Keys, time, client, score and engagement of every row, without its text."""
-    return posts.select(*FACT_POSTS.names)
+    """Keys, time, client, score and engagement of every row, and its scorer where posts name it."""
+    scorer = [name for name in PROVENANCE.names if name in posts.columns]
+    return posts.select(*FACT_POSTS.names, *scorer)
 
 
 def fact_post_tags(posts: DataFrame) -> DataFrame:
@@ -66,8 +67,11 @@ def new_members(members: DataFrame, dimension: DataFrame) -> DataFrame:
     """The rows that a stored dimension lacks, nulls being equal.
 
     A dimension is far larger than a batch, so it is only scanned: just those of its rows that
-    share a hash with one of the batch are shuffled and compared.
+    share a hash with one of the batch are shuffled and compared. Of a dimension of authors that is
+    stored in the order of their ids, a small batch reads only the pages with its own.
     """
+    if "author_id" in members.columns:
+        dimension = rows_with_keys(dimension, members, "author_id")
     digest = F.xxhash64(*members.columns).alias("digest")
     stored, wanted = dimension.select("*", digest), members.select(digest)
     alike = join_lookup(stored, wanted, "digest", "left_semi")
@@ -115,6 +119,14 @@ def daily_totals(star: Star) -> DataFrame:
     return with_tag_rows(totals, star["fact_post_tags"], "event_date")
 
 
+def post_totals(star: Star) -> DataFrame:
+    """Each fact of a star with one row per post, with its engagement and its number of tag rows."""
+    posts = star["fact_posts"].select(
+        "post_id", "author_id", "event_date", "sentiment_score", engagement().alias("engagement")
+    )
+    return with_tag_rows(posts, star["fact_post_tags"], "post_id")
+
+
 def with_tag_rows(rows: DataFrame, post_tags: DataFrame, key: str) -> DataFrame:
     """Add `tag_rows`, the number of bridge rows under each row's unique key."""
     counts = post_tags.groupBy(key).agg(F.count("*").alias("tag_rows"))

@@ -17,7 +17,7 @@ class Vocabulary:
 
     Up to `MAX_INLINE_WORDS` entries travel with the query as a constant, so texts of any number
     are looked up where they lie, with no shuffle, in batches and streams alike. A larger table is
-    joined word by word, which gives the same result but works on batches only.
+    joined word by word, which gives the same result; streams apply it batch by batch.
     """
 
     def __init__(self, table: DataFrame, word: Column, value: Column) -> None:
@@ -48,7 +48,7 @@ class Vocabulary:
 
     def _look_up_by_join(self, rows: DataFrame, words: Column, output: str) -> DataFrame:
         if rows.isStreaming:
-            raise ValueError(f"a stream can be scored with at most {MAX_INLINE_WORDS:,} words")
+            raise ValueError("apply a word table this large to each batch, as stream_enriched does")
         # Rows have no key of their own. Storing the numbers keeps them stable if a task is retried.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
         uses = numbered.select("_row", F.posexplode(words).alias("position", "word"))

@@ -2,19 +2,26 @@
 
 import datetime as dt
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.operators import star
+from moodlake.operators.bronze import DELIVERY_ORDER
+from moodlake.operators.joins import rows_with_keys
 from moodlake.operators.scoring import Scorer, enrich_posts
-from moodlake.operators.silver import to_silver
-from moodlake.plans.gold import build_gold
+from moodlake.operators.silver import (
+    filter_language,
+    latest_deliveries,
+    to_deduplicated_silver,
+    to_silver,
+)
+from moodlake.plans.current_posts import is_deduplicated
+from moodlake.plans.gold import build_gold, refresh_gold_dates
 from moodlake.plans.lake import Lake
 from moodlake.schemas import ENRICHED, SILVER
-from moodlake.session import run_together
-from moodlake.sources import layers
+from moodlake.sources import layers, streamed
+from moodlake.sources.rewrites import finish_rewrites
+from moodlake.sources.scratch import materialize
 
 
 def dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -27,44 +34,54 @@ def dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
 def build_from_bronze(bronze: DataFrame, lake: Lake, scorer: Scorer) -> None:
     """Replace silver, enriched and gold in full with what follows from the bronze rows."""
     spark = bronze.sparkSession
-    layers.write_layer(to_silver(bronze), lake.silver)
-    silver = layers.read_layer(spark, lake.silver, SILVER)
-    layers.write_layer(enrich_posts(silver, scorer), lake.enriched, grouped=True)
+    if is_deduplicated(spark, lake):
+        layers.write_layer(enrich_posts(to_deduplicated_silver(bronze), scorer), lake.enriched)
+    else:
+        layers.write_layer(to_silver(bronze), lake.silver)
+        silver = layers.read_layer(spark, lake.silver, SILVER)
+        layers.write_layer(enrich_posts(silver, scorer), lake.enriched, grouped=True)
     build_gold(spark, lake.enriched, lake.gold)
 
 
 def backfill(bronze: DataFrame, lake: Lake, scorer: Scorer, dates: Collection[dt.date]) -> None:
     """Rebuild the given dates in silver, enriched and both facts; other dates keep their files.
 
-    Only those dates of bronze are read, and one that has no posts any more ends up empty. The
-    dimensions span all dates, so they are rebuilt from their few columns of the enriched layer.
-    Everything derives from bronze: after a stop, run the same backfill again.
+    A date that has no posts any more ends up empty. Everything derives from bronze: after a stop,
+    run the same backfill again.
+
+    A lake that streams build is backfilled between two of their runs, and they carry on without
+    taking its rows for new ones. If a run was left unfinished, the backfill is refused. A lake with
+    one row per post keeps one row per post.
     """
     spark = bronze.sparkSession
+    streamed.require_read(spark, lake.bronze)
     for path in (lake.silver, lake.enriched):
-        layers.require_batch_table(spark, path)
-    chosen = F.col("event_date").isin(list(dates))
-
-    def dates_missing_from(rows: DataFrame) -> set[dt.date]:
-        return set(dates).difference(layers.partition_values(rows, "event_date"))
+        layers.require_rewritable(spark, path)
+        finish_rewrites(spark, path, layers.DATE_COLUMN)
+    dates = sorted(map(str, dates))
+    chosen, one_per_post = F.col("event_date").isin(dates), is_deduplicated(spark, lake)
 
-    refined = to_silver(bronze.where(chosen))
-    without_posts = dates_missing_from(refined)
-    layers.replace_partitions(refined, lake.silver, emptied=without_posts)
-    silver = layers.read_layer_or_empty(spark, lake.silver, SILVER).where(chosen)
-    scored = enrich_posts(silver, scorer)
-    layers.replace_partitions(scored, lake.enriched, emptied=without_posts, grouped=True)
+    posts = _current_posts(bronze, lake, dates) if one_per_post else to_silver(bronze.where(chosen))
+    emptied = set(dates).difference(layers.partition_values(posts, "event_date"))
+    if not one_per_post:
+        layers.replace_partitions(posts, lake.silver, emptied=emptied)
+        posts = layers.read_layer_or_empty(spark, lake.silver, SILVER).where(chosen)
+    scored = enrich_posts(posts, scorer)
+    layers.replace_partitions(scored, lake.enriched, emptied=emptied, grouped=not one_per_post)
+    refresh_gold_dates(spark, lake.enriched, lake.gold, dates)
 
-    enriched = layers.read_layer_or_empty(spark, lake.enriched, ENRICHED)
-    facts, dimensions = star.star_tables(enriched.where(chosen)), star.star_tables(enriched)
 
-    def refresh(name: str) -> None:
-        path = f"{lake.gold}/{name}"
-        if name in star.FACTS:
-            # Each fact has its own empty dates: a date can keep its posts and lose all its tags.
-            emptied = dates_missing_from(facts[name])
-            layers.replace_partitions(facts[name], path, emptied=emptied, grouped=True)
-        else:
-            layers.write_layer(dimensions[name], path, partition_by=None)
+def _current_posts(bronze: DataFrame, lake: Lake, dates: list[str]) -> DataFrame:
+    """The posts whose latest delivery lies in these dates, unless another date holds their row.
 
-    run_together(spark, [partial(refresh, name) for name in (*star.FACTS, *star.DIMENSIONS)])
+    Of the other dates, only ids and positions are read.
+    """
+    chosen, order = F.col("event_date").isin(dates), F.struct(*DELIVERY_ORDER)
+    latest = materialize(filter_language(latest_deliveries(bronze.where(chosen))), "deliveries")
+    others = bronze.where(~chosen).select(F.col("value.id").alias("post_id"), order.alias("order"))
+    rivals = rows_with_keys(others, latest, "post_id").groupBy("post_id")
+    compared = latest.join(rivals.agg(F.max("order").alias("rival")), "post_id", "left")
+    stored = layers.read_layer_or_empty(bronze.sparkSession, lake.enriched, ENRICHED)
+    elsewhere = rows_with_keys(stored.where(~chosen).select("post_id"), latest, "post_id")
+    current = compared.where(F.isnull("rival") | (order > F.col("rival")))
+    return materialize(current.join(elsewhere, "post_id", "left_anti").select(*SILVER.names), "posts")

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.models.serving import Model, score_with_model
 from moodlake.operators.grouping import union_all
 from moodlake.operators.joins import join_lookup
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.schemas import ENRICHED, SILVER
-from moodlake.sources import layers
+from moodlake.sources import appends, layers
 from moodlake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,26 @@ def enrich_layer(spark: SparkSession, silver_path: str, enriched_path: str, scor
     return written
 
 
+def enrich_with_model(
+    spark: SparkSession,
+    silver_path: str,
+    enriched_path: str,
+    model: Model,
+    fallback: Scorer | None = None,
+) -> None:
+    """Score all of silver with a versioned model, and replace the enriched layer.
+
+    The layer is touched only once all posts are scored, and not at all if the model failed on each.
+    """
+    layers.require_apart(spark, silver_path, enriched_path)
+    silver = layers.spread(layers.read_layer(spark, silver_path, SILVER), silver_path)
+    with scratch_scope(spark):
+        scored = materialize(score_with_model(silver, model, fallback), "scored-posts")
+        if scored.agg(F.bool_and("used_fallback")).first()[0]:
+            raise RuntimeError(f"model {model.version} scored none of the posts")
+        layers.write_layer(scored.drop("used_fallback"), enriched_path)
+
+
 def enrich_new_posts(
     silver: DataFrame, enriched_path: str, scorer: Scorer, history: DataFrame | None = None
 ) -> None:
@@ -39,16 +60,18 @@ def enrich_new_posts(
 
     `history` holds further scored posts that are kept elsewhere, such as an archive. Rows without
     an id cannot be recognised later and are skipped. The layers are compared by their ids alone;
-    the new ones, usually few, then pick out their rows.
+    the new ones, usually few, then pick out their rows. Those go in all together or not at all.
     """
     spark = silver.sparkSession
+    layers.require_batch_table(spark, enriched_path)
+    loads = appends.batch_count(spark, enriched_path)
     scored = [layers.read_layer_or_empty(spark, enriched_path, ENRICHED)]
     if history is not None:
         scored.append(history)
     with scratch_scope(spark):
         new_ids = materialize(_unscored_ids(silver, scored), "new-posts")
         new = join_lookup(silver, new_ids, "post_id", "left_semi")
-        layers.append_to_layer(enrich_posts(new, scorer), enriched_path)
+        appends.append_once(enrich_posts(new, scorer), enriched_path, loads)
 
 
 def _unscored_ids(silver: DataFrame, scored: list[DataFrame]) -> DataFrame:

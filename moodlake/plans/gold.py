@@ -1,6 +1,6 @@
 """Building the gold layer: the star schema and the pre-aggregated dashboard tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from moodlake.operators import marts, star
 from moodlake.operators.grouping import union_all
 from moodlake.session import run_together
 from moodlake.sources import files, layers
+from moodlake.sources.appends import append_once
 from moodlake.sources.scratch import materialize
 
 POSTS_VIEW = "v_silver_posts"
@@ -68,7 +69,7 @@ def build_gold(spark: SparkSession, posts_path: str, gold_path: str) -> None:
 def extend_gold(gold_path: str, posts: DataFrame, batch_id: int) -> None:
     """Add a numbered batch of posts to the star tables, which then equal a build from all batches.
 
-    The same batch can be added again after a stop: its facts replace themselves, and dimensions
+    The same batch can be added again after a stop: its facts go in only once, and dimensions
     only gain the rows they lack. Dimensions go first, so readers never see a fact without them.
     """
     spark = posts.sparkSession
@@ -77,15 +78,44 @@ def extend_gold(gold_path: str, posts: DataFrame, batch_id: int) -> None:
     def extend_dimension(name: str) -> None:
         path = f"{gold_path}/{name}"
         stored = layers.read_layer_or_empty(spark, path, schemas.STAR[name])
-        layers.append_to_layer(star.new_members(tables[name], stored), path, partition_by=None)
+        members = star.new_members(tables[name], stored)
+        layers.append_to_layer(_in_key_order(members), path, partition_by=None)
 
     def extend_fact(name: str) -> None:
-        layers.append_once(tables[name], f"{gold_path}/{name}", batch_id, grouped=True)
+        append_once(tables[name], f"{gold_path}/{name}", batch_id, grouped=True)
 
     run_together(spark, [partial(extend_dimension, name) for name in star.DIMENSIONS])
     run_together(spark, [partial(extend_fact, name) for name in star.FACTS])
 
 
+def refresh_gold_dates(
+    spark: SparkSession, posts_path: str, gold_path: str, dates: Collection[object]
+) -> None:
+    """Replace the given dates of both facts from the enriched layer; others keep their files.
+
+    The dimensions span all dates, so they are rebuilt from their few columns of that layer.
+    """
+    posts = layers.read_layer_or_empty(spark, posts_path, schemas.ENRICHED)
+    dates = sorted(map(str, dates))
+    facts = star.star_tables(posts.where(F.col("event_date").isin(dates)))
+    dimensions = star.star_tables(posts)
+
+    def refresh(name: str) -> None:
+        path = f"{gold_path}/{name}"
+        if name in star.FACTS:
+            # Each fact has its own empty dates: a date can keep its posts and lose all its tags.
+            emptied = set(dates).difference(layers.partition_values(facts[name], "event_date"))
+            layers.replace_partitions(facts[name], path, emptied=emptied, grouped=True)
+        else:
+            layers.write_layer(_in_key_order(dimensions[name]), path, partition_by=None)
+
+    run_together(spark, [partial(refresh, name) for name in (*star.FACTS, *star.DIMENSIONS)])
+
+
+def _in_key_order(dimension: DataFrame) -> DataFrame:
+    return dimension.sortWithinPartitions(dimension.columns[0])
+
+
 def read_gold(spark: SparkSession, gold_path: str) -> star.Star:
     """The five stored star tables by name."""
     reads = [

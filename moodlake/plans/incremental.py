@@ -1,31 +1,37 @@
 """Aggregates over distinct posts that are kept current load by load."""
 
-import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodlake import schemas
-from moodlake.functions.posts import is_negative
-from moodlake.operators.joins import broadcast_if_small
-from moodlake.operators.marts import post_scores, tag_uses
-from moodlake.sources import layers
+from moodlake.functions.posts import is_negative, is_positive
+from moodlake.operators.joins import rows_with_keys
+from moodlake.operators.marts import tag_uses
+from moodlake.session import run_together
+from moodlake.sources import appends, layers
+from moodlake.sources.rewrites import finish_rewrites, rewrite_partitions
 from moodlake.sources.scratch import materialize, scratch_scope
 
+_PEAKS = ("sentiment_score", "engagement")
+_CONTENT = {"ledger": schemas.LEDGER_ENTRY, "summary": schemas.RUNNING_TOTALS}
+
 
 @dataclass(frozen=True)
 class IncrementalAggregate:
     """A summary table under `root` in which each post counts once per group, at its best score.
 
     Any post may come again, however late, so a ledger beside the summary notes each post's arrival
-    in a group and every rise of its score. The ledger is Parquet, not executor state, and can grow
-    freely. Its entries simply add up, so a load scans the dates it touches without regrouping
-    their posts. Loading a batch again, as after a stop, enters only what is still missing.
+    in a group and every rise of its score or engagement. A load looks its posts up there, and then
+    only appends: their entries to the ledger, and signed changes of the totals to the summary.
+    So it writes in proportion to the batch, and loading a batch again adds nothing. `read` adds the
+    changes up, and `compact`, run on a schedule, folds them for good.
 
-    `group` must include `event_date`. `measures` are any of `posts`, `avg_sentiment` and
-    `negative_posts`.
+    A `group` with `event_date` is stored by date. `measures` are any of `posts`, `avg_sentiment`,
+    `positive_posts`, `neutral_posts`, `negative_posts` and `engagement`.
     """
 
     root: str
@@ -33,52 +39,108 @@ class IncrementalAggregate:
     measures: tuple[str, ...]
 
     def load(self, rows: DataFrame) -> None:
-        """Absorb rows that have the group's columns, a `post_id` and a `sentiment_score`."""
+        """Absorb rows with the group's columns, `post_id`, and what the measures are taken from."""
         spark = rows.sparkSession
+        loads = self._finish_earlier_work(spark)
+        given = rows.unionByName(self._empty(spark, "ledger"), allowMissingColumns=True)
         with scratch_scope(spark):
-            batch = materialize(post_scores(rows, *self.group.names), "batch")
-            dates = layers.partition_values(batch, "event_date")
-            if dates:
-                entries = self._news(batch, self._ledger(spark, dates))
-                layers.append_to_layer(entries, f"{self.root}/ledger")
-                summary = self._add_up(self._ledger(spark, dates))
-                layers.replace_partitions(summary, f"{self.root}/summary")
+            batch = materialize(self._peaks(given.withColumn("bucket", F.lit(0))), "batch")
+            if not (touched := layers.partition_values(batch, self._partition)):
+                return
+            ledger = self._stored(spark, "ledger").where(F.col(self._partition).isin(touched))
+            news = self._news(batch, rows_with_keys(ledger, batch, "post_id") if loads else ledger)
+            news = materialize(news, "news") if loads else news
+            parts = {"ledger": news.drop("old"), "summary": self._changes(news)}
+
+            def write(folder: str, name: str) -> None:
+                arranged = self._arranged(parts[name])
+                layers.save(arranged, f"{folder}/{name}", "append", self._partition, grouped=True)
+
+            def write_both(folder: str) -> None:
+                run_together(spark, [partial(write, folder, name) for name in parts])
+
+            appends.add_files_once(spark, self.root, loads, write_both)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored summary."""
-        schema = self._add_up(layers.empty_table(spark, self._ledger_schema)).schema
-        return layers.read_layer_or_empty(spark, f"{self.root}/summary", schema)
+        """One row per group, with its measures."""
+        polar = F.col("positive_posts") + F.col("negative_posts")
+        derived = {
+            "avg_sentiment": F.try_divide("score_sum", "scored_posts"),
+            "neutral_posts": F.col("scored_posts") - polar,
+        }
+        totals = self._totals(self._stored(spark, "summary"))
+        return totals.withColumns(derived).select(*self.group.names, *self.measures)
+
+    def compact(self, spark: SparkSession) -> None:
+        """In the partitions that loads have added to, leave one row per post and one per group."""
+        self._finish_earlier_work(spark)
+        for name, fold in {"ledger": self._peaks, "summary": self._totals}.items():
+            path = f"{self.root}/{name}"
+            if grown := layers.appended_partitions(spark, path, self._partition):
+                folded = fold(self._stored(spark, name).where(F.col(self._partition).isin(grown)))
+                rewrite_partitions(folded, path, self._partition, grown, self._arranged)
 
     @property
-    def _ledger_schema(self) -> StructType:
-        return StructType([*self.group, *schemas.LEDGER_ENTRY])
-
-    def _ledger(self, spark: SparkSession, dates: list[dt.date]) -> DataFrame:
-        entries = layers.read_layer_or_empty(spark, f"{self.root}/ledger", self._ledger_schema)
-        return entries.where(F.col("event_date").isin(dates))
-
-    def _news(self, batch: DataFrame, ledger: DataFrame) -> DataFrame:
-        """Ledger entries for the posts that are new to their group or now score higher there."""
-        key = [*self.group.names, "post_id"]
-        earlier = ledger.join(broadcast_if_small(batch.select("post_id")), "post_id", "left_semi")
-        known = earlier.groupBy(key).agg(
-            F.lit(False).alias("is_new"), F.max("sentiment_score").alias("old_score")
-        )
-        entries = batch.join(known, key, "left").fillna({"is_new": True})
-        has_risen = ~F.greatest("sentiment_score", "old_score").eqNullSafe(F.col("old_score"))
-        return entries.where(F.col("is_new") | has_risen)
-
-    def _add_up(self, ledger: DataFrame) -> DataFrame:
-        """Each entry adds its own score and takes back the one it replaces."""
-        new, old = F.col("sentiment_score"), F.col("old_score")
-        score_sum, scored_posts = F.sum(new - F.zeroifnull(old)), F.count(new) - F.count(old)
-        measures = {
-            "posts": F.count_if("is_new"),
-            "avg_sentiment": F.try_divide(score_sum, scored_posts),
-            "negative_posts": F.count_if(is_negative(new)) - F.count_if(is_negative(old)),
-        }
-        groups = ledger.groupBy(*self.group.names)
-        return groups.agg(*(measures[name].alias(name) for name in self.measures))
+    def _partition(self) -> str:
+        return layers.DATE_COLUMN if layers.DATE_COLUMN in self.group.names else "bucket"
+
+    @property
+    def _key(self) -> StructType:
+        bucket = schemas.BUCKET if self._partition == "bucket" else []
+        return StructType([*self.group, *bucket])
+
+    def _empty(self, spark: SparkSession, name: str) -> DataFrame:
+        return layers.empty_table(spark, StructType([*self._key, *_CONTENT[name]]))
+
+    def _stored(self, spark: SparkSession, name: str) -> DataFrame:
+        schema = StructType([*self._key, *_CONTENT[name]])
+        return layers.read_layer_or_empty(spark, f"{self.root}/{name}", schema)
+
+    def _finish_earlier_work(self, spark: SparkSession) -> int:
+        """Complete what a stop left half done, and return the number of loads so far."""
+        for name in _CONTENT:
+            finish_rewrites(spark, f"{self.root}/{name}", self._partition)
+        return appends.batch_count(spark, self.root)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Ledger files are sorted by post, so that a lookup can skip most of their pages."""
+        order = [name for name in (self._partition, "post_id") if name in rows.columns]
+        return layers.group_for_writing(rows, self._partition).sortWithinPartitions(order)
+
+    def _peaks(self, rows: DataFrame) -> DataFrame:
+        posts = rows.where(F.col("post_id").isNotNull()).groupBy(*self._key.names, "post_id")
+        return posts.agg(*(F.max(name).alias(name) for name in _PEAKS))
+
+    def _totals(self, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in schemas.RUNNING_TOTALS.names]
+        return changes.groupBy(*self._key.names).agg(*sums)
+
+    def _news(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The posts that are new to their group or have risen there, with their `old` peaks."""
+        key, old = F.struct(*self._key.names, "post_id").alias("key"), F.col("old")
+        known = self._peaks(earlier).select(key, F.struct(*_PEAKS).alias("old"))
+        risen = {name: F.greatest(name, old[name]) for name in _PEAKS}
+        entries = batch.select("*", key).join(known, "key", "left").withColumns(risen)
+        return entries.where(~old.eqNullSafe(F.struct(*_PEAKS))).drop("key")
+
+    def _changes(self, news: DataFrame) -> DataFrame:
+        """Each post adds what it counts for now, and takes back what it counted for before."""
+
+        def worth(peaks: Column) -> dict[str, Column]:
+            score = peaks["sentiment_score"]
+            amounts = {
+                "posts": peaks.isNotNull(),
+                "scored_posts": score.isNotNull(),
+                "score_sum": score,
+                "positive_posts": is_positive(score),
+                "negative_posts": is_negative(score),
+                "engagement": peaks["engagement"],
+            }
+            fields = schemas.RUNNING_TOTALS
+            return {f.name: F.zeroifnull(amounts[f.name].cast(f.dataType)) for f in fields}
+
+        now, before = worth(F.struct(*_PEAKS)), worth(F.col("old"))
+        return self._totals(news.withColumns({name: now[name] - before[name] for name in now}))
 
 
 def tag_days_table(root: str) -> IncrementalAggregate:

@@ -10,6 +10,7 @@ from moodlake.functions.posts import engagement
 from moodlake.operators.joins import join_lookup
 from moodlake.schemas import SILVER
 from moodlake.sources import files, layers
+from moodlake.sources.appends import finish_appends
 from moodlake.sources.rewrites import finish_rewrites, rewrite_partitions
 from moodlake.sources.scratch import materialize
 
@@ -30,7 +31,8 @@ def expire_dates(spark: SparkSession, path: str, before: dt.date) -> list[str]:
     archived or purged by whoever owns the storage.
     """
     dates = layers.stored_partitions(spark, path)
-    expired = [date for date in dates if date < before.isoformat()]
+    # Years after 9999 are written with a plus sign, which sorts before all digits.
+    expired = [date for date in dates if date < before.isoformat() and not date.startswith("+")]
     if dates:
         layers.mark_expired(spark, path, before)
     return [f"{layers.DATE_COLUMN}={date}" for date in expired]
@@ -67,12 +69,14 @@ def compact_layer(
     """Merge each date's small files; returns `files_before` and `files_after` per date.
 
     By default the layer is compacted in place, and only dates with surplus files are rewritten.
-    A layer that a stream appends to must be compacted `into` a copy; each run then copies only
-    the dates that have grown. Either way a run that was stopped is finished by the next one.
+    Do that between two runs of the streams that write and read it; they carry on unaffected. A
+    layer with the log of Spark's file sink must be compacted `into` a copy; each run then copies
+    only the dates that have grown. Either way a run that was stopped is finished by the next one.
     """
     if into is None:
-        layers.require_batch_table(spark, path)
-        finish_rewrites(spark, path, schema, layers.DATE_COLUMN)
+        layers.require_plain_table(spark, path)
+        finish_appends(spark, path)
+        finish_rewrites(spark, path, layers.DATE_COLUMN)
     else:
         layers.require_apart(spark, path, into)
     wanted = F.least("files", F.ceil(F.col("bytes") / target_bytes))
@@ -106,7 +110,7 @@ def compact_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def _merge_files(due: DataFrame, path: str, schema: StructType, into: str | None) -> None:
     """Write each due date in at most its `wanted` number of files."""
-    files_by_date = dict(due.collect())
+    files_by_date = dict(due.select(F.col("event_date").cast("string"), "wanted").collect())
     if not files_by_date:
         return
 
@@ -116,7 +120,7 @@ def _merge_files(due: DataFrame, path: str, schema: StructType, into: str | None
         return (
             join_lookup(rows.withColumn("place", place), due, "event_date")
             .repartition(sum(files_by_date.values()), "event_date", F.pmod("place", "wanted"))
-            .select(*schema.names)
+            .select(*rows.columns)
         )
 
     layer = layers.read_layer(due.sparkSession, path, schema)

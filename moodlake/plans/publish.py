@@ -23,7 +23,7 @@ def publish_pages(pages: DataFrame, topic: Topic, cursors_path: str) -> None:
 def advance_cursors(pages: DataFrame, cursors: DataFrame, cursors_path: str) -> DataFrame:
     """Move `cursors` past the ids on the pages and save them; returns old and new side by side."""
     moved = materialize(timeline.next_cursor(pages, cursors), "cursors")
-    _cursor_table(cursors_path).upsert(moved.withColumn("bucket", F.lit(0)))
+    _cursor_table(cursors_path).merge(moved.withColumn("bucket", F.lit(0)))
     return moved
 
 

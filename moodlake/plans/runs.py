@@ -12,13 +12,16 @@ from moodlake import schemas
 from moodlake.operators import quality
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.operators.silver import to_deduplicated_silver
+from moodlake.plans.current_posts import is_deduplicated, mark_deduplicated
 from moodlake.plans.gold import build_gold
 from moodlake.plans.lake import Lake
-from moodlake.sources import layers
+from moodlake.sources import files, layers
+from moodlake.sources.appends import batch_count
 from moodlake.sources.tables import literal_table
 from moodlake.sources.topics import Topic
 from moodlake.streaming.ingest import (
     stream_bronze,
+    stream_current_posts,
     stream_enriched,
     stream_gold,
     stream_pages,
@@ -29,39 +32,70 @@ log = logging.getLogger(__name__)
 
 
 def run_from_topic(
-    spark: SparkSession, topic: Topic, lake: Lake, scorer: Scorer, *, rebuild_gold: bool = True
+    spark: SparkSession,
+    topic: Topic,
+    lake: Lake,
+    scorer: Scorer,
+    *,
+    rebuild_gold: bool = True,
+    deduplicate: bool = False,
 ) -> None:
     """Carry all unread records through bronze, silver and scoring to gold.
 
     Each stage reads what the one before wrote and keeps a checkpoint, so a run that is started
     again, after a stop or on a schedule, handles each record exactly once. Without `rebuild_gold`,
     gold too gains only the new posts, which is the choice for a long history.
+
+    With `deduplicate`, enriched and gold hold only each post's latest delivery, and there is no
+    separate silver layer. A lake's first run decides this for good.
     """
     checkpoints = lake.checkpoints
-    stream_bronze(topic.stream(spark), lake.bronze, f"{checkpoints}/bronze").awaitTermination()
-    stream_silver(spark, lake.bronze, lake.silver, f"{checkpoints}/silver").awaitTermination()
-    stream_enriched(
-        spark, lake.silver, lake.enriched, f"{checkpoints}/enriched", scorer
-    ).awaitTermination()
-    if rebuild_gold:
-        build_gold(spark, lake.enriched, lake.gold)
+    _settle_mode(spark, lake, deduplicate)
+    records = topic.stream(spark)
+    stream_bronze(records, lake.bronze, f"{checkpoints}/bronze", rewritable=True).awaitTermination()
+    if deduplicate:
+        stream_current_posts(
+            spark, lake, f"{checkpoints}/current", scorer, with_gold=not rebuild_gold
+        ).awaitTermination()
     else:
+        stream_silver(spark, lake.bronze, lake.silver, f"{checkpoints}/silver").awaitTermination()
+        stream_enriched(
+            spark, lake.silver, lake.enriched, f"{checkpoints}/enriched", scorer
+        ).awaitTermination()
+
+    if not (rebuild_gold or deduplicate):
         stream_gold(spark, lake.enriched, lake.gold, f"{checkpoints}/gold").awaitTermination()
+    elif rebuild_gold or not files.exists(spark, lake.gold):
+        _rebuild_gold_if_behind(spark, lake)
 
 
 def run_from_timeline(
-    spark: SparkSession,
-    pages_path: str,
-    topic: Topic,
-    lake: Lake,
-    scorer: Scorer,
-    *,
-    rebuild_gold: bool = True,
+    spark: SparkSession, pages_path: str, topic: Topic, lake: Lake, scorer: Scorer, **modes: bool
 ) -> None:
-    """Publish the unread timeline pages to the topic, then run the other four stages."""
+    """Publish the unread timeline pages to the topic, then go on as `run_from_topic` does."""
     cursors, checkpoint = f"{lake.checkpoints}/cursors", f"{lake.checkpoints}/publish"
     stream_pages(spark, pages_path, topic, cursors, checkpoint).awaitTermination()
-    run_from_topic(spark, topic, lake, scorer, rebuild_gold=rebuild_gold)
+    run_from_topic(spark, topic, lake, scorer, **modes)
+
+
+def _settle_mode(spark: SparkSession, lake: Lake, deduplicate: bool) -> None:
+    if is_deduplicated(spark, lake):
+        if not deduplicate:
+            raise ValueError("this lake keeps one row per post, so its runs must deduplicate")
+    elif deduplicate:
+        if files.exists(spark, f"{lake.checkpoints}/enriched"):
+            raise ValueError("this lake keeps every delivery; deduplicate into another one")
+        mark_deduplicated(spark, lake)
+
+
+def _rebuild_gold_if_behind(spark: SparkSession, lake: Lake) -> None:
+    """Rebuild gold unless it is whole, and enriched has gained no batch and no marker since."""
+    state = f"{batch_count(spark, lake.enriched)}-{files.count_in(spark, lake.enriched, '_*')}"
+    built = f"{lake.checkpoints}/gold_builds/{state}"
+    whole = files.count_in(spark, lake.gold, f"{{{','.join(schemas.STAR)}}}/_SUCCESS")
+    if whole < len(schemas.STAR) or not files.exists(spark, built):
+        build_gold(spark, lake.enriched, lake.gold)
+        files.touch(spark, built)
 
 
 @dataclass(frozen=True)
@@ -115,6 +149,7 @@ def checked_run(
 
 def _write_deduplicated(spark: SparkSession, lake: Lake, scorer: Scorer) -> None:
     layers.require_apart(spark, lake.bronze, lake.enriched)
+    _settle_mode(spark, lake, deduplicate=True)
     bronze = layers.spread(layers.read_layer(spark, lake.bronze, schemas.BRONZE), lake.bronze)
     layers.write_layer(enrich_posts(to_deduplicated_silver(bronze), scorer), lake.enriched)
 

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from moodlake import schemas
 from moodlake.operators.authors import SNAPSHOT_ORDER, latest_snapshots
 from moodlake.operators.grouping import greatest_row
-from moodlake.operators.joins import broadcast_if_small
-from moodlake.sources import layers
+from moodlake.operators.joins import broadcast_if_small, rows_with_keys
+from moodlake.sources import appends, files, layers
 from moodlake.sources.rewrites import finish_rewrites, rewrite_partitions
-from moodlake.sources.scratch import materialize
+from moodlake.sources.scratch import materialize, scratch_scope
 
 AUTHOR_BUCKETS = 16
 
@@ -27,6 +27,9 @@ _FACT_ORDER = (
     "author_id",
 )
 
+_CHANGES = "_changes"
+_MERGED = "_merged_"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -34,6 +37,11 @@ class KeyedTable:
 
     With `newer_by`, an incoming row replaces a stored one only if it is strictly greater by those
     columns; otherwise it always does.
+
+    `upsert` only appends the batch, under a version number, to a hidden folder of changes. `read`
+    lays those over the table, and `compact`, run on a schedule, merges them in. Until then, readers
+    of the plain folder see the table as it was. `merge` does both steps at once, for small tables.
+    All three can be interrupted at any point and simply be run again.
     """
 
     path: str
@@ -43,49 +51,109 @@ class KeyedTable:
     newer_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; none before the first upsert."""
-        return layers.read_layer_or_empty(spark, self.path, self.schema)
+        """The current rows; none before the first upsert. Only changed keys are shuffled."""
+        base = self._base(spark)
+        if not files.exists(spark, self._changes_path(spark)):
+            return base
+        changes = self._changes(spark)
+        changed = broadcast_if_small(changes.select(self.key))
+        current = self._winners(base.join(changed, self.key, "left_semi"), changes)
+        unchanged = base.join(changed, self.key, "left_anti")
+        return current.select(*self.schema.names).unionByName(unchanged)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that these rows have."""
+        spark = keys.sparkSession
+        self._finish_earlier_work(spark)
+        return self._winners(self._base(spark), self._changes(spark), keys).select(*self.schema.names)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch of unique keys; return the changed keys as `inserted` or `updated`.
+        """Take in a batch of unique keys, without reading or rewriting anything stored.
 
-        Only partitions that gain or lose a row are rewritten, and for a batch of modest size the
-        stored keys are scanned but not shuffled. An upsert that was interrupted at any point can
-        simply be run again.
+        Returns the changed keys as `inserted` or `updated`; only using that scans the table.
         """
-        spark = batch.sparkSession
-        batch = batch.select(*self.schema.names)
-        finish_rewrites(spark, self.path, self.schema, self.partition_by)
+        spark, batch = batch.sparkSession, batch.select(*self.schema.names)
+        version = self._finish_earlier_work(spark) + 1
         if not layers.is_partitioned(spark, self.path, self.partition_by):
-            layers.append_to_layer(batch, self.path, self.partition_by)
-            return self.read(spark).select(self.key, F.lit("inserted").alias("outcome"))
-
-        stored = self.read(spark)
-        changes = materialize(self._changes(stored, materialize(batch, "batch")), "changes")
-        touched = layers.partition_values(changes, self.partition_by, "old_partition")
-        if touched:
-            in_touched = stored.where(F.col(self.partition_by).isin(touched))
-            replaced = broadcast_if_small(changes.select(self.key))
-            kept = in_touched.join(replaced, self.key, "left_anti")
-            content = kept.unionByName(changes.drop("old_partition"))
-            rewrite_partitions(content, self.path, self.partition_by, touched)
-        outcome = F.when(F.isnull("old_partition"), "inserted").otherwise("updated")
-        return changes.select(self.key, outcome.alias("outcome"))
+            appends.append_once(batch, self.path, appends.batch_count(spark, self.path), self.partition_by)
+            return self._base(spark).select(self.key, F.lit("inserted").alias("outcome"))
+
+        versioned = batch.withColumn("version", F.lit(version)).sortWithinPartitions(self.key)
+        appends.append_once(versioned, self._changes_path(spark), version, partition_by=None)
+        changes = self._changes(spark)
+        keys = changes.where(F.col("version") == version).select(self.key)
+        winners = self._winners(self._base(spark).join(keys, self.key, "left_semi"), changes)
+        outcome = F.when(F.col("versions") == 1, "inserted").otherwise("updated")
+        return winners.where(F.col("version") == version).select(self.key, outcome.alias("outcome"))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the changes in, rewriting only the partitions that gain or lose a row."""
+        if not self._finish_earlier_work(spark):
+            return
+        changes, generation = self._changes(spark), self._generation(spark)
+        self._rewrite_with(changes)
+        files.touch(spark, f"{self.path}/{_CHANGES}/{_MERGED}{generation}")
+
+    def merge(self, batch: DataFrame) -> None:
+        """Take in a batch of unique keys so that readers of the plain folder see it at once."""
+        spark = batch.sparkSession
+        self.compact(spark)
+        if layers.is_partitioned(spark, self.path, self.partition_by):
+            versioned = batch.select(*self.schema.names, F.lit(1).alias("version"))
+            self._rewrite_with(materialize(versioned, "batch"))
+        else:
+            self.upsert(batch)
 
     def with_outcomes(self, changes: DataFrame) -> DataFrame:
-        """The stored rows with what an upsert did to each: `inserted`, `updated` or `kept`."""
+        """The current rows with what an upsert did to each: `inserted`, `updated` or `kept`."""
         rows = self.read(changes.sparkSession)
         return rows.join(changes, self.key, "left").fillna({"outcome": "kept"})
 
-    def _changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The batch rows that win, each with the partition its key is stored in now, if any."""
-        known = stored.join(broadcast_if_small(batch.select(self.key)), self.key, "left_semi")
-        old = [self.key, F.col(self.partition_by).alias("old_partition")]
-        if not self.newer_by:
-            return batch.join(known.select(*old), self.key, "left")
-        rank = F.struct(*self.newer_by)
-        matched = batch.join(known.select(*old, rank.alias("old_rank")), self.key, "left")
-        return matched.where(F.isnull("old_rank") | (rank > F.col("old_rank"))).drop("old_rank")
+    def _base(self, spark: SparkSession) -> DataFrame:
+        return layers.read_layer_or_empty(spark, self.path, self.schema)
+
+    def _generation(self, spark: SparkSession) -> int:
+        return files.count_in(spark, f"{self.path}/{_CHANGES}", f"{_MERGED}*")
+
+    def _changes_path(self, spark: SparkSession) -> str:
+        """Each compaction starts a new folder. Earlier ones are never read, and can be purged."""
+        return f"{self.path}/{_CHANGES}/{self._generation(spark)}"
+
+    def _changes(self, spark: SparkSession) -> DataFrame:
+        schema = StructType([*self.schema, *schemas.VERSION])
+        return layers.read_layer_or_empty(spark, self._changes_path(spark), schema)
+
+    def _finish_earlier_work(self, spark: SparkSession) -> int:
+        """Complete what a stop left half done, and return the number of unmerged batches."""
+        appends.finish_appends(spark, self.path)
+        finish_rewrites(spark, self.path, self.partition_by)
+        return appends.batch_count(spark, self._changes_path(spark))
+
+    def _winners(self, base: DataFrame, changes: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Per key the row that counts, its `version`, the number of `versions`, and `old_partition`."""
+        rows = base.withColumn("version", F.lit(0)).unionByName(changes)
+        rows = rows if keys is None else rows_with_keys(rows, keys, self.key)
+        version = F.col("version")
+        rank = F.struct(*self.newer_by, -version if self.newer_by else version)
+        winners = rows.groupBy(self.key).agg(
+            F.max_by(F.struct(*rows.columns), rank).alias("row"),
+            F.count("*").alias("versions"),
+            F.max(F.when(version == 0, F.col(self.partition_by))).alias("old_partition"),
+        )
+        return winners.select("row.*", "versions", "old_partition")
+
+    def _rewrite_with(self, changes: DataFrame) -> None:
+        spark = changes.sparkSession
+        base = self._base(spark)
+        with scratch_scope(spark):
+            winners = self._winners(base, changes, keys=changes).where(F.col("version") > 0)
+            winners = materialize(winners, "changes")
+            if touched := layers.partition_values(winners, self.partition_by, "old_partition"):
+                in_touched = base.where(F.col(self.partition_by).isin(touched))
+                replaced = broadcast_if_small(winners.select(self.key))
+                kept = in_touched.join(replaced, self.key, "left_anti")
+                content = winners.select(*self.schema.names).unionByName(kept)
+                rewrite_partitions(content, self.path, self.partition_by, touched)
 
 
 def hash_bucket(key: str, buckets: int) -> Column:

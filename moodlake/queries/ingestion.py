@@ -12,7 +12,7 @@ from moodlake.operators import bronze, silver, timeline
 from moodlake.plans import maintenance, publish, quarantine
 from moodlake.queries.checks import AS_OF
 from moodlake.sources.layers import read_layer_or_empty, write_layer
-from moodlake.sources.scratch import discard, materialize, scratch_folder
+from moodlake.sources.scratch import materialize, scratch_folder
 from moodlake.sources.tables import find_table, read_spread, read_table
 from moodlake.sources.topics import FolderTopic
 from moodlake.streaming import ingest
@@ -81,9 +81,7 @@ def bronze_retention(
         return maintenance.rows_per_date(read_layer_or_empty(spark, path, schemas.BRONZE), name)
 
     before = materialize(count_rows("rows_before"), "row-counts")
-    # This run wrote the layer, so it may also purge the folders that have been taken out of it.
-    for folder in maintenance.expire_dates(spark, path, first_kept):
-        discard(spark, path, folder)
+    maintenance.expire_dates(spark, path, first_kept)
     return before.join(count_rows("rows_after"), "event_date", "left").select(
         "event_date",
         (F.col("event_date") < F.lit(first_kept)).alias("expired"),

@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.posts import sentiment_label
 from moodlake.models import serving
+from moodlake.models.pretrained import onnx_model
 from moodlake.models.word_model import WordModel
 from moodlake.operators import ratings, scoring
 from moodlake.operators.full_rules import FullRuleScorer
 from moodlake.plans import enrich
 from moodlake.schemas import ENRICHED
+from moodlake.sources import files
 from moodlake.sources.layers import read_layer_or_empty
 from moodlake.sources.scratch import scratch_folder
-from moodlake.sources.tables import find_table, read_spread, read_table
+from moodlake.sources.tables import find_table, read_optional_table, read_spread, read_table
 
 CURRENT_MODEL = "m1"
 NEXT_MODEL = "m2"
 NEXT_MODEL_PERCENT = 20
 
+# The folder beside the tables that may hold an ONNX network and its tokenizer.
+NETWORK_FOLDER = "sentiment_network"
+
 
 def rule_scorer(spark: SparkSession, data_dir: str) -> scoring.RuleScorer:
     """The rule-based scorer with the folder's lexicon."""
     return scoring.RuleScorer(read_table(spark, data_dir, "valence_lexicon"))
 
 
-def _word_model(spark: SparkSession, data_dir: str, version: str) -> WordModel:
+def word_model(spark: SparkSession, data_dir: str, version: str) -> WordModel:
+    """One version out of the folder's word weights."""
     return WordModel(read_table(spark, data_dir, "model_weights"), version)
 
 
@@ -52,7 +58,11 @@ def enrich_new_posts_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver post's score and polarity shares, with idioms, emoji and special negations."""
     posts = _silver(spark, data_dir).select("post_id", "event_date", "clean_content")
-    scorer = FullRuleScorer(read_table(spark, data_dir, "valence_lexicon"))
+    scorer = FullRuleScorer(
+        read_table(spark, data_dir, "valence_lexicon"),
+        idioms=read_optional_table(spark, data_dir, "idiom_valences"),
+        emoji=read_optional_table(spark, data_dir, "emoji_valences"),
+    )
     return scorer.polarity(posts, F.col("clean_content"), "sentiment_score")
 
 
@@ -66,20 +76,36 @@ def label_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_model_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver scored by the next word model, and by the rules where that model fails."""
     posts = _silver(spark, data_dir).select("post_id", "event_date", "clean_content")
-    model = _word_model(spark, data_dir, NEXT_MODEL)
+    model = word_model(spark, data_dir, NEXT_MODEL)
+    return serving.score_with_model(posts, model, rule_scorer(spark, data_dir))
+
+
+def score_with_pretrained_model(
+    spark: SparkSession, data_dir: str, model: serving.Model | None = None
+) -> DataFrame:
+    """Every silver post scored by the given network, service or other model, with its version.
+
+    The default is the network in the folder `sentiment_network`, and where there is none the
+    current stored word model. Posts on which the model fails are scored by the rules.
+    """
+    network = f"{data_dir}/{NETWORK_FOLDER}"
+    if model is None and files.exists(spark, network):
+        model = onnx_model(spark, network, NETWORK_FOLDER)
+    model = model or word_model(spark, data_dir, CURRENT_MODEL)
+    posts = _silver(spark, data_dir).select("post_id", "event_date", "clean_content")
     return serving.score_with_model(posts, model, rule_scorer(spark, data_dir))
 
 
 def sentiment_ab_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver split stably between the current and the next word model."""
-    a, b = (_word_model(spark, data_dir, version) for version in (CURRENT_MODEL, NEXT_MODEL))
+    a, b = (word_model(spark, data_dir, version) for version in (CURRENT_MODEL, NEXT_MODEL))
     scored = serving.score_ab(_silver(spark, data_dir), a, b, NEXT_MODEL_PERCENT)
     return scored.select("post_id", "event_date", "arm", "model_version", "sentiment_score")
 
 
 def model_version_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How labels would change if the next word model replaced the current one."""
-    old, new = (_word_model(spark, data_dir, version) for version in (CURRENT_MODEL, NEXT_MODEL))
+    old, new = (word_model(spark, data_dir, version) for version in (CURRENT_MODEL, NEXT_MODEL))
     return serving.version_shift(_silver(spark, data_dir), old, new)
 
 

@@ -3,7 +3,7 @@
 from moodlake.queries import shared_sql as shared
 
 # Silver rows with the mean weights `m1` and `m2`, null where a version knows no word.
-_MODEL_SCORES = f"""(
+MODEL_SCORES = f"""(
     SELECT * EXCLUDE (digest) FROM silver_posts LEFT JOIN (
         SELECT digest, avg(weight) FILTER (model_version = 'm1') AS m1,
                avg(weight) FILTER (model_version = 'm2') AS m2
@@ -36,7 +36,7 @@ SCORES_WITH_FALLBACK = f"""
 SELECT post_id, event_date, clean_content, coalesce(m2, sentiment_score) AS sentiment_score,
        CASE WHEN m2 IS NULL THEN 'rules' ELSE 'm2' END AS model_version,
        m2 IS NULL AS used_fallback
-FROM {shared.scored(_MODEL_SCORES)}
+FROM {shared.scored(MODEL_SCORES)}
 """
 
 AB_SPLIT_SCORES = f"""
@@ -44,7 +44,7 @@ SELECT post_id, event_date,
        CASE WHEN ('0x' || md5(post_id)[:8])::BIGINT % 100 < 20 THEN 'b' ELSE 'a' END AS arm,
        CASE arm WHEN 'b' THEN 'm2' ELSE 'm1' END AS model_version,
        coalesce(CASE arm WHEN 'b' THEN m2 ELSE m1 END, 0) AS sentiment_score
-FROM {_MODEL_SCORES}
+FROM {MODEL_SCORES}
 """
 
 MODEL_VERSION_SHIFT = f"""
@@ -52,7 +52,7 @@ SELECT {shared.label("old_score")} AS old_label, {shared.label("new_score")} AS
        count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share,
        avg(new_score - old_score) AS avg_shift
 FROM (SELECT round(coalesce(m1, 0), 9) AS old_score, round(coalesce(m2, 0), 9) AS new_score
-      FROM {_MODEL_SCORES})
+      FROM {MODEL_SCORES})
 GROUP BY 1, 2
 """
 

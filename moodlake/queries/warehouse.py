@@ -1,11 +1,13 @@
 """The star schema: its tables, the views over it, and the runs that build and update it."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodlake.functions.posts import engagement
-from moodlake.operators import authors, star
+from moodlake.operators import authors, panels, star
+from moodlake.operators.grouping import union_all
 from moodlake.operators.scoring import enrich_posts
 from moodlake.operators.star import PostFilter
 from moodlake.plans import gold, runs, upserts
@@ -24,6 +26,12 @@ SAVED_SLICES = {
     "account": PostFilter(tags=("news", "local"), accounts=("wirespool", "velmora")),
 }
 
+SAVED_REQUESTS = {
+    "everything": PostFilter(),
+    "incident": PostFilter(dt.date(2025, 1, 3), dt.date(2025, 1, 10), tags=("outage", "tech")),
+    "watchlist": PostFilter(dt.date(2025, 1, 1), accounts=("wirespool", "norbelka")),
+}
+
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "enriched_posts")
@@ -80,9 +88,11 @@ def posts_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.posts_by_tag(star.fact_posts(posts), star.fact_post_tags(posts))
 
 
-def slice_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts behind three saved dashboard filters."""
-    return star.slice_posts(_posts(spark, data_dir), SAVED_SLICES).select(
+def slice_posts(
+    spark: SparkSession, data_dir: str, filters: Mapping[str, PostFilter] = SAVED_SLICES
+) -> DataFrame:
+    """The posts behind named dashboard filters, by default three saved ones."""
+    return star.slice_posts(_posts(spark, data_dir), filters).select(
         "slice_name", "post_id", "author_id", "event_date", "created_at", "sentiment_score"
     )
 
@@ -98,6 +108,17 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.gold_summary(_built_star(spark, data_dir, "enriched_posts"))
 
 
+def dashboard_panels(
+    spark: SparkSession, data_dir: str, filters: Mapping[str, PostFilter] = SAVED_REQUESTS
+) -> DataFrame:
+    """Write the star tables, and from them alone answer the dashboard for each named filter."""
+    tables = _built_star(spark, data_dir, "enriched_posts")
+    return union_all(
+        panels.dashboard_panels(tables, request).select(F.lit(name).alias("request"), "*")
+        for name, request in filters.items()
+    )
+
+
 def gold_build_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five star tables straight from silver, and report their sizes."""
     return star.table_sizes(_built_star(spark, data_dir, "silver_posts"))
@@ -125,11 +146,7 @@ def checked_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = find_table(spark, data_dir, "bronze_posts")
     lake = Lake.under(scratch_folder(spark, "lake"), bronze=bronze)
     runs.checked_run(spark, lake, rule_scorer(spark, data_dir), AS_OF, MAX_AGE)
-    tables = gold.read_gold(spark, lake.gold)
-    posts = tables["fact_posts"].select(
-        "post_id", "author_id", "event_date", "sentiment_score", engagement().alias("engagement")
-    )
-    return star.with_tag_rows(posts, tables["fact_post_tags"], "post_id")
+    return star.post_totals(gold.read_gold(spark, lake.gold))
 
 
 def fact_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,31 @@ SELECT (SELECT count(*) FROM enriched_posts) AS posts,
        (SELECT count(*) FROM ({DIM_TAGS})) AS tags
 """
 
+DASHBOARD_PANELS = f"""
+WITH tags AS (SELECT DISTINCT post_id, tag_name FROM ({FACT_POST_TAGS}) WHERE tag_name NOT NULL),
+selected AS (
+    SELECT 'everything' AS request, * FROM enriched_posts
+    UNION ALL SELECT 'incident', * FROM enriched_posts
+    WHERE event_date >= DATE '2025-01-03' AND event_date < DATE '2025-01-10'
+      AND post_id IN (SELECT post_id FROM tags WHERE tag_name IN ('outage', 'tech'))
+    UNION ALL SELECT 'watchlist', * FROM enriched_posts
+    WHERE event_date >= DATE '2025-01-01' AND author_id IN (
+        SELECT author_id FROM enriched_posts WHERE author_acct IN ('wirespool', 'norbelka'))),
+grouped AS (
+    SELECT request, 'total' AS panel, post_id, sentiment_score FROM selected
+    UNION ALL BY NAME
+    SELECT request, 'day' AS panel, event_date, post_id, sentiment_score FROM selected
+    UNION ALL BY NAME
+    SELECT request, 'hashtag' AS panel, tag_name, post_id, sentiment_score
+    FROM selected JOIN tags USING (post_id)
+    UNION ALL BY NAME
+    SELECT request, 'account' AS panel, author_id, post_id, sentiment_score
+    FROM selected WHERE author_id NOT NULL)
+SELECT * EXCLUDE (post_id, score), count(*) AS posts, avg(score) AS avg_sentiment
+FROM {shared.post_scores("grouped", "request, panel, event_date, tag_name, author_id")}
+GROUP BY ALL
+"""
+
 UNSCORED_STAR_SIZES = f"""
 WITH enriched_posts AS (SELECT *, NULL AS sentiment_score FROM silver_posts)
 SELECT 'fact_posts' AS table_name, count(*) AS row_count, count(*) AS unscored_rows

@@ -77,6 +77,10 @@ SILVER = _record(
 ENRICHED = T.StructType([*SILVER.fields, T.StructField("sentiment_score", _DOUBLE)])
 
 
+# Which scorer gave a score. The enriched layer and the facts have these once a model has written.
+PROVENANCE = _record(arm=_TEXT, model_version=_TEXT)
+
+
 def _post_columns(*names: str, **others: T.DataType) -> T.StructType:
     """The named columns, typed as in the enriched layer, followed by the others."""
     return _record(**{name: ENRICHED[name].dataType for name in names}, **others)
@@ -128,6 +132,12 @@ AUTHOR_SNAPSHOT = _post_columns(
     *DIM_AUTHORS.names, last_post_at=_INSTANT, last_post_id=_TEXT, bucket=_INT
 )
 
+LATEST_DELIVERY = _post_columns(
+    "post_id", "language", "event_date", topic=_TEXT, partition=_INT, offset=_LONG, timestamp=_INSTANT
+)
+
+VERSION = _record(version=_INT)
+
 SENTIMENT_WINDOW = _record(
     window_start=_INSTANT,
     window_end=_INSTANT,
@@ -144,7 +154,7 @@ SESSION = _record(
     last_post_at=_INSTANT,
     row_count=_LONG,
     score_sum=_DOUBLE,
-    batch_id=_LONG,
+    is_merged=_FLAG,
     event_date=_DATE,
 )
 
@@ -154,8 +164,29 @@ BRAND_HOUR = _record(event_date=_DATE, brand=_TEXT, hour_start=_INSTANT)
 
 TAG_WINDOW = _record(event_date=_DATE, window_start=_INSTANT, window_end=_INSTANT, tag_name=_TEXT)
 
-# A ledger row is one of the three groups above, followed by these columns.
-LEDGER_ENTRY = _record(post_id=_TEXT, sentiment_score=_DOUBLE, is_new=_FLAG, old_score=_DOUBLE)
+MART_GROUPS = {
+    "sentiment_by_hour": _record(event_date=_DATE, hour_start=_INSTANT),
+    "sentiment_by_day": _record(event_date=_DATE),
+    "sentiment_by_tag": _record(tag_name=_TEXT),
+    "sentiment_by_author": _record(author_id=_TEXT),
+    "post_volume_rollup": _record(grain=_TEXT, start=_DATE, kind=_TEXT),
+}
+
+# A row of a ledger or a summary is one of the groups above, with a bucket if it has no date,
+# followed by these columns.
+
+BUCKET = _record(bucket=_INT)
+
+LEDGER_ENTRY = _record(post_id=_TEXT, sentiment_score=_DOUBLE, engagement=_LONG)
+
+RUNNING_TOTALS = _record(
+    posts=_LONG,
+    scored_posts=_LONG,
+    score_sum=_DOUBLE,
+    positive_posts=_LONG,
+    negative_posts=_LONG,
+    engagement=_LONG,
+)
 
 # Tables that people keep: ratings, word lists and the watch list.
 
@@ -163,6 +194,10 @@ VOTE = _record(label_id=_LONG, post_id=_TEXT, annotator=_TEXT, verdict=_TEXT, la
 
 LEXICON = _record(token=_TEXT, kind=_TEXT, valence=_DOUBLE)
 
+IDIOM = _record(phrase=_TEXT, valence=_DOUBLE)
+
+EMOJI = _record(emoji=_TEXT, valence=_DOUBLE)
+
 MODEL_WEIGHT = _record(model_version=_TEXT, word=_TEXT, weight=_DOUBLE)
 
 BRAND_TERM = _record(brand=_TEXT, term=_TEXT)

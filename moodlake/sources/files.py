@@ -1,15 +1,16 @@
-"""Folder metadata through the file system Spark itself uses, so any URI scheme works."""
+"""Files and folders through the file system Spark itself uses, so any URI scheme works."""
 
 from collections.abc import Sequence
 from contextlib import closing
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` behind a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -55,6 +56,54 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def paths_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full locations below a folder that match a glob pattern."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since the epoch."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the text the content of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that is not in use."""
+    file_system, location = hadoop_path(spark, source)
+    if not file_system.rename(location, _path_class(spark._jvm)(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that is not hidden in one folder into another, merging folders of one name."""
+    for name in names_in(spark, source, "[^._]*"):
+        # A file that is in both places was copied by a store that renames in two steps.
+        if not exists(spark, f"{target}/{name}"):
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not is_file(spark, f"{source}/{name}"):
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    """Looking a class up takes a round trip for each part of its name."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, location = hadoop_path(spark, f"{folder}/{pattern}")
     return file_system.globStatus(location) or []

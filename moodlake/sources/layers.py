@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodlake.schemas import PROVENANCE
 from moodlake.session import job_settings
-from moodlake.sources import files
+from moodlake.sources import files, streamed
 
 DATE_COLUMN = "event_date"
 
@@ -21,15 +22,26 @@ PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "
 # About a thousand compressed posts: less is not worth a task of its own.
 MIN_TASK_BYTES = 128 * 1024
 
+# Hidden inside a table: batches on their way in, the sign that one is whole, and those that are in.
+APPENDING, READY, BATCHES = "_appending", "_READY", "_batches"
+
 _EXPIRY_MARKER = "_expired_before_"
+_PROVENANCE_MARKER = "_with_provenance"
 _STREAM_LOG = "_spark_metadata"
-_NUMBERED_MARKER = "_numbered_batches"
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a layer with its declared schema; declared columns that it lacks come back null."""
+def read_layer(
+    spark: SparkSession, path: str, schema: StructType, *, with_expired: bool = False
+) -> DataFrame:
+    """Read a layer with its declared schema; declared columns that it lacks come back null.
+
+    A layer that was ever given an `arm` or a `model_version` has those two columns as well.
+    """
+    markers = files.names_in(spark, path, "_*")
+    schema = _full_schema(schema, markers)
     with job_settings(spark):
-        return _unexpired(spark.read.schema(schema).parquet(path), path).select(*schema.names)
+        rows = spark.read.schema(schema).parquet(path)
+    return (rows if with_expired else _unexpired(rows, markers)).select(*schema.names)
 
 
 def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,9 +62,16 @@ def stream_layer(
     path: str,
     schema: StructType,
     files_per_batch: int | None = FILES_PER_BATCH,
+    *,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """Read a layer as a stream of its committed files, oldest first; None lifts the batch limit."""
-    source = path
+    """Read a layer as a stream of its committed files, oldest first; None lifts the batch limit.
+
+    Name the reading stream's `checkpoint` if another stream writes the layer. Rows that are
+    compacted or backfilled later then don't count as new.
+    """
+    markers = files.names_in(spark, path, "_*")
+    source, schema = path, _full_schema(schema, markers)
     if files.is_file(spark, path):
         # Spark streams from folders and glob patterns only, so name the file by a pattern.
         folder, _, name = files.qualified(spark, path).rpartition("/")
@@ -60,7 +79,10 @@ def stream_layer(
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _unexpired(reader.parquet(source), path).select(*schema.names)
+    rows = reader.parquet(source)
+    if checkpoint and streamed.is_claimed(spark, path):
+        rows = rows.where(streamed.follow(spark, path, checkpoint))
+    return _unexpired(rows, markers).select(*schema.names)
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
@@ -81,6 +103,12 @@ def stored_partitions(spark: SparkSession, path: str, partition_by: str = DATE_C
     return [name.removeprefix(prefix) for name in files.names_in(spark, path, f"{prefix}*")]
 
 
+def appended_partitions(spark: SparkSession, path: str, partition_by: str) -> list[str]:
+    """The partition values, as text, that got named batches since they were last rewritten."""
+    appended = files.paths_in(spark, path, f"{partition_by}=*/{streamed.APPENDED_PREFIX}*")
+    return sorted({file.split("/")[-2].partition("=")[2] for file in appended})
+
+
 def is_partitioned(spark: SparkSession, path: str, partition_by: str = DATE_COLUMN) -> bool:
     """True if the table has partition folders, so that a copy in that layout needs no shuffle."""
     return files.count_in(spark, path, f"{partition_by}=*") > 0
@@ -103,7 +131,8 @@ def write_layer(
     Pass `grouped` if each task's rows already fall into few partitions, to save the shuffle.
     """
     require_batch_table(rows.sparkSession, path)
-    _save(rows, path, "overwrite", partition_by, grouped=grouped)
+    save(rows, path, "overwrite", partition_by, grouped=grouped)
+    note_provenance(rows, path)
 
 
 def append_to_layer(
@@ -111,22 +140,14 @@ def append_to_layer(
 ) -> None:
     """Add rows to a table without touching its existing files."""
     require_batch_table(rows.sparkSession, path)
-    _save(rows, path, "append", partition_by, grouped=grouped)
-
+    note_provenance(rows, path)
+    save(rows, path, "append", partition_by, grouped=grouped)
 
-def reserve_for_numbered_batches(spark: SparkSession, path: str) -> None:
-    """Claim a layer for a stream that uses `append_once`, unless another job has written it."""
-    marker = f"{path}/{_NUMBERED_MARKER}"
-    if not files.exists(spark, marker) and files.count_in(spark, path, "[^._]*"):
-        raise ValueError(f"{path} was written by another job; this stream needs its own folder")
-    files.touch(spark, marker)
 
-
-def append_once(rows: DataFrame, path: str, batch_id: int, *, grouped: bool = False) -> None:
-    """Add a numbered batch to a layer. It has a folder in each date, which a replay replaces."""
-    numbered = rows.withColumn("batch_id", F.lit(batch_id))
-    folders = (DATE_COLUMN, "batch_id")
-    _save(numbered, path, "overwrite", *folders, grouped=grouped, overwrite="dynamic")
+def note_provenance(rows: DataFrame, path: str) -> None:
+    """If the rows say which scorer gave each score, have the table's readers return that too."""
+    if set(PROVENANCE.names) & set(rows.columns):
+        files.touch(rows.sparkSession, f"{path}/{_PROVENANCE_MARKER}")
 
 
 def replace_partitions(
@@ -142,18 +163,22 @@ def replace_partitions(
     `emptied` names partitions whose new content is no rows at all, which `rows` cannot express.
     """
     spark = rows.sparkSession
-    require_batch_table(spark, path)
-    _save(rows, path, "overwrite", partition_by, grouped=grouped, overwrite="dynamic")
+    require_rewritable(spark, path)
+    note_provenance(rows, path)
+    save(rows, path, "overwrite", partition_by, grouped=grouped, overwrite="dynamic")
     for value in emptied:
         folder = f"{path}/{partition_by}={value}"
         if files.exists(spark, folder):
             rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
 
-def partition_values(rows: DataFrame, *columns: str) -> list:
-    """The distinct partition values in the columns: one per folder, however many rows there are."""
+def partition_values(rows: DataFrame, *columns: str) -> list[str]:
+    """The distinct partition values in the columns: one per folder, however many rows there are.
+
+    They come as text, because remote servers can date a post outside of Python's years 1 to 9999.
+    """
     values = rows.select(F.explode(F.array(*columns)).alias("value")).dropna().distinct()
-    return sorted(row.value for row in values.collect())
+    return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
 
 
 def mark_expired(spark: SparkSession, path: str, before: dt.date) -> None:
@@ -168,41 +193,73 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"output {target} overlaps input {source}")
 
 
-def require_batch_table(spark: SparkSession, path: str) -> None:
-    """Refuse a batch write to a location that a stream owns or that holds something else.
+def require_plain_table(spark: SparkSession, path: str) -> None:
+    """Refuse a location that holds something else than a table, or the log of Spark's file sink.
 
-    Readers of a streaming sink see only the files in its log, so a batch write would be lost, and
-    they cannot read a layer in which only some dates have folders of numbered batches.
+    Readers of such a sink see only the files in its log, so anything written there would be lost.
     """
-    if any(files.exists(spark, f"{path}/{mark}") for mark in (_STREAM_LOG, _NUMBERED_MARKER)):
-        raise ValueError(f"{path} is written by a stream; batch jobs need a folder of their own")
+    if files.exists(spark, f"{path}/{_STREAM_LOG}"):
+        raise ValueError(f"{path} is written by a stream that keeps a log of its files")
     visible = files.count_in(spark, path, "[^._]*")
     if files.is_file(spark, path) or visible > files.count_in(spark, path, "{*=*,part-*}"):
         raise ValueError(f"{path} is not a table folder")
 
 
-def _save(
+def require_batch_table(spark: SparkSession, path: str) -> None:
+    """Refuse to replace or extend in batch what is no plain table, or what a stream owns."""
+    require_plain_table(spark, path)
+    if streamed.is_claimed(spark, path):
+        raise ValueError(f"{path} is written by a stream; batch jobs need a folder of their own")
+
+
+def require_rewritable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace partitions while a batch is half in, or a stream has yet to read them."""
+    require_plain_table(spark, path)
+    if unfinished_appends(spark, path):
+        raise ValueError(f"{path} has a batch that is half added; run the job that writes it first")
+    streamed.require_read(spark, path)
+
+
+def unfinished_appends(spark: SparkSession, path: str) -> dict[str, str]:
+    """The batches that are written in full but not yet all in place, and the folder of each."""
+    ready = files.paths_in(spark, f"{path}/{APPENDING}", f"*/{READY}")
+    folders = [marker.removesuffix(f"/{READY}") for marker in ready]
+    batches = {folder.rpartition("/")[2].rpartition("-")[0]: folder for folder in folders}
+    return {
+        batch: folder
+        for batch, folder in batches.items()
+        if not files.exists(spark, f"{path}/{BATCHES}/{batch}")
+    }
+
+
+def save(
     rows: DataFrame,
     path: str,
     mode: str,
     partition_by: str | None,
-    *then_by: str,
+    *,
     grouped: bool = False,
     overwrite: str = "static",
 ) -> None:
+    """Write the rows in a layer's layout, with no check of what is at the location."""
     if partition_by is None:
         with job_settings(rows.sparkSession):
             rows.write.parquet(path, mode)
         return
     arranged = rows if grouped else group_for_writing(rows, partition_by)
-    writer = arranged.write.partitionBy(partition_by, *then_by)
+    writer = arranged.write.partitionBy(partition_by)
     with job_settings(rows.sparkSession, PARTITIONED_WRITE):
         writer.option("partitionOverwriteMode", overwrite).parquet(path, mode)
 
 
-def _unexpired(rows: DataFrame, path: str) -> DataFrame:
-    markers = files.names_in(rows.sparkSession, path, f"{_EXPIRY_MARKER}*")
-    if not markers:
+def _full_schema(declared: StructType, markers: list[str]) -> StructType:
+    more = PROVENANCE if _PROVENANCE_MARKER in markers else []
+    return StructType([*declared, *(field for field in more if field.name not in declared.names)])
+
+
+def _unexpired(rows: DataFrame, markers: list[str]) -> DataFrame:
+    cut_offs = [name for name in markers if name.startswith(_EXPIRY_MARKER)]
+    if not cut_offs:
         return rows
-    first_kept = dt.date.fromisoformat(markers[-1].removeprefix(_EXPIRY_MARKER))
+    first_kept = dt.date.fromisoformat(cut_offs[-1].removeprefix(_EXPIRY_MARKER))
     return rows.where(F.col(DATE_COLUMN) >= F.lit(first_kept))

@@ -9,14 +9,11 @@ A table has one writer at a time.
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from moodlake.sources import files, layers, scratch
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
-_STAGING = "_staged"
-_READY = "_READY"
 _APPLIED = "_APPLIED"
 _EMPTIED = "_emptied_"
 
@@ -34,26 +31,30 @@ def rewrite_partitions(
     which rows share a file.
     """
     spark = rows.sparkSession
-    layers.require_batch_table(spark, path)
-    staged = scratch.new_folder(f"{path}/{_STAGING}", "rewrite")
-    rows.write.parquet(staged)
+    layers.require_rewritable(spark, path)
+    staged = scratch.new_folder(staging_folder(path), "rewrite")
+    layers.save(rows, staged, "error", partition_by=None)
     filled = layers.partition_values(spark.read.schema(rows.schema).parquet(staged), partition_by)
-    for value in set(values).difference(filled):
+    for value in set(map(str, values)).difference(filled):
         files.touch(spark, f"{staged}/{_EMPTIED}{value}")
-    files.touch(spark, f"{staged}/{_READY}")
-    _apply(spark, staged, path, rows.schema, partition_by, arrange)
+    files.touch(spark, f"{staged}/{layers.READY}")
+    _apply(spark, staged, path, partition_by, arrange)
     # The marker goes first: a folder that is only half deleted must never look ready.
-    scratch.discard(spark, staged, _READY)
+    scratch.discard(spark, staged, layers.READY)
     scratch.discard(spark, staged)
 
 
-def finish_rewrites(spark: SparkSession, path: str, schema: StructType, partition_by: str) -> None:
+def staging_folder(path: str) -> str:
+    """Where a table's rewrites are staged. What a stopped run leaves there can later be purged."""
+    return f"{path}/_staged"
+
+
+def finish_rewrites(spark: SparkSession, path: str, partition_by: str) -> None:
     """Complete a rewrite that an earlier run staged but did not finish."""
-    for name in files.names_in(spark, f"{path}/{_STAGING}"):
-        staged = f"{path}/{_STAGING}/{name}"
+    for staged in files.paths_in(spark, staging_folder(path), "*"):
         markers = files.names_in(spark, staged, "_*")
-        if _READY in markers and _APPLIED not in markers:
-            _apply(spark, staged, path, schema, partition_by)
+        if layers.READY in markers and _APPLIED not in markers:
+            _apply(spark, staged, path, partition_by)
             files.touch(spark, f"{staged}/{_APPLIED}")
 
 
@@ -61,11 +62,10 @@ def _apply(
     spark: SparkSession,
     staged: str,
     path: str,
-    schema: StructType,
     partition_by: str,
     arrange: Arrangement | None = None,
 ) -> None:
-    rows = spark.read.schema(schema).parquet(staged)
+    rows = spark.read.parquet(staged)
     markers = files.names_in(spark, staged, f"{_EMPTIED}*")
     layers.replace_partitions(
         arrange(rows) if arrange else rows,

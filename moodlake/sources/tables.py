@@ -21,6 +21,8 @@ TABLE_SCHEMAS = {
     "enriched_posts": schemas.ENRICHED,
     "sentiment_labels": schemas.VOTE,
     "valence_lexicon": schemas.LEXICON,
+    "idiom_valences": schemas.IDIOM,
+    "emoji_valences": schemas.EMOJI,
     "model_weights": schemas.MODEL_WEIGHT,
     "brand_terms": schemas.BRAND_TERM,
 }
@@ -51,6 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return layers.read_layer(spark, find_table(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Like `read_table`, but None if the folder has no such table."""
+    is_there = files.exists(spark, find_table(spark, data_dir, name))
+    return read_table(spark, data_dir, name) if is_there else None
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for parsing or scoring every row: a lone file is shared among cores."""
     return layers.spread(read_table(spark, data_dir, name), find_table(spark, data_dir, name))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.operators.bronze import DELIVERY_ORDER
+from moodlake.operators.grouping import union_all
+from moodlake.operators.joins import join_lookup
 from moodlake.session import job_settings
-from moodlake.sources import layers
+from moodlake.sources.appends import append_once
 from moodlake.sources.scratch import materialize
 from moodlake.streaming.sinks import for_each_batch
 
@@ -28,7 +30,6 @@ def stream_dedupe(
     `dropDuplicates` would not do: it keeps an arbitrary one of a batch's deliveries, and sends
     all of them to one task.
     """
-    layers.reserve_for_numbered_batches(bronze.sparkSession, path)
     post_id = F.col("value.id")
     counters = (
         bronze.where(post_id.isNotNull())
@@ -38,25 +39,28 @@ def stream_dedupe(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         kept = _first_arrivals(materialize(batch, "deliveries"), bronze.columns)
-        layers.append_once(kept, path, batch_id)
+        append_once(kept, path, batch_id)
 
     rows_and_counters = bronze.unionByName(counters, allowMissingColumns=True)
     with job_settings(bronze.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(rows_and_counters, append, checkpoint, interval, "update")
+        return for_each_batch(rows_and_counters, append, checkpoint, interval, "update", owns=[path])
 
 
 def _first_arrivals(batch: DataFrame, columns: list[str]) -> DataFrame:
-    """A post is new exactly if this batch holds every delivery ever counted for it."""
-    post_id = F.coalesce("counted_id", "value.id")
-    is_delivery = F.isnull("counted_id")
-    in_order = F.struct(*DELIVERY_ORDER, *(name for name in columns if name not in DELIVERY_ORDER))
-    posts = (
-        batch.where(post_id.isNotNull())
-        .groupBy(post_id)
-        .agg(
-            F.min(F.when(is_delivery, in_order)).alias("first"),
-            (F.count_if(is_delivery) == F.max("deliveries_ever")).alias("is_new"),
-        )
+    """A post is new exactly if this batch holds every delivery ever counted for it.
+
+    That is worked out on ids and positions alone, and noted only for the few repeated posts.
+    """
+    batch = batch.withColumn("post_id", F.coalesce("counted_id", "value.id"))
+    is_delivery, position = F.isnull("counted_id"), F.struct(*DELIVERY_ORDER)
+    posts = batch.groupBy("post_id").agg(
+        F.min(F.when(is_delivery, position)).alias("first"),
+        F.count_if(is_delivery).alias("here"),
+        F.max("deliveries_ever").alias("ever"),
     )
-    without_id = batch.where(post_id.isNull()).select(*columns)
-    return without_id.unionByName(posts.where("is_new").select("first.*"))
+    repeated = materialize(posts.where(F.col("ever") > 1), "repeated-posts")
+    marked = join_lookup(batch.where(is_delivery), repeated, "post_id", "left")
+    is_first = (F.col("here") == F.col("ever")) & (position == F.col("first"))
+    # A record that was landed twice has the same position twice.
+    kept = [marked.where(F.isnull("ever")), marked.where(is_first).dropDuplicates(["post_id"])]
+    return union_all(rows.select(*columns) for rows in kept)

@@ -15,11 +15,13 @@ from moodlake.operators.bronze import to_bronze
 from moodlake.operators.scoring import Scorer, enrich_posts
 from moodlake.operators.silver import ENGLISH, to_silver
 from moodlake.operators.star import FACTS
+from moodlake.plans.current_posts import absorb_deliveries
 from moodlake.plans.gold import extend_gold
+from moodlake.plans.lake import Lake
 from moodlake.plans.publish import publish_pages
 from moodlake.sources import layers
 from moodlake.sources.topics import Topic
-from moodlake.streaming.sinks import append_by_date, for_each_batch
+from moodlake.streaming.sinks import append_by_date, append_with_log, for_each_batch
 
 
 def stream_pages(
@@ -31,22 +33,30 @@ def stream_pages(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish timeline pages as they land, moving the poll cursors after each batch."""
-    pages = _source(spark, pages_path, schemas.TIMELINE_PAGE)
+    pages = _source(spark, pages_path, schemas.TIMELINE_PAGE, checkpoint)
     return for_each_batch(
         pages, lambda batch, _: publish_pages(batch, topic, cursors_path), checkpoint, interval
     )
 
 
 def stream_bronze(
-    records: DataFrame, bronze_path: str, checkpoint: str, interval: str | None = None
+    records: DataFrame,
+    bronze_path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    *,
+    rewritable: bool = False,
 ) -> StreamingQuery:
     """Land every record of a topic's stream in bronze, exactly once.
 
     Late posts scatter each task's records over weeks of dates, so rows are grouped by date first;
-    otherwise every task would leave a tiny file in each of those dates.
+    otherwise every task would leave a tiny file in each of those dates. Only a `rewritable` layer
+    can be compacted in place or have accounts erased; see `sinks` for what that costs.
     """
-    rows = layers.group_for_writing(to_bronze(records))
-    return append_by_date(rows, bronze_path, checkpoint, interval)
+    rows = to_bronze(records)
+    if rewritable:
+        return append_by_date(rows, bronze_path, checkpoint, interval)
+    return append_with_log(layers.group_for_writing(rows), bronze_path, checkpoint, interval)
 
 
 def stream_silver(
@@ -57,9 +67,13 @@ def stream_silver(
     interval: str | None = None,
     languages: Sequence[str] = ENGLISH,
 ) -> StreamingQuery:
-    """Refine unread bronze files into silver, exactly once."""
-    posts = to_silver(_source(spark, bronze_path, schemas.BRONZE), languages)
-    return append_by_date(_grouped_by_date(posts, bronze_path), silver_path, checkpoint, interval)
+    """Refine unread bronze files into silver, exactly once.
+
+    Rows read from a layer stored by date are grouped already; only flat input is shuffled.
+    """
+    posts = to_silver(_source(spark, bronze_path, schemas.BRONZE, checkpoint), languages)
+    by_date = layers.is_partitioned(spark, bronze_path)
+    return append_by_date(posts, silver_path, checkpoint, interval, grouped=by_date)
 
 
 def stream_enriched(
@@ -70,9 +84,33 @@ def stream_enriched(
     scorer: Scorer,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Score unread silver files into the enriched layer, exactly once."""
-    posts = enrich_posts(_source(spark, silver_path, schemas.SILVER), scorer)
-    return append_by_date(_grouped_by_date(posts, silver_path), enriched_path, checkpoint, interval)
+    """Score unread silver files into the enriched layer, exactly once.
+
+    Each batch is scored as the batch job would, so every scorer and any size of lexicon will do.
+    """
+    return append_by_date(
+        _source(spark, silver_path, schemas.SILVER, checkpoint),
+        enriched_path,
+        checkpoint,
+        interval,
+        grouped=layers.is_partitioned(spark, silver_path),
+        prepare=partial(enrich_posts, scorer=scorer),
+    )
+
+
+def stream_current_posts(
+    spark: SparkSession,
+    lake: Lake,
+    checkpoint: str,
+    scorer: Scorer,
+    interval: str | None = None,
+    *,
+    with_gold: bool = True,
+) -> StreamingQuery:
+    """From unread bronze files, keep enriched, and gold if asked, at each post's latest delivery."""
+    deliveries = _source(spark, lake.bronze, schemas.BRONZE, checkpoint)
+    absorb = partial(absorb_deliveries, lake, scorer, with_gold=with_gold)
+    return for_each_batch(deliveries, absorb, checkpoint, interval, owns=[lake.enriched])
 
 
 def stream_gold(
@@ -83,18 +121,11 @@ def stream_gold(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Add unread enriched files to the star tables exactly once, instead of rebuilding them."""
-    for fact in FACTS:
-        layers.reserve_for_numbered_batches(spark, f"{gold_path}/{fact}")
-    posts = layers.stream_layer(spark, posts_path, schemas.ENRICHED).drop("clean_content")
-    return for_each_batch(posts, partial(extend_gold, gold_path), checkpoint, interval)
-
-
-def _source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return layers.spread(layers.stream_layer(spark, path, schema), path)
+    posts = layers.stream_layer(spark, posts_path, schemas.ENRICHED, checkpoint=checkpoint)
+    facts = [f"{gold_path}/{fact}" for fact in FACTS]
+    extend = partial(extend_gold, gold_path)
+    return for_each_batch(posts.drop("clean_content"), extend, checkpoint, interval, owns=facts)
 
 
-def _grouped_by_date(rows: DataFrame, source_path: str) -> DataFrame:
-    """Rows read from a layer stored by date are grouped already; only flat input is shuffled."""
-    if layers.is_partitioned(rows.sparkSession, source_path):
-        return rows
-    return layers.group_for_writing(rows)
+def _source(spark: SparkSession, path: str, schema: StructType, checkpoint: str) -> DataFrame:
+    return layers.spread(layers.stream_layer(spark, path, schema, checkpoint=checkpoint), path)

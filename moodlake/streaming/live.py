@@ -1,7 +1,7 @@
 """Dashboard tables that streams keep current: hourly mood, brands by hour and trending tags.
 
-Posts arrive up to weeks late and none may be dropped, so these streams have no watermark. Each
-batch rewrites only the dates it touches, and a batch that is replayed after a stop changes nothing.
+Posts arrive up to weeks late and none may be dropped, so these streams have no watermark. A
+batch that is replayed after a stop changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ def stream_sentiment_windows(
     )
     table = _windows_table(path)
     return for_each_batch(
-        rows, lambda changed, _: table.upsert(changed), checkpoint, interval, "update"
+        rows, lambda changed, _: table.merge(changed), checkpoint, interval, "update", owns=[path]
     )
 
 
@@ -72,17 +72,18 @@ def stream_brand_sentiment(
         timed = mentions.withColumns(
             {"hour_start": utc_hour(happened_at), "event_date": utc_date(happened_at)}
         )
-        _brand_table(path).load(timed)
+        brand_hours_table(path).load(timed)
 
-    return for_each_batch(records, absorb, checkpoint, interval)
+    return for_each_batch(records, absorb, checkpoint, interval, owns=[path])
 
 
 def read_brand_sentiment(spark: SparkSession, path: str) -> DataFrame:
     """The brand hours stored so far."""
-    return _brand_table(path).read(spark).drop("event_date")
+    return brand_hours_table(path).read(spark).drop("event_date")
 
 
-def _brand_table(path: str) -> IncrementalAggregate:
+def brand_hours_table(path: str) -> IncrementalAggregate:
+    """Distinct posts, mean score and negative posts per brand and hour."""
     measures = ("posts", "avg_sentiment", "negative_posts")
     return IncrementalAggregate(path, schemas.BRAND_HOUR, measures)
 
@@ -104,17 +105,18 @@ def stream_tag_windows(
                 "sentiment_score": F.lit(None).cast("double"),
             }
         )
-        _tag_table(path).load(uses)
+        tag_windows_table(path).load(uses)
 
     needed = posts.select("post_id", "created_at", "tags")
-    return for_each_batch(needed, absorb, checkpoint, interval)
+    return for_each_batch(needed, absorb, checkpoint, interval, owns=[path])
 
 
 def read_trending_tags(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
     """The `k` leading hashtags of every stored window."""
-    leaders = top_tags(_tag_table(path).read(spark), "window_start", k)
+    leaders = top_tags(tag_windows_table(path).read(spark), "window_start", k)
     return leaders.select("window_start", "window_end", "rank", "tag_name", "posts")
 
 
-def _tag_table(path: str) -> IncrementalAggregate:
+def tag_windows_table(path: str) -> IncrementalAggregate:
+    """Distinct posts per sliding window and hashtag."""
     return IncrementalAggregate(path, schemas.TAG_WINDOW, ("posts",))

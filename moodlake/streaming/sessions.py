@@ -1,17 +1,16 @@
 """A stored table of every account's posting sessions, kept current by a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.functions.times import utc_date
+from moodlake.operators.joins import broadcast_if_small
 from moodlake.operators.sessions import SESSION_GAP_SECONDS, merge_fragments, session_fragments
 from moodlake.schemas import SESSION
 from moodlake.sources import layers
+from moodlake.sources.appends import append_once, finish_appends
 from moodlake.sources.rewrites import finish_rewrites, rewrite_partitions
-from moodlake.sources.scratch import materialize
 from moodlake.streaming.sinks import for_each_batch
 
 
@@ -22,19 +21,29 @@ def stream_sessions(
     interval: str | None = None,
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
-    """Merge each batch of scored posts into the stored sessions, open ones included.
+    """Add each batch of scored posts to the stored sessions, open ones included.
 
     Spark's own session windows show a session only once a watermark has closed it, and then drop
-    late rows. Here the stored table is the state, so a late row can still extend or join sessions.
-    Sessions are partitioned by the date of their last post. Table and checkpoint belong together.
+    late rows. Here a batch just appends its own pieces of sessions, whatever the table's size, and
+    `read_sessions` joins pieces that touch. So a late row can still extend or join sessions.
+    Give the same `gap_seconds` to all three functions.
     """
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        pieces = merge_fragments(session_fragments(batch, gap_seconds), gap_seconds)
+        append_once(_as_stored(pieces, is_merged=batch_id == 0), path, batch_id)
+
     needed = posts.select("author_id", "created_at", "sentiment_score")
-    return for_each_batch(needed, partial(absorb_posts, path, gap_seconds), checkpoint, interval)
+    return for_each_batch(needed, absorb, checkpoint, interval, owns=[path])
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+def read_sessions(
+    spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
     """The sessions stored so far, with their number of rows and mean score."""
-    return layers.read_layer_or_empty(spark, path, SESSION).select(
+    loose, final = _loose_and_final(layers.read_layer_or_empty(spark, path, SESSION), gap_seconds)
+    merged = merge_fragments(loose, gap_seconds)
+    return merged.union(final.select(*merged.columns)).select(
         "author_id",
         "first_post_at",
         "last_post_at",
@@ -43,32 +52,37 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def absorb_posts(path: str, gap_seconds: int, posts: DataFrame, batch_id: int) -> None:
-    """Merge one numbered batch into the table, unless some session shows that it already was."""
-    spark = posts.sparkSession
-    finish_rewrites(spark, path, SESSION, layers.DATE_COLUMN)
-    stored = layers.read_layer_or_empty(spark, path, SESSION)
-    fragments = materialize(session_fragments(posts, gap_seconds), "fragments")
+def compact_sessions(
+    spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> None:
+    """Join the appended pieces for good, rewriting only the dates that they reach."""
+    finish_appends(spark, path)
+    finish_rewrites(spark, path, layers.DATE_COLUMN)
+    loose, final = _loose_and_final(layers.read_layer_or_empty(spark, path, SESSION), gap_seconds)
+    if touched := layers.partition_values(loose, "event_date"):
+        merged = _as_stored(merge_fragments(loose, gap_seconds), is_merged=True)
+        content = merged.unionByName(final.where(F.col("event_date").isin(touched)))
+        rewrite_partitions(content, path, layers.DATE_COLUMN, touched)
+
+
+def _as_stored(sessions: DataFrame, is_merged: bool) -> DataFrame:
+    """Sessions are partitioned by the date of their last post."""
+    last_date = utc_date(F.col("last_post_at"))
+    return sessions.withColumns({"is_merged": F.lit(is_merged), "event_date": last_date})
+
 
+def _loose_and_final(stored: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The rows within reach of their author's unmerged pieces, and all others."""
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    reach = fragments.groupBy(F.col("author_id").alias("active_id")).agg(
-        (F.min("first_post_at") - gap).alias("since"), (F.max("last_post_at") + gap).alias("until")
+    reach = (
+        stored.where(~F.col("is_merged"))
+        .groupBy(F.col("author_id").alias("active_id"))
+        .agg((F.min("first_post_at") - gap).alias("since"), (F.max("last_post_at") + gap).alias("until"))
     )
-    earliest = fragments.agg(utc_date(F.min("first_post_at") - gap)).first()[0]
-    recent = stored.where(F.col("event_date") >= F.lit(earliest))
-    if earliest is None or not recent.where(F.col("batch_id") == batch_id).isEmpty():
-        return
-
+    reach = broadcast_if_small(reach)
     in_reach = (
         (F.col("author_id") == F.col("active_id"))
         & (F.col("last_post_at") >= F.col("since"))
         & (F.col("first_post_at") <= F.col("until"))
     )
-    last_date = utc_date(F.col("last_post_at"))
-    pieces = recent.join(reach, in_reach, "left_semi").select(*fragments.columns).union(fragments)
-    touched = layers.partition_values(pieces.withColumn("event_date", last_date), "event_date")
-    merged = merge_fragments(pieces, gap_seconds).withColumns(
-        {"batch_id": F.lit(batch_id).cast("long"), "event_date": last_date}
-    )
-    others = recent.where(F.col("event_date").isin(touched)).join(reach, in_reach, "left_anti")
-    rewrite_partitions(merged.unionByName(others), path, layers.DATE_COLUMN, touched)
+    return stored.join(reach, in_reach, "left_semi"), stored.join(reach, in_reach, "left_anti")

@@ -4,22 +4,44 @@ Every job takes an `interval`. None means: work off everything unread, then stop
 as "30 seconds" keeps the query running and starts a batch that often.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodlake.session import job_settings
-from moodlake.sources import layers
+from moodlake.sources import layers, streamed
+from moodlake.sources.appends import append_once
 from moodlake.sources.scratch import scratch_scope
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def append_by_date(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None,
+    *,
+    grouped: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Append each batch, after `prepare`, exactly once to a layer whose dates can be rewritten."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(prepare(batch), path, batch_id, grouped=grouped)
+
+    return for_each_batch(rows, append, checkpoint, interval, owns=[path])
+
+
+def append_with_log(
     rows: DataFrame, path: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Append to a Parquet layer exactly once. Readers see a batch only when it is complete."""
+    """Append exactly once through Spark's file sink, whose files can never be rewritten.
+
+    In return, readers find the files in its log without listing, and see only whole batches.
+    """
     writer = rows.writeStream.format("parquet").partitionBy(layers.DATE_COLUMN)
     with job_settings(rows.sparkSession, layers.PARTITIONED_WRITE):
         return _scheduled(writer, checkpoint, interval).start(path)
@@ -31,14 +53,21 @@ def for_each_batch(
     checkpoint: str,
     interval: str | None,
     output_mode: str = "append",
+    *,
+    owns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Hand each batch and its number to `absorb`, which must tolerate getting the last one again.
 
     Scratch tables are discarded after every batch, so an endless stream doesn't pile them up.
+    The tables that the stream `owns` belong to its checkpoint. If another checkpoint or job has
+    written one, the stream is refused before it writes anything.
     """
-    adaptive_in_batches = rows.sparkSession.conf.get(_ADAPTIVE)
+    session = rows.sparkSession
+    adaptive_in_batches = session.conf.get(_ADAPTIVE)
+    claimed = Future()
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        claimed.result()
         # A stateful stream turns adaptive execution off for itself. The ordinary jobs that store
         # its output need it back, or they could neither split busy dates nor merge quiet ones.
         spark = batch.sparkSession
@@ -51,8 +80,18 @@ def for_each_batch(
             spark.conf.set(_ADAPTIVE, adaptive_in_stream)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run)
-    with job_settings(rows.sparkSession):
-        return _scheduled(writer, checkpoint, interval).start()
+    with job_settings(session):
+        query = _scheduled(writer, checkpoint, interval).start()
+    # A stream has its id only once it is started, so its first batch waits for the claims.
+    try:
+        for path in owns:
+            streamed.claim(session, path, query.id)
+    except BaseException as refusal:
+        claimed.set_exception(refusal)
+        query.stop()
+        raise
+    claimed.set_result(None)
+    return query
 
 
 def _scheduled(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:

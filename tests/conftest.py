@@ -9,7 +9,7 @@ import pytest
 from moodlake import schemas
 from moodlake.operators.scoring import RuleScorer
 from moodlake.session import build_session
-from moodlake.sources import layers
+from moodlake.sources import files, layers
 from tests.builders import LEXICON, table
 
 
@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +72,24 @@ def crash_in_next_swap(monkeypatch):
             yield
 
     return crashing
+
+
+@pytest.fixture
+def crash_in_next_append(monkeypatch):
+    """Expect a block to die when only the first part of a batch has been moved into place."""
+    move = files.move_contents
+
+    def half_done(spark, source, target):
+        first = files.names_in(spark, source, "[^._]*")[0]
+        merge = files.exists(spark, f"{target}/{first}")
+        monkeypatch.setattr(files, "move_contents", move)
+        (move if merge else files.rename)(spark, f"{source}/{first}", f"{target}/{first}")
+        raise OSError("simulated crash")
+
+    @contextmanager
+    def crashing():
+        monkeypatch.setattr(files, "move_contents", half_done)
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+
+    return crashing

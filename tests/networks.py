@@ -1,46 +1,38 @@
-"""A stand-in for a user's pretrained network, since the tables hold none.
-
-It exports word model `m2` as a real ONNX graph with a real tokenizer file, so that the library's
-ONNX path runs end to end. The `onnx` package isn't installed, hence the few lines of protobuf.
-"""
+"""A tiny ONNX network and tokenizer made up for the tests, and what it computes in DuckDB SQL."""
 
 import json
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodlake.models.pretrained import onnx_model
-from moodlake.models.serving import score_with_model
-from moodlake.sources import files
-from moodlake.sources.scratch import scratch_folder
-from moodlake.sources.tables import read_spread, read_table
-
-MAX_WORDS = 1_000_000
+from moodlake.queries import shared_sql as shared
+
+# Each silver text with its score: the mean over its windows of 512 words, weighted by their size.
+NETWORK_SCORES = f"""
+WITH uses AS (
+    SELECT digest, unnest(words) AS word, (generate_subscripts(words, 1) - 1) // 512 AS part
+    FROM (SELECT DISTINCT md5(clean_content) AS digest, {shared.WORDS} AS words FROM silver_posts)),
+windows AS (
+    SELECT digest, count(*) AS size, coalesce(sum(weight), 0) AS s
+    FROM uses LEFT JOIN (FROM model_weights WHERE model_version = 'm2') USING (word)
+    GROUP BY digest, part),
+scores AS (
+    SELECT digest, sum(size * (exp(s) - exp(-s)) / (exp(s) + 1 + exp(-s))) / sum(size) AS score
+    FROM windows GROUP BY digest)
+SELECT clean_content, coalesce(score, 0)
+FROM silver_posts LEFT JOIN scores ON digest = md5(clean_content)
+"""
 
 # ONNX tensor element types.
 _FLOAT, _INT64 = 1, 7
 
 
-def score_with_pretrained_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every silver post scored by an ONNX network, with the model version."""
-    own = read_table(spark, sf_dir, "model_weights").where(F.col("model_version") == "m2")
-    weights = dict(own.select("word", "weight").limit(MAX_WORDS + 1).collect())
-    if len(weights) > MAX_WORDS:
-        raise ValueError("the word model is too large to export as a stand-in network")
-    folder = scratch_folder(spark, "network")
-    export_network(spark, weights, folder)
-    silver = read_spread(spark, sf_dir, "silver_posts")
-    posts = silver.select("post_id", "event_date", "clean_content")
-    return score_with_model(posts, onnx_model(spark, folder, "m2-onnx"))
-
-
-def export_network(spark: SparkSession, weights: dict[str, float], folder: str) -> None:
+def export_network(weights: dict[str, float], folder: Path) -> None:
     """Write a network with logits (-s, 0, s), where s is the sum of the text's word weights."""
     words = sorted(weights)
     embedding = np.outer([0.0, *(weights[word] for word in words)], [-1, 0, 1]).astype("<f4")
-    _write(spark, f"{folder}/model.onnx", _embedding_bag(embedding))
-    _write(spark, f"{folder}/tokenizer.json", _word_tokenizer(["[UNK]", *words]))
+    (folder / "model.onnx").write_bytes(_embedding_bag(embedding))
+    (folder / "tokenizer.json").write_bytes(_word_tokenizer(["[UNK]", *words]))
 
 
 def _word_tokenizer(vocabulary: list[str]) -> bytes:
@@ -92,12 +84,3 @@ def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
-
-
-def _write(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, location = files.hadoop_path(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()

@@ -74,6 +74,9 @@ def test_a_failed_data_test_shows_in_the_exit_code(lake):
         ),
         ("gold-stream --posts @enriched --gold OUT --checkpoint OUTc", "/fact_post_tags", 1),
         ("run --topic @topic --lake OUT --lexicon starter --gold-mode extend", "/gold/dim_tags", 1),
+        ("run --topic @topic --lake OUT --lexicon starter --keep latest", "/gold/fact_posts", 1),
+        ("dashboard --gold @gold --start 2025-01-01 --hashtags a,b --table OUT", "", 4),
+        ("load-marts --posts @enriched --gold OUT", "/live_marts/sentiment_by_tag/summary", 1),
         ("marts --enriched @enriched --gold OUT", "/post_volume_rollup", 4),
         (
             "backfill --bronze @bronze --lake OUT --first 2025-01-01 --last 2025-01-02"
@@ -104,6 +107,12 @@ def test_a_job_writes_its_table(spark, lake, tmp_path, line, output, rows):
     assert spark.read.parquet(f"{tmp_path}/out{output}").count() == rows
 
 
+@pytest.mark.parametrize("kind", commands.FOLDS)
+def test_folding_a_table_without_changes_does_nothing(spark, tmp_path, kind):
+    assert run(f"fold --kind {kind} --table @table", tmp_path) == 0
+    assert not any(tmp_path.iterdir())
+
+
 def test_preview_and_expire_print_their_findings(lake, capsys):
     assert run("compact --layer silver --path @silver --into @copy", lake) == 0
     assert run("preview --layer silver --path @copy", lake) == 0

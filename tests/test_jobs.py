@@ -41,6 +41,16 @@ def test_enrich_replaces_its_layer_and_writes_nothing_for_empty_silver(spark, sc
     assert rows_of(written, "sentiment_score") == [(0.4588,)] * 2
 
 
+def test_a_stop_never_leaves_a_new_post_with_only_some_deliveries(
+    spark, scorer, tmp_path, crash_in_next_append
+):
+    deliveries = make.silver(spark, [post("1"), post("1", created_at=at(2))])
+    with crash_in_next_append():
+        enrich.enrich_new_posts(deliveries, str(tmp_path), scorer)
+    enrich.enrich_new_posts(deliveries, str(tmp_path), scorer)
+    assert rows_of(spark.read.parquet(str(tmp_path)), "event_date") == [(day(1),), (day(2),)]
+
+
 def test_new_posts_are_added_once_and_old_files_stay(spark, scorer, tmp_path):
     layers.write_layer(make.enriched(spark, [post("known"), post(None)]), str(tmp_path))
     before = data_files(tmp_path)
@@ -94,7 +104,7 @@ def test_a_run_that_was_stopped_finishes_without_lost_or_doubled_rows(spark, sco
     lake, topic = Lake.under(str(tmp_path)), FolderTopic(f"{tmp_path}/topic")
     pages = f"{tmp_path}/pages"
     land(make.pages(spark, [make.page(1, [status("1"), status("2")])]), pages)
-    with pytest.raises(OSError):
+    with pytest.raises(Exception, match="simulated crash"):
         runs.run_from_timeline(spark, pages, topic, lake, BrokenScorer())
     land(make.pages(spark, [make.page(2, [status("3")])]), pages)
     for _ in range(2):
@@ -142,7 +152,7 @@ def test_a_backfill_replaces_its_dates_and_touches_no_others(spark, scorer, tmp_
 
 
 def test_an_upsert_moves_posts_between_dates_and_survives_a_crash(
-    spark, tmp_path, crash_in_next_swap
+    spark, tmp_path, crash_in_next_append, crash_in_next_swap
 ):
     path, table = str(tmp_path), upserts.post_facts_table(str(tmp_path))
     stored = [
@@ -154,14 +164,19 @@ def test_an_upsert_moves_posts_between_dates_and_survives_a_crash(
     far_files = data_files(tmp_path / f"event_date={day(9)}")
 
     batch = make.enriched(spark, [post(key, created_at=at(2)) for key in ("moves", "new", None)])
-    with crash_in_next_swap():
+    merged = [*((key, day(2), 0) for key in ("moves", "neighbour", "new")), ("far", day(9), 0)]
+    shown = ("post_id", "event_date", "favourites_count")
+    with crash_in_next_append():
         upserts.upsert_post_facts(batch, path)
     for _ in range(2):
         upserts.upsert_post_facts(batch, path)
-        assert_rows(
-            table.read(spark).select("post_id", "event_date", "favourites_count"),
-            [*((key, day(2), 0) for key in ("moves", "neighbour", "new")), ("far", day(9), 0)],
-        )
+        assert_rows(table.read(spark).select(*shown), merged)
+
+    with crash_in_next_swap():
+        table.compact(spark)
+    table.compact(spark)
+    for rows in (table.read(spark), spark.read.parquet(path)):
+        assert_rows(rows.select(*shown), merged)
     assert data_files(tmp_path / f"event_date={day(9)}") == far_files
 
 
@@ -186,22 +201,31 @@ def test_an_older_or_equal_profile_never_overwrites_the_stored_one(spark, tmp_pa
     assert upserts.upsert_authors(batch, path).isEmpty()
 
 
-def test_tag_days_absorb_late_and_repeated_posts(spark, tmp_path, crash_in_next_swap):
+def test_tag_days_absorb_late_and_repeated_posts(
+    spark, tmp_path, crash_in_next_append, crash_in_next_swap
+):
     root = str(tmp_path)
     first = [post("1", tags=["a"], sentiment_score=0.2), post("2", tags=["a"], created_at=at(2))]
     incremental.load_tag_days(make.enriched(spark, first), root)
     other_date = data_files(tmp_path / "summary" / f"event_date={day(2)}")
 
     late = make.enriched(spark, [post("1", tags=["a"], sentiment_score=0.6), post("3", tags=["a"])])
-    with crash_in_next_swap():
+    table, expected = incremental.tag_days_table(root), [(day(1), "a", 2, 0.3), (day(2), "a", 1, 0.0)]
+    with crash_in_next_append():
         incremental.load_tag_days(late, root)
     for batch in (late, late, make.enriched(spark, [post("4")])):
         incremental.load_tag_days(batch, root)
-        summary = incremental.tag_days_table(root).read(spark)
-        assert_rows(summary, [(day(1), "a", 2, 0.3), (day(2), "a", 1, 0.0)])
+        assert_rows(table.read(spark), expected)
     assert data_files(tmp_path / "summary" / f"event_date={day(2)}") == other_date
     assert spark.read.parquet(f"{root}/ledger").count() == 4
 
+    with crash_in_next_swap():
+        table.compact(spark)
+    table.compact(spark)
+    incremental.load_tag_days(late, root)
+    assert_rows(table.read(spark), expected)
+    assert [spark.read.parquet(f"{root}/{part}").count() for part in ("ledger", "summary")] == [3, 2]
+
 
 def test_a_rising_score_takes_back_what_the_old_one_counted_for(spark, tmp_path):
     measures = ("posts", "avg_sentiment", "negative_posts")

@@ -12,8 +12,12 @@ from moodlake import schemas
 from moodlake.models import pretrained, serving
 from moodlake.models.pretrained import PythonModel, WindowedClassifier
 from moodlake.models.word_model import WordModel
+from moodlake.plans import enrich
+from moodlake.queries.scores import score_with_pretrained_model
+from moodlake.sources import layers
+from tests import networks
 from tests.builders import post, silver, table
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +64,7 @@ def test_a_failure_on_one_text_affects_no_other(spark, scorer):
         ],
     )
     unassisted = serving.score_with_model(texts(spark, "bad"), model)
-    assert_rows(unassisted, [("bad", 0.0, None, True)])
+    assert_rows(unassisted, [("bad", None, None, True)])
 
 
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
@@ -71,12 +75,37 @@ def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
         serving.score_with_model(texts(spark, "a"), PythonModel(load, "v1")).collect()
 
 
-def test_a_network_is_measured_before_it_is_broadcast(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(pretrained, "MAX_BROADCAST_MODEL_BYTES", 15)
-    for name in ("model.onnx", "tokenizer.json"):
-        (tmp_path / name).write_bytes(bytes(10))
-    with pytest.raises(ValueError, match="too large"):
-        pretrained.onnx_model(spark, str(tmp_path), "v1")
+def test_a_dead_service_fails_the_job_even_with_a_fallback(spark, scorer):
+    def predict(_):
+        raise ConnectionError("made-up dead service")
+
+    with pytest.raises(Exception, match="made-up dead service"):
+        serving.score_with_model(texts(spark, "a"), PythonModel(lambda: predict, "v1"), scorer).collect()
+
+
+def test_the_layer_keeps_the_version_and_survives_a_model_that_scores_nothing(
+    spark, weights, tmp_path
+):
+    source, target = f"{tmp_path}/silver", f"{tmp_path}/enriched"
+    layers.write_layer(silver(spark, [post("1", clean_content="up"), post("2")]), source)
+    enrich.enrich_with_model(spark, source, target, WordModel(weights, "new"))
+    with pytest.raises(RuntimeError, match="scored none"):
+        enrich.enrich_with_model(spark, source, target, WordModel(weights, "other"))
+    stored = layers.read_layer(spark, target, schemas.ENRICHED)
+    assert_rows(stored.select("model_version", "sentiment_score"), [("new", 0.9), (None, None)])
+
+
+def test_an_onnx_network_scores_every_post_as_its_formula_says(spark, data_dir, tmp_path):
+    own = "SELECT word, weight FROM model_weights WHERE model_version = 'm2'"
+    networks.export_network(dict(sql_rows(data_dir, own)), tmp_path)
+    model = pretrained.onnx_model(spark, str(tmp_path), "net")
+    scored = score_with_pretrained_model(spark, data_dir, model).collect()
+    expected = sql_rows(data_dir, networks.NETWORK_SCORES)
+    assert len(scored) == len(expected)
+    assert {(row.model_version, row.used_fallback) for row in scored} == {("net", False)}
+    by_text = dict(expected)
+    wanted = [by_text[row.clean_content] for row in scored]
+    np.testing.assert_allclose([row.sentiment_score for row in scored], wanted, atol=1e-5)
 
 
 def test_the_arm_follows_from_the_post_id_alone(spark, weights):

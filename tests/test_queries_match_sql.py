@@ -92,6 +92,7 @@ STATED_RESULTS = {
     checks.silver_column_profile: checks_sql.COLUMN_PROFILE,
     checks.status_schema_drift: checks_sql.SCHEMA_DRIFT,
     checks.layer_preview: checks_sql.NEWEST_POST,
+    warehouse.dashboard_panels: warehouse_sql.DASHBOARD_PANELS,
     streams.stream_dedupe_posts: streams_sql.FIRST_ARRIVALS,
     streams.stream_enrich_sentiment: streams_sql.POST_SCORES,
     streams.stream_gold_star: streams_sql.GROWN_STAR_SUMMARY,

@@ -140,6 +140,8 @@ def test_full_rules_give_the_hand_computed_scores(spark):
         "a bad ass move": 1.5,
         "not the bomb": 3 * -0.74,
         "the bomber": 0,
+        "she came in the red car": 0,
+        "keys are in the black bag": 0,
         "kind": 2.4,
         "kind \t of good": 2 - 0.293,
         "no": -1.2,
@@ -161,6 +163,14 @@ def test_full_rules_give_the_hand_computed_scores(spark):
     assert score_texts(spark, scorer, sums) == {text: squashed(s) for text, s in sums.items()}
 
 
+def test_idioms_and_emoji_can_come_from_tables(spark, lexicon):
+    phrases = [("in the red", -2.0), ("too good", 1.0), ("too good to be true", -1.0), ("a+ job", 3.0)]
+    idioms, emoji = table(spark, schemas.IDIOM, phrases), table(spark, schemas.EMOJI, [("😍", 1.0)])
+    sums = {"we are in the red": -2, "Too good to be true.": -1, "an A+ job": 3, "😍👍": 2.5}
+    scorer = FullRuleScorer(lexicon, idioms=idioms, emoji=emoji)
+    assert score_texts(spark, scorer, sums) == {text: squashed(s) for text, s in sums.items()}
+
+
 def test_full_rules_contain_the_core_rules(spark, lexicon):
     expected = {text: squashed(total) for text, total in CORE_SUMS.items()}
     assert score_texts(spark, FullRuleScorer(lexicon), CORE_SUMS) == expected

@@ -117,10 +117,10 @@ def test_an_interrupted_rewrite_is_finished_exactly_once(spark, tmp_path, crash_
     moved = silver(spark, [post("1", created_at=at(3))])
     with crash_in_next_swap():
         rewrites.rewrite_partitions(moved, path, "event_date", [day(1), day(3)])
-    rewrites.finish_rewrites(spark, path, schemas.SILVER, "event_date")
+    rewrites.finish_rewrites(spark, path, "event_date")
     assert stored() == [("1", day(3)), ("2", day(2))]
 
     newer = silver(spark, [post("3", created_at=at(3))])
     rewrites.rewrite_partitions(newer, path, "event_date", [day(3)])
-    rewrites.finish_rewrites(spark, path, schemas.SILVER, "event_date")
+    rewrites.finish_rewrites(spark, path, "event_date")
     assert stored() == [("2", day(2)), ("3", day(3))]

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from moodlake import schemas
 from moodlake.operators.bronze import DELIVERY_ORDER, arrival_delays
+from moodlake.operators.scoring import RuleScorer, enrich_posts
+from moodlake.operators.silver import to_silver
 from moodlake.operators.star import star_tables
-from moodlake.plans import gold, maintenance
+from moodlake.operators.vocabulary import MAX_INLINE_WORDS
+from moodlake.plans import gold, incremental, maintenance
 from moodlake.queries import streams_sql
 from moodlake.queries.scores import rule_scorer
 from moodlake.sources import layers
@@ -92,12 +95,106 @@ def test_bronze_lands_each_record_once_and_late_ones_under_their_own_date(spark,
     )
 
 
-def test_readers_ignore_files_of_an_unfinished_batch(spark, bench):
-    make.land(make.bronze(spark, [record(0, status("1"))]), bench.source)
-    ingest.stream_silver(spark, bench.source, bench.table, bench.checkpoint).awaitTermination()
+def test_readers_of_bronze_ignore_files_of_an_unfinished_batch(spark, bench):
+    make.land(make.records(spark, [record(0, status("1"))]), bench.source)
+    records = bench.stream(spark, schemas.RECORD)
+    ingest.stream_bronze(records, bench.table, bench.checkpoint).awaitTermination()
     written = Path(bench.table, *data_files(bench.table))
     written.with_name("part-uncommitted.parquet").write_bytes(written.read_bytes())
-    assert layers.read_layer(spark, bench.table, schemas.SILVER).count() == 1
+    assert layers.read_layer(spark, bench.table, schemas.BRONZE).count() == 1
+
+
+def test_the_next_stream_gets_each_row_once_when_a_batch_was_stopped_halfway(
+    spark, bench, scorer, crash_in_next_append
+):
+    enriched = f"{bench.root}/enriched"
+
+    def refine() -> None:
+        ingest.stream_silver(spark, bench.source, bench.table, bench.checkpoint).awaitTermination()
+
+    def score() -> list[tuple]:
+        ingest.stream_enriched(spark, bench.table, enriched, f"{enriched}-c", scorer).awaitTermination()
+        return rows_of(spark.read.parquet(enriched), "post_id")
+
+    dated = [record(n, status(str(n), created_at=at(n).isoformat())) for n in (1, 2)]
+    make.land(make.bronze(spark, dated), bench.source)
+    with crash_in_next_append():
+        refine()
+    assert score() == [("1",)]
+    with pytest.raises(ValueError, match="half added"):
+        layers.require_rewritable(spark, bench.table)
+    refine()
+    with pytest.raises(ValueError, match="catch up"):
+        layers.require_rewritable(spark, bench.table)
+    assert score() == [("1",), ("2",)]
+    layers.require_rewritable(spark, bench.table)
+
+
+def test_a_lexicon_too_large_to_inline_streams_with_the_batch_jobs_scores(spark, bench, lexicon):
+    filler = spark.range(MAX_INLINE_WORDS).selectExpr("concat('word', id)", "'word'", "1.0D")
+    scorer = RuleScorer(lexicon.union(filler))
+    posts = make.silver(spark, [post("1", clean_content=text) for text in ("not good", "word99999", "")])
+    make.land(posts, bench.source)
+    ingest.stream_enriched(spark, bench.source, bench.table, bench.checkpoint, scorer).awaitTermination()
+    assert_rows(spark.read.parquet(bench.table).select("sentiment_score"), [(-0.357,), (0.25,), (0.0,)])
+
+
+@pytest.mark.parametrize("job", ["gold", "sessions", "dedupe", "windows"])
+def test_a_new_checkpoint_on_an_old_table_is_refused_before_anything_is_written(spark, bench, job):
+    def start(checkpoint: str):
+        if job == "gold":
+            return ingest.stream_gold(spark, bench.source, bench.table, checkpoint)
+        run = {"sessions": sessions.stream_sessions, "windows": live.stream_sentiment_windows}
+        rows = bench.stream(spark, schemas.ENRICHED if job in run else schemas.BRONZE)
+        return run.get(job, dedupe.stream_dedupe)(rows, bench.table, checkpoint)
+
+    bronze, posts = make.bronze(spark, [record(0, status("1"))]), make.enriched(spark, [post("1")])
+    make.land(bronze if job == "dedupe" else posts, bench.source)
+    start(bench.checkpoint).awaitTermination()
+    before = data_files(bench.table)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start(f"{bench.root}/new-checkpoint")
+    assert before and data_files(bench.table) == before and not spark.streams.active
+
+
+def test_posts_dated_outside_of_pythons_years_stop_no_live_table(spark, tmp_path, scorer):
+    instants = ["0001-01-01T00:00:00+01:00", "0001-01-01T00:00:00Z", "9999-12-31T23:30:00-01:00"]
+    topic, layer = f"{tmp_path}/topic", f"{tmp_path}/posts"
+    terms = make.table(spark, schemas.BRAND_TERM, [("A", "acme")])
+
+    def folders(name: str) -> tuple[str, str]:
+        return f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint"
+
+    for wave, times in enumerate([[at(1).isoformat(), instants[0]], instants]):
+        fields = {"content": "acme", "tags": [{"name": "a"}]}
+        arrivals = [record(0, status(f"{wave}{time}", created_at=time, **fields)) for time in times]
+        posts = enrich_posts(to_silver(make.bronze(spark, arrivals)), scorer)
+        make.land(make.records(spark, arrivals), topic)
+        make.land(posts, layer)
+        scored = layers.stream_layer(spark, layer, schemas.ENRICHED)
+        records = layers.stream_layer(spark, topic, schemas.RECORD)
+        queries = [
+            live.stream_brand_sentiment(records, terms, scorer, *folders("brands")),
+            live.stream_sentiment_windows(scored, *folders("hours")),
+            live.stream_tag_windows(scored, *folders("tags")),
+            sessions.stream_sessions(scored, *folders("sessions")),
+        ]
+        incremental.load_tag_days(posts, f"{tmp_path}/days")
+        for query in queries:
+            query.awaitTermination()
+
+    days = incremental.tag_days_table(f"{tmp_path}/days")
+    days.compact(spark)
+    assert rows_of(days.read(spark), F.year("event_date"), "posts") == sorted(
+        [(0, 2), (1, 1), (2025, 1), (10_000, 1)], key=repr
+    )
+    totals = [
+        live.read_brand_sentiment(spark, f"{tmp_path}/brands").agg(F.sum("posts")),
+        live.read_sentiment_windows(spark, f"{tmp_path}/hours").agg(F.sum("row_count")),
+        live.read_trending_tags(spark, f"{tmp_path}/tags").agg(F.sum("posts") / 4),
+        sessions.read_sessions(spark, f"{tmp_path}/sessions").agg(F.sum("row_count")),
+    ]
+    assert [total.first()[0] for total in totals] == [5] * 4
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, bench):
@@ -162,19 +259,15 @@ def test_the_first_arrival_wins_across_batches_and_restarts(spark, bench):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_deduplicated_output_is_compacted_only_into_a_copy(spark, bench):
-    bench.feed(
-        lambda: dedupe.stream_dedupe(
-            bench.stream(spark, schemas.BRONZE), bench.table, bench.checkpoint
-        ),
-        *(make.bronze(spark, [record(n, status(str(n)))]) for n in range(2)),
-    )
-    with pytest.raises(ValueError, match="written by a stream"):
-        maintenance.compact_layer(spark, bench.table, schemas.BRONZE)
-    copy = f"{bench.root}/copy"
-    report = maintenance.compact_layer(spark, bench.table, schemas.BRONZE, into=copy)
-    assert_rows(report, [(day(1), 2, 1)])
-    assert rows_of(spark.read.parquet(copy), "offset") == [(0,), (1,)]
+def test_deduplicated_output_is_compacted_in_place_and_the_stream_carries_on(spark, bench):
+    def start():
+        deliveries = bench.stream(spark, schemas.BRONZE)
+        return dedupe.stream_dedupe(deliveries, bench.table, bench.checkpoint)
+
+    bench.feed(start, *(make.bronze(spark, [record(n, status(str(n)))]) for n in range(2)))
+    assert_rows(maintenance.compact_layer(spark, bench.table, schemas.BRONZE), [(day(1), 2, 1)])
+    bench.feed(start, make.bronze(spark, [record(n + 5, status(str(n))) for n in range(3)]))
+    assert rows_of(spark.read.parquet(bench.table), "offset") == [(0,), (1,), (7,)]
 
 
 def test_hourly_windows_do_not_depend_on_batches(spark, bench, sample):
@@ -226,7 +319,7 @@ def test_sessions_do_not_depend_on_batches(spark, bench, sample):
 
 
 def test_a_late_row_joins_two_sessions_across_midnight_despite_a_crash(
-    spark, bench, crash_in_next_swap
+    spark, bench, crash_in_next_append, crash_in_next_swap
 ):
     def posts_at(*minutes: float):
         rows = [post(None, created_at=at(2, minutes=m), sentiment_score=0.5) for m in minutes]
@@ -234,13 +327,17 @@ def test_a_late_row_joins_two_sessions_across_midnight_despite_a_crash(
 
     bench.feed(lambda: start_sessions(spark, bench), posts_at(-30, 30, 60.01))
     assert len(rows_of(sessions.read_sessions(spark, bench.table))) == 3
-    with crash_in_next_swap():
+    with crash_in_next_append():
         bench.feed(lambda: start_sessions(spark, bench), posts_at(0, 0))
     start_sessions(spark, bench).awaitTermination()
-    assert_rows(
-        sessions.read_sessions(spark, bench.table),
-        [
-            ("ann", at(1, 23.5), at(2, 0.5), 4, 0.5),
-            ("ann", at(2, minutes=60.01), at(2, minutes=60.01), 1, 0.5),
-        ],
-    )
+    joined = [
+        ("ann", at(1, 23.5), at(2, 0.5), 4, 0.5),
+        ("ann", at(2, minutes=60.01), at(2, minutes=60.01), 1, 0.5),
+    ]
+    assert_rows(sessions.read_sessions(spark, bench.table), joined)
+
+    with crash_in_next_swap():
+        sessions.compact_sessions(spark, bench.table)
+    sessions.compact_sessions(spark, bench.table)
+    assert_rows(sessions.read_sessions(spark, bench.table), joined)
+    assert spark.read.parquet(bench.table).count() == len(joined)
