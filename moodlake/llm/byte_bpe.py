@@ -8,7 +8,7 @@ in the row of their document, so no text is ever shuffled.
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,7 +43,7 @@ class Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for every byte")
-        merges = {_last_merge(token, ranks): rank for token, rank in ranks.items() if len(token) > 1}
+        merges = {_last_merge(token, ranks): ranks[token] for token in ranks if len(token) > 1}
         return cls({rank: token for token, rank in ranks.items()}, merges)
 
     @property
@@ -56,7 +56,7 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     """The two tokens that lower ranks leave of this one's bytes. No other pair can ever form it."""
     own, parts = ranks[token], [token[at : at + 1] for at in range(len(token))]
     while len(parts) > 2:
-        found = [ranks.get(left + right, own) for left, right in zip(parts, parts[1:], strict=False)]
+        found = [ranks.get(left + right, own) for left, right in pairwise(parts)]
         if (best := min(found)) >= own:
             raise ValueError(f"token {own} is no merge of two tokens of lower rank")
         at = found.index(best)
@@ -208,7 +208,8 @@ def _known_and_rare(
     is_rare, word_numbers = entries == len(common), np.arange(len(words))
 
     for start, stop in arrays.portions(offsets, CHUNKS_PER_OUTPUT):
-        used, ends = arrays.gather(word_numbers, word_offsets, numbers[offsets[start] : offsets[stop]])
+        picks = numbers[offsets[start] : offsets[stop]]
+        used, ends = arrays.gather(word_numbers, word_offsets, picks)
         text_bounds = ends[offsets[start : stop + 1] - offsets[start]]
         known, known_offsets = arrays.gather(ids, id_offsets, used)
         rare = np.flatnonzero(is_rare[used])

@@ -79,5 +79,5 @@ def character_parity(text: Column) -> Column:
     return F.aggregate(
         F.split(text, ""),
         F.lit(0).cast("long"),
-        lambda bits, character: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(character))),
+        lambda bits, each: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(each))),
     )

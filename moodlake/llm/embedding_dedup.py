@@ -8,7 +8,7 @@ lower filter, so each link counts once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -40,9 +40,10 @@ def embedding_duplicate_groups(
 ) -> DataFrame:
     """Link rows of (`vec_id`, `embedding`) whose cosine is at least `threshold`.
 
-    Returns for every row `vec_id`, `n_links` (other rows linked directly), `component_id` (the least
-    id reachable by links) and `kept` (its id is that one). No pair below the threshold is linked; a
-    pair right at it is missed with a chance of about `miss_rate`, and closer pairs far less often.
+    Returns for every row `vec_id`, `n_links` (other rows linked directly), `component_id` (the
+    least id reachable by links) and `kept` (its id is that one). No pair below the threshold is
+    linked. The filters are sized to miss a pair right at it with a chance of `miss_rate`, and
+    closer pairs far less often.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other. `component_id`
@@ -60,7 +61,8 @@ def embedding_duplicate_groups(
         distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         # Sorted, a task that is run again numbers its vectors as before.
         distinct = distinct.sortWithinPartitions("least_id", "vector")
-        distinct = steps.table(distinct.withColumn("item", F.monotonically_increasing_id()), "vectors")
+        distinct = distinct.withColumn("item", F.monotonically_increasing_id())
+        distinct = steps.table(distinct, "vectors")
 
         design = partial(
             ProductCode.design,
@@ -90,7 +92,9 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], design: partial, seed: int) -> Iterator[pa.RecordBatch]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], design: Callable[[int], ProductCode], seed: int
+) -> Iterator[pa.RecordBatch]:
     """A row for each vector and filter it passes, with the signs of random projections."""
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
@@ -108,7 +112,9 @@ def _decode(batches: Iterator[pa.RecordBatch], design: partial, seed: int) -> It
                 yield pa.record_batch(columns, names=["filter", "item", *_SKETCH])
 
 
-def _plausible_members(passed: DataFrame, threshold: float, tile_size: int, steps: Steps) -> DataFrame:
+def _plausible_members(
+    passed: DataFrame, threshold: float, tile_size: int, steps: Steps
+) -> DataFrame:
     """(filter, item, parts) for the vectors that may have a partner in the filter.
 
     Signs differ in proportion to the angle, and five standard deviations are allowed for. A filter
@@ -189,7 +195,9 @@ def _verify_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
     return np.stack([items, roots, links])[:, links > 0]
 
 
-def _label_rows(rows: DataFrame, distinct: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+def _label_rows(
+    rows: DataFrame, distinct: DataFrame, found: DataFrame, roots: DataFrame
+) -> DataFrame:
     grouped = distinct.join(roots.toDF("item", "root"), "item", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "item"))
     leaders = grouped.groupBy("root").agg(F.min("least_id").alias("leader"))

@@ -53,10 +53,12 @@ def with_findings(
 
 def rewrite_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents with just their own columns, and the `text` that the operator gives them."""
-    rewritten = operator(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("own")))
+    others = F.struct(docs.drop("text")["*"]).alias("own")
+    rewritten = operator(docs.select("doc_id", "text", others))
     rewritten = rewritten.select("own", settled(F.col("text")).alias("text"))
     own = F.col("own")
-    return rewritten.select(*(name if name == "text" else own[name].alias(name) for name in docs.columns))
+    columns = [name if name == "text" else own[name].alias(name) for name in docs.columns]
+    return rewritten.select(columns)
 
 
 def unused_name(docs: DataFrame) -> str:

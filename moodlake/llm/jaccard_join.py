@@ -79,8 +79,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity >= `threshold`.
 
-    Returns for every row `doc_id`, `text_hash`, `n_shingles`, `component_id` (the least id reachable
-    by links) and `kept`, true for the group's first document in corpus order (see `frames`).
+    Returns for every row `doc_id`, `text_hash`, `n_shingles`, `component_id` (the least id
+    reachable by links) and `kept`, true for the group's first in corpus order (see `frames`).
     `most_matches` bounds the prefix matches that a set may demand and never changes the result.
 
     Null and wordless texts have no shingles, link with nothing and are kept. `component_id` is null
@@ -92,11 +92,13 @@ def near_duplicate_groups(
     texts = docs.select(*document_key(), "text")
     with Steps(docs.sparkSession) as steps:
         schema = "doc_id long, text_hash long, n_shingles long, digest binary"
-        profiles = steps.table(texts.mapInArrow(partial(_profiles, width=width), schema), "profiles")
+        profiles = texts.mapInArrow(partial(_profiles, width=width), schema)
+        profiles = steps.table(profiles, "profiles")
         distinct = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
         sets = distinct.agg(F.min(corpus_place()).alias("place"))
         # Sorted, a task that is run again numbers its sets as before.
-        sets = sets.sortWithinPartitions("digest").withColumn("item", F.monotonically_increasing_id())
+        number = F.monotonically_increasing_id()
+        sets = sets.sortWithinPartitions("digest").withColumn("item", number)
         sets = steps.table(sets, "shingle-sets")
 
         shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
@@ -122,7 +124,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     marked = with_findings(docs, verdicts, lambda found: {name: found})
     single = marked.where(verdict.isNull() | verdict.kept & (verdict.rows == 1))
     if verdicts.where(F.col("kept") & (F.col("rows") > 1)).count():
-        single = single.union(marked.where(verdict.kept & (verdict.rows > 1)).dropDuplicates([name]))
+        repeated = marked.where(verdict.kept & (verdict.rows > 1))
+        single = single.union(repeated.dropDuplicates([name]))
     return single.drop(name)
 
 
@@ -232,7 +235,7 @@ def _meet_pivots(entries: DataFrame, priority: Column) -> DataFrame:
 
 
 def _mixed_lists(entries: DataFrame, roots: DataFrame, rule: _Rule) -> DataFrame:
-    """The entries of shingles that several groups have, if early enough for some set that has it."""
+    """The entries of shingles that several groups have, if early enough for any of those sets."""
     grouped = entries.join(roots.toDF("item", "root"), "item", "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "item")).drop("root")
     members = grouped.groupBy("key", "group").agg(
@@ -280,7 +283,8 @@ def _candidates(met: DataFrame, prefixes: DataFrame, rule: _Rule) -> DataFrame:
     pairs = met.where((one.group != other.group) & early)
     pairs = pairs.groupBy(one.item.alias("item"), other.item.alias("other_item")).count()
     for item, side in (("item", "one"), ("other_item", "other")):
-        pairs = pairs.join(prefixes.select(F.col("item").alias(item), F.struct("*").alias(side)), item)
+        prefix = prefixes.select(F.col("item").alias(item), F.struct("*").alias(side))
+        pairs = pairs.join(prefix, item)
 
     needed = F.least(one.matches, other.matches, overlap)
     ours, theirs = (
@@ -306,7 +310,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
                 linked.append(common >= threshold * (len(sets[one]) + len(sets[other]) - common))
             yield batch.select(["item", "other_item", "count"]).filter(pa.array(linked))
 
-    with_texts = pairs.join(texts, "item").join(texts.toDF("other_item", "other_text"), "other_item")
+    other_texts = texts.toDF("other_item", "other_text")
+    with_texts = pairs.join(texts, "item").join(other_texts, "other_item")
     return with_texts.mapInArrow(similar, "item long, other_item long, count long")
 
 

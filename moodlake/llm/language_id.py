@@ -59,7 +59,8 @@ def train_language_filters(
     The filters take 2 ** `slot_bits` bytes per 8 languages. Texts without letters teach nothing.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
-    seen = labelled.mapInArrow(partial(_count_grams, sizes=sizes), "lang string, gram long, uses long")
+    schema = "lang string, gram long, uses long"
+    seen = labelled.mapInArrow(partial(_count_grams, sizes=sizes), schema)
     with Steps(docs.sparkSession) as steps:
         counts = steps.table(seen.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")), "grams")
         totals = counts.groupBy("lang").agg(F.sum("uses").alias("uses"))
@@ -120,7 +121,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts in lower case, with one 0 around each word, and their offsets."""
+    """The texts' letters as lower-case code points, with a 0 around each word, and offsets."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     folded = np.bincount(points).astype(np.uint32)
@@ -156,7 +157,9 @@ def _slots(grams: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
         hashes *= np.uint64(0xD6E8FEB86659FD93)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    batches: Iterator[pa.RecordBatch], sizes: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             own = batch.filter(pc.equal(batch["lang"], language))

@@ -34,9 +34,9 @@ _LINE_KEY = ["line_hash", "line_check"]
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Cut each line that is within `max_edits` character edits of an earlier line of the input.
 
-    Lines end at \\n. Earlier means in corpus order (see `frames`), or higher up in the same document;
-    the earlier line counts even if it is removed itself. Lines under `min_chars` characters, blank
-    ones among them, repeat by chance too often, and neither go nor make others go.
+    Lines end at \\n. Earlier means in corpus order (see `frames`), or higher up in the same
+    document; the earlier line counts even if it is removed itself. Lines under `min_chars`
+    characters, blank ones among them, repeat by chance, and neither go nor make others go.
 
     Every row is returned, with `text` cleaned and the zero-based numbers of its `removed_lines`.
     A null text stays null, and a text that loses all its lines becomes empty.
@@ -48,7 +48,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
         meeting = steps.table(_lines_that_meet(lines, max_edits), "meeting-lines")
         suspects = lines.join(broadcast_if_small(meeting), "line_hash", "left_semi")
         suspects = suspects.groupBy(*_LINE_KEY, "line").agg(F.min("place").alias("place"))
-        suspects = steps.table(suspects.withColumn("parity", character_parity(F.col("line"))), "lines")
+        suspects = suspects.withColumn("parity", character_parity(F.col("line")))
+        suspects = steps.table(suspects, "lines")
         near = _near_copies(suspects, max_edits, steps)
 
         places = steps.table(lines.drop("line"), "line-places")
@@ -105,7 +106,8 @@ def _with_keys(lines: DataFrame, cuts: list[tuple[int, int, int]], max_edits: in
     def key(shorter: int, segment: int, shift: int) -> Column:
         length = F.col("length") - shorter
         start, end = (F.floor(length * at / segments).cast("int") for at in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+        piece = F.substring("line", start + shift + 1, end - start)
+        return F.xxhash64(length, F.lit(segment), piece)
 
     sized = lines.withColumn("length", F.length("line").cast("long"))
     return sized.withColumn("key", F.explode(F.array(*(key(*cut) for cut in cuts))))

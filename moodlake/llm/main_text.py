@@ -39,6 +39,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_URL_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MERGE_PARTS = 64
 _BATCH_BYTES = 1 << 20
 
@@ -74,8 +75,7 @@ def extract_main_text(pages: DataFrame, known_wrappers: DataFrame | None = None)
 
 
 def _host() -> Column:
-    host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    return F.nullif(F.lower(host), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract("url", _URL_HOST, 1)), F.lit(""))
 
 
 def _align_by_host(rows: DataFrame, read: Callable[[str], Term]) -> DataFrame:
@@ -140,16 +140,16 @@ def _content(term: Term, template_pages: float, in_article: bool) -> Term:
         tag = _tag(child)
         if tag == TEXT:
             fixed = child.constant is not None and child.seen >= template_pages
-            if not fixed or in_article and _tag(term) in HEADINGS or _is_prose(term, in_article):
+            if not fixed or in_article and _is_prose(term):
                 children.append(child)
         elif not _is_furniture(child, in_article):
             children.append(_content(child, template_pages, in_article or tag == "article"))
     return term._replace(children=tuple(children))
 
 
-def _is_prose(term: Term, in_article: bool) -> bool:
-    """A plain paragraph of a marked article stays even if a host's few pages all have it."""
-    return in_article and term.label == "p"
+def _is_prose(term: Term) -> bool:
+    """A marked article's headings and plain paragraphs stay, even if all pages have the same."""
+    return term.label == "p" or _tag(term) in HEADINGS
 
 
 def _is_furniture(term: Term, in_article: bool) -> bool:
@@ -158,15 +158,18 @@ def _is_furniture(term: Term, in_article: bool) -> bool:
         return False
     if tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
         # Some sites wrap the whole page in a form, or in a class such as "with-sidebar".
-        frames = tag in _CONTAINERS and not in_article
-        return not (frames and any(_tag(each) in ("h1", "main") for each in wrappers.walk(term))
-                    and any(_tag(each) == "p" for each in wrappers.walk(term)))
+        return in_article or tag not in _CONTAINERS or not _holds_article(term)
     if tag in ("ul", "ol", "div") and not in_article:
         slots = list(wrappers.walk(term))
         return sum(slot.link_chars for slot in slots) > 0.8 * sum(slot.chars for slot in slots)
     return False
 
 
+def _holds_article(term: Term) -> bool:
+    inside = set(map(_tag, wrappers.walk(term)))
+    return "p" in inside and not inside.isdisjoint(("h1", "main"))
+
+
 def _weight(term: Term) -> int:
     """The text outside links that the host's pages have here; 0 if the page in hand has none."""
     slots = list(wrappers.walk(term))

@@ -98,7 +98,10 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             blocks = ((self._blocks, text),) if self._with_blocks else ()
             links, digest = min(self._link_chars, len(text)), xxhash.xxh32_intdigest(text.encode())
-            self._open[-1][2].append(Term(TEXT, TEXT, (), False, 0, 1, len(text), links, digest, blocks))
+            slot = Term(
+                TEXT, TEXT, chars=len(text), link_chars=links, constant=digest, blocks=blocks
+            )
+            self._open[-1][2].append(slot)
             self._blocks += 1
         self._parts, self._link_chars = [], 0
 

@@ -87,7 +87,8 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
     with Steps(docs.sparkSession) as steps:
         tokenized = tokenize(texts, tokenizer_path, end_id)
-        tokenized = steps.result(tokenized.withColumn("draw", F.xxhash64("doc_id", "ids")), "tokens")
+        tokenized = tokenized.withColumn("draw", F.xxhash64("doc_id", "ids"))
+        tokenized = steps.result(tokenized, "tokens")
     sources, totals, shares = _queues(tokenized, weights or {}, max_queues)
     rota = RoundRobin(totals, shares * window, block)
 
@@ -142,7 +143,8 @@ def _with_queue_offsets(docs: DataFrame) -> DataFrame:
     earlier = (Window.unboundedPreceding, -1)
     lanes = docs.groupBy("queue", "lane").agg(F.sum("doc_tokens").alias("tokens"))
     in_queue = Window.partitionBy("queue").orderBy("lane").rowsBetween(*earlier)
-    lanes = lanes.select("queue", "lane", F.zeroifnull(F.sum("tokens").over(in_queue)).alias("ahead"))
+    ahead = F.zeroifnull(F.sum("tokens").over(in_queue))
+    lanes = lanes.select("queue", "lane", ahead.alias("ahead"))
     in_lane = Window.partitionBy("queue", "lane").orderBy("draw", "doc_id", "source")
     within = F.zeroifnull(F.sum("doc_tokens").over(in_lane.rowsBetween(*earlier)))
     return docs.join(lanes, ["queue", "lane"]).withColumn("ahead", F.col("ahead") + within)
@@ -157,7 +159,7 @@ def _pieces(
         rounds = rota.round_of(tokens, queues[rows])
         positions = rota.position(tokens, queues[rows], rounds)
 
-        # Blocks of a document that are sent one after the other make one piece, up to a window's end.
+        # A document's blocks that are sent in a row make one piece, up to a window's end.
         firsts = arrays.run_bounds(rows, positions - tokens)[:-1]
         runs, starts, lengths = _cut_at_multiples(
             positions[firsts], np.add.reduceat(lengths, firsts), window

@@ -19,7 +19,7 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def sketch(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Sketch a non-negative column per group: the groups, `bucket` and `count`. Null is left out."""
+    """Sketch a non-negative column, less its nulls: the groups, `bucket` and `count`."""
     scaled = F.greatest(F.col(value) / LEAST_VALUE, F.lit(1.0))
     bucket = F.ceil(F.log(scaled) / math.log(_GROWTH)).alias("bucket")
     return rows.where(F.isnotnull(value)).groupBy(*groups, bucket).count()

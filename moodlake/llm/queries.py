@@ -38,7 +38,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes when every repeated 100-byte string is cut, and a digest of the rest."""
+    """Per document, what goes when repeated 100-byte strings are cut, and the rest's digest."""
     cleaned = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
     zero = F.lit(0).cast("long")
     removed = F.aggregate("removed_spans", zero, lambda total, span: total + span.end - span.start)
@@ -56,8 +56,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(5, 0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     _, scores = train_and_score(read_corpus_table(spark, data_dir, "documents"), labels)
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +74,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with `ids_crc32`, by which a reader can check their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids"
-    )
+    in_document = ["doc_id", "start", "length", checksum, "doc_tokens"]
+    return pieces.select(*in_document, "sequence_id", "offset", "source", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _search(
         2 * size // (window - anchor + 2),
         steps,
     )
-    # All anchors go to the shard of the least stretch that has them, so a copied passage stays whole.
+    # An anchor follows the least stretch that has it, so a copied passage stays in one piece.
     crowded = F.col("copies") > copies_per_shard
     parts = F.pow(2, F.ceil(F.log2(F.col("copies") / copies_per_shard))).cast("long")
     route = F.xxhash64("first_item", F.when(crowded, F.pmod("item", parts)))

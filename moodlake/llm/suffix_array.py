@@ -7,7 +7,7 @@ Array", CPM 2009. Their element-by-element scans are done here a block at a time
 
 import numpy as np
 
-from moodlake.llm.arrays import eight_bytes_at, offsets_of, ranges, run_bounds
+from moodlake.llm.arrays import eight_bytes_at, ranges, run_bounds
 
 _UNFILLED = -1
 _LEAST_REACH = 512
@@ -77,7 +77,8 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """From ordered leftmost-smaller suffixes, place the larger suffixes, then the smaller ones."""
     size = len(symbols)
-    halves = np.bincount(2 * symbols.astype(np.intp) + smaller, minlength=2 * int(symbols.max()) + 2)
+    alphabet = int(symbols.max()) + 1
+    halves = np.bincount(2 * symbols.astype(np.intp) + smaller, minlength=2 * alphabet)
     counts = halves[::2] + halves[1::2]
     ends = np.cumsum(counts)
     smaller_slots = np.repeat(np.tile([False, True], len(counts)), halves)

@@ -123,7 +123,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     # Visible bytes are spelled as in Latin-1, and the others by the characters that follow it.
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = sorted(set(range(256)).difference(visible))
-    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + number): byte for number, byte in enumerate(hidden)}
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
     if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():

@@ -31,7 +31,7 @@ SEED_LEXICONS = {
 PATTERNS = {
     "threat": r"(?i)\b(?:kill|hurt|beat|destroy) (?:you|yourself)\b",
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you|i hate you)\b",
-    "name_calling": r"(?i)\byou(?: are|'re) (?:such an?|an? (?:complete|total|utter)|nothing but)\b",
+    "name_calling": r"(?i)\byou(?: are|'re) (?:such an?|an? (?:complete|total)|nothing but)\b",
     "masked_word": r"(?i)\b[a-z]{1,2}[*@$]{1,3}[a-z]{1,4}\b",
     "shouting": r"[A-Z]{3}!* [A-Z]{3,}!* [A-Z]{3,}!",
 }

@@ -71,7 +71,9 @@ def _align_sequences(ours: Sequence[Term], theirs: Sequence[Term]) -> tuple[Term
     return tuple(terms)
 
 
-def _agreement(ours: Sequence[Term], here: int, theirs: Sequence[Term], there: int) -> tuple[int, int]:
+def _agreement(
+    ours: Sequence[Term], here: int, theirs: Sequence[Term], there: int
+) -> tuple[int, int]:
     """The nearest places after a mismatch from which to go on."""
     if here == len(ours) or there == len(theirs):
         return len(ours), len(theirs)
@@ -85,7 +87,8 @@ def _agreement(ours: Sequence[Term], here: int, theirs: Sequence[Term], there: i
         nearest.setdefault(term.shape, at)
     ahead = enumerate(theirs[there : there + _LOOKAHEAD], there)
     meetings = [(nearest[term.shape], at) for at, term in ahead if term.shape in nearest]
-    longer_goes_on = (here + 1, there) if len(ours) - here > len(theirs) - there else (here, there + 1)
+    ours_is_longer = len(ours) - here > len(theirs) - there
+    longer_goes_on = (here + 1, there) if ours_is_longer else (here, there + 1)
     return min(meetings, key=sum, default=longer_goes_on)
 
 

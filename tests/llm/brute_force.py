@@ -86,7 +86,7 @@ def without_repeated_lines(texts, max_edits, min_chars):
         kept = []
         for line in (text or "").split("\n"):
             close = (other for other in seen if abs(len(other) - len(line)) <= max_edits)
-            if len(line) < min_chars or all(levenshtein(line, other) > max_edits for other in close):
+            if len(line) < min_chars or all(levenshtein(line, each) > max_edits for each in close):
                 kept.append(line)
             if len(line) >= min_chars:
                 seen.add(line)

@@ -35,7 +35,9 @@ def test_list_decoding_finds_every_direction_above_the_height():
     assert sorted(np.column_stack(code.list_decode(vectors)).tolist()) == expected
 
 
-@pytest.mark.parametrize("dimensions, rows", [(64, 5e2), (64, 5e4), (64, 1e7), (256, 1e10), (8, 1e4)])
+@pytest.mark.parametrize(
+    "dimensions, rows", [(64, 5e2), (64, 5e4), (64, 1e7), (256, 1e10), (8, 1e4)]
+)
 def test_pairs_at_the_threshold_share_a_filter_at_any_table_size(dimensions, rows):
     random = np.random.default_rng(2)
     code = ProductCode.design(dimensions, 8 / rows, 0.95, 1e-4, seed=0)

@@ -13,7 +13,7 @@ from tests.builders import table
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 
-ODD_TEXTS = [None, "", " \t\n", " ", "a", "A ", "a b", "É", "é", "a\xa0b", "x x x x x x x", "x " * 5]
+ODD_TEXTS = [None, "", " \t\n", " ", "a", "A ", "a b", "É", "é", "a\xa0b", "x " * 7, "x " * 5]
 
 
 def test_shingle_sets_have_the_sizes_of_plain_sets():

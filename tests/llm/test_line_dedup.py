@@ -54,6 +54,7 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, monkeypatch, max_edits,
 def test_very_long_lines_repeated_rows_and_missing_ids(spark):
     long, note = prose("long", 20_000), "This notice is on every page."
     texts = [f"{long}\n{note}\n{note}"] * 2 + [f"x{long}y\nown", f"xx{long}yz!", note]
-    rows = in_order(line_dedup.remove_repeated_lines(documents(spark, texts, ids=[1, 1, 2, 3, None])))
+    docs = documents(spark, texts, ids=[1, 1, 2, 3, None])
+    rows = in_order(line_dedup.remove_repeated_lines(docs))
     assert [row.removed_lines for row in rows] == [[2], [2], [0], [], [0]]
     assert [row.text for row in rows] == [f"{long}\n{note}"] * 2 + ["own", texts[3], ""]

@@ -38,7 +38,7 @@ def test_mismatches_become_slots_options_and_repeated_groups(pages, pattern):
     [
         (None, ""),
         ("plain  text, 1 < 2", "plain text, 1 < 2"),
-        ("<p>a&amp;lt; &#233;&nbsp;<b>bo</b>ld\n<P title='>'>next<br>line", "a&lt; é bold\nnext\nline"),
+        ("<p>a&amp;lt; &#233;&nbsp;<b>bo</b>ld\n<P title='>'>b<br>c", "a&lt; é bold\nb\nc"),
         ('<script>var t="</p>";</script><!-- <p>no --><style>p{}</style><p>yes<script>x', "yes"),
         ("<p>press <button>OK</button>here <svg><text>no</text></svg>now", "press here now"),
         ("<nav>menu</nav><footer>small print</footer>", ""),
@@ -62,7 +62,7 @@ _TAGS = st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<h2>", "</h2>", "<li
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(layouts=st.lists(st.lists(_TAGS, max_size=14), min_size=1, max_size=5), limit=st.integers(1, 40))
+@given(st.lists(st.lists(_TAGS, max_size=14), min_size=1, max_size=5), st.integers(1, 40))
 def test_no_wrapper_loses_or_reorders_the_blocks_of_an_article(layouts, limit):
     pages = [
         "<article>" + "".join(f"{tag}{page}.{n}" for n, tag in enumerate(tags))
@@ -73,11 +73,12 @@ def test_no_wrapper_loses_or_reorders_the_blocks_of_an_article(layouts, limit):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_unmarked_furniture_is_found_by_comparing_a_hosts_pages(spark, monkeypatch, broadcast_bytes):
+def test_comparing_a_hosts_pages_finds_unmarked_furniture(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    articles = [[f"Title {n}", *(prose((n, k).__repr__(), 30) for k in range(n % 4))] for n in range(12)]
+    articles = [[f"Title {n}", *(prose(f"{n}.{k}", 30) for k in range(n % 4))] for n in range(12)]
     pages = [
-        f"<div>{prose('welcome', 200)}</div><ul><li><a href=/>Home</a><li><a href=/{n}>Page {n}</a></ul>"
+        f"<div>{prose('welcome', 200)}</div>"
+        f"<ul><li><a href=/>Home</a><li><a href=/{n}>Page {n}</a></ul>"
         f"<div><h1>{title}</h1>{''.join(f'<p>{text}</p>' for text in body)}<h4>Thanks!</h4></div>"
         f"<div><h3>Weather</h3>{n} degrees</div>"
         for n, (title, *body) in enumerate(articles)

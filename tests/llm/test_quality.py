@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [0.0] * 300 + np.random.default_rng(1).lognormal(0, 3, 1701).tolist()
     rows = [("all", n % 7, value) for n, value in enumerate([*values, None])]
-    parts = quantile_sketch.sketch(table(spark, "g string, part int, v double", rows), ["g", "part"], "v")
+    frame = table(spark, "g string, part int, v double", rows)
+    parts = quantile_sketch.sketch(frame, ["g", "part"], "v")
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99, "top": 1.0}
     found = quantile_sketch.quantiles(quantile_sketch.merge(parts, ["g"]), ["g"], shares).first()
     exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
@@ -42,7 +43,7 @@ def test_each_group_is_judged_by_its_own_fences(spark):
         ("en", "tiny"): [prose(7, 90), with_symbols(7), "too short"],
         (None, None): [prose(n, 90, "schlacht brunst kraft") for n in range(30)],
     }
-    langs, sources, texts = zip(*((*key, text) for key in groups for text in groups[key]), strict=True)
+    langs, sources, texts = zip(*((*key, text) for key in groups for text in groups[key]))
     docs = with_clashing_columns(documents(spark, texts, lang=langs, source=sources))
     kept = quality.filter_quality(docs, tolerance=5)
     assert kept.columns == docs.columns

@@ -77,7 +77,8 @@ def test_held_out_languages(spark, data_dir):
 def test_held_out_toxicity(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = queries.read_corpus_table(spark, folder, "labels")
-    rows = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     caught = (rows.predicted * rows.toxic).sum()
     assert caught >= 0.95 * rows.toxic.sum() and caught >= 0.95 * rows.predicted.sum()
 

@@ -32,7 +32,8 @@ def tricky_texts() -> list:
 def test_chunks_end_only_where_words_do(text):
     chunks, numbers, _ = tokens.distinct_chunks(pa.array([text]))
     split = regex.compile(tokens.SPLIT_PATTERN).findall
-    assert [word for chunk in chunks.take(numbers).to_pylist() for word in split(chunk)] == split(text)
+    words = [word for chunk in chunks.take(numbers).to_pylist() for word in split(chunk)]
+    assert words == split(text)
 
 
 @pytest.mark.parametrize(
@@ -41,7 +42,8 @@ def test_chunks_end_only_where_words_do(text):
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name, common_words):
     path, texts = tokens.vocabulary_file(name), tricky_texts()
     vocabulary, encoding = byte_bpe.Vocabulary.load(path), brute_force.rank_file_encoding(path)
-    encoded = byte_bpe.encode(with_clashing_columns(documents(spark, texts)), vocabulary, common_words)
+    docs = with_clashing_columns(documents(spark, texts))
+    encoded = byte_bpe.encode(docs, vocabulary, common_words)
     rows = in_order(encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), vocabulary)))
     for row, text in zip(rows, texts, strict=True):
         assert row.ids == encoding.encode_ordinary(text or "")
