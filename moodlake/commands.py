@@ -18,7 +18,6 @@ from moodlake.operators.scoring import RuleScorer, Scorer
 from moodlake.operators.silver import ENGLISH
 from moodlake.plans import (
     backfill,
-    current_posts,
     enrich,
     erasure,
     incremental,
@@ -29,6 +28,7 @@ from moodlake.plans import (
     runs,
     upserts,
 )
+from moodlake.plans.current_posts import deliveries_table
 from moodlake.plans.gold import (
     DataTestError,
     build_gold,
@@ -51,7 +51,7 @@ SCORERS = {"core": RuleScorer, "full": FullRuleScorer}
 FOLDS: dict[str, Callable[[SparkSession, str], None]] = {
     "facts": lambda spark, path: upserts.post_facts_table(path).compact(spark),
     "authors": lambda spark, path: upserts.authors_table(path).compact(spark),
-    "deliveries": lambda spark, path: current_posts.deliveries_table(Lake.under(path)).compact(spark),
+    "deliveries": lambda spark, path: deliveries_table(Lake.under(path)).compact(spark),
     "tag-days": lambda spark, path: incremental.tag_days_table(path).compact(spark),
     "brands": lambda spark, path: live.brand_hours_table(path).compact(spark),
     "tags": lambda spark, path: live.tag_windows_table(path).compact(spark),

@@ -43,7 +43,7 @@ def _with_fallback(
     return rescued.withColumns(
         {
             "sentiment_score": F.coalesce("_model", "_fallback"),
-            "model_version": F.when(~failed, version).otherwise(fallback_name if fallback else None),
+            "model_version": F.when(~failed, version).otherwise(fallback and fallback_name),
         }
     ).drop("_fallback")
 

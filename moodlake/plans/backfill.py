@@ -84,4 +84,5 @@ def _current_posts(bronze: DataFrame, lake: Lake, dates: list[str]) -> DataFrame
     stored = layers.read_layer_or_empty(bronze.sparkSession, lake.enriched, ENRICHED)
     elsewhere = rows_with_keys(stored.where(~chosen).select("post_id"), latest, "post_id")
     current = compared.where(F.isnull("rival") | (order > F.col("rival")))
-    return materialize(current.join(elsewhere, "post_id", "left_anti").select(*SILVER.names), "posts")
+    posts = current.join(elsewhere, "post_id", "left_anti").select(*SILVER.names)
+    return materialize(posts, "current-posts")

@@ -38,7 +38,8 @@ def erase_accounts(spark: SparkSession, lake: Lake, handles: Collection[str]) ->
     Digests of the ids are saved first, so a stopped erasure that is run again still knows the ids
     of rows that are already gone. Copies that this job cannot rewrite are named in a warning.
     """
-    paths = {name: getattr(lake, name) for name in _LAYERS if files.exists(spark, getattr(lake, name))}
+    paths = {name: getattr(lake, name) for name in _LAYERS}
+    paths = {name: path for name, path in paths.items() if files.exists(spark, path)}
     if "enriched" not in paths:
         raise ValueError(f"there is no enriched layer at {lake.enriched}")
     for path in paths.values():
@@ -48,7 +49,8 @@ def erase_accounts(spark: SparkSession, lake: Lake, handles: Collection[str]) ->
     before = materialize(_row_counts(spark, lake, paths, "rows_before"), "row-counts")
 
     requested = _requested_ids(spark, lake, paths, handles)
-    run_together(spark, [partial(_erase, spark, *layer, handles, requested) for layer in paths.items()])
+    erasures = [partial(_erase, spark, *layer, handles, requested) for layer in paths.items()]
+    run_together(spark, erasures)
     gold.build_gold(spark, lake.enriched, lake.gold)
     if gold.MARTS.keys() & set(files.names_in(spark, lake.gold)):
         gold.refresh_marts(layers.read_layer(spark, lake.enriched, schemas.ENRICHED), lake.gold)

@@ -65,7 +65,8 @@ class KeyedTable:
         """The current rows of the keys that these rows have."""
         spark = keys.sparkSession
         self._finish_earlier_work(spark)
-        return self._winners(self._base(spark), self._changes(spark), keys).select(*self.schema.names)
+        winners = self._winners(self._base(spark), self._changes(spark), keys)
+        return winners.select(*self.schema.names)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Take in a batch of unique keys, without reading or rewriting anything stored.
@@ -75,7 +76,8 @@ class KeyedTable:
         spark, batch = batch.sparkSession, batch.select(*self.schema.names)
         version = self._finish_earlier_work(spark) + 1
         if not layers.is_partitioned(spark, self.path, self.partition_by):
-            appends.append_once(batch, self.path, appends.batch_count(spark, self.path), self.partition_by)
+            loads = appends.batch_count(spark, self.path)
+            appends.append_once(batch, self.path, loads, self.partition_by)
             return self._base(spark).select(self.key, F.lit("inserted").alias("outcome"))
 
         versioned = batch.withColumn("version", F.lit(version)).sortWithinPartitions(self.key)
@@ -129,8 +131,10 @@ class KeyedTable:
         finish_rewrites(spark, self.path, self.partition_by)
         return appends.batch_count(spark, self._changes_path(spark))
 
-    def _winners(self, base: DataFrame, changes: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Per key the row that counts, its `version`, the number of `versions`, and `old_partition`."""
+    def _winners(
+        self, base: DataFrame, changes: DataFrame, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Per key its row and `version`, its number of `versions`, and its `old_partition`."""
         rows = base.withColumn("version", F.lit(0)).unionByName(changes)
         rows = rows if keys is None else rows_with_keys(rows, keys, self.key)
         version = F.col("version")

@@ -133,7 +133,13 @@ AUTHOR_SNAPSHOT = _post_columns(
 )
 
 LATEST_DELIVERY = _post_columns(
-    "post_id", "language", "event_date", topic=_TEXT, partition=_INT, offset=_LONG, timestamp=_INSTANT
+    "post_id",
+    "language",
+    "event_date",
+    topic=_TEXT,
+    partition=_INT,
+    offset=_LONG,
+    timestamp=_INSTANT,
 )
 
 VERSION = _record(version=_INT)

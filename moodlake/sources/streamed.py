@@ -43,7 +43,8 @@ def follow(spark: SparkSession, path: str, checkpoint: str) -> Column:
     """Note that a stream reads the layer, and return the test for the rows that are its to read."""
     checkpoint = files.qualified(spark, checkpoint)
     marker = f"{path}/{_READERS}/{hashlib.sha256(checkpoint.encode()).hexdigest()}"
-    if not (files.exists(spark, marker) and files.count_in(spark, f"{checkpoint}/offsets", "[0-9]*")):
+    has_started = files.count_in(spark, f"{checkpoint}/offsets", "[0-9]*")
+    if not (has_started and files.exists(spark, marker)):
         files.write_text(spark, marker, checkpoint)
     first_start = F.timestamp_millis(F.lit(files.modified_at(spark, marker)))
     was_there = F.col("_metadata.file_modification_time") <= first_start

@@ -43,7 +43,9 @@ def stream_dedupe(
 
     rows_and_counters = bronze.unionByName(counters, allowMissingColumns=True)
     with job_settings(bronze.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(rows_and_counters, append, checkpoint, interval, "update", owns=[path])
+        return for_each_batch(
+            rows_and_counters, append, checkpoint, interval, "update", owns=[path]
+        )
 
 
 def _first_arrivals(batch: DataFrame, columns: list[str]) -> DataFrame:

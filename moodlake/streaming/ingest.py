@@ -107,7 +107,7 @@ def stream_current_posts(
     *,
     with_gold: bool = True,
 ) -> StreamingQuery:
-    """From unread bronze files, keep enriched, and gold if asked, at each post's latest delivery."""
+    """From unread bronze, keep enriched, and gold if asked, at each post's latest delivery."""
     deliveries = _source(spark, lake.bronze, schemas.BRONZE, checkpoint)
     absorb = partial(absorb_deliveries, lake, scorer, with_gold=with_gold)
     return for_each_batch(deliveries, absorb, checkpoint, interval, owns=[lake.enriched])

@@ -77,7 +77,10 @@ def _loose_and_final(stored: DataFrame, gap_seconds: int) -> tuple[DataFrame, Da
     reach = (
         stored.where(~F.col("is_merged"))
         .groupBy(F.col("author_id").alias("active_id"))
-        .agg((F.min("first_post_at") - gap).alias("since"), (F.max("last_post_at") + gap).alias("until"))
+        .agg(
+            (F.min("first_post_at") - gap).alias("since"),
+            (F.max("last_post_at") + gap).alias("until"),
+        )
     )
     reach = broadcast_if_small(reach)
     in_reach = (

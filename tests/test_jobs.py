@@ -210,7 +210,8 @@ def test_tag_days_absorb_late_and_repeated_posts(
     other_date = data_files(tmp_path / "summary" / f"event_date={day(2)}")
 
     late = make.enriched(spark, [post("1", tags=["a"], sentiment_score=0.6), post("3", tags=["a"])])
-    table, expected = incremental.tag_days_table(root), [(day(1), "a", 2, 0.3), (day(2), "a", 1, 0.0)]
+    table = incremental.tag_days_table(root)
+    expected = [(day(1), "a", 2, 0.3), (day(2), "a", 1, 0.0)]
     with crash_in_next_append():
         incremental.load_tag_days(late, root)
     for batch in (late, late, make.enriched(spark, [post("4")])):
@@ -224,7 +225,8 @@ def test_tag_days_absorb_late_and_repeated_posts(
     table.compact(spark)
     incremental.load_tag_days(late, root)
     assert_rows(table.read(spark), expected)
-    assert [spark.read.parquet(f"{root}/{part}").count() for part in ("ledger", "summary")] == [3, 2]
+    sizes = [spark.read.parquet(f"{root}/{part}").count() for part in ("ledger", "summary")]
+    assert sizes == [3, 2]
 
 
 def test_a_rising_score_takes_back_what_the_old_one_counted_for(spark, tmp_path):

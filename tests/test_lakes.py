@@ -156,12 +156,20 @@ def test_a_rollout_goes_in_once_and_its_versions_outlive_compaction(spark, lake,
     for rows in (layer, gold.read_gold(spark, lake.gold)["fact_posts"]):
         assert_rows(
             rollout.scores_by_version(rows).drop("event_date"),
-            [(None, None, 1, 0.1), ("a", "v1", 1, 0.2), ("b", "v2", 1, 0.9), ("b", "rules", 1, 0.4588)],
+            [
+                (None, None, 1, 0.1),
+                ("a", "v1", 1, 0.2),
+                ("b", "v2", 1, 0.9),
+                ("b", "rules", 1, 0.4588),
+            ],
         )
 
 
 def test_dashboard_tables_loaded_in_batches_equal_a_rebuild(spark, lake):
-    first = [post("1", tags=["a"], sentiment_score=-0.5, replies_count=9), post(None, author_id="x")]
+    first = [
+        post("1", tags=["a"], sentiment_score=-0.5, replies_count=9),
+        post(None, author_id="x"),
+    ]
     later = [
         post("1", tags=["a", None], sentiment_score=0.5, replies_count=2),
         post("1", created_at=None, event_date=day(0), author_id=None),
@@ -190,7 +198,7 @@ def test_rows_written_follow_the_batch_and_not_the_table(spark, data_root, tmp_p
     history = read_table(spark, str(data_root / "sf0.1"), "enriched_posts")
     load(history.withColumn("clean_content", F.lit("")), path)
     before = data_files(path)
-    late = [post(f"late{n}", author_id=f"new{n}", created_at=at(n - 10), tags=["a"]) for n in range(30)]
+    late = [post(f"x{n}", author_id=f"x{n}", created_at=at(n - 10), tags=["a"]) for n in range(30)]
     load(make.enriched(spark, late), path)
 
     after = data_files(path)

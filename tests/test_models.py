@@ -80,7 +80,8 @@ def test_a_dead_service_fails_the_job_even_with_a_fallback(spark, scorer):
         raise ConnectionError("made-up dead service")
 
     with pytest.raises(Exception, match="made-up dead service"):
-        serving.score_with_model(texts(spark, "a"), PythonModel(lambda: predict, "v1"), scorer).collect()
+        dead = PythonModel(lambda: predict, "v1")
+        serving.score_with_model(texts(spark, "a"), dead, scorer).collect()
 
 
 def test_the_layer_keeps_the_version_and_survives_a_model_that_scores_nothing(

@@ -113,7 +113,8 @@ def test_the_next_stream_gets_each_row_once_when_a_batch_was_stopped_halfway(
         ingest.stream_silver(spark, bench.source, bench.table, bench.checkpoint).awaitTermination()
 
     def score() -> list[tuple]:
-        ingest.stream_enriched(spark, bench.table, enriched, f"{enriched}-c", scorer).awaitTermination()
+        query = ingest.stream_enriched(spark, bench.table, enriched, f"{enriched}-state", scorer)
+        query.awaitTermination()
         return rows_of(spark.read.parquet(enriched), "post_id")
 
     dated = [record(n, status(str(n), created_at=at(n).isoformat())) for n in (1, 2)]
@@ -133,10 +134,13 @@ def test_the_next_stream_gets_each_row_once_when_a_batch_was_stopped_halfway(
 def test_a_lexicon_too_large_to_inline_streams_with_the_batch_jobs_scores(spark, bench, lexicon):
     filler = spark.range(MAX_INLINE_WORDS).selectExpr("concat('word', id)", "'word'", "1.0D")
     scorer = RuleScorer(lexicon.union(filler))
-    posts = make.silver(spark, [post("1", clean_content=text) for text in ("not good", "word99999", "")])
+    texts = ("not good", "word99999", "")
+    posts = make.silver(spark, [post("1", clean_content=text) for text in texts])
     make.land(posts, bench.source)
-    ingest.stream_enriched(spark, bench.source, bench.table, bench.checkpoint, scorer).awaitTermination()
-    assert_rows(spark.read.parquet(bench.table).select("sentiment_score"), [(-0.357,), (0.25,), (0.0,)])
+    query = ingest.stream_enriched(spark, bench.source, bench.table, bench.checkpoint, scorer)
+    query.awaitTermination()
+    scores = spark.read.parquet(bench.table).select("sentiment_score")
+    assert_rows(scores, [(-0.357,), (0.25,), (0.0,)])
 
 
 @pytest.mark.parametrize("job", ["gold", "sessions", "dedupe", "windows"])

@@ -113,7 +113,11 @@ def test_sentiment_words(posts, terms, lexicon):
 
 def test_tag_bursts(spark):
     counts = {1: 7, 8: 3, 9: 2, 17: 1}
-    rows = [post(f"{d}-{n}", created_at=at(d), tags=["a", None]) for d in counts for n in range(counts[d])]
+    rows = [
+        post(f"{date}-{n}", created_at=at(date), tags=["a", None])
+        for date, count in counts.items()
+        for n in range(count)
+    ]
     bursts = trends.tag_bursts(make.enriched(spark, rows * 2), min_posts=2).drop("avg_sentiment")
     assert_rows(bursts, [(day(1), "a", 7, 0), (day(8), "a", 3, 7), (day(9), "a", 2, 3)])
 
@@ -128,7 +132,10 @@ def test_star_join(posts):
     wide = star.star_join(star.fact_posts(posts), dim_authors_current(posts))
     assert_rows(
         wide.select("post_id", "day", "author_acct"),
-        [*[("1", 1, "ann2")] * 3, ("2", 1, "bob4"), ("3", 1, "cy4"), ("4", 6, None), (None, 1, "ann2")],
+        [
+            *((key, 1, "ann2") for key in ("1", "1", "1", None)),
+            *(("2", 1, "bob4"), ("3", 1, "cy4"), ("4", 6, None)),
+        ],
     )
 
 
@@ -148,7 +155,11 @@ def test_dashboard_panels(posts):
 def test_repeated_keys(posts):
     assert_rows(
         quality.check_star_keys(star.star_tables(posts)),
-        [("fact_posts", "1", None, 3), ("dim_authors", "ann", None, 3), ("fact_post_tags", "1", "a", 4)],
+        [
+            ("fact_posts", "1", None, 3),
+            ("dim_authors", "ann", None, 3),
+            ("fact_post_tags", "1", "a", 4),
+        ],
     )
 
 
