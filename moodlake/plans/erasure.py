@@ -16,7 +16,7 @@ from moodlake.plans import gold
 from moodlake.plans.lake import Lake
 from moodlake.plans.live_marts import live_marts_folder
 from moodlake.session import run_together
-from moodlake.sources import appends, files, layers, rewrites
+from moodlake.sources import appends, files, layers, rewrites, streamed
 from moodlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,11 @@ def erase_accounts(spark: SparkSession, lake: Lake, handles: Collection[str]) ->
     requested = _requested_ids(spark, lake, paths, handles)
     erasures = [partial(_erase, spark, *layer, handles, requested) for layer in paths.items()]
     run_together(spark, erasures)
-    gold.build_gold(spark, lake.enriched, lake.gold)
+    if streamed.is_claimed(spark, facts := f"{lake.gold}/fact_posts"):
+        dates = layers.stored_partitions(spark, facts)
+        gold.refresh_gold_dates(spark, lake.enriched, lake.gold, dates)
+    else:
+        gold.build_gold(spark, lake.enriched, lake.gold)
     if gold.MARTS.keys() & set(files.names_in(spark, lake.gold)):
         gold.refresh_marts(layers.read_layer(spark, lake.enriched, schemas.ENRICHED), lake.gold)
 

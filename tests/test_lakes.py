@@ -1,6 +1,7 @@
 """Whole lakes over time: runs, backfills, compaction, rollouts and erasure on one lake."""
 
 import datetime as dt
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -117,6 +118,7 @@ def test_a_backfill_after_a_checked_run_keeps_one_row_per_post(spark, lake, scor
 def test_erased_accounts_are_in_no_file_and_the_streams_carry_on(
     spark, lake, run, crash_in_next_swap
 ):
+    run = partial(run, rebuild_gold=False)
     accounts = [{"id": "secret1", "acct": "secret"}, {"id": "secret1", "acct": "renamed"}]
     run(
         delivery(0, "only in bronze", 1, account=accounts[0], language="de"),
