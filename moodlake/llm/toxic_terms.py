@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodlake.llm import arrays
 
-# A term is a whole word, or its first so many letters followed by a hyphen.
+# A term is a whole word, or the first so many letters of a longer word followed by a hyphen.
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_TERM = 40
 
@@ -39,12 +39,15 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def forms_of(words: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, then their stems of each length, null where a word is too short."""
+    """The words themselves, then their stems of each length, null where nothing would follow.
+
+    A word is not its own stem, so a harmless word doesn't mask the insults that begin with it.
+    """
     yield words
     lengths = pc.utf8_length(words)
     for length in STEM_LENGTHS:
         stems = pc.utf8_replace_slice(words, length, 1 << 30, "-")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def term_numbers(words: pa.Array, terms: pa.Array) -> np.ndarray:

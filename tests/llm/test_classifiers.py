@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from moodlake.llm import language_id, toxicity
+from moodlake.llm import language_id, toxic_terms, toxicity
 from moodlake.llm.label_model import fit_label_model
 from tests.builders import table
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
@@ -61,6 +61,12 @@ def test_insults_of_an_unknown_language_are_learned_from_few_labels(spark):
     assert in_order(toxicity.score_toxicity(docs, model)) == rows
 
 
+def test_a_harmless_word_does_not_mask_the_insults_that_begin_with_it(spark):
+    rows = [(f"some grumbox{ending}", True) for ending in "aeiou"] + [("some grumbox", False)] * 20
+    mined = toxic_terms.mine_terms(table(spark, "text string, toxic boolean", rows), 10)
+    assert mined == [("grumbox-", 1)]
+
+
 def test_without_any_label_the_seed_voters_decide(spark):
     abuse = "Shut up, you are such a stupid idiot, worthless crap."
     texts = [prose(n, 30) + " " + abuse * (n % 5 == 0) for n in range(100)]
