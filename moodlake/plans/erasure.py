@@ -14,7 +14,7 @@ from moodlake.operators.grouping import union_all
 from moodlake.operators.joins import broadcast_if_small
 from moodlake.plans import gold
 from moodlake.plans.lake import Lake
-from moodlake.plans.live_marts import live_marts_folder
+from moodlake.plans.live_marts import live_marts_folder, reload_marts
 from moodlake.session import run_together
 from moodlake.sources import appends, files, layers, rewrites, streamed
 from moodlake.sources.scratch import materialize
@@ -32,11 +32,12 @@ _LAYERS = {
 def erase_accounts(spark: SparkSession, lake: Lake, handles: Collection[str]) -> DataFrame:
     """Remove all rows with one of the handles, or with an id that any layer shows under one.
 
-    Only the dates with such rows are rewritten, expired ones included, and gold is then built anew.
+    Only the dates with such rows are rewritten, expired ones included. Gold, with any dashboard
+    tables that it keeps, is then built anew from what is left of the enriched layer.
     Returns `rows_before` and `rows_after` per `table_name` and `event_date`.
 
     Digests of the ids are saved first, so a stopped erasure that is run again still knows the ids
-    of rows that are already gone. Copies that this job cannot rewrite are named in a warning.
+    of rows that are already gone. Files that stopped jobs left behind are named in a warning.
     """
     paths = {name: getattr(lake, name) for name in _LAYERS}
     paths = {name: path for name, path in paths.items() if files.exists(spark, path)}
@@ -56,12 +57,13 @@ def erase_accounts(spark: SparkSession, lake: Lake, handles: Collection[str]) ->
         gold.refresh_gold_dates(spark, lake.enriched, lake.gold, dates)
     else:
         gold.build_gold(spark, lake.enriched, lake.gold)
+    remaining = layers.read_layer(spark, lake.enriched, schemas.ENRICHED)
     if gold.MARTS.keys() & set(files.names_in(spark, lake.gold)):
-        gold.refresh_marts(layers.read_layer(spark, lake.enriched, schemas.ENRICHED), lake.gold)
+        gold.refresh_marts(remaining, lake.gold)
+    reload_marts(remaining, lake.gold)
 
-    for copy in (live_marts_folder(lake.gold), *map(rewrites.staging_folder, paths.values())):
-        if files.count_in(spark, copy, "*"):
-            log.warning("%s may still hold data of erased accounts; have it purged", copy)
+    for folder in _leftovers(spark, lake, paths):
+        log.warning("%s may still hold data of erased accounts; have it purged", folder)
 
     key = ["table_name", "event_date"]
     counts = union_all([before, _row_counts(spark, lake, paths, "rows_after")], fill_missing=True)
@@ -106,6 +108,23 @@ def _erase(
         rewrites.rewrite_partitions(kept, path, layers.DATE_COLUMN, dates)
 
 
+def _leftovers(spark: SparkSession, lake: Lake, paths: dict[str, str]) -> list[str]:
+    """The folders in which stopped runs had staged a rewrite or an append. Nothing reads them."""
+    live = files.paths_in(spark, live_marts_folder(lake.gold), "*")
+    tables = [
+        *paths.values(),
+        *(f"{lake.gold}/{name}" for name in schemas.STAR),
+        *live,
+        *(part for root in live for part in files.paths_in(spark, root, "[^._]*")),
+    ]
+    return [
+        folder
+        for table in tables
+        for staging in (rewrites.staging_folder(table), f"{table}/{layers.APPENDING}")
+        for folder in files.paths_in(spark, staging, "*")
+    ]
+
+
 def _row_counts(spark: SparkSession, lake: Lake, paths: dict[str, str], label: str) -> DataFrame:
     tables = {name: _stored(spark, name, path) for name, path in paths.items()}
     for name, schema in schemas.STAR.items():

@@ -80,6 +80,12 @@ class IncrementalAggregate:
                 folded = fold(self._stored(spark, name).where(F.col(self._partition).isin(grown)))
                 rewrite_partitions(folded, path, self._partition, grown, self._arranged)
 
+    def clear(self, spark: SparkSession) -> None:
+        """Forget all loads. If this is stopped, run it again before the next load."""
+        self._finish_earlier_work(spark)
+        for name in _CONTENT:
+            layers.write_layer(self._empty(spark, name), f"{self.root}/{name}", self._partition)
+
     @property
     def _partition(self) -> str:
         return layers.DATE_COLUMN if layers.DATE_COLUMN in self.group.names else "bucket"

@@ -50,6 +50,17 @@ def load_marts(posts: DataFrame, gold_path: str) -> None:
     run_together(posts.sparkSession, loads)
 
 
+def reload_marts(posts: DataFrame, gold_path: str) -> None:
+    """Start the five tables afresh from these posts, if this gold layer keeps them.
+
+    Loads only ever add, so this is how posts are taken out. A stopped reload is run again.
+    """
+    spark = posts.sparkSession
+    if files.exists(spark, live_marts_folder(gold_path)):
+        run_together(spark, [partial(table.clear, spark) for table in _tables(gold_path).values()])
+        load_marts(posts, gold_path)
+
+
 def read_marts(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
     """The five tables by name."""
     tables = {name: table.read(spark) for name, table in _tables(gold_path).items()}

@@ -142,6 +142,31 @@ def test_erased_accounts_are_in_no_file_and_the_streams_carry_on(
             assert "secret" not in str(pq.ParquetFile(Path(folder, name)).read().to_pylist())
 
 
+def test_erasure_reaches_the_live_dashboard_tables_and_loads_carry_on(
+    spark, lake, crash_in_next_append, caplog
+):
+    def by(account, post_id, score):
+        author = {"author_id": f"{account}1", "author_acct": account}
+        return post(post_id, sentiment_score=score, tags=[account, "shared"], **author)
+
+    stays, later = by("ann", "1", 0.5), by("ann", "2", -0.25)
+    posts = make.enriched(spark, [stays, by("secret", "secret post", -1.0)])
+    layers.write_layer(posts, lake.enriched)
+    live_marts.load_marts(posts, lake.gold)
+    with crash_in_next_append():
+        erasure.erase_accounts(spark, lake, ["secret"])
+    erasure.erase_accounts(spark, lake, ["secret"])
+    assert layers.APPENDING in caplog.text
+    for file in Path(lake.gold).rglob("*.parquet"):
+        assert "secret" not in str(pq.ParquetFile(file).read().to_pylist())
+
+    remaining = make.enriched(spark, [stays, later])
+    live_marts.load_marts(remaining, lake.gold)
+    for name, table in live_marts.read_marts(spark, lake.gold).items():
+        rebuilt = gold.MARTS[name].build(remaining)
+        assert rows_of(table, *rebuilt.columns) == rows_of(rebuilt, *rebuilt.columns)
+
+
 def test_a_rollout_goes_in_once_and_its_versions_outlive_compaction(spark, lake, scorer):
     layers.write_layer(make.enriched(spark, [post("old", sentiment_score=0.1)]), lake.enriched)
     before = data_files(lake.enriched)
