@@ -7,6 +7,12 @@ from moodlake.llm.tokens import vocabulary_file
 from moodlake.sources.scratch import scratch_scope
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Measure held-out accuracy last, so that under `-x` a shortfall hides no exact test."""
+    items.sort(key=lambda item: item.name.startswith("test_held_out"))
+
+
 @pytest.fixture(autouse=True)
 def own_scratch(spark):
     with scratch_scope(spark):
