@@ -181,7 +181,10 @@ def _article(content: Term) -> list[Term]:
     """The parts that make up the article: those marked as such, or else the heaviest one."""
     for tag in ("article", "main"):
         marked = _outermost(content, tag)
-        if marked and sum(map(_weight, marked)) >= (1 - ARTICLE_SHARE) * _weight(content):
+        # Marked parts that only other pages have count neither for nor against this page's own.
+        own = sum(map(_weight, marked))
+        unmarked = _weight(content) - _weight(content._replace(children=tuple(marked)))
+        if own and own >= (1 - ARTICLE_SHARE) * (own + unmarked):
             return marked
     titles = []
     while content.children:

@@ -3,7 +3,7 @@
 from functools import reduce
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from moodlake.llm import wrappers
@@ -63,6 +63,7 @@ _TAGS = st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<h2>", "</h2>", "<li
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(_TAGS, max_size=14), min_size=1, max_size=5), st.integers(1, 40))
+@example([["<p>", "<div>", "<p>"], ["</p>", *["<p>"] * 9]], 28)
 def test_no_wrapper_loses_or_reorders_the_blocks_of_an_article(layouts, limit):
     pages = [
         "<article>" + "".join(f"{tag}{page}.{n}" for n, tag in enumerate(tags))
