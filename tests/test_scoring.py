@@ -165,7 +165,8 @@ def test_full_rules_give_the_hand_computed_scores(spark):
 
 def test_idioms_and_emoji_can_come_from_tables(spark, lexicon):
     phrases = {"in the red": -2.0, "too good": 1.0, "too good to be true": -1.0, "a+ job": 3.0}
-    idioms, emoji = table(spark, schemas.IDIOM, phrases), table(spark, schemas.EMOJI, [("😍", 1.0)])
+    idioms = table(spark, schemas.IDIOM, list(phrases.items()))
+    emoji = table(spark, schemas.EMOJI, [("😍", 1.0)])
     sums = {"we are in the red": -2, "Too good to be true.": -1, "an A+ job": 3, "😍👍": 2.5}
     scorer = FullRuleScorer(lexicon, idioms=idioms, emoji=emoji)
     assert score_texts(spark, scorer, sums) == {text: squashed(s) for text, s in sums.items()}
