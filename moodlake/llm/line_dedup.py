@@ -35,8 +35,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     """Cut each line that is within `max_edits` character edits of an earlier line of the input.
 
     Lines end at \\n. Earlier means in corpus order (see `frames`), or higher up in the same
-    document; the earlier line counts even if it is removed itself. Lines under `min_chars`
-    characters, blank ones among them, repeat by chance, and neither go nor make others go.
+    document; the earlier line counts even if it is removed itself.
+
+    Short lines resemble each other by chance. So if the shorter of two lines is under `min_chars`
+    characters, the edits allowed fall in proportion: by default to one under 20 characters, and to
+    none under 10. Exact repeats go at any length, except the short blank lines between paragraphs.
 
     Every row is returned, with `text` cleaned and the zero-based numbers of its `removed_lines`.
     A null text stays null, and a text that loses all its lines becomes empty.
@@ -45,12 +48,12 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}, and below min_chars")
     lines = _lines(docs, min_chars)
     with Steps(docs.sparkSession) as steps:
-        meeting = steps.table(_lines_that_meet(lines, max_edits), "meeting-lines")
+        meeting = steps.table(_lines_that_meet(lines, max_edits, min_chars), "meeting-lines")
         suspects = lines.join(broadcast_if_small(meeting), "line_hash", "left_semi")
         suspects = suspects.groupBy(*_LINE_KEY, "line").agg(F.min("place").alias("place"))
         suspects = suspects.withColumn("parity", character_parity(F.col("line")))
         suspects = steps.table(suspects, "lines")
-        near = _near_copies(suspects, max_edits, steps)
+        near = _near_copies(suspects, max_edits, min_chars, steps)
 
         places = steps.table(lines.drop("line"), "line-places")
         removed = _exact_copies(places).union(near).select("place.*").groupBy(*DOCUMENT_KEY)
@@ -70,9 +73,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     keyed = docs.select(*document_key(), "text")
     split = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    # No character takes over four bytes, which spares counting those of most lines.
-    long_enough = (F.octet_length("line") >= 4 * min_chars) | (F.length("line") >= min_chars)
-    return split.where(long_enough).select(
+    return split.where(F.col("line").rlike(r"\S") | (F.length("line") >= min_chars)).select(
         F.xxhash64("line").alias("line_hash"),
         F.xxhash64(F.lit(1), "line").alias("line_check"),
         corpus_place("number").alias("place"),
@@ -95,29 +96,41 @@ def _exact_copies(places: DataFrame) -> DataFrame:
     return copies.where(F.col("place") > F.col("first")).select("place")
 
 
-def _with_keys(lines: DataFrame, cuts: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
+def _edits_allowed(length: Column, max_edits: int, min_chars: int) -> Column:
+    """How far a line of this length may be from a similar one that is no shorter."""
+    return F.least(F.floor(length.cast("long") * max_edits / min_chars), F.lit(max_edits))
+
+
+def _with_keys(
+    lines: DataFrame, cuts: list[tuple[int, int, int]], max_edits: int, min_chars: int
+) -> DataFrame:
     """A row with a `key` for each line and cut (shorter, segment, shift).
 
     The key is what a line `shorter` characters shorter would be indexed under, if its segment of
-    that number stood in this line, moved by `shift`.
+    that number stood in this line, moved by `shift`. There is no row if the cut takes more edits
+    than that line allows, or if it allows none, since exact copies are found without segments.
     """
-    segments = max_edits + 1
 
     def key(shorter: int, segment: int, shift: int) -> Column:
-        length = F.col("length") - shorter
+        length = F.greatest(F.col("length") - shorter, F.lit(0))
+        edits = _edits_allowed(length, max_edits, min_chars)
+        segments = edits + 1
         start, end = (F.floor(length * at / segments).cast("int") for at in (segment, segment + 1))
         piece = F.substring("line", start + shift + 1, end - start)
-        return F.xxhash64(length, F.lit(segment), piece)
+        needed = max(segment + abs(shorter - shift), 1)
+        return F.when(edits >= needed, F.xxhash64(length, F.lit(segment), piece))
 
     sized = lines.withColumn("length", F.length("line").cast("long"))
-    return sized.withColumn("key", F.explode(F.array(*(key(*cut) for cut in cuts))))
+    keyed = sized.withColumn("key", F.explode(F.array(*(key(*cut) for cut in cuts))))
+    return keyed.where(F.isnotnull("key"))
 
 
-def _index(lines: DataFrame, max_edits: int) -> DataFrame:
-    return _with_keys(lines, [(0, segment, 0) for segment in range(max_edits + 1)], max_edits)
+def _index(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    cuts = [(0, segment, 0) for segment in range(max_edits + 1)]
+    return _with_keys(lines, cuts, max_edits, min_chars)
 
 
-def _probes(lines: DataFrame, max_edits: int) -> DataFrame:
+def _probes(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Keys that find every similar line that is no longer than the probing one.
 
     Some unchanged segment has no more edits before it than there are segments before it, and
@@ -130,30 +143,31 @@ def _probes(lines: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-segment, segment + 1)
         if abs(shorter - shift) <= max_edits - segment
     ]
-    return _with_keys(lines, cuts, max_edits)
+    return _with_keys(lines, cuts, max_edits, min_chars)
 
 
-def _lines_that_meet(lines: DataFrame, max_edits: int) -> DataFrame:
+def _lines_that_meet(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The hashes of the lines that find a different line in the index, or are found by one.
 
     Every line finds its own segments, so two hashes per key are enough to tell.
     """
     low, high = F.min("line_hash").alias("low"), F.max("line_hash").alias("high")
-    indexed = _index(lines, max_edits).groupBy("key").agg(low, high)
-    hits = _probes(lines, max_edits).select("key", "line_hash").join(indexed, "key")
+    indexed = _index(lines, max_edits, min_chars).groupBy("key").agg(low, high)
+    hits = _probes(lines, max_edits, min_chars).select("key", "line_hash").join(indexed, "key")
     foreign = hits.where((F.col("low") != F.col("high")) | (F.col("low") != F.col("line_hash")))
     return foreign.select(F.explode(F.array("line_hash", "low")).alias("line_hash")).distinct()
 
 
-def _near_copies(lines: DataFrame, max_edits: int, steps: Steps) -> DataFrame:
+def _near_copies(lines: DataFrame, max_edits: int, min_chars: int, steps: Steps) -> DataFrame:
     """The places of the distinct lines that are similar to an earlier one.
 
     One partner is enough. So each line first tries only the earliest line it meets under each key,
     which settles a crowd of similar lines in linear work. The rest try all earlier ones.
     """
+    limits = max_edits, min_chars
     entry = F.struct("place", "parity").alias("entry")
-    indexed = _index(lines, max_edits).select("key", F.lit(True).alias("indexed"), entry)
-    probes = _probes(lines, max_edits).select("key", F.lit(False).alias("indexed"), entry)
+    indexed = _index(lines, *limits).select("key", F.lit(True).alias("indexed"), entry)
+    probes = _probes(lines, *limits).select("key", F.lit(False).alias("indexed"), entry)
     entries = steps.table(indexed.union(probes.join(indexed, "key", "left_semi")), "segments")
 
     side = ["key", "indexed"]
@@ -161,7 +175,7 @@ def _near_copies(lines: DataFrame, max_edits: int, steps: Steps) -> DataFrame:
     lists = steps.table(entries.groupBy(*side).agg(F.min("entry").alias("earlier"), parts), "lists")
     seeking = entries.withColumn("indexed", ~F.col("indexed")).join(lists, side)
     seeking = seeking.where(F.col("earlier.place") < F.col("entry.place"))
-    settled = steps.table(_verify(seeking, lines, max_edits), "near-lines")
+    settled = steps.table(_verify(seeking, lines, *limits), "near-lines")
 
     unsettled = seeking.join(settled, F.col("entry.place") == F.col("place"), "left_anti").select(
         *side, "entry", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -170,10 +184,10 @@ def _near_copies(lines: DataFrame, max_edits: int, steps: Steps) -> DataFrame:
     others = others.select(
         *side, F.col("entry").alias("earlier"), F.pmod(F.xxhash64("entry"), "parts").alias("part")
     )
-    return settled.union(_verify(unsettled.join(others, [*side, "part"]), lines, max_edits))
+    return settled.union(_verify(unsettled.join(others, [*side, "part"]), lines, *limits))
 
 
-def _verify(met: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _verify(met: DataFrame, lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The places of the entries that are similar to an `earlier` entry they met."""
     entry, earlier = F.col("entry"), F.col("earlier")
     possible = F.bit_count(entry.parity.bitwiseXOR(earlier.parity)) <= 2 * max_edits
@@ -182,4 +196,5 @@ def _verify(met: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     texts = lines.select("place", "line")
     both = pairs.join(texts, "place").join(texts.toDF("other_place", "other_line"), "other_place")
     distance = banded_edit_distance(F.col("line"), F.col("other_line"), max_edits)
-    return both.where(distance <= max_edits).select("place").distinct()
+    edits = _edits_allowed(F.least(F.length("line"), F.length("other_line")), max_edits, min_chars)
+    return both.where(distance <= edits).select("place").distinct()

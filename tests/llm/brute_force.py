@@ -81,14 +81,18 @@ def levenshtein(one, other):
 
 
 def without_repeated_lines(texts, max_edits, min_chars):
+    def similar(one, other):
+        edits = min(max_edits, min(len(one), len(other)) * max_edits // min_chars)
+        return abs(len(one) - len(other)) <= edits and levenshtein(one, other) <= edits
+
     seen, results = set(), []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            close = (other for other in seen if abs(len(other) - len(line)) <= max_edits)
-            if len(line) < min_chars or all(levenshtein(line, each) > max_edits for each in close):
+            spacing = len(line) < min_chars and not WORD.search(line)
+            if spacing or not any(similar(line, other) for other in seen):
                 kept.append(line)
-            if len(line) >= min_chars:
+            if not spacing:
                 seen.add(line)
         results.append(None if text is None else "\n".join(kept))
     return results

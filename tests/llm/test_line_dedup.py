@@ -58,3 +58,24 @@ def test_very_long_lines_repeated_rows_and_missing_ids(spark):
     rows = in_order(line_dedup.remove_repeated_lines(docs))
     assert [row.removed_lines for row in rows] == [[2], [2], [0], [], [0]]
     assert [row.text for row in rows] == [f"{long}\n{note}"] * 2 + ["own", texts[3], ""]
+
+
+def test_short_lines_are_allowed_fewer_edits_but_are_not_exempt(spark):
+    cases = [
+        ("*", "*", True),
+        ("Share", "Share", True),
+        ("Chapter 1", "Chapter 2", False),
+        ("Read more", "Read more!", False),
+        ("Contact us!", "Contact us", True),
+        ("Advertisement", "advertisement", True),
+        ("Privacy policy", "privacy Policy", False),
+        ("Sign in to continue", "Sign in to continue!!", False),
+        ("Back to the top now!", "Back to the top now", True),
+        ("All rights reserved.", "all rights reserved!", True),
+        ("", "", False),
+        (" \r", " \r", False),
+    ]
+    first, second, goes = zip(*cases, strict=True)
+    docs = documents(spark, ["\n".join(first), "\n".join(second)])
+    rows = in_order(line_dedup.remove_repeated_lines(docs))
+    assert [row.removed_lines for row in rows] == [[], [n for n, gone in enumerate(goes) if gone]]
