@@ -139,3 +139,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     cleaned = [texts[0], f"{prose(3, 200)} {passage}", f"|{prose(5, 200)}"]
     assert left == [(text, len(text)) for text in cleaned]
     assert {piece.doc_id for piece in pieces} == {0, 3, 5}
+
+
+def test_a_copy_of_a_document_with_short_lines_is_not_packed(spark, tmp_path):
+    text = f"{prose(0, 100)}\nThe end.\n\n{prose(1, 100)}\nAdvertisement"
+    docs = documents(spark, [text, text, prose(2, 200)])
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {piece.doc_id for piece in pieces} == {0, 2}
