@@ -7,7 +7,7 @@ page are the template's own words and go, as does what the markup itself calls f
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from moodlake.llm.markup import HEADINGS, read_page
 from moodlake.llm.wrappers import TEXT, Term
 from moodlake.operators.joins import join_lookup
 
+# A wrapper remembers this many rare terms besides its template, which is kept whatever its size.
 MOST_TERMS = 1000
 
 # Text is the template's own if it was the same on this many pages, and on half of all.
@@ -89,9 +90,8 @@ def _align_by_host(rows: DataFrame, read: Callable[[str], Term]) -> DataFrame:
         for host, run in groupby(pairs, itemgetter(0)):
             wrapper = read(next(run)[1])
             for _, text in run:
-                wrapper = wrappers.pruned(wrappers.align(wrapper, read(text)), MOST_TERMS)
-            text = wrappers.to_json(wrappers.pruned(wrapper, MOST_TERMS))
-            done.append({"host": host, "wrapper": text})
+                wrapper = _pruned(wrappers.align(wrapper, read(text)))
+            done.append({"host": host, "wrapper": wrappers.to_json(wrapper)})
             if len(done) == 100:
                 yield pa.RecordBatch.from_pylist(done)
                 done = []
@@ -103,6 +103,10 @@ def _align_by_host(rows: DataFrame, read: Callable[[str], Term]) -> DataFrame:
     return ordered.mapInArrow(align_runs, "host string, wrapper string")
 
 
+def _pruned(wrapper: Term) -> Term:
+    return wrappers.pruned(wrapper, MOST_TERMS, partial(_is_furniture, in_article=False))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", 4 * _BATCH_BYTES):
         coded = batch["wrapper"].dictionary_encode()
@@ -170,25 +174,35 @@ def _holds_article(term: Term) -> bool:
     return "p" in inside and not inside.isdisjoint(("h1", "main"))
 
 
-def _weight(term: Term) -> int:
-    """The text outside links that the host's pages have here; 0 if the page in hand has none."""
+def _weight(term: Term, pages: int) -> float:
+    """The text outside links here, shared among so many pages; 0 if the page in hand has none.
+
+    Each block of the page in hand counts at least its slot's mean length, so a slot that is rare or
+    new to the wrapper is not outweighed merely because another was seen more often.
+    """
     slots = list(wrappers.walk(term))
-    present = any(slot.blocks for slot in slots)
-    return sum(slot.chars - slot.link_chars for slot in slots) + 1 if present else 0
+    if not any(slot.blocks for slot in slots):
+        return 0
+    return 1 / pages + sum(
+        (slot.chars - slot.link_chars) * max(1 / pages, len(slot.blocks) / slot.seen)
+        for slot in slots
+        if slot.chars
+    )
 
 
 def _article(content: Term) -> list[Term]:
     """The parts that make up the article: those marked as such, or else the heaviest one."""
-    for tag in ("article", "main"):
-        marked = _outermost(content, tag)
+    # A mark is believed if either the weights per page or the host's totals bear it out.
+    for tag, pages in product(("article", "main"), (content.seen, 1)):
+        marked, weigh = _outermost(content, tag), partial(_weight, pages=pages)
         # Marked parts that only other pages have count neither for nor against this page's own.
-        own = sum(map(_weight, marked))
-        unmarked = _weight(content) - _weight(content._replace(children=tuple(marked)))
+        own = sum(map(weigh, marked))
+        unmarked = weigh(content) - weigh(content._replace(children=tuple(marked)))
         if own and own >= (1 - ARTICLE_SHARE) * (own + unmarked):
             return marked
-    titles = []
+    titles, pages = [], content.seen
     while content.children:
-        weights = [_weight(child) for child in content.children]
+        weights = [_weight(child, pages) for child in content.children]
         heaviest = content.children[weights.index(max(weights))]
         single = not heaviest.cycle and _tag(heaviest) in _CONTAINERS
         if not single or max(weights) < ARTICLE_SHARE * sum(weights):

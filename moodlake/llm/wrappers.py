@@ -8,7 +8,7 @@ Mecca and Merialdo, "RoadRunner", VLDB 2001.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -129,18 +129,33 @@ def walk(term: Term) -> Iterator[Term]:
         yield each
 
 
-def pruned(wrapper: Term, limit: int) -> Term:
-    """The wrapper with its `limit` most often seen terms at most.
+def pruned(wrapper: Term, limit: int, is_minor: Callable[[Term], bool] = lambda _: False) -> Term:
+    """The wrapper with its whole template, and at most `limit` terms that few pages have.
 
-    This loses no text: what a page has beyond the wrapper is aligned in again when it is read.
+    The template is what was seen on half of the pages, with the elements around it, so its size
+    follows that of a page and not their number. Of the rest, minor parts go first, then those with
+    the least text outside links; an element never goes before what it holds. What a page has beyond
+    the wrapper is aligned in again when it is read, but with the counts of that page alone.
     """
     terms = list(walk(wrapper))
     if len(terms) <= limit:
         return wrapper
-    kept = {id(term) for term in sorted(terms, key=lambda term: -term.seen)[:limit]}
+    seen, text = {}, {}
+    for term in reversed(terms):
+        inner = list(map(id, term.children))
+        seen[id(term)] = max([term.seen, *map(seen.get, inner)])
+        text[id(term)] = term.chars - term.link_chars + sum(map(text.get, inner))
+    rare = [id(term) for term in terms if 2 * seen[id(term)] < wrapper.seen]
+    if len(rare) <= limit:
+        return wrapper
+    minor = set()
+    for term in terms[1:]:
+        if id(term) in minor or is_minor(term):
+            minor.update(map(id, (term, *term.children)))
+    gone = set(sorted(rare, key=lambda each: (each in minor, -text[each], -seen[each]))[limit:])
 
     def rebuilt(term: Term) -> Term:
-        return term._replace(children=tuple(rebuilt(c) for c in term.children if id(c) in kept))
+        return term._replace(children=tuple(rebuilt(c) for c in term.children if id(c) not in gone))
 
     return rebuilt(wrapper)
 

@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from moodlake.llm import wrappers
-from moodlake.llm.main_text import extract_main_text, main_text
+from moodlake.llm.main_text import MOST_TERMS, extract_main_text, main_text
 from moodlake.llm.markup import read_page
 from moodlake.operators import joins
 from tests.builders import table
@@ -89,3 +89,42 @@ def test_comparing_a_hosts_pages_finds_unmarked_furniture(spark, monkeypatch, br
     frame = with_clashing_columns(table(spark, "page_id long, url string, html string", rows + odd))
     texts = [row.text for row in in_order(extract_main_text(frame.repartition(3)), "page_id")]
     assert texts == [*map("\n".join, articles), *["no address"] * 2, *[""] * 4]
+
+
+def test_a_large_template_neither_hides_the_article_nor_leaks_into_it(spark):
+    entries = range(MOST_TERMS // 2 + 50)
+    links = "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(MOST_TERMS))
+    small_print = "".join(f"<h6>Clause {n}</h6>" for n in entries)
+    layouts = {
+        "menu": f"<ul>{links}</ul><div class=date>{{}}</div><div><div><article><p>{{}}",
+        "date": f"<div class=date>{{}}</div><ul>{links}</ul><div><div><article><p>{{}}",
+        "terms": f"<div class=date>{{}}</div><div><p>{{}}</p>{small_print}</div>",
+    }
+    articles = [prose(n, 200) for n in range(300)]
+    pages = [
+        (f"https://{host}.example/{n}", layout.format(f"Published on day {n}", article))
+        for host, layout in layouts.items()
+        for n, article in enumerate(articles)
+    ]
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    found = extract_main_text(table(spark, "page_id long, url string, html string", rows))
+    assert [row.text for row in in_order(found, "page_id")] == articles * len(layouts)
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_that_the_wrapper_lacks_outweighs_a_short_line_on_every_page(tag):
+    dates, article = [f"<div class=date>Day {n}</div>" for n in range(900)], prose(0, 100)
+    assert main_text(f"{dates[0]}<{tag}><p>{article}", wrapper_of(*dates)) == article
+
+
+def test_a_long_insert_on_one_page_does_not_displace_the_marked_article():
+    pages = [f"<article><p>{prose(n, 50)}</article>" for n in range(100)]
+    page = f"{pages[0]}<div>{prose('insert', 500)}</div>"
+    assert main_text(page, wrapper_of(*pages)) == prose(0, 50)
+
+
+def test_pruning_drops_minor_parts_and_links_before_the_heaviest_text():
+    page = f"<aside>{prose(0, 99)}</aside><ul><li><a href=/>Home</a></ul><div><p>{prose(1, 50)}"
+    wrapper = wrapper_of("<h1>a", "<h1>b", f"<h1>c</h1>{page}")
+    left = wrappers.pruned(wrapper, 3, lambda term: term.label == "aside")
+    assert wrappers.to_pattern(left) == "<h1>#text</h1>(<div><p>#fixed</p></div>)?"
