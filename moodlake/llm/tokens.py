@@ -45,6 +45,8 @@ def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """
     data, offsets = arrays.bytes_of(texts)
     cuts = np.zeros(len(data) + 1, bool)
+    # The scan looks two bytes back, so the second byte needs a neutral one put in front.
+    cuts[1 : min(len(data), 2)] = _safe_cuts(np.insert(data[:2], 0, 0))
     for start in range(0, len(data), _SCANNED_BYTES):
         found = _safe_cuts(data[start : start + _SCANNED_BYTES + 2])
         cuts[start + 2 : start + 2 + len(found)] = found
@@ -138,8 +140,9 @@ def _encode(
     """The ids of some texts at a time, end to end, and each text's offset."""
     if ranks:
         chunks, numbers, offsets = distinct_chunks(texts)
-        if np.diff(arrays.bytes_of(chunks)[1]).max(initial=0) <= _LONGEST_RANKED_CHUNK:
-            ids, bounds = _encode_chunks(chunks, ranks)
+        longest = np.diff(arrays.bytes_of(chunks)[1]).max(initial=0)
+        if longest <= _LONGEST_RANKED_CHUNK and (encoded := _encode_chunks(chunks, ranks)):
+            ids, bounds = encoded
             for start, stop in arrays.portions(offsets, CHUNKS_PER_OUTPUT):
                 picked, ends = arrays.gather(ids, bounds, numbers[offsets[start] : offsets[stop]])
                 yield picked, ends[offsets[start : stop + 1] - offsets[start]]
@@ -155,7 +158,10 @@ def _encode(
         yield arrays.lists_of(pa.array(ids, pa.list_(pa.uint32())))
 
 
-def _encode_chunks(chunks: pa.Array, ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_chunks(
+    chunks: pa.Array, ranks: dict[bytes, int]
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """The chunks' ids, end to end, and each chunk's offset; None if one holds the separator."""
     mark = max(ranks.values()) + 1
     encoding = tiktoken.Encoding(
         "chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: mark}
@@ -163,4 +169,6 @@ def _encode_chunks(chunks: pa.Array, ranks: dict[bytes, int]) -> tuple[np.ndarra
     text = _SEPARATOR.join(["", *chunks.to_numpy(zero_copy_only=False), ""])
     ids = encoding.encode_to_numpy(text, allowed_special="all")
     marks = np.flatnonzero(ids == mark)
+    if len(marks) != len(chunks) + 1:
+        return None
     return ids[ids != mark], marks - np.arange(len(marks))

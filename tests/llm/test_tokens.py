@@ -1,5 +1,6 @@
 """Byte-level BPE in Spark expressions, and the packing of tokens into windows."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -50,6 +51,22 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name, common_
         assert row.decoded == (text or "").encode()
 
 
+def test_a_stop_is_cut_from_the_first_letter_of_a_batch():
+    chunks, numbers, _ = tokens.distinct_chunks(pa.array([None, "a. First"]))
+    assert chunks.take(numbers).to_pylist() == ["a", ".", " First"]
+
+
+@pytest.mark.parametrize("separator", [tokens._SEPARATOR, "item"])
+def test_texts_that_hold_the_separator_keep_their_ids(monkeypatch, tokenizer_path, separator):
+    monkeypatch.setattr(tokens, "_SEPARATOR", separator)
+    texts, tokenizer = ["a. First item", "b. Second item"], Tokenizer.from_file(tokenizer_path)
+    definition = tokenizer.to_str()
+    ranks = tokens._byte_ranks(json.loads(definition))
+    [(ids, offsets)] = tokens._encode(pa.array(texts), definition, ranks)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ranks and [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_unknown_ids_and_half_characters_decode(spark):
     vocabulary = byte_bpe.Vocabulary({0: b"a", 1: b"\xc3"}, {})
     ids = table(spark, "ids array<int>", [([0, 1],), ([0, 7, -1],), (None,)])
