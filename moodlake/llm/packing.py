@@ -75,7 +75,8 @@ def pack_documents(
     by their sizes, so by default every window mirrors the corpus. A queue is never a whole `block`
     behind its share; larger blocks make fewer, longer pieces. Once a queue is empty the others fill
     its room, so no token is dropped or repeated and only the last window is short. Named sources
-    and the `max_queues` largest have a queue each; the rest and null share one.
+    and the `max_queues` largest have a queue each. The rest and null share one, in which they take
+    turns by blocks in a second round-robin, so each keeps its share however many there are.
 
     Returns a row per piece: `doc_id`, `source`, `doc_tokens`, `start` and `length` in the document,
     `sequence_id`, `offset` in that window, and `ids` as little-endian unsigned 32-bit integers. A
@@ -94,7 +95,13 @@ def pack_documents(
 
     # Queue 0 is the shared one.
     queue = F.zeroifnull(F.array_position(literal(sources, "array<string>"), F.col("source")))
-    queued = _with_queue_offsets(tokenized.withColumn("queue", queue))
+    parts = tokenized.withColumns(
+        {"queue": queue, "start": F.lit(0).cast("long"), "length": F.col("doc_tokens")}
+    )
+    if totals[0] and len(sources) >= max_queues:
+        shared = F.col("queue") == 0
+        parts = parts.where(~shared).unionByName(_taking_turns(parts.where(shared), block))
+    queued = _with_offsets(parts, "queue")
     return queued.mapInArrow(partial(_pieces, rota=rota, window=window), _PIECES)
 
 
@@ -137,24 +144,53 @@ def _queues(
     return list(tokens), totals, shares / (shares.sum() or 1)
 
 
-def _with_queue_offsets(docs: DataFrame) -> DataFrame:
-    """Add `ahead`, the tokens before each document in its queue, as a two-level prefix sum."""
-    docs = docs.withColumn("lane", F.shiftright("draw", 64 - _LANE_BITS))
+def _with_offsets(parts: DataFrame, queue: str) -> DataFrame:
+    """Add `ahead`, the tokens before each part in its queue, as a two-level prefix sum."""
+    parts = parts.withColumn("lane", F.shiftright("draw", 64 - _LANE_BITS))
     earlier = (Window.unboundedPreceding, -1)
-    lanes = docs.groupBy("queue", "lane").agg(F.sum("doc_tokens").alias("tokens"))
-    in_queue = Window.partitionBy("queue").orderBy("lane").rowsBetween(*earlier)
+    lanes = parts.groupBy(queue, "lane").agg(F.sum("length").alias("tokens"))
+    in_queue = Window.partitionBy(queue).orderBy("lane").rowsBetween(*earlier)
     ahead = F.zeroifnull(F.sum("tokens").over(in_queue))
-    lanes = lanes.select("queue", "lane", ahead.alias("ahead"))
-    in_lane = Window.partitionBy("queue", "lane").orderBy("draw", "doc_id", "source")
-    within = F.zeroifnull(F.sum("doc_tokens").over(in_lane.rowsBetween(*earlier)))
-    return docs.join(lanes, ["queue", "lane"]).withColumn("ahead", F.col("ahead") + within)
+    lanes = lanes.select(queue, "lane", ahead.alias("ahead"))
+    in_lane = Window.partitionBy(queue, "lane").orderBy("draw", "doc_id", "source", "start")
+    within = F.zeroifnull(F.sum("length").over(in_lane.rowsBetween(*earlier)))
+    return parts.join(lanes, [queue, "lane"]).withColumn("ahead", F.col("ahead") + within)
+
+
+def _taking_turns(docs: DataFrame, block: int) -> DataFrame:
+    """The documents cut at their source's blocks, with a `draw` that says when each block is due.
+
+    A source earns credit in proportion to its size, and sends a block once it has enough. Each
+    starts with a different part of a block's credit, so that small ones are not all due at the end.
+    """
+    # As a struct, a null source joins like any other.
+    owned = docs.withColumn("owner", F.struct("source"))
+    totals = owned.groupBy("owner").agg(F.sum("length").alias("total"))
+    placed = _with_offsets(owned, "owner").join(totals, "owner").drop("owner")
+    parts = placed.mapInArrow(partial(_blocks, block=block), placed.schema)
+
+    first = F.col("ahead") - F.col("ahead") % block
+    lacking = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    due = (first + lacking * F.least(F.col("total") - first, F.lit(block))) / F.col("total")
+    return parts.withColumn("draw", ((due - 0.5) * 2.0**63).cast("long")).select(docs.columns)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "ids", _ID_BYTES_PER_STEP):
+        ahead, sizes = (batch[name].to_numpy() for name in ("ahead", "length"))
+        rows, tokens, lengths = _cut_at_multiples(ahead, sizes, block)
+        data, bounds = arrays.bytes_of(batch["ids"])[0], arrays.offsets_of(lengths)
+        ids = arrays.binary_column(data.view(f"<u{len(data) // bounds[-1]}"), bounds)
+        own = {"ahead": tokens, "start": tokens - ahead[rows], "length": lengths, "ids": ids}
+        names = batch.schema.names
+        yield pa.record_batch([own[n] if n in own else batch[n].take(rows) for n in names], names)
 
 
 def _pieces(
     batches: Iterator[pa.RecordBatch], rota: RoundRobin, window: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "ids", _ID_BYTES_PER_STEP):
-        queues, ahead, sizes = (batch[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
+        queues, ahead, sizes = (batch[name].to_numpy() for name in ("queue", "ahead", "length"))
         rows, tokens, lengths = _cut_at_multiples(ahead, sizes, rota.block)
         rounds = rota.round_of(tokens, queues[rows])
         positions = rota.position(tokens, queues[rows], rounds)
@@ -167,10 +203,11 @@ def _pieces(
         rows, bounds = rows[firsts][runs], arrays.offsets_of(lengths)
         data = arrays.bytes_of(batch["ids"])[0]
         ids = data.view(f"<u{len(data) // bounds[-1]}").astype("<u4")
+        origins = batch["start"].to_numpy() - arrays.offsets_of(sizes)[:-1]
         yield pa.record_batch(
             {
                 **{name: batch[name].take(rows) for name in ("doc_id", "source", "doc_tokens")},
-                "start": bounds[:-1] - arrays.offsets_of(sizes)[rows],
+                "start": bounds[:-1] + origins[rows],
                 "length": lengths,
                 "sequence_id": starts // window,
                 "offset": starts % window,

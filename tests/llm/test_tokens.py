@@ -129,6 +129,25 @@ def test_windows_keep_the_mixture_under_any_partitioning(spark, tokenizer_path):
     assert sorted(map(repr, pack(docs.coalesce(1)))) == sorted(map(repr, pieces))
 
 
+def test_sources_that_share_a_queue_each_keep_their_share(spark, tokenizer_path):
+    texts = [prose(n % 20, 400) for n in range(30)]
+    docs = documents(spark, texts, ids=[None] * 30, source=[None, *"abcd"] * 6)
+
+    def pack(rows) -> list:
+        pieces = packing.pack_documents(rows, tokenizer_path, window=500, block=8, max_queues=1)
+        return sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+
+    pieces, totals, sent = pack(docs), Counter(), Counter()
+    for piece in pieces:
+        totals[piece.source] += piece.length
+    for piece in pieces:
+        if piece.offset == 0:
+            progress = sent.total() / totals.total()
+            assert max(abs(sent[each] - progress * totals[each]) for each in totals) <= 3 * 8
+        sent[piece.source] += piece.length
+    assert pack(docs.coalesce(1)) == pieces
+
+
 def test_weights_must_leave_room_for_every_source(spark, tokenizer_path):
     with pytest.raises(ValueError, match="no share"):
         packing.pack_documents(documents(spark, "xy", source="ab"), tokenizer_path, {"a": 1.0})
